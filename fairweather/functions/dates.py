@@ -28,7 +28,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _nth(names: Sequence[str], position: Column) -> Column:
-    return F.when(position.between(1, len(names)), F.get(F.lit(list(names)), position - 1))
+    return F.get(F.lit([None, *names]), position)
 
 
 def parse_date(text: Column) -> Column:
@@ -76,15 +76,18 @@ def from_epoch(seconds: Column) -> Column:
     return F.when(EPOCH_SECONDS.contains(seconds), F.expr(_EPOCH) + seconds * F.expr("INTERVAL '1' SECOND"))
 
 
+def _seconds_since_epoch(moment: Column) -> Column:
+    return (moment - F.expr(_EPOCH)).cast("decimal(18,6)")
+
+
 def to_epoch(moment: Column) -> Column:
     """The whole seconds from 1970 to a timestamp."""
-    days = F.unix_date(moment.cast("date")).cast("bigint")
-    return days * 86_400 + F.hour(moment) * 3_600 + F.minute(moment) * 60 + F.second(moment)
+    return F.floor(_seconds_since_epoch(moment)).cast("bigint")
 
 
 def to_epoch_micros(moment: Column) -> Column:
     """The microseconds from 1970 to a timestamp."""
-    return ((moment - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return (_seconds_since_epoch(moment) * 1_000_000).cast("bigint")
 
 
 def date_to_millis(day: Column) -> Column:

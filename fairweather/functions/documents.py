@@ -27,7 +27,9 @@ def parse_json(text: Column, data_type: str) -> Column:
     mark, which a scan of the keys reaches only if the document is sound and closes where the text ends.
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end":0}'))
-    complete = F.json_object_keys(wrapped) == F.lit(["document", "end"])
+    # Python's writer spells some numbers NaN or Infinity. The parser takes them, but the scan would not.
+    plain = F.replace(F.replace(wrapped, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0"))
+    complete = F.json_object_keys(plain) == F.lit(["document", "end"])
     return F.when(complete, F.from_json(wrapped, f"document {data_type}", _STRICT_JSON)["document"])
 
 

@@ -1,8 +1,8 @@
 """The figures behind the dashboard, for all saved profiles at once.
 
-``months`` is each city's typical year: at most one row per city and calendar month. It is packed into one
-row per city and looked up for the profiles, many of which choose the same few cities. A profile's months
-are then scored, averaged and ranked inside its own row.
+``months`` is each city's typical year: at most one row per city and calendar month. Many profiles choose
+the same few cities, so months are always looked up for profiles, and never the reverse. After that
+lookup, work is grouped by profile and spreads evenly.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,13 @@ from fairweather.functions.numeric import Bounds, comparable, nan_to_null, round
 from fairweather.functions.preference import (
     DEFAULT_PREFERENCES,
     SETTINGS,
+    PreferenceParts,
     Preferences,
     preference_parts,
     preference_score,
 )
 from fairweather.operators.joins import lookup
-from fairweather.operators.ranking import best_and_worst_months, extreme_months, ranked, top_k
+from fairweather.operators.ranking import best_and_worst_months, ranked, top_k
 
 # The values that the dashboard shows: °C, mm, km/h and %.
 SHOWN_RANGES = {
@@ -69,64 +70,42 @@ def offered_cities(months: DataFrame) -> DataFrame:
     return ranked(counts, ["city_name"]).select("city_name", "rank", "n_months")
 
 
-def _per_city(months: DataFrame, *figures: str) -> DataFrame:
-    """One row per city with some of these: its mean weather, mean default score and array of ``months``."""
-    summaries = (
-        month_scores(months)
-        .groupBy(F.col("city_name").alias("city"))
-        .agg(
-            F.count("*").alias("n_months"),
-            F.avg("score").alias("avg_score"),
-            *(F.avg(measure).alias(mean) for mean, measure in _MEANS.items()),
-            F.collect_list(F.struct("obs_month", *WEATHER)).alias("months"),
-        )
-    )
-    return summaries.select("city", *figures)
-
-
-def _choosing(profiles: DataFrame, city: Column) -> DataFrame:
-    return profiles.select("profile_id", *SETTINGS, city.alias("city"))
-
+def _city_months(months: DataFrame) -> DataFrame:
+    return month_scores(months).withColumnRenamed("city_name", "city")
 
-def _personal_score(month: Column) -> Column:
-    return preference_score(*(month[name] for name in WEATHER), Preferences.from_columns())
 
-
-def _scored_years(choices: DataFrame, months: DataFrame) -> DataFrame:
-    """Per profile and chosen city, the array of ``months`` with the profile's ``score`` and ``merit``."""
-    scored = F.transform("months", lambda month: month.withField("score", _personal_score(month)))
-    rankable = F.transform(scored, lambda month: month.withField("merit", comparable(month["score"])))
-    years = lookup(choices, _per_city(months, "months"), ["city"])
-    return years.select("profile_id", "city", rankable.alias("months"))
+def _personally_scored(profiles: DataFrame, city: Column, months: DataFrame, how: str = "inner") -> DataFrame:
+    """One row per profile and month of its ``city``, with the profile's ``score`` and the three parts."""
+    choices = profiles.select("profile_id", *SETTINGS, city.alias("city"))
+    weather = _city_months(months).select("city", "obs_month", *WEATHER)
+    inputs = (*map(F.col, WEATHER), Preferences.from_columns())
+    scores = {**preference_parts(*inputs)._asdict(), "score": preference_score(*inputs)}
+    return lookup(choices, weather, ["city"], how).withColumns(scores)
 
 
 def kpis(profiles: DataFrame, months: DataFrame) -> DataFrame:
     """Per profile, the mean weather and mean personal score of its city; null if the city has no months."""
-    cities = _per_city(months, "n_months", *_MEANS, "months")
-    points = F.aggregate("months", F.lit(0.0), lambda total, month: total + _personal_score(month))
     return (
-        lookup(_choosing(profiles, F.col("selected_city")), cities, ["city"], "left")
-        .select("profile_id", "city", "n_months", *_MEANS, (points / F.col("n_months")).alias("avg_score"))
-        .fillna({"n_months": 0})
+        _personally_scored(profiles, F.col("selected_city"), months, "left")
+        .groupBy("profile_id", "city")
+        .agg(
+            F.count("obs_month").alias("n_months"),
+            *(F.avg(measure).alias(mean) for mean, measure in _MEANS.items()),
+            F.avg(F.when(F.col("obs_month").isNotNull(), F.col("score"))).alias("avg_score"),
+        )
     )
 
 
 def personal_scores(profiles: DataFrame, months: DataFrame) -> DataFrame:
     """Every month of each profile's city with the profile's score and its three parts."""
-    month = F.col("month")
-    parts = preference_parts(*(month[name] for name in WEATHER), Preferences.from_columns())
-    return (
-        lookup(_choosing(profiles, F.col("selected_city")), _per_city(months, "months"), ["city"])
-        .withColumn("month", F.explode("months"))
-        .withColumns({**parts._asdict(), "score": _personal_score(month)})
-        .select("profile_id", "city", "month.obs_month", *parts._fields, "score")
-    )
+    scored = _personally_scored(profiles, F.col("selected_city"), months)
+    return scored.select("profile_id", "city", "obs_month", *PreferenceParts._fields, "score")
 
 
 def personal_months(profiles: DataFrame, months: DataFrame, limit: int = 3) -> DataFrame:
     """Each profile's ``limit`` best and worst months in its city, with their weather."""
-    years = _scored_years(_choosing(profiles, F.col("selected_city")), months)
-    return best_and_worst_months(years, limit).select(
+    scored = _personally_scored(profiles, F.col("selected_city"), months)
+    return best_and_worst_months(scored, comparable(F.col("score")), limit, by=["profile_id"]).select(
         "profile_id", "side", "rank", "city", "obs_month", "score", *WEATHER
     )
 
@@ -134,10 +113,8 @@ def personal_months(profiles: DataFrame, months: DataFrame, limit: int = 3) -> D
 def trip_shortlist(profiles: DataFrame, months: DataFrame, limit: int = 3) -> DataFrame:
     """Each profile's ``limit`` best city-months among its selected and compared cities."""
     considered = F.explode(F.array_union(F.array("selected_city"), "compared_cities"))
-    candidates = _scored_years(_choosing(profiles, considered), months).select(
-        "profile_id", "city", F.inline(extreme_months(F.col("months"), limit, best=True))
-    )
-    best = top_k(candidates, [F.desc("merit"), "obs_month", "city"], limit, by=["profile_id"])
+    order = [comparable(F.col("score")).desc(), "obs_month", "city"]
+    best = top_k(_personally_scored(profiles, considered, months), order, limit, by=["profile_id"])
     return best.select("profile_id", "rank", "city", "obs_month", "score")
 
 
@@ -148,12 +125,13 @@ def _comparing(profiles: DataFrame) -> DataFrame:
 
 def comparison_table(profiles: DataFrame, months: DataFrame) -> DataFrame:
     """For profiles that compare two or more cities, each city's mean default score and weather, rounded."""
-    rounded = {name: round_half_even(F.col(name), 1) for name in ("avg_score", *_MEANS)}
-    cities = _per_city(months, *rounded).withColumns(rounded)
-    return lookup(_comparing(profiles), cities, ["city"]).select("profile_id", "city", *rounded)
+    figures = {"avg_score": "score", **_MEANS}
+    means = (round_half_even(F.avg(measure), 1).alias(mean) for mean, measure in figures.items())
+    cities = _city_months(months).groupBy("city").agg(*means)
+    return lookup(_comparing(profiles), cities, ["city"]).select("profile_id", *cities.columns)
 
 
 def comparison_chart(profiles: DataFrame, months: DataFrame) -> DataFrame:
     """For profiles that compare two or more cities, one line per city of its default score by month."""
-    lines = month_scores(months).select(F.col("city_name").alias("city"), "obs_month", "month_name", "score")
+    lines = _city_months(months).select("city", "obs_month", "month_name", "score")
     return lookup(_comparing(profiles), lines, ["city"]).select("profile_id", *lines.columns)

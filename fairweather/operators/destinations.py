@@ -10,7 +10,7 @@ from fairweather.functions.bands import CLIMATE_SCALE, Scale
 from fairweather.functions.dates import is_month, month_name, season
 from fairweather.functions.labels import score_text
 from fairweather.functions.numeric import comparable
-from fairweather.operators.ranking import best_and_worst_months, extreme_months, ranked, top_k
+from fairweather.operators.ranking import best_and_worst_months, ranked, top_k
 
 
 def _of_a_city(scored: DataFrame) -> DataFrame:
@@ -76,48 +76,48 @@ def seasonal_trend(scored: DataFrame) -> DataFrame:
     )
 
 
-def _city_years(scored: DataFrame) -> DataFrame:
-    """Per city, the mean of all its rows and an array of up to twelve ``months`` with their means."""
+def _month_scores(scored: DataFrame) -> DataFrame:
+    """Up to thirteen rows per city: its calendar months, and a null month for rows that have none."""
     month = F.when(is_month(F.col("obs_month")), F.col("obs_month")).alias("obs_month")
-    mean = F.col("points") / F.col("n_rows")
-    entry = F.struct(
-        "obs_month",
-        month_name(F.col("obs_month")).alias("month_name"),
-        mean.alias("month_score"),
-        mean.alias("merit"),
-    )
+    city = Window.partitionBy("city")
     return (
         _of_a_city(scored)
         .groupBy("city", month)
         .agg(F.sum("score").alias("points"), F.count("*").alias("n_rows"))
-        .groupBy("city")
-        .agg(
-            (F.sum("points") / F.sum("n_rows")).alias("city_score"),
-            F.collect_list(F.when(F.col("obs_month").isNotNull(), entry)).alias("months"),
+        .select(
+            "city",
+            "obs_month",
+            month_name(F.col("obs_month")).alias("month_name"),
+            (F.col("points") / F.col("n_rows")).alias("month_score"),
+            (F.sum("points").over(city) / F.sum("n_rows").over(city)).alias("city_score"),
         )
     )
 
 
 def recommended_months(scored: DataFrame, limit: int = 3) -> DataFrame:
     """Each city's ``limit`` best and worst months, beside its mean score over all its rows."""
-    return best_and_worst_months(_city_years(scored), limit).select(
+    months = _month_scores(scored).where(F.col("obs_month").isNotNull())
+    return best_and_worst_months(months, F.col("month_score"), limit, by=["city"]).select(
         "city", "side", "rank", "obs_month", "month_name", "month_score", "city_score"
     )
 
 
 def printable_advice(scored: DataFrame, limit: int = 3) -> DataFrame:
     """``recommended_months`` as text, one row per city."""
+    line = F.concat_ws(" : ", "month_name", score_text(F.col("month_score")))
 
-    def line(month: Column) -> Column:
-        return F.concat_ws(" : ", month["month_name"], score_text(month["month_score"]))
-
-    def listing(best: bool) -> Column:
-        return F.array_join(F.transform(extreme_months(F.col("months"), limit, best), line), "; ")
+    def listing(order: Column) -> Column:
+        entries = F.collect_list(F.when(F.col("obs_month").isNotNull(), F.struct(order, "obs_month", "line")))
+        return F.array_join(F.slice(F.sort_array(entries), 1, limit)["line"], "; ")
 
-    return _city_years(scored).select(
-        "city",
-        F.upper("city").alias("heading"),
-        score_text(F.col("city_score")).alias("annual_text"),
-        listing(best=True).alias("best_text"),
-        listing(best=False).alias("worst_text"),
+    return (
+        _month_scores(scored)
+        .withColumn("line", line)
+        .groupBy("city")
+        .agg(
+            F.upper("city").alias("heading"),
+            score_text(F.max("city_score")).alias("annual_text"),
+            listing(-F.col("month_score")).alias("best_text"),
+            listing(F.col("month_score")).alias("worst_text"),
+        )
     )

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.session import shuffle_partitions
+from fairweather.session import shuffle_partitions, written_out
 
 ROWS_PER_SALT = 50_000
 # Bounds the broadcast list of busy keys. A key beyond it has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
 
-def _spark_broadcasts(table: DataFrame) -> bool:
-    """Whether the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's figure for the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -21,11 +21,14 @@ def _spark_broadcasts(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
-    A table under Spark's broadcast limit is broadcast, and ``rows`` do not move. Any other is joined by
-    ``salted_join``.
+    A table within Spark's broadcast limit is broadcast, and ``rows`` do not move. Spark takes an aggregate
+    to be as large as its input, so a table that seems too large is first written out, which gives its
+    true size. If that is still too large, it is joined by ``salted_join``.
     """
-    if _spark_broadcasts(table):
-        return rows.join(table, list(on), how)
+    if not _fits_broadcast(table):
+        table = written_out(table)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
 

@@ -72,34 +72,11 @@ def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, by: Sequenc
     return numbered.where(F.col("rank") <= k)
 
 
-def extreme_months(months: Column, k: int, best: bool) -> Column:
-    """The ``k`` best or worst of an array of months, the most extreme first and ties to the earlier month.
+def best_and_worst_months(months: DataFrame, merit: Column, k: int, by: Sequence[str]) -> DataFrame:
+    """Each group's ``k`` months of highest and of lowest ``merit``, with their ``side`` and ``rank``.
 
-    Each month is a struct with at least ``merit`` and ``obs_month``.
+    Rank 1 is the most extreme, and on both sides ties go to the earlier ``obs_month``.
     """
-    sign = -1 if best else 1
-    keyed = F.transform(
-        months,
-        lambda month: F.struct((sign * month["merit"]).alias("key"), month["obs_month"], month.alias("month")),
-    )
-    return F.slice(F.sort_array(keyed), 1, k)["month"]
-
-
-def best_and_worst_months(rows: DataFrame, k: int) -> DataFrame:
-    """Unpack each row's array ``months`` into its ``k`` best and ``k`` worst, with ``side`` and ``rank``.
-
-    A year fits in a row, so this needs no shuffle.
-    """
-    kept = [name for name in rows.columns if name != "months"]
-    sides = F.create_map(
-        F.lit("best"),
-        extreme_months(F.col("months"), k, best=True),
-        F.lit("worst"),
-        extreme_months(F.col("months"), k, best=False),
-    )
-    return (
-        rows.select(*kept, F.explode(sides).alias("side", "months"))
-        .select(*kept, "side", F.posexplode("months").alias("place", "month"))
-        .select(*kept, "side", (F.col("place") + 1).alias("rank"), "month.*")
-        .drop("merit")
-    )
+    sides = months.withColumn("side", F.explode(F.lit(["best", "worst"])))
+    extremeness = F.when(F.col("side") == "best", merit).otherwise(-merit)
+    return top_k(sides, [extremeness.desc(), "obs_month"], k, [*by, "side"])

@@ -18,7 +18,7 @@ from fairweather.operators.cities import only_tracked
 from fairweather.operators.snapshots import RETENTION_DAYS
 from fairweather.plans.history import history_table, merge_feed
 from fairweather.schemas import DATASETS
-from fairweather.session import concurrently
+from fairweather.session import cached, concurrently
 from fairweather.sources.files import read_csv, write_csv, write_json, write_keyed_json
 from fairweather.sources.paths import names_in
 
@@ -88,14 +88,14 @@ def publish_quality_report(history: DataFrame, output: str, run_date: date) -> D
 
 def run_daily(spark: SparkSession, raw: str, output: str, cities: DataFrame, run_date: date) -> DailyResult:
     """Run the job for ``run_date``. A day without a raw batch fails before anything is written."""
-    batch = read_raw_feed(spark, raw, run_date)
-    cleaned, audit = concurrently(
-        spark,
-        lambda: write_csv(feed.clean(batch), f"{output}/weather_clean_{_stamp(run_date)}.csv"),
-        lambda: write_csv(feed.cleaning_audit(batch), f"{output}/cleaning_audit_{_stamp(run_date)}.csv"),
-    )
     history = history_table(spark, f"{output}/{HISTORY}")
-    merge_feed(cleaned, history)
+    with cached(read_raw_feed(spark, raw, run_date)) as batch, cached(feed.clean(batch)) as cleaned:
+        audit, *_ = concurrently(
+            spark,
+            lambda: write_csv(feed.cleaning_audit(batch), f"{output}/cleaning_audit_{_stamp(run_date)}.csv"),
+            lambda: write_csv(cleaned, f"{output}/weather_clean_{_stamp(run_date)}.csv"),
+            lambda: merge_feed(cleaned, history),
+        )
     status, report = concurrently(
         spark,
         lambda: publish_recommendations(history.read(), cities, output, run_date),

@@ -49,6 +49,15 @@ class WeatherTables:
             self.observations.append_unique(cleaned)
         self.scores.replace_all(scores)
 
+    def accumulate(self, cleaned: DataFrame) -> None:
+        """Add the ``cleaned`` observations of new keys, and make the scores those of all stored days.
+
+        Unlike ``load``, this keeps the months that the batch does not reach. It is safe to repeat.
+        """
+        self.observations.insert_new(cleaned)
+        stored = observations.with_comfort_score(self.observations.read())
+        self.scores.replace_all(observations.monthly_scores(stored))
+
     def register(self) -> None:
         """Make both tables available to SQL, under the names of their folders."""
         self.observations.register(OBSERVATION_TABLE)

@@ -115,9 +115,9 @@ class MorningRun:
             self.warehouse.load(measures, self.cities, load_number=int(f"{self.run_date:%Y%m%d}"))
 
     def load(self) -> None:
-        """Add new observations to their table and replace the monthly scores, if the run has any."""
+        """Add the cleaned rows, if there are any, to the observation table, and update the scores."""
         if exists(self.spark, self.path("processed")):
-            self.tables.load(self.path("processed"), skip_stored=True)
+            self.tables.accumulate(read_cleaned(self.spark, self.path("processed")))
 
     def recommend(self) -> None:
         """Store each city's three best months with their names and the advice for their scores."""

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.operators import climate, destinations, series
-from fairweather.schemas import DATASETS
+from fairweather.session import cached
 from fairweather.sources.files import deliver, read_csv
 
 UNNAMED_CITY = "unnamed"
 
+_HOURLY = "city string, obs_time timestamp_ntz, temperature_2m double"
+# Tools that write CSV tend to give whole numbers a fraction once a column has gaps, so epochs are doubles.
+_DAILY = (
+    "city string, obs_date date, temperature_2m_min double, temperature_2m_max double, "
+    "temperature_2m_mean double, sunrise double, sunset double"
+)
 
-def _read_series(spark: SparkSession, path: str, dataset: str, moment: str) -> DataFrame:
-    rows = read_csv(spark, path, DATASETS[dataset], {"date": moment})
+
+def _read_series(spark: SparkSession, path: str, schema: str, moment: str) -> DataFrame:
+    rows = read_csv(spark, path, schema, {"date": moment})
     if moment not in rows.columns:
         raise ValueError(f"{path} has neither a column date nor {moment}")
     return rows if "city" in rows.columns else rows.withColumn("city", F.lit(UNNAMED_CITY))
@@ -25,15 +32,17 @@ def run_series_analysis(
     Files without a ``city`` column are one series. Statistics whose input columns are absent are skipped;
     a missing or unreadable file fails the run.
     """
-    readings = series.hourly_features(_read_series(spark, hourly_path, "hourly_series", "obs_time"))
-    reports = series.daily_features(_read_series(spark, daily_path, "daily_series", "obs_date"))
-    tables = {"summary": series.city_summary(readings, reports)}
-    if "temperature" in readings.columns:
-        tables["monthly_stats"] = series.monthly_stats(readings)
-        tables["diurnal_profile"] = series.diurnal_profile(readings)
-    if series.SEASONAL_MEANS.keys() & set(reports.columns):
-        tables["seasonal_stats"] = series.seasonal_means(reports)
-    return deliver(tables, output)
+    hourly = _read_series(spark, hourly_path, _HOURLY, "obs_time")
+    daily = _read_series(spark, daily_path, _DAILY, "obs_date")
+    with cached(hourly), cached(daily):
+        readings, reports = series.hourly_features(hourly), series.daily_features(daily)
+        tables = {"summary": series.city_summary(readings, reports)}
+        if "temperature" in readings.columns:
+            tables["monthly_stats"] = series.monthly_stats(readings)
+            tables["diurnal_profile"] = series.diurnal_profile(readings)
+        if series.SEASONAL_MEANS.keys() & set(reports.columns):
+            tables["seasonal_stats"] = series.seasonal_means(reports)
+        return deliver(tables, output)
 
 
 def run_climate_study(months: DataFrame, output: str) -> dict[str, DataFrame]:

@@ -115,9 +115,12 @@ SEASONAL_TREND = f"""
         FROM {_OF_A_CITY_MONTH} WHERE obs_year IS NOT NULL GROUP BY ALL)
     WINDOW years AS (PARTITION BY city, season ORDER BY obs_year)"""
 
-# DuckDB's upper() maps one letter to one, so the German sharp s is expanded by hand.
+# DuckDB's upper() maps one letter to one; these letters, such as the German sharp s, become several.
+_LONG_CAPITALS = {letter: letter.upper() for letter in map(chr, range(0x10000)) if len(letter.upper()) > 1}
+_CAPITALS = f"[coalesce(MAP {_LONG_CAPITALS}[letter], upper(letter)) FOR letter IN string_split(city, '')]"
+
 PRINTABLE_ADVICE = f"""
-    SELECT city, upper(replace(city, 'ß', 'ss')) AS heading,
+    SELECT city, array_to_string({_CAPITALS}, '') AS heading,
         printf('%.1f/100', {rounded("city_score", 1)}) AS annual_text,
         coalesce(string_agg(line, '; ' ORDER BY rank) FILTER (side = 'best'), '') AS best_text,
         coalesce(string_agg(line, '; ' ORDER BY rank) FILTER (side = 'worst'), '') AS worst_text

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from fairweather.operators.dedup import first_per_key
 from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
+from fairweather.session import shuffle_partitions
 from fairweather.sources.files import no_rows
-from fairweather.sources.paths import exists
+from fairweather.sources.paths import exists, names_in
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
@@ -60,8 +61,11 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
         stored = rows.select(*columns, self._period())
-        if self.dated_by:
-            # Gathers a period into few files, yet splits a large one over many tasks.
+        # Both ways gather a period into few files and split a large one. Rebalancing goes by bytes alone,
+        # so it would leave hundreds of small days to a single task.
+        if self.dated_by and self.grain == "day":
+            stored = stored.repartitionByRange(shuffle_partitions(self.spark), "period", *self.key)
+        elif self.dated_by:
             stored = stored.hint("rebalance", "period")
         return stored.sortWithinPartitions("period", *self.key).write.format("parquet").partitionBy("period")
 
@@ -89,13 +93,16 @@ class Table:
         return [row.period for row in rows.select(self._period()).distinct().collect()]
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored now, in all or the given ``periods``. A table that does not exist has none."""
-        if not self.exists():
+        """The rows stored now; none if the table does not exist. With ``periods``, no others are even listed."""
+        if periods is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            wanted = {f"period={period}" for period in periods}
+            paths = [f"{self.path}/{name}" for name in names_in(self.spark, self.path) if name in wanted]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, period string").parquet(self.path)
-        if periods is not None:
-            rows = rows.where(F.col("period").isin(list(periods)))
-        return rows.drop("period")
+        reader = self.spark.read.schema(f"{self.schema}, period string").option("basePath", self.path)
+        return reader.parquet(*paths).drop("period")
 
     def _read_around(self, batch: DataFrame) -> DataFrame:
         return self.read(self.periods_of(batch) if self.dated_by and self.exists() else None)
