@@ -1,17 +1,90 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fairweather.schemas import DATASETS
+from fairweather.schemas import DATASETS, RECORD_FIELDS
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """Rows, as tuples or as dicts that may omit columns, under a schema or the name of a dataset."""
+    fields = (field.split() for field in DATASETS.get(schema, schema).split(", "))
+    typed = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(typed.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, typed)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), DATASETS.get(schema, schema))
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], schema: str, rows: Iterable) -> list:
+    """The values of a column function for each row of arguments, in order."""
+    inputs = frame(spark, schema, (row if isinstance(row, tuple) else (row,) for row in rows))
+    return [row[0] for row in inputs.select(function(*map(F.col, inputs.columns))).collect()]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "planned failure").isNull())
+
+
+def stored_lines(folder: Path | str) -> list[str]:
+    """The lines of all part files in a folder."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def stored_json(folder: Path | str) -> list:
+    """The JSON documents, one per line, of all part files in a folder."""
+    return [json.loads(line) for line in stored_lines(folder)]
+
+
+def typed_record(record: Mapping) -> tuple:
+    """The values of a snapshot record as plain Python reads them."""
+
+    def number(value: object) -> float | None:
+        try:
+            return float(value) if math.isfinite(float(value)) else None
+        except (TypeError, ValueError):
+            return None
+
+    texts = ("ville", "pays", "date", "heure", "description")
+    return tuple(record.get(field) if field in texts else number(record.get(field)) for field in RECORD_FIELDS)
+
+
+def typed_csv_records(files: Iterable[Mapping]) -> list[tuple]:
+    """The records of the CSV snapshots among ``files`` as plain Python reads them, empty fields as null."""
+    return [
+        (file["file_id"], file["data_type"], file["snapshot_date"])
+        + typed_record({field: value or None for field, value in record.items()})
+        for file in files
+        if file["file_format"] == "csv"
+        for record in csv.DictReader(io.StringIO(file["file_text"]))
+    ]
+
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample datasets at the given scale."""
