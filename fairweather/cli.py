@@ -7,20 +7,21 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairweather.days import Days
 from fairweather.functions.preference import DEFAULT_PREFERENCES, SETTINGS, Preferences
-from fairweather.operators import dashboard
+from fairweather.operators import dashboard, snapshots, star
 from fairweather.operators.cities import city_list
 from fairweather.operators.observations import typed_records
 from fairweather.operators.responses import DAYS_BACK
-from fairweather.plans import daily, etl, export, extract, load, morning, studies, transform, warehouse
+from fairweather.plans import daily, etl, export, extract, load, morning, predictions, studies, transform, warehouse
 from fairweather.plans.history import history_table, import_archive
 from fairweather.queries.catalog import QUERIES
 from fairweather.schemas import SOURCES
 from fairweather.session import build_session
 from fairweather.sources.datasets import read_dataset
-from fairweather.sources.files import write_csv, write_json, write_parquet
+from fairweather.sources.files import deliver, write_csv, write_json, write_parquet
 from fairweather.sources.snapshots import SnapshotFolder
 from fairweather.sources.tables import Table
 from fairweather.streaming import feed, rollups
@@ -64,10 +65,17 @@ def run_extract(spark: SparkSession, args: Namespace) -> None:
     print(extract.run_extract(landed, raw, args.sources, _days(args), args.days_back))
 
 
+def run_audit(spark: SparkSession, args: Namespace) -> None:
+    """Check the collectors' files for broken JSON, and list the days that are past their retention."""
+    files = SnapshotFolder(spark, args.raw).files()
+    tables = {"file_audit": snapshots.audit(files), "retention": snapshots.retention_report(files, args.run_date)}
+    _show(deliver(tables, args.output)["file_audit"].groupBy("file_state", "has_csv").count())
+
+
 def run_transform(spark: SparkSession, args: Namespace) -> None:
     """Clean and score snapshots, and publish cleaned rows and monthly scores."""
     raw, cities, aliases = SnapshotFolder(spark, args.raw), _cities(spark, args), _aliases(spark, args)
-    print(transform.run_transform(raw, cities, args.output, _days(args), aliases, args.strict))
+    print(transform.run_transform(raw, cities, args.output, _days(args), aliases, args.strict, args.recover))
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +118,7 @@ def run_import_history(spark: SparkSession, args: Namespace) -> None:
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Merge the day's feed into the history, and publish advice and a quality report."""
-    result = daily.run_daily(spark, args.raw, args.output, _cities(spark, args), args.run_date)
+    result = daily.run_daily(spark, args.raw, args.output, _cities(spark, args), args.run_date, args.multiline)
     _show(result.cleaning_audit, result.quality_report)
     for path in result.expired_batches:
         print(f"expired: {path}")
@@ -118,12 +126,13 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
 
 def run_series(spark: SparkSession, args: Namespace) -> None:
     """Analyse hourly and daily station CSVs."""
-    _show(studies.run_series_analysis(spark, args.hourly, args.daily, args.output)["summary"])
+    tables = studies.run_series_analysis(spark, args.hourly, args.daily, args.output, args.charts, args.multiline)
+    _show(tables["summary"])
 
 
 def run_study(spark: SparkSession, args: Namespace) -> None:
     """Score and describe monthly climate, and recommend months."""
-    tables = studies.run_climate_study(_dataset(spark, args, "monthly_climate"), args.output)
+    tables = studies.run_climate_study(_dataset(spark, args, "monthly_climate"), args.output, args.charts)
     _show(tables["overview"], tables["statistics"], tables["category_counts"])
 
 
@@ -144,6 +153,25 @@ def run_warehouse(spark: SparkSession, args: Namespace) -> None:
     warehouse.build_monthly_warehouse(climate, _cities(spark, args), args.output)
 
 
+def run_load_facts(spark: SparkSession, args: Namespace) -> None:
+    """Add days of the daily job's history to a star schema of daily facts."""
+    rows = history_table(spark, args.history).read().where(_days(args).contains(F.col("obs_date")))
+    target = warehouse.Warehouse(spark, args.output)
+    print(target.load(star.daily_measures(rows), _cities(spark, args), args.load_number))
+
+
+def run_forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast daily mean temperatures 7 to 14 days past the run date."""
+    tested = predictions.run_forecast(_dataset(spark, args, "daily_series"), args.run_date, args.output)
+    _show(tested.report.orderBy("horizon"))
+
+
+def run_zones(spark: SparkSession, args: Namespace) -> None:
+    """Predict the climate zones that the city list lacks."""
+    cities, climate = _dataset(spark, args, "cities"), _dataset(spark, args, "monthly_climate")
+    _show(predictions.run_zone_prediction(cities, climate, args.output).report)
+
+
 def run_morning(spark: SparkSession, args: Namespace) -> None:
     """Do, or resume, the whole morning run."""
     landed, cities = _dataset(spark, args, "api_responses"), _cities(spark, args)
@@ -171,7 +199,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
     result = QUERIES[args.query](spark, args.data)
     if args.save:
-        WRITERS[args.format](result, args.save)
+        WRITERS[args.format](result, f"{args.save}/{args.query}.{args.format}")
     else:
         _show(result)
 
@@ -187,6 +215,7 @@ ARGUMENTS = {
     "daily": {"help": "CSV file or folder of daily reports"},
     "landing": {"help": "folder in which files arrive"},
     "checkpoint": {"help": "folder in which this stream records its progress"},
+    "history": {"help": "folder of the history table"},
     "city": {"help": "exact name of a city"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
@@ -194,6 +223,10 @@ ARGUMENTS = {
     "--cities": {"nargs": "+", "metavar": "NAME", "help": "track these instead of the dataset cities"},
     "--aliases": {"action": "store_true", "help": "map other spellings by the dataset city_aliases"},
     "--strict": {"action": "store_true", "help": "give no score where a measure is still missing"},
+    "--recover": {"action": "store_true", "help": "read the CSV twin where a JSON file gives no records"},
+    "--charts": {"action": "store_true", "help": "also write the tables that charts are drawn from"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV fields; files are then not split"},
+    "--load-number": {"type": int, "default": 1, "help": "number stored with the new facts"},
     "--skip-stored": {"action": "store_true", "help": "pass over stored keys instead of failing"},
     "--sources": {"nargs": "+", "choices": SOURCES, "default": SOURCES},
     "--day": {**_DAY, "help": "only this day"},
@@ -204,7 +237,7 @@ ARGUMENTS = {
     "--limit": {"type": int, "default": 3, "help": "months to list"},
     "--compare": {"nargs": "+", "default": [], "metavar": "NAME", "help": "cities to compare it with"},
     "--format": {"choices": WRITERS, "default": "parquet"},
-    "--save": {"metavar": "FOLDER", "help": "write the whole result here"},
+    "--save": {"metavar": "FOLDER", "help": "write the whole result to FOLDER/<query>.<format>"},
     "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
     "--poll-every": {"metavar": "INTERVAL", "help": 'keep running and look for files, e.g. "5 minutes"'},
 }
@@ -216,7 +249,8 @@ _DAYS = ("--day", "--since", "--until")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "extract": (run_extract, ("data", "raw", "--sources", "--days-back", *_DAYS)),
-    "transform": (run_transform, ("raw", "output", "--data", "--cities", "--aliases", "--strict", *_DAYS)),
+    "audit": (run_audit, ("raw", "output", "--run-date")),
+    "transform": (run_transform, ("raw", "output", "--data", "--cities", "--aliases", "--strict", "--recover", *_DAYS)),
     "load": (run_load, ("processed", "tables", "--skip-stored")),
     "best-months": (run_best_months, ("tables", "city", "--limit")),
     "etl": (run_etl, ("data", "output", "--cities", *_DAYS)),
@@ -224,11 +258,14 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "replay": (run_replay, ("data", "output", "--cities", *_DAYS)),
     "export": (run_export, ("data", "output")),
     "import-history": (run_import_history, ("data", "output")),
-    "daily": (run_daily, ("raw", "output", "--data", "--cities", "--run-date")),
-    "series": (run_series, ("hourly", "daily", "output")),
-    "study": (run_study, ("data", "output")),
+    "daily": (run_daily, ("raw", "output", "--data", "--cities", "--run-date", "--multiline")),
+    "series": (run_series, ("hourly", "daily", "output", "--charts", "--multiline")),
+    "study": (run_study, ("data", "output", "--charts")),
     "dashboard": (run_dashboard, ("data", "city", "--compare", "--limit", *_PREFERENCES)),
     "warehouse": (run_warehouse, ("data", "output", "--cities")),
+    "load-facts": (run_load_facts, ("history", "output", "--data", "--cities", "--load-number", *_DAYS)),
+    "forecast": (run_forecast, ("data", "output", "--run-date")),
+    "zones": (run_zones, ("data", "output")),
     "morning": (run_morning, ("data", "output", "--cities", "--run-date", "--since")),
     "stream": (
         run_stream,
@@ -256,4 +293,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fairweather").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    args.command(SparkSession.getActiveSession() or build_session(), args)

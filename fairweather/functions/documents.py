@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "reported"}
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -22,15 +22,17 @@ def evaluated_once(value: Column) -> Column:
 def parse_json(text: Column, data_type: str) -> Column:
     """Parse a complete JSON document of the given type; null if it is cut short, blank or of another type.
 
-    A nested field of the wrong type becomes null by itself. ``from_json`` forgives broken syntax in the
-    same way, and ignores text behind the document. So the text is first wrapped in an object with an end
-    mark, which a scan of the keys reaches only if the document is sound and closes where the text ends.
+    ``from_json`` ignores text behind a document, so an end mark is placed there, which it must reach. It
+    also reports a nested field of the wrong type, which should only become null, just like broken syntax.
+    The few documents that it reports are therefore scanned again, for their syntax alone.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end":0}'))
-    # Python's writer spells some numbers NaN or Infinity. The parser takes them, but the scan would not.
-    plain = F.replace(F.replace(wrapped, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0"))
-    complete = F.json_object_keys(plain) == F.lit(["document", "end"])
-    return F.when(complete, F.from_json(wrapped, f"document {data_type}", _STRICT_JSON)["document"])
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
+    parsed = F.from_json(wrapped, f"document {data_type}, ended boolean, reported string", _JSON_OPTIONS)
+
+    def is_complete(wrapper: Column) -> Column:
+        return wrapper["ended"] & (wrapper["reported"].isNull() | F.json_object_keys(wrapped).isNotNull())
+
+    return F.get(F.filter(F.array(parsed), is_complete), 0)["document"]
 
 
 def parse_json_records(text: Column, record_type: str) -> Column:

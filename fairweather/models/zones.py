@@ -12,6 +12,7 @@ from fairweather.functions.numeric import Bounds, finite
 from fairweather.models.centres import mean_vector, nearest, squared_distances
 from fairweather.operators.cities import city_details
 from fairweather.operators.climate import MEASURES
+from fairweather.operators.joins import lookup
 from fairweather.session import checkpointed
 
 # Labelled cities whose id is a multiple of this are held back for testing.
@@ -83,6 +84,12 @@ def predict_zones(cities: DataFrame, climate: DataFrame) -> DataFrame:
     return described.withColumn("predicted_zone", predicted).drop(*FEATURES)
 
 
+def fill_zones(cities: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The list of ``cities`` with each missing ``climate_zone`` replaced by the predicted one, if any."""
+    guessed = lookup(cities, predictions.select("city_name", "predicted_zone"), ["city_name"], "left")
+    return guessed.withColumn("climate_zone", F.coalesce("climate_zone", "predicted_zone")).select(*cities.columns)
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """The share of right predictions among the training cities and among the held-back ones."""
     right = (F.col("predicted_zone") == F.col("known_zone")).cast("double")

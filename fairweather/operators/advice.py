@@ -11,7 +11,7 @@ from fairweather.functions.labels import ACCEPTABLE_FROM, travel_advice
 from fairweather.functions.numeric import TOLERANCE
 from fairweather.operators import feed
 from fairweather.operators.cities import city_details, only_tracked
-from fairweather.operators.dedup import last_per_key
+from fairweather.operators.dedup import first_per_key, last_per_key
 from fairweather.operators.ranking import ranked
 
 
@@ -79,6 +79,23 @@ def alert_spells(days: DataFrame, below: int = ACCEPTABLE_FROM) -> DataFrame:
     )
 
 
+def best_stays(days: DataFrame, n_days: int = 7) -> DataFrame:
+    """Each city's stretch of ``n_days`` consecutive days with the best mean score; ties go to the earlier one."""
+    stay = Window.partitionBy("city").orderBy("day_number").rangeBetween(0, n_days - 1)
+    stays = days.withColumn("day_number", F.unix_date("obs_date")).select(
+        "city",
+        F.col("obs_date").alias("start_date"),
+        F.date_add("obs_date", n_days - 1).alias("end_date"),
+        F.count("*").over(stay).alias("known_days"),
+        F.avg("score").over(stay).alias("avg_score"),
+        F.min("score").over(stay).alias("worst_score"),
+        F.avg("temperature").over(stay).alias("avg_temperature"),
+        F.sum("precipitation").over(stay).alias("total_precipitation"),
+    )
+    complete = stays.where(F.col("known_days") == n_days).drop("known_days")
+    return first_per_key(complete, ["city"], [-F.col("avg_score"), "start_date"])
+
+
 def monthly_summary(days: DataFrame) -> DataFrame:
     """Per city and month, the number of days, their mean score and temperature, and the best score."""
     return days.groupBy("city", F.trunc("obs_date", "month").alias("month_start")).agg(

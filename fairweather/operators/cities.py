@@ -1,7 +1,7 @@
 """The list of tracked cities and the other spellings of their names.
 
 Names are compared exactly. Callers reduce their rows to a bounded number per city before they come here,
-so none of these joins has a busy key.
+so joining those rows to the list has no busy key.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.operators.dedup import first_per_key
+from fairweather.operators.joins import lookup
 
 
 def city_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -53,11 +54,9 @@ def alias_targets(aliases: DataFrame, cities: DataFrame) -> DataFrame:
     Of several targets the first in code point order counts.
     """
     names = tracked_names(cities)
+    pairs = aliases.select(F.col("alias_name").alias("spelling"), F.col("city_name").alias("city")).dropna()
     return (
-        aliases.select(F.col("alias_name").alias("spelling"), F.col("city_name").alias("city"))
-        .dropna()
-        .distinct()
-        .join(names, "city", "left_semi")
+        lookup(pairs, names, ["city"], "left_semi")
         .groupBy("spelling")
         .agg(F.min("city").alias("suggested_city"))
         .withColumnRenamed("spelling", "city")
@@ -89,3 +88,20 @@ def untracked_spellings(records: DataFrame, aliases: DataFrame, cities: DataFram
         .join(tracked_names(cities), "city", "left_anti")
         .join(alias_targets(aliases, cities), "city", "left")
     )
+
+
+def proposed_aliases(records: DataFrame, aliases: DataFrame, cities: DataFrame) -> DataFrame:
+    """New rows for the alias list: dropped spellings that match a tracked name but for case, accents or outer spaces.
+
+    Where ``n_candidates`` is above 1, several tracked names match and the first is given, so a person should decide.
+    """
+    loosely = F.collate(F.trim("city"), "UNICODE_CI_AI").alias("loose_name")
+    candidates = (
+        tracked_names(cities).groupBy(loosely).agg(F.min("city").alias("city_name"), F.count("*").alias("n_candidates"))
+    )
+    unexplained = (
+        untracked_spellings(records, aliases, cities)
+        .where(F.col("suggested_city").isNull())
+        .select(loosely, F.col("city").alias("alias_name"), "n_rows")
+    )
+    return unexplained.join(candidates, "loose_name").select("alias_name", "city_name", "n_candidates", "n_rows")

@@ -66,10 +66,10 @@ def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, by: Sequenc
     longer lists are ranked in slices.
     """
     if k >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = ranked(rows, order_by, by)
-    else:
-        numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
-    return numbered.where(F.col("rank") <= k)
+        return ranked(rows, order_by, by).where(F.col("rank") <= k)
+    candidates = rows if by else rows.orderBy(*order_by).limit(k)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def best_and_worst_months(months: DataFrame, merit: Column, k: int, by: Sequence[str]) -> DataFrame:

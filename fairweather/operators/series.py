@@ -4,7 +4,7 @@ Statistics are per city, its stations pooled. They are plain aggregates, which S
 before the shuffle, so the busiest city costs no more there than any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairweather.functions import dates
@@ -18,6 +18,7 @@ SEASONAL_MEANS = {
     "amplitude": "mean_amplitude",
     "day_length": "mean_day_length",
 }
+_HOUR = 3_600
 
 
 def _calendar(moment: Column) -> dict[str, Column]:
@@ -162,6 +163,28 @@ def daily_temperatures(readings: DataFrame) -> DataFrame:
     )
 
 
+def outages(readings: DataFrame) -> DataFrame:
+    """Each run of hours in which a station gave no temperature, between its first reading and its last.
+
+    Readings are first reduced to distinct hours, so the calendar bounds a station's share of the window.
+    """
+    hour = F.floor(dates.to_epoch(F.col("obs_time")) / _HOUR).alias("hour")
+    hour_before = F.lag("hour").over(Window.partitionBy("station_id").orderBy("hour"))
+    return (
+        station_readings(readings)
+        .select("station_id", hour)
+        .distinct()
+        .withColumn("n_hours", F.col("hour") - hour_before - 1)
+        .where(F.col("n_hours") > 0)
+        .select(
+            "station_id",
+            dates.from_epoch((F.col("hour") - F.col("n_hours")) * _HOUR).alias("first_missing"),
+            dates.from_epoch((F.col("hour") - 1) * _HOUR).alias("last_missing"),
+            "n_hours",
+        )
+    )
+
+
 def seasonal_means(reports: DataFrame) -> DataFrame:
     """Per city and season, the means of those of temperature, amplitude and day length that exist."""
     means = (F.avg(name).alias(mean) for name, mean in SEASONAL_MEANS.items() if name in reports.columns)

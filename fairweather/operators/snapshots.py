@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.functions.documents import csv_fields, csv_lines, parse_json_records
+from fairweather.functions.documents import csv_fields, csv_lines, evaluated_once, parse_json_records
 from fairweather.operators.joins import lookup
 from fairweather.operators.observations import typed_records
 from fairweather.schemas import RECORD_FIELDS
@@ -16,6 +16,8 @@ from fairweather.schemas import RECORD_FIELDS
 RETENTION_DAYS = 7
 
 _RUN = ("collector_id", "data_type", "snapshot_date")
+_FILE = ("file_id", "data_type", "snapshot_date")
+_RECORD = ("file_id", "record_index", "data_type", "snapshot_date")
 # Every field is read as text, because numbers come quoted as well as bare.
 _JSON_RECORD = f"struct<{', '.join(f'{field}: string' for field in RECORD_FIELDS)}>"
 
@@ -29,13 +31,13 @@ def json_records(files: DataFrame) -> DataFrame:
     elements = F.posexplode(parse_json_records(F.col("file_text"), _JSON_RECORD))
     return typed_records(
         _of_format(files, "json")
-        .select("file_id", "data_type", "snapshot_date", elements.alias("record_index", "record"))
-        .select("file_id", "record_index", "data_type", "snapshot_date", "record.*")
+        .select(*_FILE, elements.alias("record_index", "record"))
+        .select(*_RECORD, "record.*")
     )
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """The typed records of the CSV files, each file read by its own header.
+    """The typed records of the CSV files, each with its ``record_index`` and read by its file's own header.
 
     Spark's CSV reader binds the columns of all files by position, which would mix up differing layouts.
     """
@@ -43,25 +45,28 @@ def csv_records(files: DataFrame) -> DataFrame:
         *(F.array_position("header", field).cast("int").alias(field) for field in RECORD_FIELDS)
     )
     values = (F.get("fields", F.col("places")[field] - 1).alias(field) for field in RECORD_FIELDS)
-    origin = ("file_id", "data_type", "snapshot_date")
     return typed_records(
         _of_format(files, "csv")
-        .select(*origin, csv_lines(F.col("file_text")).alias("lines"))
+        .withColumn("lines", csv_lines(F.col("file_text")))
         .withColumn("header", csv_fields(F.get("lines", 0)))
         .withColumn("places", places)
-        .select(*origin, "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+        .select(*_FILE, "places", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("record_index", "line"))
         .withColumn("fields", csv_fields(F.col("line")))
-        .select(*origin, *values)
+        .select(*_RECORD, *values)
     )
 
 
+def _json_sizes(files: DataFrame) -> DataFrame:
+    """The JSON files with their number of elements as ``size``, which is null for a broken one."""
+    size = F.array_size(parse_json_records(F.col("file_text"), "struct<date: string>"))
+    return _of_format(files, "json").select("file_id", *_RUN, evaluated_once(size).alias("size"))
+
+
 def audit(files: DataFrame) -> DataFrame:
     """Per JSON file, whether it is ``ok``, ``empty`` or ``malformed``, and whether its run left a CSV twin."""
-    size = F.array_size(parse_json_records(F.col("file_text"), "struct<date: string>"))
-    counted = _of_format(files, "json").select("file_id", *_RUN, size.alias("size"))
     twins = _of_format(files, "csv").select(*_RUN, F.lit(True).alias("twin")).distinct()
     state = F.when(F.col("size") > 0, "ok").when(F.col("size") == 0, "empty").otherwise("malformed")
-    return lookup(counted, twins, _RUN, "left").select(
+    return lookup(_json_sizes(files), twins, _RUN, "left").select(
         "file_id",
         *_RUN,
         state.alias("file_state"),
@@ -70,6 +75,12 @@ def audit(files: DataFrame) -> DataFrame:
     )
 
 
+def recovered_records(files: DataFrame) -> DataFrame:
+    """The ``csv_records`` of the runs whose JSON is missing, broken or empty, and which would be lost otherwise."""
+    intact_runs = _json_sizes(files).where(F.col("size") > 0).select(*_RUN).distinct()
+    return csv_records(lookup(_of_format(files, "csv"), intact_runs, _RUN, "left_anti"))
+
+
 def _is_retained(run_date: date, retention_days: int) -> Column:
     return F.col("snapshot_date") >= F.date_sub(F.lit(run_date), retention_days)
 

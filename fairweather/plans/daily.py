@@ -26,6 +26,13 @@ log = logging.getLogger(__name__)
 
 HISTORY = "history"
 _BATCH_NAME = re.compile(r"weather_raw_(\d{8})")
+# The names that the published quality report gives to its columns.
+_REPORT_FIELDS = {
+    "run_date": "execution_date",
+    "avg_score": "avg_tourism_score",
+    "freshness_days": "data_freshness",
+    "issues": "quality_issues",
+}
 
 
 @dataclass(frozen=True)
@@ -47,12 +54,12 @@ def _batch_stamps(spark: SparkSession, raw: str) -> dict[str, str]:
     return {f"{raw}/{match.string}": match[1] for match in matches if match}
 
 
-def read_raw_feed(spark: SparkSession, raw: str, run_date: date) -> DataFrame:
+def read_raw_feed(spark: SparkSession, raw: str, run_date: date, multiline: bool = False) -> DataFrame:
     """The batches of ``run_date``. Rows without a ``feed_id`` column arrive in the order of extraction."""
     paths = [path for path, stamp in _batch_stamps(spark, raw).items() if stamp == _stamp(run_date)]
     if not paths:
         raise FileNotFoundError(f"No feed batch of {run_date} in {raw}")
-    rows = read_csv(spark, paths, DATASETS["daily_feed"], {"date": "obs_date"})
+    rows = read_csv(spark, paths, DATASETS["daily_feed"], {"date": "obs_date"}, multiline)
     if "feed_id" in rows.columns:
         return rows
     return rows.withColumn("feed_id", to_epoch_micros(F.col("extracted_at")))
@@ -83,13 +90,16 @@ def publish_recommendations(history: DataFrame, cities: DataFrame, output: str,
 def publish_quality_report(history: DataFrame, output: str, run_date: date) -> DataFrame:
     """Write the quality report as one dated JSON object, and return it as stored."""
     report = quality.overall_report(history, run_date)
-    return write_json(report, f"{output}/quality_report_{_stamp(run_date)}.json")
+    path = f"{output}/quality_report_{_stamp(run_date)}.json"
+    return write_json(report.withColumnsRenamed(_REPORT_FIELDS), path).toDF(*report.columns)
 
 
-def run_daily(spark: SparkSession, raw: str, output: str, cities: DataFrame, run_date: date) -> DailyResult:
+def run_daily(
+    spark: SparkSession, raw: str, output: str, cities: DataFrame, run_date: date, multiline: bool = False
+) -> DailyResult:
     """Run the job for ``run_date``. A day without a raw batch fails before anything is written."""
     history = history_table(spark, f"{output}/{HISTORY}")
-    with cached(read_raw_feed(spark, raw, run_date)) as batch, cached(feed.clean(batch)) as cleaned:
+    with cached(read_raw_feed(spark, raw, run_date, multiline)) as batch, cached(feed.clean(batch)) as cleaned:
         audit, *_ = concurrently(
             spark,
             lambda: write_csv(feed.cleaning_audit(batch), f"{output}/cleaning_audit_{_stamp(run_date)}.csv"),

@@ -24,7 +24,7 @@ def read_export(spark: SparkSession, stem: str) -> DataFrame:
     """The records of both files as a reporting tool sees them: dates as stored, empty CSV text as null."""
     csv = json = no_rows(spark, _AS_STORED)
     if exists(spark, f"{stem}.csv"):
-        csv = read_csv(spark, f"{stem}.csv", _AS_STORED, PUBLISHED_FIELDS, nullValue="")
+        csv = read_csv(spark, f"{stem}.csv", _AS_STORED, PUBLISHED_FIELDS, multiline=True, nullValue="")
         json = spark.read.schema(with_file_names(csv).schema).json(f"{stem}.json").toDF(*csv.columns)
 
     def marked(rows: DataFrame, file_format: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairweather.operators.dedup import first_per_key
 from fairweather.operators.feed import CITY_DAY, archive_as_history, feed_as_history
 from fairweather.schemas import FEED_READING
 from fairweather.sources.tables import Table
@@ -15,9 +16,9 @@ def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table
 
 def import_archive(archive: DataFrame, history: Table) -> None:
     """Score readings that were validated and stored earlier, and add those of new city-days."""
-    history.insert_new(archive_as_history(archive), order_by=["origin_id"])
+    history.insert_new(first_per_key(archive_as_history(archive), CITY_DAY, ["origin_id"]))
 
 
 def merge_feed(feed: DataFrame, history: Table) -> None:
     """Validate and score a feed batch, and add its new city-days however late they come."""
-    history.insert_new(feed_as_history(feed), order_by=["origin_id"])
+    history.insert_new(first_per_key(feed_as_history(feed), CITY_DAY, ["origin_id"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.operators import observations
+from fairweather.operators.dedup import last_per_key
 from fairweather.plans.transform import read_cleaned, read_scores
 from fairweather.schemas import MONTHLY_SCORE, OBSERVATION
 from fairweather.sources.tables import Table
@@ -40,11 +41,13 @@ class WeatherTables:
         whose key is taken, with ``KeyClashError``, before either table changes. With ``skip_stored``, such
         observations are passed over instead, which makes the load repeatable.
         """
-        cleaned, scores = read_cleaned(self.spark, folder), read_scores(self.spark, folder)
+        self.observations.create()
+        self.scores.create()
+        cleaned, scores = read_cleaned(self.spark, folder, OBSERVATION), read_scores(self.spark, folder)
         if cleaned.isEmpty() or scores.isEmpty():
             raise ValueError(f"The files in {folder} have no rows.")
         if skip_stored:
-            self.observations.insert_new(cleaned, order_by=["score"])
+            self.observations.insert_new(last_per_key(cleaned, self.observations.key, observations.MEASURES))
         else:
             self.observations.append_unique(cleaned)
         self.scores.replace_all(scores)
@@ -64,8 +67,8 @@ class WeatherTables:
         self.scores.register(SCORE_TABLE)
 
     def best_months(self, city: str | None = None, limit: int = 3) -> DataFrame:
-        """The ``limit`` best months of one city, or of every city."""
-        scores = self.scores.read()
-        if city is not None:
-            scores = scores.where(F.col("city") == city)
-        return observations.best_months(scores, limit)
+        """The ``limit`` best months of one city, or of every city, and how many of their days are stored."""
+        wanted = F.lit(True) if city is None else F.col("city") == city
+        scores = self.scores.read().where(wanted).drop("n_days")
+        days = self.observations.read().where(wanted).groupBy(*self.scores.key).agg(F.count("*").alias("n_days"))
+        return observations.best_months(scores.join(days, list(self.scores.key), "left").fillna({"n_days": 0}), limit)

@@ -4,49 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.operators import climate, destinations, series
+from fairweather.operators.quartiles import box_stats
+from fairweather.schemas import DATASETS
 from fairweather.session import cached
 from fairweather.sources.files import deliver, read_csv
 
 UNNAMED_CITY = "unnamed"
 
-_HOURLY = "city string, obs_time timestamp_ntz, temperature_2m double"
 # Tools that write CSV tend to give whole numbers a fraction once a column has gaps, so epochs are doubles.
 _DAILY = (
-    "city string, obs_date date, temperature_2m_min double, temperature_2m_max double, "
+    "station_id bigint, city string, obs_date date, temperature_2m_min double, temperature_2m_max double, "
     "temperature_2m_mean double, sunrise double, sunset double"
 )
 
 
-def _read_series(spark: SparkSession, path: str, schema: str, moment: str) -> DataFrame:
-    rows = read_csv(spark, path, schema, {"date": moment})
+def _read_series(spark: SparkSession, path: str, schema: str, moment: str, multiline: bool) -> DataFrame:
+    rows = read_csv(spark, path, schema, {"date": moment}, multiline)
     if moment not in rows.columns:
         raise ValueError(f"{path} has neither a column date nor {moment}")
-    return rows if "city" in rows.columns else rows.withColumn("city", F.lit(UNNAMED_CITY))
+    defaults = {"station_id": F.lit(None).cast("bigint"), "city": F.lit(UNNAMED_CITY)}
+    return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
 def run_series_analysis(
-    spark: SparkSession, hourly_path: str, daily_path: str, output: str
+    spark: SparkSession, hourly_path: str, daily_path: str, output: str, charts: bool = False, multiline: bool = False
 ) -> dict[str, DataFrame]:
     """Analyse hourly and daily station CSVs per city, and return the delivered tables by name.
 
     Files without a ``city`` column are one series. Statistics whose input columns are absent are skipped;
-    a missing or unreadable file fails the run.
+    a missing or unreadable file fails the run. ``charts`` adds the tables that only charts are drawn from.
     """
-    hourly = _read_series(spark, hourly_path, _HOURLY, "obs_time")
-    daily = _read_series(spark, daily_path, _DAILY, "obs_date")
+    hourly = _read_series(spark, hourly_path, DATASETS["hourly_series"], "obs_time", multiline)
+    daily = _read_series(spark, daily_path, _DAILY, "obs_date", multiline)
     with cached(hourly), cached(daily):
         readings, reports = series.hourly_features(hourly), series.daily_features(daily)
         tables = {"summary": series.city_summary(readings, reports)}
         if "temperature" in readings.columns:
             tables["monthly_stats"] = series.monthly_stats(readings)
             tables["diurnal_profile"] = series.diurnal_profile(readings)
+            if charts:
+                tables["first_week"] = series.opening_days(readings)
+                tables["seasonal_boxes"] = series.seasonal_boxes(readings)
         if series.SEASONAL_MEANS.keys() & set(reports.columns):
             tables["seasonal_stats"] = series.seasonal_means(reports)
+        if charts and {"amplitude", "day_length"} <= set(reports.columns):
+            tables["amplitude_by_daylight"] = series.amplitude_by_daylight(reports)
         return deliver(tables, output)
 
 
-def run_climate_study(months: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Score and describe monthly climate, recommend months, and return the delivered tables by name."""
+def run_climate_study(months: DataFrame, output: str, charts: bool = False) -> dict[str, DataFrame]:
+    """Score and describe monthly climate, recommend months, and return the delivered tables by name.
+
+    ``charts`` adds the tables that only charts are drawn from.
+    """
     scored = climate.with_climate_score(months)
     tables = {
         "scored_months": climate.with_score_breakdown(months),
@@ -55,4 +65,13 @@ def run_climate_study(months: DataFrame, output: str) -> dict[str, DataFrame]:
         "category_counts": climate.category_ranking(scored),
         "recommended_months": destinations.recommended_months(scored),
     }
+    if charts:
+        tables |= {
+            "score_ranking": destinations.score_ranking(scored),
+            "rain_ranking": destinations.rain_ranking(scored),
+            "temperature_boxes": box_stats(scored, ["city"], "temperature_avg"),
+            "score_by_degree": climate.score_by_degree(scored),
+            "month_climatology": climate.month_climatology(scored),
+            "score_matrix": destinations.score_matrix(scored),
+        }
     return deliver(tables, output)

@@ -67,16 +67,17 @@ def run_transform(
     days: Days = ALL_DAYS,
     aliases: DataFrame | None = None,
     strict: bool = False,
+    recover: bool = False,
 ) -> TransformCounts:
-    """Transform the JSON snapshots of ``days``. Missing and broken files count as empty."""
-    with cached(raw.records(days).drop("time_of_day", "description", "lat", "lon")) as records:
+    """Transform the JSON snapshots of ``days``. Missing and broken files count as empty, unless they ``recover``."""
+    with cached(raw.records(days, recover).drop("time_of_day", "description", "lat", "lon")) as records:
         misdated = set_aside(records, f"{output}/{SET_ASIDE}")
         return TransformCounts(transform_records(records, cities, output, aliases, strict=strict), misdated)
 
 
-def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned, scored observations that were published in ``folder``."""
-    return read_published(spark, f"{folder}/{CLEANED}", SCORED_OBSERVATION)
+def read_cleaned(spark: SparkSession, folder: str, schema: str = SCORED_OBSERVATION) -> DataFrame:
+    """The cleaned observations that were published in ``folder``, in the columns of ``schema``."""
+    return read_published(spark, f"{folder}/{CLEANED}", schema)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:

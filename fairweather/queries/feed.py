@@ -93,6 +93,11 @@ def weather_alert_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.alert_spells(_city_days(spark, data_dir))
 
 
+def best_travel_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's seven consecutive days with the best mean score."""
+    return advice.best_stays(_city_days(spark, data_dir), n_days=7)
+
+
 def current_against_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature against its multi-year normal for that calendar month."""
     climate = read_dataset(spark, data_dir, "monthly_climate")

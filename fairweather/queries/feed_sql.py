@@ -96,6 +96,13 @@ ALERT_SPELLS = f"""
             FROM {CITY_DAYS} WHERE score < 50))
     GROUP BY city, spell"""
 
+BEST_WEEKS = f"""
+    SELECT city, start_date, start_date + 6 AS end_date, avg(score) AS avg_score, min(score) AS worst_score,
+        avg(temperature) AS avg_temperature, sum(precipitation) AS total_precipitation
+    FROM (SELECT *, obs_date - unnest([0, 1, 2, 3, 4, 5, 6]) AS start_date FROM {CITY_DAYS})
+    GROUP BY city, start_date HAVING count(*) = 7
+    QUALIFY row_number() OVER (PARTITION BY city ORDER BY avg_score DESC, start_date) = 1"""
+
 DEPARTURES_FROM_NORMAL = f"""
     SELECT d.city, obs_date, temperature, count(temperature_avg) AS n_values,
         avg(temperature_avg) AS normal_temperature, temperature - normal_temperature AS departure

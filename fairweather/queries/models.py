@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.models import clusters, curves, forecast, zones
+from fairweather.models import clusters, curves
+from fairweather.plans.predictions import run_forecast, run_zone_prediction
 from fairweather.session import new_work_folder
 from fairweather.sources.datasets import read_dataset
-from fairweather.sources.files import write_csv, write_parquet
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +22,11 @@ def seasonal_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_temperature(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 17)) -> DataFrame:
     """Store and return forecasts 7 to 14 days past ``cutoff``, and report their error per horizon."""
-    output, daily = new_work_folder(spark, "forecast"), read_dataset(spark, data_dir, "daily_series")
-    forecasts = write_parquet(forecast.forecast(daily, cutoff), f"{output}/forecasts")
-    write_csv(forecast.errors_by_horizon(forecasts), f"{output}/errors_by_horizon.csv")
-    return forecasts
+    daily = read_dataset(spark, data_dir, "daily_series")
+    return run_forecast(daily, cutoff, new_work_folder(spark, "forecast")).predictions
 
 
 def predict_climate_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every city's climate zone, and report the accuracy on the cities that were held back."""
     cities, climate = read_dataset(spark, data_dir, "cities"), read_dataset(spark, data_dir, "monthly_climate")
-    predictions = zones.predict_zones(cities, climate)
-    write_csv(zones.accuracy(predictions), f"{new_work_folder(spark, 'zones')}/accuracy.csv")
-    return predictions
+    return run_zone_prediction(cities, climate, new_work_folder(spark, "zones")).predictions

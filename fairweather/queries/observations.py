@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.operators import observations
-from fairweather.operators.cities import untracked_spellings
+from fairweather.operators.cities import proposed_aliases, untracked_spellings
 from fairweather.operators.observations import MEASURES
 from fairweather.plans import export, load, transform
 from fairweather.schemas import REALTIME
@@ -59,6 +59,12 @@ def unlisted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return untracked_spellings(_records(spark, data_dir), aliases, cities)
 
 
+def propose_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that the alias list lacks: spellings that differ from a tracked name in case, accents or spaces."""
+    aliases, cities = read_dataset(spark, data_dir, "city_aliases"), read_dataset(spark, data_dir, "cities")
+    return proposed_aliases(_records(spark, data_dir), aliases, cities)
+
+
 def monthly_scores_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly comfort scores that also count the records sent under a city's other spellings."""
     aliases, cities = read_dataset(spark, data_dir, "city_aliases"), read_dataset(spark, data_dir, "cities")

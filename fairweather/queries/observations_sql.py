@@ -53,6 +53,13 @@ UNLISTED_CITIES = f"""
     FROM {TYPED_RECORDS} LEFT JOIN {_ALIAS_TARGETS} ON city = alias_name
     WHERE city IS NOT NULL AND city NOT IN {TRACKED} GROUP BY city, suggested_city"""
 
+PROPOSED_ALIASES = f"""
+    SELECT city AS alias_name, min(city_name) AS city_name, count(DISTINCT city_name) AS n_candidates, n_rows
+    FROM ({UNLISTED_CITIES}) JOIN cities
+        ON replace(lower(strip_accents(trim(city))), 'ß', 'ss')
+            = replace(lower(strip_accents(trim(city_name))), 'ß', 'ss')
+    WHERE suggested_city IS NULL GROUP BY city, n_rows"""
+
 SCORES_WITH_ALIASES = f"""
     SELECT city, obs_month, count(*) AS n_days, count(*) FILTER (spelling <> city) AS n_aliased,
         {rounded("avg(score)", 1)} AS avg_score

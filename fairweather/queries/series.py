@@ -59,6 +59,11 @@ def approx_temperature_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     return estimates.withColumnsRenamed({"lowest": "min_temp", "highest": "max_temp"})
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours in which a station gave no temperature."""
+    return series.outages(_readings(spark, data_dir))
+
+
 def first_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening week of each city's hourly series."""
     return series.opening_days(_readings(spark, data_dir), n_days=7)

@@ -56,6 +56,13 @@ TEMPERATURE_OUTLIERS = f"""
     SELECT station_id, city, obs_time, season, temperature, fence_low, fence_high, side
     FROM {fenced(_VALUES, "city, season")} WHERE side IS NOT NULL"""
 
+STATION_OUTAGES = f"""
+    SELECT station_id, date_trunc('hour', obs_time) + INTERVAL 1 HOUR AS first_missing,
+        date_trunc('hour', next_time) - INTERVAL 1 HOUR AS last_missing,
+        date_diff('hour', first_missing, last_missing) + 1 AS n_hours
+    FROM (SELECT *, lead(obs_time) OVER (PARTITION BY station_id ORDER BY obs_time) AS next_time FROM {_VALUES})
+    WHERE n_hours > 0"""
+
 FIRST_WEEK = f"""
     SELECT city, station_id, min(obs_time) OVER (PARTITION BY city) AS start_time, obs_time, temperature
     FROM ({HOURLY_FEATURES}) WHERE city IS NOT NULL QUALIFY obs_time <= start_time + INTERVAL 168 HOUR"""

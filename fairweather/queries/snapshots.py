@@ -15,6 +15,11 @@ def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.audit(read_dataset(spark, data_dir, "snapshot_files"))
 
 
+def recover_snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that only a CSV twin still holds, because their run's JSON is missing, broken or empty."""
+    return snapshots.recovered_records(read_dataset(spark, data_dir, "snapshot_files"))
+
+
 def expire_raw_snapshots(
     spark: SparkSession,
     data_dir: str,

@@ -57,19 +57,20 @@ def read_csv(
     path: str | Sequence[str],
     schema: str,
     fields: Mapping[str, str] | None = None,
+    multiline: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read those columns of ``schema`` that the header names, in whatever order it has them.
 
     ``fields`` maps names in the header to columns. A missing or blank file fails at once; a value of the
-    wrong type, or a file whose header differs from the others, fails when it is read. Files are not split,
-    because a field may hold a line break: pass ``multiLine="false"`` for huge single files without any.
+    wrong type, or a file whose header differs from the others, fails when it is read. Large files are
+    split over many tasks, unless ``multiline`` allows line breaks inside fields.
     """
     paths = [path] if isinstance(path, str) else list(path)
     for each in paths:
         if not exists(spark, each):
             raise FileNotFoundError(f"No CSV input at {each}")
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": multiline, **options})
     header = reader.csv(paths).columns
     wanted = StructType.fromDDL(schema)
     names = [(fields or {}).get(field, field) for field in header]
@@ -139,7 +140,7 @@ def publish(rows: DataFrame, stem: str) -> bool:
 
 def read_published(spark: SparkSession, stem: str, schema: str) -> DataFrame:
     """Read the CSV side of what ``publish`` wrote, by header name. Fails unless it has all the columns."""
-    rows = read_csv(spark, f"{stem}.csv", schema, PUBLISHED_FIELDS)
+    rows = read_csv(spark, f"{stem}.csv", schema, PUBLISHED_FIELDS, multiline=True)
     missing = [name for name in StructType.fromDDL(schema).names if name not in rows.columns]
     if missing:
         raise ValueError(f"{stem}.csv lacks the columns {missing}")

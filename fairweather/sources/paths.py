@@ -22,6 +22,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of ``column`` that a dataset partitioned by it has folders for."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in names_in(spark, folder) if name.startswith(prefix)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there already."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, resolved = _resolve(spark, path)

@@ -8,24 +8,27 @@ Snapshots reach it in two ways::
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.days import ALL_DAYS, Days
 from fairweather.operators.observations import typed_records, union_sources
-from fairweather.operators.snapshots import json_records
+from fairweather.operators.snapshots import json_records, recovered_records
 from fairweather.schemas import DATASETS, HISTORICAL, REALTIME, SOURCES
 from fairweather.session import cached, concurrently, shuffle_partitions
 from fairweather.sources.files import CSV_WRITE_OPTIONS, JSON_WRITE_OPTIONS, no_rows, with_file_names
-from fairweather.sources.paths import exists, names_in
+from fairweather.sources.paths import exists, names_in, partition_values
 
 # The order of records within a source and day. Nulls come first, so extracted records are the later ones.
 ARRIVAL = ("response_id", "file_id", "record_index")
 
-_FILE_NAME = r"_weather_(\d{4})(\d{2})(\d{2})(?:_(-?\d+)_(-?\d+))?"
+_FILE_NAME = r"^(.*)_weather_(\d{4})(\d{2})(\d{2})(?:_(-?\d+)_(-?\d+))?.*\.(\w+)$"
+_NAME_PARTS = ("source", "year", "month", "day", "collector", "file", "format")
+_EXTRACTED_FOLDER = "extracted"
+_WRITE_OPTIONS = {"json": JSON_WRITE_OPTIONS, "csv": CSV_WRITE_OPTIONS}
 _EXTRACTED = (
     "response_id bigint, ville string, pays string, date string, heure string, temperature double, "
     "humidite double, pression double, vent_vitesse double, description string, lat double, lon double, "
@@ -33,8 +36,8 @@ _EXTRACTED = (
 )
 
 
-def _name_part(group: int) -> Column:
-    return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
+def _name_part(part: str) -> Column:
+    return F.regexp_extract("_metadata.file_name", _FILE_NAME, _NAME_PARTS.index(part) + 1)
 
 
 @dataclass(frozen=True)
@@ -44,44 +47,45 @@ class SnapshotFolder:
     spark: SparkSession
     root: str
 
-    def files(self, file_format: str, sources: Sequence[str] = SOURCES, days: Days = ALL_DAYS) -> DataFrame:
-        """The collectors' files, one row each. Files of other days are passed over by name, unopened."""
-        return reduce(DataFrame.unionByName, (self._files_of(source, file_format, days) for source in sources))
+    def files(self, file_format: str = "*", sources: Sequence[str] | None = None, days: Days = ALL_DAYS) -> DataFrame:
+        """The collectors' files, one row each. Files of other days are passed over by name, unopened.
 
-    def _files_of(self, source: str, file_format: str, days: Days) -> DataFrame:
-        folder, names = f"{self.root}/{source}", f"{source}_weather_*.{file_format}"
-        if not exists(self.spark, folder):
+        Spark does not read files of zero bytes, so those have no row.
+        """
+        present = (name for name in names_in(self.spark, self.root) if name != _EXTRACTED_FOLDER)
+        folders = [f"{self.root}/{name}" for name in present if sources is None or name in sources]
+        if not folders:
             return no_rows(self.spark, DATASETS["snapshot_files"])
-        day = F.concat_ws("-", _name_part(1), _name_part(2), _name_part(3)).try_cast("date")
         # The binary reader opens a small file about three times faster than the whole-text reader.
-        found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-        return found.where(day.isNotNull() & days.contains(day)).select(
-            F.coalesce(_name_part(5).try_cast("bigint"), F.lit(0)).alias("file_id"),
-            F.coalesce(_name_part(4).try_cast("bigint"), F.lit(0)).alias("collector_id"),
-            F.lit(source).alias("data_type"),
-            day.alias("snapshot_date"),
-            F.lit(file_format).alias("file_format"),
-            F.col("content").cast("string").alias("file_text"),
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*_weather_*.{file_format}")
+        day = F.concat_ws("-", _name_part("year"), _name_part("month"), _name_part("day")).try_cast("date")
+        return (
+            reader.load(folders, "binaryFile")
+            .where(day.isNotNull() & days.contains(day))
+            .select(
+                F.coalesce(_name_part("file").try_cast("bigint"), F.lit(0)).alias("file_id"),
+                F.coalesce(_name_part("collector").try_cast("bigint"), F.lit(0)).alias("collector_id"),
+                _name_part("source").alias("data_type"),
+                day.alias("snapshot_date"),
+                _name_part("format").alias("file_format"),
+                F.col("content").cast("string").alias("file_text"),
+            )
         )
 
     def _extracted_path(self, source: str, file_format: str) -> str:
-        return f"{self.root}/extracted/{source}/{file_format}"
+        return f"{self.root}/{_EXTRACTED_FOLDER}/{source}/{file_format}"
 
     def write(self, records: DataFrame, source: str) -> None:
         """Write the snapshots of the days in ``records`` as JSON and CSV, and leave those of other days."""
 
-        def write_as(rows: DataFrame, file_format: str, options: dict[str, str]) -> None:
-            writer = rows.write.partitionBy("snapshot_date").options(partitionOverwriteMode="dynamic", **options)
-            writer.save(self._extracted_path(source, file_format), file_format, mode="overwrite")
+        def write_as(rows: DataFrame, file_format: str) -> None:
+            writer = rows.write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format])
+            writer.save(self._extracted_path(source, file_format), file_format, "overwrite", "snapshot_date")
 
         # Ranges keep a quiet day in one file and still split a busy one over many tasks.
         ranges = records.repartitionByRange(shuffle_partitions(self.spark), "snapshot_date", "response_id")
         with cached(with_file_names(ranges)) as rows:
-            concurrently(
-                self.spark,
-                partial(write_as, rows, "json", JSON_WRITE_OPTIONS),
-                partial(write_as, rows, "csv", CSV_WRITE_OPTIONS),
-            )
+            concurrently(self.spark, *(partial(write_as, rows, file_format) for file_format in _WRITE_OPTIONS))
 
     def extracted(self, source: str, days: Days = ALL_DAYS) -> DataFrame:
         """The typed records of the JSON snapshots that ``write`` stored."""
@@ -94,21 +98,24 @@ class SnapshotFolder:
         return typed_records(chosen).withColumn("data_type", F.lit(source))
 
     def extracted_days(self) -> DataFrame:
-        """The ``path`` of every folder that ``write`` stored, with its source and day. No file is opened."""
-        folders = [
-            (source, date.fromisoformat(name.removeprefix("snapshot_date=")), f"{parent}/{name}")
-            for source in SOURCES
-            for parent in (self._extracted_path(source, "json"), self._extracted_path(source, "csv"))
-            for name in names_in(self.spark, parent)
-            if name.startswith("snapshot_date=")
-        ]
-        return self.spark.createDataFrame(folders, "data_type string, snapshot_date date, path string")
-
-    def records(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The typed records of all JSON snapshots of ``days``, with the ``ARRIVAL`` columns."""
-
-        def of(source: str) -> DataFrame:
-            collected = json_records(self.files("json", [source], days))
-            return collected.unionByName(self.extracted(source, days), allowMissingColumns=True)
-
-        return union_sources(of(HISTORICAL), of(REALTIME))
+        """The ``path`` of every day's folder that ``write`` stored, with its source. No file is opened."""
+
+        def folders(source: str, file_format: str) -> DataFrame:
+            parent = self._extracted_path(source, file_format)
+            days = F.lit(partition_values(self.spark, parent, "snapshot_date")).cast("array<date>")
+            listed = self.spark.range(1, numPartitions=1).select(F.lit(source), F.explode(days))
+            path = F.concat(F.lit(f"{parent}/snapshot_date="), F.col("snapshot_date").cast("string"))
+            return listed.toDF("data_type", "snapshot_date").withColumn("path", path)
+
+        return reduce(DataFrame.union, starmap(folders, product(SOURCES, _WRITE_OPTIONS)))
+
+    def records(self, days: Days = ALL_DAYS, recover: bool = False) -> DataFrame:
+        """The typed records of all JSON snapshots of ``days``, with the ``ARRIVAL`` columns.
+
+        With ``recover``, a collector's CSV file stands in where its JSON file gives no records.
+        """
+        collected = json_records(self.files("json", days=days))
+        if recover:
+            collected = collected.unionByName(recovered_records(self.files(days=days)))
+        extracted = union_sources(self.extracted(HISTORICAL, days), self.extracted(REALTIME, days))
+        return collected.unionByName(extracted, allowMissingColumns=True)

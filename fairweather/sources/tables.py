@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairweather.operators.dedup import first_per_key
 from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
 from fairweather.session import shuffle_partitions
-from fairweather.sources.files import no_rows
-from fairweather.sources.paths import exists, names_in
+from fairweather.sources.files import no_rows, write_parquet
+from fairweather.sources.paths import exists, make_folder, partition_values
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
@@ -69,14 +68,19 @@ class Table:
             stored = stored.hint("rebalance", "period")
         return stored.sortWithinPartitions("period", *self.key).write.format("parquet").partitionBy("period")
 
+    def _folder_of(self, period: str) -> str:
+        return f"{self.path}/period={period}"
+
+    def _stored_periods(self) -> set[str]:
+        return set(partition_values(self.spark, self.path, "period"))
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return exists(self.spark, self.path)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self.append(no_rows(self.spark, self.schema))
+        make_folder(self.spark, self.path)
 
     def register(self, name: str) -> None:
         """Make the table and all its periods available to SQL, under ``name`` in the session's catalog."""
@@ -97,15 +101,14 @@ class Table:
         if periods is None:
             paths = [self.path] if self.exists() else []
         else:
-            wanted = {f"period={period}" for period in periods}
-            paths = [f"{self.path}/{name}" for name in names_in(self.spark, self.path) if name in wanted]
+            paths = [self._folder_of(period) for period in sorted(self._stored_periods() & set(periods))]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, period string").option("basePath", self.path)
         return reader.parquet(*paths).drop("period")
 
     def _read_around(self, batch: DataFrame) -> DataFrame:
-        return self.read(self.periods_of(batch) if self.dated_by and self.exists() else None)
+        return self.read(self.periods_of(batch) if self.dated_by and self._stored_periods() else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without checking their keys. Columns that the table lacks are left out."""
@@ -118,17 +121,13 @@ class Table:
             raise KeyClashError(self.path, clashes)
         self.append(batch)
 
-    def insert_new(
-        self, batch: DataFrame, order_by: Sequence[Column | str] = (), periods: Sequence[str] | None = None
-    ) -> None:
-        """Add the rows of keys that are not stored yet, null keys being equal.
+    def insert_new(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
+        """Of ``rows``, which have one row per key, add those whose key is not stored. Null keys are equal.
 
-        Of a key's rows in the batch, the first in ``order_by`` is taken; without an order, they must be
-        copies. Stored rows are never rewritten, so a failed insert loses nothing and can be repeated.
-        Passing the batch's ``periods`` saves looking them up.
+        Stored rows are never rewritten, so a failed insert loses nothing and can be repeated. Passing the
+        ``periods`` of the rows saves looking them up.
         """
-        rows = first_per_key(batch, self.key, order_by) if order_by else batch.distinct()
-        stored = self._read_around(batch) if periods is None else self.read(periods)
+        stored = self._read_around(rows) if periods is None else self.read(periods)
         self.append(without_keys_of(rows, stored, self.key))
 
     def replace_periods(self, rows: DataFrame) -> None:
@@ -143,5 +142,4 @@ class Table:
         self.replace_periods(rows)
         if earlier_files and earlier_files == set(self.read().inputFiles()):
             # There were no rows, and so no folder to swap in.
-            emptied = self._writer(no_rows(self.spark, self.schema))
-            emptied.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+            write_parquet(no_rows(self.spark, self.schema), self._folder_of(_UNDATED))

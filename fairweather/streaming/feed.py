@@ -19,7 +19,7 @@ def raise_alerts(landing: Landing, path: str, grain: str = "month") -> Table:
     """Store one alert for each valid feed row that describes weather to avoid, however often it is sent."""
     alerts = advice.alerts(landing.read("daily_feed"))
     table = Table.like(alerts, path, key=["feed_id"], dated_by="extracted_at", grain=grain)
-    landing.process(alerts, table.insert_new)
+    landing.process(alerts, lambda batch: table.insert_new(batch.distinct()))
     return table
 
 

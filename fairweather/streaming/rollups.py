@@ -26,14 +26,14 @@ def _keep_summary(
     path: str,
     key: Sequence[str],
     dated_by: str,
-    first_by: Sequence[str] = (),
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda batch: batch.distinct(),
 ) -> Table:
     """Keep ``summarise(ledger)`` in the table at ``path``. No summary row may span two ledger periods."""
     summary = Table.like(summarise(events), path, key, dated_by, ledger.grain)
 
     def store(batch: DataFrame) -> None:
         periods = ledger.periods_of(batch)
-        ledger.insert_new(batch, first_by, periods)
+        ledger.insert_new(deduplicate(batch), periods)
         summary.replace_periods(summarise(ledger.read(periods)))
 
     landing.process(events, store)
@@ -80,7 +80,7 @@ def keep_monthly_scores(landing: Landing, root: str) -> Table:
         f"{root}/monthly_scores",
         key=["city", "month_start"],
         dated_by="month_start",
-        first_by=["feed_id"],
+        deduplicate=feed.city_days,
     )
 
 

@@ -14,6 +14,7 @@ DATASETS = {
     "api_responses": [current(1, "ALBA", DAY)],
     "raw_observations": [record(1, "Alba", DAY, "realtime", DAY, "12.5")],
     "feed_history": [reading(1, "Alba", DAY)],
+    "daily_series": [],
     "monthly_climate": [(1, "Alba", 2024, 7, 25.0, 10.0, 5.0, 50.0, 25)],
     "dashboard_months": [("Alba", 7, 25.0, 5.0, 10.0, 50.0), ("Bel", 7, 29.0, 0.0, 0.0, 50.0)],
 }
@@ -48,6 +49,11 @@ def test_the_stages_run_one_by_one_from_stored_output(run):
     assert "64.0" in run("best-months @/tables Alba")
 
 
+def test_the_history_feeds_the_daily_facts(run):
+    run("import-history @ @/out")
+    assert "accepted=1" in run("load-facts @/out/history @/out/warehouse --data @ --day 2025-07-01")
+
+
 def test_a_command_says_which_dataset_it_lacks(run):
     with pytest.raises(SystemExit, match="cities"):
         run("transform @/raw @/processed")
@@ -59,9 +65,10 @@ def test_the_dashboard_takes_one_traveller(run):
     assert "50.0" in personal and "92.0" in personal
 
 
-def test_a_query_can_be_saved(run, tmp_path):
-    run("query category_counts @ --save @/counts --format json")
-    assert stored_json(tmp_path / "counts") == [{"category": "Excellent", "n_rows": 1, "rank": 1}]
+def test_a_saved_query_leaves_the_rest_of_the_folder(run, tmp_path):
+    run("query category_counts @ --save @ --format json")
+    assert stored_json(tmp_path / "category_counts.json") == [{"category": "Excellent", "n_rows": 1, "rank": 1}]
+    assert (tmp_path / "cities.parquet").exists()
 
 
 def test_a_stream_ends_once_it_is_up_to_date(spark, run, tmp_path):
@@ -76,7 +83,9 @@ def test_a_stream_ends_once_it_is_up_to_date(spark, run, tmp_path):
     [
         ("export @ @/out", "observations.json"),
         ("replay @ @/out --until 2025-07-01", "period=2025-07-01"),
-        ("import-history @ @/out", "history"),
+        ("audit @/raw @/out", "retention.csv"),
+        ("forecast @ @/out --run-date 2025-07-01", "forecast_errors_20250701.csv"),
+        ("zones @ @/out", "cities_with_zones.parquet"),
         ("warehouse @ @/out --cities Alba Bel", "fact_weather"),
     ],
 )

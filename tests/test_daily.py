@@ -46,7 +46,7 @@ def test_a_run_merges_the_batch_and_publishes_advice_and_a_report(spark, raw, tm
     }
     assert stored_json(output / "tourism_recommendations_20250110.json") == [{"Écluse": status}]
     [report] = stored_json(output / "quality_report_20250110.json")
-    assert (report["total_records"], report["cities_covered"], report["issues"]) == (3, 2, [])
+    assert (report["total_records"], report["cities_covered"], report["quality_issues"]) == (3, 2, [])
     assert result.expired_batches == [f"{raw}/weather_raw_20250102_060000.csv"]
     assert len(list(raw.iterdir())) == 3
 

@@ -16,7 +16,7 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     rows = [(text, number, moment) for text in texts for number in numbers]
     schema = "text string, number double, moment timestamp_ntz"
     assert_rows(write_csv(frame(spark, schema, rows), f"{tmp_path}/out"), rows)
-    assert_rows(read_csv(spark, f"{tmp_path}/out", schema), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/out", schema, multiline=True), rows)
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):

@@ -135,7 +135,10 @@ def test_a_city_without_figures_gets_a_zone_unless_there_is_nothing_to_learn_fro
     places = [(1, "Hot", "arid", 30.0), (2, "Cold", "subpolar", -5.0), (5, "Warm", "x", 25.0), (6, "Blank", None, nan)]
     cities = frame(spark, "cities", [{"city_id": n, "city_name": name, "climate_zone": z} for n, name, z, _ in places])
     climate = frame(spark, "monthly_climate", [{"city": name, "temperature_avg": t} for _, name, _, t in places])
-    predicted = dict(zones.predict_zones(cities, climate).select("city_name", "predicted_zone").collect())
+    predictions = zones.predict_zones(cities, climate)
+    predicted = dict(predictions.select("city_name", "predicted_zone").collect())
     assert predicted == {"Hot": "arid", "Cold": "subpolar", "Warm": "arid", "Blank": "arid"}
+    filled = dict(zones.fill_zones(cities, predictions).select("city_name", "climate_zone").collect())
+    assert filled == {**predicted, "Warm": "x"}
     untaught = zones.predict_zones(cities.where("city_id >= 5"), climate)
     assert_rows(untaught.select("data_split", "predicted_zone"), [("test", None), ("unlabelled", None)])

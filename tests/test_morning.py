@@ -41,7 +41,7 @@ def test_a_run_resumes_at_the_failed_stage_and_the_next_day_builds_on_it(spark,
     assert_rows(recommendations, [("Alba", 1, 7, 80.0, 1, "July", "Excellente période"), june])
     assert_rows(run.warehouse.read().select("full_date", "score"), [(date(2025, 6, 30), 48), (RUN_DATE, 80)])
     [report] = stored_json(run.path("reports/quality_report_20250709.json"))
-    assert (report["total_records"], report["freshness_days"]) == (2, 0)
+    assert (report["total_records"], report["data_freshness"]) == (2, 0)
     assert "XA,2025,Été,1,2,64.0,1,Alba" in stored_lines(run.path("reports/season_report.csv"))
     assert "2025-07-01,historical,2,1,1,0,0" in stored_lines(run.path("reports/service_health.csv"))
     expired = spark.read.csv(run.path("reports/expired_snapshots.csv"), header=True)

@@ -39,6 +39,7 @@ STATEMENTS = {
     observations.impute_monthly_means: observations_sql.FILLED_DAYS,
     observations.comfort_scores: observations_sql.COMFORT_SCORES,
     observations.unlisted_cities: observations_sql.UNLISTED_CITIES,
+    observations.propose_city_aliases: observations_sql.PROPOSED_ALIASES,
     observations.monthly_scores_with_aliases: observations_sql.SCORES_WITH_ALIASES,
     observations.refresh_monthly_scores: observations_sql.MONTHLY_SCORES,
     observations.load_weather_tables: observations_sql.BEST_MONTHS,
@@ -54,6 +55,7 @@ STATEMENTS = {
     feed.city_quality_report: feed_sql.CITY_QUALITY_REPORT,
     feed.period_comparison: feed_sql.PERIOD_COMPARISON,
     feed.weather_alert_spells: feed_sql.ALERT_SPELLS,
+    feed.best_travel_weeks: feed_sql.BEST_WEEKS,
     feed.current_against_normal: feed_sql.DEPARTURES_FROM_NORMAL,
     series.hourly_calendar_features: series_sql.HOURLY_FEATURES,
     series.daily_series_features: series_sql.DAILY_FEATURES,
@@ -62,6 +64,7 @@ STATEMENTS = {
     series.seasonal_stats: series_sql.SEASONAL_MEANS,
     series.seasonal_box_stats: series_sql.SEASONAL_BOXES,
     series.temperature_outliers: series_sql.TEMPERATURE_OUTLIERS,
+    series.station_outages: series_sql.STATION_OUTAGES,
     series.first_week: series_sql.FIRST_WEEK,
     series.day_length_against_amplitude: series_sql.AMPLITUDE_BY_DAYLIGHT,
     climate.climate_study: climate_sql.RECOMMENDED_MONTHS,

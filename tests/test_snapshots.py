@@ -64,9 +64,14 @@ def test_each_csv_file_is_read_by_its_own_header(raw):
     )
 
 
+def test_csv_stands_in_only_for_runs_without_json_records(raw):
+    recovered = raw.records(recover=True).exceptAll(raw.records())
+    assert_rows(recovered.select("snapshot_date", "city"), [(SECOND, " Alba ")])
+
+
 def test_sample_csv_files_read_as_with_the_standard_library(spark, sample):
     files = read_dataset(spark, sample, "snapshot_files")
-    assert_rows(snapshots.csv_records(files), typed_csv_records(files.collect()))
+    assert_rows(snapshots.csv_records(files).drop("record_index"), typed_csv_records(files.collect()))
 
 
 def test_awkward_json_files_read_as_with_the_standard_library(spark, awkward):

@@ -9,16 +9,19 @@ from fairweather.sources.files import deliver
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 
 
-def analyse(spark, folder):
-    return run_series_analysis(spark, f"{folder}/hourly.csv", f"{folder}/daily.csv", f"{folder}/out")
+def analyse(spark, folder, **options):
+    return run_series_analysis(spark, f"{folder}/hourly.csv", f"{folder}/daily.csv", f"{folder}/out", **options)
 
 
 def test_series_tables_survive_the_trip_through_csv(spark, awkward, tmp_path):
     deliver({name: read_dataset(spark, awkward, f"{name}_series") for name in ("hourly", "daily")}, str(tmp_path))
-    tables, database = analyse(spark, tmp_path), duckdb_over(awkward)
+    tables, database = analyse(spark, tmp_path, charts=True, multiline=True), duckdb_over(awkward)
     assert_matches_sql(tables["monthly_stats"], database, series_sql.MONTHLY_TEMPERATURE_STATS)
     assert_matches_sql(tables["diurnal_profile"], database, series_sql.DIURNAL_PROFILE)
     assert_matches_sql(tables["seasonal_stats"], database, series_sql.SEASONAL_MEANS)
+    assert_matches_sql(tables["first_week"], database, series_sql.FIRST_WEEK)
+    assert_matches_sql(tables["seasonal_boxes"], database, series_sql.SEASONAL_BOXES)
+    assert_matches_sql(tables["amplitude_by_daylight"], database, series_sql.AMPLITUDE_BY_DAYLIGHT)
 
 
 def test_files_without_a_city_are_one_series(spark, tmp_path):
@@ -35,17 +38,18 @@ def test_statistics_without_their_columns_are_skipped(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         analyse(spark, tmp_path)
     (tmp_path / "daily.csv").write_text("date,sunrise\n2022-02-16,0\n")
-    tables = analyse(spark, tmp_path)
+    tables = analyse(spark, tmp_path, charts=True)
     assert list(tables) == ["summary"]
     assert "mean_temp" not in tables["summary"].columns
 
 
 def test_the_climate_study_delivers_all_its_tables(spark, awkward, tmp_path):
-    tables = run_climate_study(read_dataset(spark, awkward, "monthly_climate"), str(tmp_path))
+    tables = run_climate_study(read_dataset(spark, awkward, "monthly_climate"), str(tmp_path), charts=True)
     database = duckdb_over(awkward)
     assert {path.stem for path in tmp_path.iterdir()} == set(tables)
     assert_matches_sql(tables["overview"], database, climate_sql.OVERVIEW)
     assert_matches_sql(tables["statistics"], database, climate_sql.MEASURE_STATISTICS)
     assert_matches_sql(tables["category_counts"], database, climate_sql.CATEGORY_COUNTS)
+    assert_matches_sql(tables["temperature_boxes"], database, climate_sql.CITY_BOXES)
     breakdown = database.sql(climate_sql.SCORE_BREAKDOWN)
     assert_rows(tables["scored_months"].select(*breakdown.columns), breakdown.fetchall())

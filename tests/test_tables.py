@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from fairweather.operators.dedup import first_per_key
 from fairweather.sources.tables import KeyClashError, Table
 from tests.support import assert_rows, failing, frame
 
@@ -50,7 +51,7 @@ def test_a_batch_without_clashes_is_appended_in_the_columns_of_the_table(spark,
 def test_inserting_keeps_stored_rows_and_can_be_repeated(spark, table):
     batch = frame(spark, SCHEMA, [("Alba", MAY, 0), (None, None, 0), ("Bel", MAY, 9), ("Bel", MAY, 8)])
     for _ in range(2):
-        table.insert_new(batch, order_by=["seq"])
+        table.insert_new(first_per_key(batch, table.key, ["seq"]))
         assert_rows(table.read(), [*STORED, ("Bel", MAY, 8)])
 
 
