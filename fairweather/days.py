@@ -23,6 +23,9 @@ class Days:
         """The range that holds a single day."""
         return cls(day, day)
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or date.min) <= day <= (self.last or date.max)
+
     def contains(self, day: Column) -> Column:
         """Whether ``day`` is in the range, as plain comparisons that Spark can push into a scan."""
         inside = F.lit(True)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "reported"}
 
-_BYTE_ORDER_MARK = chr(0xFEFF)
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+# A record starts with neither a line break nor the byte order mark that some files open with.
+_CSV_RECORD = rf"(?=[^\r\n\uFEFF]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -43,7 +43,7 @@ def parse_json_records(text: Column, record_type: str) -> Column:
 
 def csv_lines(text: Column) -> Column:
     """Split CSV text into its non-blank records. A line break between quotes stays inside its record."""
-    records = F.regexp_extract_all(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit(_CSV_RECORD), 0)
+    records = F.regexp_extract_all(text, F.lit(_CSV_RECORD), 0)
     return F.filter(records, lambda record: F.trim(record) != "")
 
 

@@ -12,7 +12,7 @@ from fairweather.functions.dates import month_name, month_start
 from fairweather.functions.labels import CATEGORIES, score_category, score_color
 from fairweather.functions.numeric import Bounds, nan_to_null, round_half_even
 from fairweather.operators.quartiles import QUARTILES, quartiles
-from fairweather.operators.ranking import top_k
+from fairweather.operators.ranking import leading
 
 IDENTITY = ("climate_id", "city", "obs_year", "obs_month")
 FRACTIONAL_MEASURES = ("temperature_avg", "precipitation_mm", "wind_speed_kmh", "humidity_percent")
@@ -76,7 +76,7 @@ def ideal_conditions(climate: DataFrame) -> DataFrame:
 
 def preview(climate: DataFrame, n_rows: int = 5) -> DataFrame:
     """The first rows in stored order."""
-    return top_k(without_nan(climate), ["climate_id"], n_rows).select("rank", *climate.columns)
+    return leading(without_nan(climate), ["climate_id"], n_rows).select("rank", *climate.columns)
 
 
 def overview(climate: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def rows_per_category(scored: DataFrame) -> DataFrame:
 
 def category_ranking(scored: DataFrame) -> DataFrame:
     """``rows_per_category``, ranked from the most frequent."""
-    return top_k(rows_per_category(scored), [F.desc("n_rows"), "category"], len(CATEGORIES))
+    return leading(rows_per_category(scored), [-F.col("n_rows"), "category"], len(CATEGORIES))
 
 
 def month_climatology(scored: DataFrame) -> DataFrame:

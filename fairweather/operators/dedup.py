@@ -1,7 +1,8 @@
 """One whole row per key.
 
 The winner is picked by an aggregate, not a window: every task first reduces its own rows, so a key with
-a billion versions sends one row per task through the shuffle.
+a billion versions sends one row per task through the shuffle. An order of a single column must not
+hold nulls; in an order of several, nulls come first.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,15 +15,18 @@ def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],
     order_by: Sequence[Column | str],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column | str, Column | str], Column],
     count_as: str | None,
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    picked = rows.groupBy(*key).agg(
-        pick(F.struct(*others), F.struct(*order_by)).alias("_winner"), F.count("*").alias("_versions")
-    )
-    versions = [F.col("_versions").alias(count_as)] if count_as else []
-    return picked.select(*key, "_winner.*", *versions)
+    versions = [F.count("*").alias(count_as)] if count_as else []
+    if len(order_by) == 1:
+        # Picked one by one, unused columns are pruned, and numbers are aggregated by hash without a sort.
+        winner = [pick(name, *order_by).alias(name) for name in others]
+    else:
+        whole = pick(F.struct(*others), F.struct(*order_by))
+        winner = [whole[name].alias(name) for name in others]
+    return rows.groupBy(*key).agg(*winner, *versions)
 
 
 def first_per_key(

@@ -112,10 +112,10 @@ def fill_with_monthly_means(days: DataFrame, within: Sequence[str] = ()) -> Data
     ``days`` has one row per city and day, so a window holds at most 31 rows for each year on record.
     """
     month = Window.partitionBy(*within, "city", "obs_month")
-    means = {name: F.col(f"_mean_{name}") for name in MEASURES}
+    means = {name: F.col(f"_mean_{name}") for name in MEASURES if name in days.columns}
     n_filled = sum((F.col(name).isNull() & mean.isNotNull()).cast("int") for name, mean in means.items())
     return (
-        days.withColumns({f"_mean_{name}": F.avg(name).over(month) for name in MEASURES})
+        days.withColumns({f"_mean_{name}": F.avg(name).over(month) for name in means})
         .withColumn("n_filled", n_filled)
         .withColumns({name: F.coalesce(name, mean) for name, mean in means.items()})
         .select(*days.columns, "n_filled")
@@ -140,6 +140,11 @@ def with_comfort_breakdown(records: DataFrame) -> DataFrame:
     )
 
 
+def for_scores_only(records: DataFrame) -> DataFrame:
+    """Drop the fields that no score uses. ``clean`` takes records whole, so Spark cannot prune them itself."""
+    return records.drop("country", "pressure")
+
+
 def clean(
     records: DataFrame,
     cities: DataFrame,
@@ -154,9 +159,9 @@ def clean(
     records compete for the tracked city's days and the winners among them are marked as ``aliased``.
     ``arrival`` and ``within`` are as in ``best_known``, and ``strict`` as in ``comfort_score``.
     """
-    needed = [*within, "city", "country", "obs_date", *MEASURES, "data_type", "snapshot_date", *arrival]
-    named = dated(records).where(F.col("city").isNotNull()).select(*dict.fromkeys(needed))
-    days = best_known(named, arrival, within)
+    needed = {*within, "city", "country", "obs_date", *MEASURES, "data_type", "snapshot_date", *arrival}
+    named = dated(records).where(F.col("city").isNotNull())
+    days = best_known(named.select(*(name for name in named.columns if name in needed)), arrival, within)
     if aliases is not None:
         days = best_known(resolve_aliases(days, aliases, cities), arrival, within)
     tracked = _with_month_and_year(only_tracked(days, cities))

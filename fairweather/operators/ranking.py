@@ -59,17 +59,29 @@ def ranked(rows: DataFrame, order_by: Sequence[Column | str], by: Sequence[str]
     return numbered.select(*rows.columns, F.col("running_total").cast("int").alias("rank"))
 
 
-def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` of all rows, or of each group, with their ``rank``.
+def leading(rows: DataFrame, ascending: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` of all rows, with their ``rank``. No task passes on more than ``k``, which must be small."""
+    entries = F.sort_array(F.collect_list(F.struct(*ascending, F.struct(*rows.columns).alias("row"))))
+    return (
+        rows.orderBy(*ascending)
+        .limit(k)
+        .agg(entries["row"].alias("rows"))
+        .select(F.posexplode("rows").alias("place", "row"))
+        .select("row.*", (F.col("place") + 1).alias("rank"))
+    )
+
+
+def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, by: Sequence[str]) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank``.
 
     Spark cuts each task's rows to ``k`` per group before the shuffle. It does so only for a small ``k``, so
     longer lists are ranked in slices.
     """
     if k >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return ranked(rows, order_by, by).where(F.col("rank") <= k)
-    candidates = rows if by else rows.orderBy(*order_by).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+        numbered = ranked(rows, order_by, by)
+    else:
+        numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
+    return numbered.where(F.col("rank") <= k)
 
 
 def best_and_worst_months(months: DataFrame, merit: Column, k: int, by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.functions.documents import csv_fields, csv_lines, evaluated_once, parse_json_records
+from fairweather.functions.documents import csv_fields, csv_lines, parse_json_records
 from fairweather.operators.joins import lookup
 from fairweather.operators.observations import typed_records
 from fairweather.schemas import RECORD_FIELDS
@@ -56,17 +56,17 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _json_sizes(files: DataFrame) -> DataFrame:
-    """The JSON files with their number of elements as ``size``, which is null for a broken one."""
-    size = F.array_size(parse_json_records(F.col("file_text"), "struct<date: string>"))
-    return _of_format(files, "json").select("file_id", *_RUN, evaluated_once(size).alias("size"))
+def _json_size() -> Column:
+    """The number of elements in a JSON file; null if it is broken."""
+    return F.array_size(parse_json_records(F.col("file_text"), "struct<date: string>"))
 
 
 def audit(files: DataFrame) -> DataFrame:
     """Per JSON file, whether it is ``ok``, ``empty`` or ``malformed``, and whether its run left a CSV twin."""
+    counted = _of_format(files, "json").select("file_id", *_RUN, _json_size().alias("size"))
     twins = _of_format(files, "csv").select(*_RUN, F.lit(True).alias("twin")).distinct()
     state = F.when(F.col("size") > 0, "ok").when(F.col("size") == 0, "empty").otherwise("malformed")
-    return lookup(_json_sizes(files), twins, _RUN, "left").select(
+    return lookup(counted, twins, _RUN, "left").select(
         "file_id",
         *_RUN,
         state.alias("file_state"),
@@ -77,7 +77,7 @@ def audit(files: DataFrame) -> DataFrame:
 
 def recovered_records(files: DataFrame) -> DataFrame:
     """The ``csv_records`` of the runs whose JSON is missing, broken or empty, and which would be lost otherwise."""
-    intact_runs = _json_sizes(files).where(F.col("size") > 0).select(*_RUN).distinct()
+    intact_runs = _of_format(files, "json").where(_json_size() > 0).select(*_RUN).distinct()
     return csv_records(lookup(_of_format(files, "csv"), intact_runs, _RUN, "left_anti"))
 
 

@@ -62,7 +62,7 @@ def read_raw_feed(spark: SparkSession, raw: str, run_date: date, multiline: bool
     rows = read_csv(spark, paths, DATASETS["daily_feed"], {"date": "obs_date"}, multiline)
     if "feed_id" in rows.columns:
         return rows
-    return rows.withColumn("feed_id", to_epoch_micros(F.col("extracted_at")))
+    return rows.withColumn("feed_id", F.coalesce(to_epoch_micros(F.col("extracted_at")), F.lit(0)))
 
 
 def expired_batches(

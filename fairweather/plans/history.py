@@ -14,11 +14,15 @@ def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table
     return Table(spark, path, schema, key=CITY_DAY, dated_by="obs_date", grain=grain)
 
 
+def _add_new_days(rows_of_one_origin: DataFrame, history: Table) -> None:
+    history.insert_new(first_per_key(rows_of_one_origin, ["origin", *CITY_DAY], ["origin_id"]))
+
+
 def import_archive(archive: DataFrame, history: Table) -> None:
     """Score readings that were validated and stored earlier, and add those of new city-days."""
-    history.insert_new(first_per_key(archive_as_history(archive), CITY_DAY, ["origin_id"]))
+    _add_new_days(archive_as_history(archive), history)
 
 
 def merge_feed(feed: DataFrame, history: Table) -> None:
     """Validate and score a feed batch, and add its new city-days however late they come."""
-    history.insert_new(first_per_key(feed_as_history(feed), CITY_DAY, ["origin_id"]))
+    _add_new_days(feed_as_history(feed), history)

@@ -20,8 +20,9 @@ def score_table(spark: SparkSession, path: str) -> Table:
 def refresh_scores(
     records: DataFrame, cities: DataFrame, scores: Table, aliases: DataFrame | None = None
 ) -> None:
-    """Replace all stored scores by those of the typed ``records``. A failed run leaves the earlier scores."""
-    scores.replace_all(observations.monthly_scores(observations.clean(records, cities, aliases)))
+    """Create the score table or replace all its rows, from typed ``records``. A failure leaves it as it was."""
+    cleaned = observations.clean(observations.for_scores_only(records), cities, aliases)
+    scores.replace_all(observations.monthly_scores(cleaned))
 
 
 class WeatherTables:

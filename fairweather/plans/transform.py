@@ -97,5 +97,6 @@ def replay_days(records: DataFrame, cities: DataFrame, score_sets: Table, days:
     All days go through one Spark job, with the day as part of every key.
     """
     run = ["snapshot_date"]
-    cleaned = observations.clean(records.where(days.contains(F.col("snapshot_date"))), cities, within=run)
+    chosen = observations.for_scores_only(records).where(days.contains(F.col("snapshot_date")))
+    cleaned = observations.clean(chosen, cities, within=run)
     score_sets.replace_periods(observations.monthly_scores(cleaned, within=run))

@@ -18,7 +18,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked city's three best months, straight from the raw records and without storing anything."""
-    cleaned = observations.clean(_records(spark, data_dir), read_dataset(spark, data_dir, "cities"))
+    records = observations.for_scores_only(_records(spark, data_dir))
+    cleaned = observations.clean(records, read_dataset(spark, data_dir, "cities"))
     return observations.best_months(observations.monthly_scores(cleaned))
 
 
@@ -68,7 +69,7 @@ def propose_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_scores_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly comfort scores that also count the records sent under a city's other spellings."""
     aliases, cities = read_dataset(spark, data_dir, "city_aliases"), read_dataset(spark, data_dir, "cities")
-    cleaned = observations.clean(_records(spark, data_dir), cities, aliases)
+    cleaned = observations.clean(observations.for_scores_only(_records(spark, data_dir)), cities, aliases)
     scores = observations.monthly_scores(cleaned, extra=[F.count_if("aliased").alias("n_aliased")])
     return scores.select("city", "obs_month", "n_days", "n_aliased", "avg_score")
 

@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # No result depends on these, so the library also works in a session that was started elsewhere.
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets Spark merge the small partitions of a cached frame, which would otherwise each become a file.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python line of every column expression doubles the time to build a plan.

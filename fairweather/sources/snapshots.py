@@ -8,8 +8,9 @@ Snapshots reach it in two ways::
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import product, starmap
+from datetime import date
+from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from fairweather.operators.snapshots import json_records, recovered_records
 from fairweather.schemas import DATASETS, HISTORICAL, REALTIME, SOURCES
 from fairweather.session import cached, concurrently, shuffle_partitions
 from fairweather.sources.files import CSV_WRITE_OPTIONS, JSON_WRITE_OPTIONS, no_rows, with_file_names
-from fairweather.sources.paths import exists, names_in, partition_values
+from fairweather.sources.paths import names_in, partition_values
 
 # The order of records within a source and day. Nulls come first, so extracted records are the later ones.
 ARRIVAL = ("response_id", "file_id", "record_index")
@@ -87,27 +88,25 @@ class SnapshotFolder:
         with cached(with_file_names(ranges)) as rows:
             concurrently(self.spark, *(partial(write_as, rows, file_format) for file_format in _WRITE_OPTIONS))
 
+    def _day_folders(self, source: str, file_format: str) -> dict[date, str]:
+        parent = self._extracted_path(source, file_format)
+        stored = partition_values(self.spark, parent, "snapshot_date")
+        return {date.fromisoformat(day): f"{parent}/snapshot_date={day}" for day in stored}
+
     def extracted(self, source: str, days: Days = ALL_DAYS) -> DataFrame:
-        """The typed records of the JSON snapshots that ``write`` stored."""
-        path = self._extracted_path(source, "json")
-        if exists(self.spark, path):
-            raw = self.spark.read.schema(_EXTRACTED).json(path)
-        else:
-            raw = no_rows(self.spark, _EXTRACTED)
-        chosen = raw.where(days.contains(F.col("snapshot_date")))
-        return typed_records(chosen).withColumn("data_type", F.lit(source))
+        """The typed records of the JSON snapshots that ``write`` stored. Other days' files are not listed."""
+        folders = [folder for day, folder in self._day_folders(source, "json").items() if day in days]
+        reader = self.spark.read.schema(_EXTRACTED).option("basePath", self._extracted_path(source, "json"))
+        return typed_records(reader.json(folders) if folders else no_rows(self.spark, _EXTRACTED))
 
     def extracted_days(self) -> DataFrame:
         """The ``path`` of every day's folder that ``write`` stored, with its source. No file is opened."""
-
-        def folders(source: str, file_format: str) -> DataFrame:
-            parent = self._extracted_path(source, file_format)
-            days = F.lit(partition_values(self.spark, parent, "snapshot_date")).cast("array<date>")
-            listed = self.spark.range(1, numPartitions=1).select(F.lit(source), F.explode(days))
-            path = F.concat(F.lit(f"{parent}/snapshot_date="), F.col("snapshot_date").cast("string"))
-            return listed.toDF("data_type", "snapshot_date").withColumn("path", path)
-
-        return reduce(DataFrame.union, starmap(folders, product(SOURCES, _WRITE_OPTIONS)))
+        folders = [
+            (source, day, folder)
+            for source, file_format in product(SOURCES, _WRITE_OPTIONS)
+            for day, folder in self._day_folders(source, file_format).items()
+        ]
+        return self.spark.createDataFrame(folders, "data_type string, snapshot_date date, path string")
 
     def records(self, days: Days = ALL_DAYS, recover: bool = False) -> DataFrame:
         """The typed records of all JSON snapshots of ``days``, with the ``ARRIVAL`` columns.

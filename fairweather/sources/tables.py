@@ -20,6 +20,8 @@ from fairweather.sources.paths import exists, make_folder, partition_values
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
 _UNDATED = "undated"
+# Lets several tasks write a period even before it is so large that Spark splits it.
+_LANES_PER_PERIOD = 8
 
 
 class KeyClashError(ValueError):
@@ -65,7 +67,8 @@ class Table:
         if self.dated_by and self.grain == "day":
             stored = stored.repartitionByRange(shuffle_partitions(self.spark), "period", *self.key)
         elif self.dated_by:
-            stored = stored.hint("rebalance", "period")
+            stored = stored.withColumn("lane", F.pmod(F.xxhash64(*self.key), F.lit(_LANES_PER_PERIOD)))
+            stored = stored.hint("rebalance", "period", "lane").drop("lane")
         return stored.sortWithinPartitions("period", *self.key).write.format("parquet").partitionBy("period")
 
     def _folder_of(self, period: str) -> str:

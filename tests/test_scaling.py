@@ -1,6 +1,7 @@
 """The building blocks that keep large and skewed inputs spread out, and the plans that queries get."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -136,7 +137,7 @@ def test_validation_reaches_the_scan_and_unused_columns_do_not(spark, sample, co
     plan = plan_of(QUERIES["weather_alert_spells"](spark, sample), capsys)
     assert "GreaterThanOrEqual(temperature,-50.0)" in plan
     assert "extracted_at" not in plan
-    assert "description" not in plan_of(QUERIES["best_months"](spark, sample), capsys)
+    assert not re.search("description|pays|pression", plan_of(QUERIES["best_months"](spark, sample), capsys))
 
 
 def test_a_reply_is_parsed_once_however_it_is_filtered(spark, sample, capsys):
@@ -147,12 +148,16 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert session.new_work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_only_a_single_machine_falls_back_on_a_temporary_folder(spark, monkeypatch):
+    context, chosen = spark.sparkContext, [None]
     monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.unset.folder")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="all executors share"):
+    monkeypatch.setattr(context, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: chosen[-1])
+    with monkeypatch.context() as cluster, pytest.raises(RuntimeError, match="all executors share"):
+        cluster.setattr(context, "master", "yarn")
         session.shared_folder(spark)
+    assert session.shared_folder(spark) == session.shared_folder(spark) == chosen[1]
+    assert Path(chosen[1]).is_dir()
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
