@@ -104,6 +104,8 @@ def recommended_months(scored: DataFrame, limit: int = 3) -> DataFrame:
 
 def printable_advice(scored: DataFrame, limit: int = 3) -> DataFrame:
     """``recommended_months`` as text, one row per city."""
+    # Without a collation, capitals would follow the language that the JVM is set to.
+    heading = F.upper(F.collate("city", "en")).cast("string")
     line = F.concat_ws(" : ", "month_name", score_text(F.col("month_score")))
 
     def listing(order: Column) -> Column:
@@ -115,7 +117,7 @@ def printable_advice(scored: DataFrame, limit: int = 3) -> DataFrame:
         .withColumn("line", line)
         .groupBy("city")
         .agg(
-            F.upper("city").alias("heading"),
+            heading.alias("heading"),
             score_text(F.max("city_score")).alias("annual_text"),
             listing(-F.col("month_score")).alias("best_text"),
             listing(F.col("month_score")).alias("worst_text"),

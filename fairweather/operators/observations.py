@@ -32,15 +32,16 @@ def typed_records(raw: DataFrame) -> DataFrame:
     named = raw.withColumnsRenamed({**RECORD_FIELDS, "obs_date": "date_text"})
     types = dict(named.dtypes)
 
-    def typed(name: str) -> Column:
-        value = F.col(name) if name in types else F.lit(None)
-        if name not in _NUMBERS:
-            return value.cast("string")
-        return parse_number(value) if types.get(name) == "string" else finite(value.cast("double"))
+    def typed(name: str) -> Column | str:
+        if name not in types:
+            return F.lit(None).cast("double" if name in _NUMBERS else "string").alias(name)
+        is_text = types[name] == "string"
+        if name in _NUMBERS:
+            return (parse_number if is_text else finite)(F.col(name)).alias(name)
+        return name if is_text else F.col(name).cast("string")
 
     fields = RECORD_FIELDS.values()
-    others = [name for name in types if name not in fields]
-    return named.select(*others, *(typed(name).alias(name) for name in fields))
+    return named.select(*(name for name in types if name not in fields), *map(typed, fields))
 
 
 def union_sources(historical: DataFrame, realtime: DataFrame) -> DataFrame:

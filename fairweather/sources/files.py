@@ -31,6 +31,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
+# Overwrite only the partitions that are written. In lower case, the value fails on a JVM set to Turkish.
+WRITTEN_PARTITIONS_ONLY = {"partitionOverwriteMode": "DYNAMIC"}
 KEYS_PER_JSON_OBJECT = 50_000
 
 

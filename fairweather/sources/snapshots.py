@@ -20,7 +20,13 @@ from fairweather.operators.observations import typed_records, union_sources
 from fairweather.operators.snapshots import json_records, recovered_records
 from fairweather.schemas import DATASETS, HISTORICAL, REALTIME, SOURCES
 from fairweather.session import cached, concurrently, shuffle_partitions
-from fairweather.sources.files import CSV_WRITE_OPTIONS, JSON_WRITE_OPTIONS, no_rows, with_file_names
+from fairweather.sources.files import (
+    CSV_WRITE_OPTIONS,
+    JSON_WRITE_OPTIONS,
+    WRITTEN_PARTITIONS_ONLY,
+    no_rows,
+    with_file_names,
+)
 from fairweather.sources.paths import names_in, partition_values
 
 # The order of records within a source and day. Nulls come first, so extracted records are the later ones.
@@ -80,7 +86,7 @@ class SnapshotFolder:
         """Write the snapshots of the days in ``records`` as JSON and CSV, and leave those of other days."""
 
         def write_as(rows: DataFrame, file_format: str) -> None:
-            writer = rows.write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format])
+            writer = rows.write.options(**WRITTEN_PARTITIONS_ONLY, **_WRITE_OPTIONS[file_format])
             writer.save(self._extracted_path(source, file_format), file_format, "overwrite", "snapshot_date")
 
         # Ranges keep a quiet day in one file and still split a busy one over many tasks.
@@ -93,11 +99,15 @@ class SnapshotFolder:
         stored = partition_values(self.spark, parent, "snapshot_date")
         return {date.fromisoformat(day): f"{parent}/snapshot_date={day}" for day in stored}
 
+    def _read_extracted(self, source: str, days: Days) -> DataFrame:
+        folders = [folder for day, folder in self._day_folders(source, "json").items() if day in days]
+        if not folders:
+            return no_rows(self.spark, _EXTRACTED)
+        return self.spark.read.option("basePath", self._extracted_path(source, "json")).json(folders, _EXTRACTED)
+
     def extracted(self, source: str, days: Days = ALL_DAYS) -> DataFrame:
         """The typed records of the JSON snapshots that ``write`` stored. Other days' files are not listed."""
-        folders = [folder for day, folder in self._day_folders(source, "json").items() if day in days]
-        reader = self.spark.read.schema(_EXTRACTED).option("basePath", self._extracted_path(source, "json"))
-        return typed_records(reader.json(folders) if folders else no_rows(self.spark, _EXTRACTED))
+        return typed_records(self._read_extracted(source, days))
 
     def extracted_days(self) -> DataFrame:
         """The ``path`` of every day's folder that ``write`` stored, with its source. No file is opened."""
@@ -116,5 +126,5 @@ class SnapshotFolder:
         collected = json_records(self.files("json", days=days))
         if recover:
             collected = collected.unionByName(recovered_records(self.files(days=days)))
-        extracted = union_sources(self.extracted(HISTORICAL, days), self.extracted(REALTIME, days))
+        extracted = union_sources(self._read_extracted(HISTORICAL, days), self._read_extracted(REALTIME, days))
         return collected.unionByName(extracted, allowMissingColumns=True)

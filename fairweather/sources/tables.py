@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
 from fairweather.session import shuffle_partitions
-from fairweather.sources.files import no_rows, write_parquet
+from fairweather.sources.files import WRITTEN_PARTITIONS_ONLY, no_rows, write_parquet
 from fairweather.sources.paths import exists, make_folder, partition_values
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
@@ -135,7 +135,7 @@ class Table:
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the periods that ``rows`` fall in. The old files go only once all new ones are written."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._writer(rows).mode("overwrite").options(**WRITTEN_PARTITIONS_ONLY).save(self.path)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace all rows of an undated table. If computing ``rows`` fails, the earlier ones stay."""

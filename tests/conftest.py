@@ -2,14 +2,14 @@ import pytest
 
 from fairweather.session import build_session
 from tests.awkward import write_awkward_datasets
-from tests.support import sample_folder
+from tests.support import AS_IF_LARGE, sample_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Europe/Paris",
@@ -42,13 +42,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Make small inputs take the paths of large ones for one test."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

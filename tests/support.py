@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from fairweather.schemas import DATASETS, RECORD_FIELDS
 
+# Settings under which small inputs take the paths of large ones: no broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 _ARROW_TYPES = {

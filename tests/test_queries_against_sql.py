@@ -1,6 +1,6 @@
 """Every query that SQL can state, compared with that statement on the sample and on awkward datasets."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,7 +22,7 @@ from fairweather.queries import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import AS_IF_LARGE, assert_matches_sql, duckdb_over
 
 STATEMENTS = {
     responses.triage_responses: responses_sql.CALL_OUTCOMES,
@@ -102,15 +102,25 @@ STATEMENTS = {
     warehouse.star_season_report: warehouse_sql.SEASON_REPORT,
 }
 
-database = cache(duckdb_over)
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """The running comparison of each selected query. Awkward rows get the plans of large inputs."""
+    folder = request.getfixturevalue(request.param)
+    session, database = spark.newSession(), duckdb_over(folder)
+    if request.param == "awkward":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
 
-@each_query
-def test_on_the_sample(spark, sample, query):
-    assert_matches_sql(query(spark, sample), database(sample), STATEMENTS[query])
+    def compare(query):
+        assert_matches_sql(query(session, folder), database.cursor(), STATEMENTS[query])
 
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    # On inputs this small a query mostly waits, so several run at a time.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
 
-@each_query
-def test_on_awkward_rows_with_the_plans_of_large_inputs(spark, awkward, as_if_large, query):
-    assert_matches_sql(query(spark, awkward), database(awkward), STATEMENTS[query])
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
