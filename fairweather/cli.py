@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.days import Days
+from fairweather.functions.dates import FRENCH_MONTHS, month_name
+from fairweather.functions.labels import score_text
 from fairweather.functions.preference import DEFAULT_PREFERENCES, SETTINGS, Preferences
 from fairweather.operators import dashboard, snapshots, star
 from fairweather.operators.cities import city_list
@@ -142,7 +144,10 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> None:
     profile = dashboard.single_profile(spark, args.city, wishes, [args.city, *args.compare])
     months = _dataset(spark, args, "dashboard_months")
     extremes = dashboard.personal_months(profile, months, args.limit).orderBy("side", "rank")
-    _show(dashboard.kpis(profile, months).drop("profile_id"), extremes.drop("profile_id"))
+    month = month_name(F.col("obs_month"), FRENCH_MONTHS).alias("month")
+    score = score_text(F.col("score"), decimals=0).alias("score")
+    _show(dashboard.kpis(profile, months).drop("profile_id"))
+    _show(extremes.select("side", "rank", month, score, *dashboard.WEATHER))
     if args.compare:
         _show(dashboard.comparison_table(profile, months).drop("profile_id"))
 

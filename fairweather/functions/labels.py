@@ -40,6 +40,6 @@ def score_color(score: Column) -> Column:
     return _label(F.coalesce(nan_to_null(score), F.lit(BEST_SCORE)), COLORS)
 
 
-def score_text(score: Column) -> Column:
+def score_text(score: Column, decimals: int = 1) -> Column:
     """The score as it is printed, such as ``81.0/100``."""
-    return F.when(score.isNotNull(), F.format_string(f"%.1f/{BEST_SCORE}", round_half_even(score, 1)))
+    return F.when(score.isNotNull(), F.format_string(f"%.{decimals}f/{BEST_SCORE}", round_half_even(score, decimals)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fairweather.session import shuffle_partitions, written_out
 
-ROWS_PER_SALT = 50_000
+# A key gets one more salt, and so one more copy of its table rows, for this many rows.
+ROWS_PER_SALT = 1_000
 # Bounds the broadcast list of busy keys. A key beyond it has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 

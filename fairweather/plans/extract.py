@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fairweather.days import ALL_DAYS, Days
 from fairweather.operators import responses
 from fairweather.schemas import HISTORICAL, REALTIME, SOURCES
-from fairweather.session import cached
+from fairweather.session import cached, concurrently
+from fairweather.sources.files import write_csv
 from fairweather.sources.snapshots import SnapshotFolder
 
 log = logging.getLogger(__name__)
@@ -33,18 +34,24 @@ def run_extract(
     sources: Sequence[str] = SOURCES,
     days: Days = ALL_DAYS,
     days_back: int = responses.DAYS_BACK,
+    reports: str | None = None,
 ) -> CallCounts:
     """Write one snapshot per source and fetch day in ``days``, and count the calls that gave nothing.
 
-    A rerun replaces the days that it has records for and leaves all others.
+    A rerun replaces the days that it has records for and leaves all others. With a folder for ``reports``,
+    the counts are also written there per day and kind of request.
     """
     kinds = [kind for source in sources for kind in _REQUEST_KINDS[source]]
     wanted = landed.where(F.col("request_kind").isin(kinds) & days.contains(F.col("fetched_at").cast("date")))
     with cached(responses.parse_replies(wanted)) as replies:
-        counts = CallCounts(**dict(responses.calls(replies).groupBy("outcome").count().collect()))
-        if HISTORICAL in sources:
-            raw.write(responses.historical_records(replies, days_back), HISTORICAL)
-        if REALTIME in sources:
-            raw.write(responses.realtime_records(replies), REALTIME)
+        calls = responses.calls(replies)
+        counts = CallCounts(**dict(calls.groupBy("outcome").count().collect()))
+        writes = {
+            HISTORICAL: lambda: raw.write(responses.historical_records(replies, days_back), HISTORICAL),
+            REALTIME: lambda: raw.write(responses.realtime_records(replies), REALTIME),
+        }
+        concurrently(raw.spark, *(write for source, write in writes.items() if source in sources))
+        if reports:
+            write_csv(responses.service_health(calls), f"{reports}/service_health.csv")
     log.info("Extracted %s snapshots to %s: %s", " and ".join(sources), raw.root, counts)
     return counts

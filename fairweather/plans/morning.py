@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from fairweather.days import Days
 from fairweather.functions.dates import month_name
 from fairweather.functions.labels import travel_advice
-from fairweather.operators import observations, responses, snapshots, star
+from fairweather.operators import observations, snapshots, star
 from fairweather.plans.daily import publish_quality_report
 from fairweather.plans.extract import run_extract
 from fairweather.plans.load import WeatherTables
 from fairweather.plans.transform import read_cleaned, transform_records
 from fairweather.plans.warehouse import Warehouse
 from fairweather.session import concurrently
-from fairweather.sources.files import deliver, write_csv, write_parquet
+from fairweather.sources.files import write_csv, write_parquet
 from fairweather.sources.paths import exists, touch
 from fairweather.sources.snapshots import SnapshotFolder
 
@@ -92,8 +92,8 @@ class MorningRun:
         return self.spark.read.parquet(self.path("recommendations"))
 
     def extract(self) -> None:
-        """Write the snapshots of both sources."""
-        run_extract(self.landed, self.raw, days=self.days)
+        """Write the snapshots of both sources, and report the health of the weather service."""
+        run_extract(self.landed, self.raw, days=self.days, reports=self.path("reports"))
 
     def validate(self) -> None:
         """Store every record with its ``fault``, if any, and stop the run if too many have one."""
@@ -128,17 +128,12 @@ class MorningRun:
         write_parquet(self.tables.best_months().withColumns(labels), self.path("recommendations"))
 
     def report(self) -> None:
-        """Report the warehouse's quality and its scores by season, and the health of the weather service."""
+        """Report the quality of the warehouse, and its scores by country and season."""
         facts = self.warehouse.read().withColumnRenamed("city_name", "city")
-        fetched = self.landed.where(self.days.contains(F.col("fetched_at").cast("date")))
-        tables = {
-            "season_report": star.season_report(facts),
-            "service_health": responses.service_health(responses.calls(responses.parse_replies(fetched))),
-        }
         scored_days = facts.withColumnRenamed("full_date", "obs_date")
         concurrently(
             self.spark,
-            lambda: deliver(tables, self.path("reports")),
+            lambda: write_csv(star.season_report(facts), self.path("reports/season_report.csv")),
             lambda: publish_quality_report(scored_days, self.path("reports"), self.run_date),
         )
 

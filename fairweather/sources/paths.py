@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the same Hadoop file systems that Spark reads through."""
+"""Paths and folders, reached by the same Hadoop file systems that Spark reads through."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, resolved = _resolve(spark, path)

@@ -15,7 +15,7 @@ from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
 from fairweather.session import shuffle_partitions
 from fairweather.sources.files import WRITTEN_PARTITIONS_ONLY, no_rows, write_parquet
-from fairweather.sources.paths import exists, make_folder, partition_values
+from fairweather.sources.paths import as_uri, exists, make_folder, partition_values
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
@@ -67,7 +67,7 @@ class Table:
         if self.dated_by and self.grain == "day":
             stored = stored.repartitionByRange(shuffle_partitions(self.spark), "period", *self.key)
         elif self.dated_by:
-            stored = stored.withColumn("lane", F.pmod(F.xxhash64(*self.key), F.lit(_LANES_PER_PERIOD)))
+            stored = stored.withColumn("lane", F.spark_partition_id() % _LANES_PER_PERIOD)
             stored = stored.hint("rebalance", "period", "lane").drop("lane")
         return stored.sortWithinPartitions("period", *self.key).write.format("parquet").partitionBy("period")
 
@@ -91,7 +91,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}, period string) "
             "USING parquet PARTITIONED BY (period) LOCATION :path",
-            args={"name": name, "path": self.path},
+            args={"name": name, "path": as_uri(self.spark, self.path)},
         )
         self.spark.catalog.recoverPartitions(name)
 

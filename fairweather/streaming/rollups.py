@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.operators import advice, feed, observations, responses, series
+from fairweather.session import cached
 from fairweather.sources.tables import Table
 from fairweather.streaming.landing import Landing
 
@@ -28,12 +29,16 @@ def _keep_summary(
     dated_by: str,
     deduplicate: Callable[[DataFrame], DataFrame] = lambda batch: batch.distinct(),
 ) -> Table:
-    """Keep ``summarise(ledger)`` in the table at ``path``. No summary row may span two ledger periods."""
+    """Keep ``summarise(ledger)`` in the table that ``path``, ``key`` and ``dated_by`` describe.
+
+    No summary row may span two ledger periods. ``deduplicate`` leaves a batch with one row per ledger key.
+    """
     summary = Table.like(summarise(events), path, key, dated_by, ledger.grain)
 
     def store(batch: DataFrame) -> None:
-        periods = ledger.periods_of(batch)
-        ledger.insert_new(deduplicate(batch), periods)
+        with cached(deduplicate(batch)) as distinct:
+            periods = ledger.periods_of(distinct)
+            ledger.insert_new(distinct, periods)
         summary.replace_periods(summarise(ledger.read(periods)))
 
     landing.process(events, store)
@@ -99,4 +104,5 @@ def keep_best_observations(landing: Landing, root: str, grain: str = "month") ->
         f"{root}/best_observations",
         key=feed.CITY_DAY,
         dated_by="obs_date",
+        deduplicate=observations.best_known,
     )

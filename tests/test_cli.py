@@ -60,7 +60,8 @@ def test_a_command_says_which_dataset_it_lacks(run):
 
 
 def test_the_dashboard_takes_one_traveller(run):
-    assert "75.0" in run("dashboard @ Alba")
+    default = run("dashboard @ Alba")
+    assert "75.0" in default and "|Juillet|75/100|" in default
     personal = run("dashboard @ Alba --temp-weight 0 --wind-weight 0 --compare Bel")
     assert "50.0" in personal and "92.0" in personal
 

@@ -1,5 +1,7 @@
 """Each stream gets rows late, twice and across batches, and is restarted between deliveries."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 from math import nan
@@ -53,6 +55,25 @@ def test_a_row_alerts_once_and_each_poll_by_itself(landing, output):
         assert_rows(feed.raise_alerts(landing, output).read().select("feed_id"), alerted)
 
 
+def test_a_polling_stream_takes_in_later_files_until_it_is_stopped(spark, landing, output):
+    landing = replace(landing, poll_every="1 second")
+    land(landing, "daily_feed", [])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(feed.raise_alerts, landing, output)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(landing, "daily_feed", [reading(1, "Alba", MAY, **DAY_TO_AVOID)])
+            # The first wait may be ended by a poll that began before the file had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().read().count() == 1
+
+
 def test_status_goes_on_from_its_state_without_the_earlier_files(spark, landing, output, tmp_path):
     land(landing, "feed_history", [reading(5, "Alba", MAY, **DAY_TO_AVOID), reading(6, "Bel", MAY)])
     assert feed.keep_city_status(landing, city_list(spark, ["Alba", "Alba"]), output).read().count() == 1

@@ -1,3 +1,5 @@
+import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -80,7 +82,8 @@ def test_replacing_all_rows_survives_a_failure_and_accepts_none(spark, tmp_path)
         assert_rows(table.read(), STORED[:kept])
 
 
-def test_a_registered_table_answers_sql(spark, table):
+def test_a_table_answers_sql_even_if_registered_by_a_relative_path(spark, table):
+    table = replace(table, path=os.path.relpath(table.path))
     table.register("registered_days")
     table.append(frame(spark, SCHEMA, [("Alba", date(2020, 1, 1), 4)]))
     table.register("registered_days")
