@@ -1,4 +1,4 @@
-"""The command line: one command per job. ``--data`` is the folder of the input datasets."""
+"""The command line: one command per job."""
 
 import argparse
 import logging
@@ -25,7 +25,7 @@ from fairweather.session import build_session
 from fairweather.sources.datasets import read_dataset
 from fairweather.sources.files import deliver, write_csv, write_json, write_parquet
 from fairweather.sources.snapshots import SnapshotFolder
-from fairweather.sources.tables import Table
+from fairweather.sources.tables import GRAINS, Table
 from fairweather.streaming import feed, rollups
 from fairweather.streaming.landing import Landing
 
@@ -141,15 +141,13 @@ def run_study(spark: SparkSession, args: Namespace) -> None:
 def run_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard's figures for one city and one traveller's preferences."""
     wishes = Preferences(*(getattr(args, name) for name in SETTINGS))
-    profile = dashboard.single_profile(spark, args.city, wishes, [args.city, *args.compare])
     months = _dataset(spark, args, "dashboard_months")
-    extremes = dashboard.personal_months(profile, months, args.limit).orderBy("side", "rank")
+    view = dashboard.traveller_view(months, args.city, wishes, args.compare, args.limit)
     month = month_name(F.col("obs_month"), FRENCH_MONTHS).alias("month")
     score = score_text(F.col("score"), decimals=0).alias("score")
-    _show(dashboard.kpis(profile, months).drop("profile_id"))
-    _show(extremes.select("side", "rank", month, score, *dashboard.WEATHER))
+    _show(view.kpis, view.months.select("side", "rank", month, score, *dashboard.WEATHER).orderBy("side", "rank"))
     if args.compare:
-        _show(dashboard.comparison_table(profile, months).drop("profile_id"))
+        _show(view.comparison)
 
 
 def run_warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -178,19 +176,19 @@ def run_zones(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_morning(spark: SparkSession, args: Namespace) -> None:
-    """Do, or resume, the whole morning run."""
+    """Do, or resume, the morning run of the run date; --since catches up on earlier days."""
     landed, cities = _dataset(spark, args, "api_responses"), _cities(spark, args)
     _show(morning.MorningRun(landed, cities, args.output, args.run_date, args.since).run())
 
 
 STREAMS: dict[str, Callable[[Landing, Namespace], Table]] = {
     "ingest": lambda landing, args: feed.ingest_feed(landing, history_table(landing.spark, args.output)),
-    "alerts": lambda landing, args: feed.raise_alerts(landing, args.output),
+    "alerts": lambda landing, args: feed.raise_alerts(landing, args.output, args.grain),
     "status": lambda landing, args: feed.keep_city_status(landing, _cities(landing.spark, args), args.output),
     "monthly-scores": lambda landing, args: rollups.keep_monthly_scores(landing, args.output),
-    "observations": lambda landing, args: rollups.keep_best_observations(landing, args.output),
-    "temperatures": lambda landing, args: rollups.keep_daily_temperatures(landing, args.output),
-    "service-health": lambda landing, args: rollups.keep_service_health(landing, args.output),
+    "observations": lambda landing, args: rollups.keep_best_observations(landing, args.output, args.grain),
+    "temperatures": lambda landing, args: rollups.keep_daily_temperatures(landing, args.output, args.grain),
+    "service-health": lambda landing, args: rollups.keep_service_health(landing, args.output, args.grain),
 }
 
 
@@ -244,6 +242,11 @@ ARGUMENTS = {
     "--format": {"choices": WRITERS, "default": "parquet"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to FOLDER/<query>.<format>"},
     "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
+    "--grain": {
+        "choices": GRAINS,
+        "default": "month",
+        "help": "period per folder for alerts, observations, temperatures and service-health; day suits heavy feeds",
+    },
     "--poll-every": {"metavar": "INTERVAL", "help": 'keep running and look for files, e.g. "5 minutes"'},
 }
 _PREFERENCES = {
@@ -251,6 +254,7 @@ _PREFERENCES = {
     for name in SETTINGS
 }
 _DAYS = ("--day", "--since", "--until")
+_STREAM_OPTIONS = ("--format", "--files-per-batch", "--poll-every", "--grain")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "extract": (run_extract, ("data", "raw", "--sources", "--days-back", *_DAYS)),
@@ -272,11 +276,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "forecast": (run_forecast, ("data", "output", "--run-date")),
     "zones": (run_zones, ("data", "output")),
     "morning": (run_morning, ("data", "output", "--cities", "--run-date", "--since")),
-    "stream": (
-        run_stream,
-        ("stream", "landing", "checkpoint", "output", "--data", "--cities", "--format")
-        + ("--files-per-batch", "--poll-every"),
-    ),
+    "stream": (run_stream, ("stream", "landing", "checkpoint", "output", "--data", "--cities", *_STREAM_OPTIONS)),
     "query": (run_query, ("query", "data", "--save", "--format")),
 }
 

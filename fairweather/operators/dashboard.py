@@ -6,8 +6,9 @@ lookup, work is grouped by profile and spreads evenly.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import FRENCH_MONTHS, FRENCH_MONTHS_SHORT, month_name
@@ -34,18 +35,6 @@ WEATHER = ("temperature", "precipitation", "wind_speed")
 _MEANS = dict(zip(("avg_temperature", "avg_precipitation", "avg_wind_kmh"), WEATHER, strict=True))
 
 
-def single_profile(
-    spark: SparkSession, city: str, wishes: Preferences = DEFAULT_PREFERENCES, compared: Sequence[str] = ()
-) -> DataFrame:
-    """A profile table for one traveller who has saved nothing."""
-    return spark.range(1, numPartitions=1).select(
-        F.col("id").alias("profile_id"),
-        F.lit(city).alias("selected_city"),
-        *(F.lit(getattr(wishes, name)).alias(name) for name in SETTINGS),
-        F.lit(list(compared)).cast("array<string>").alias("compared_cities"),
-    )
-
-
 def month_scores(months: DataFrame) -> DataFrame:
     """The base table: French month names, bounded measures, and the default score of the unbounded ones."""
     return months.select(
@@ -135,3 +124,31 @@ def comparison_chart(profiles: DataFrame, months: DataFrame) -> DataFrame:
     """For profiles that compare two or more cities, one line per city of its default score by month."""
     lines = _city_months(months).select("city", "obs_month", "month_name", "score")
     return lookup(_comparing(profiles), lines, ["city"]).select("profile_id", *lines.columns)
+
+
+class TravellerView(NamedTuple):
+    """What the dashboard shows to one traveller."""
+
+    kpis: DataFrame
+    months: DataFrame
+    comparison: DataFrame
+
+
+def traveller_view(
+    months: DataFrame,
+    city: str,
+    wishes: Preferences = DEFAULT_PREFERENCES,
+    compare_with: Sequence[str] = (),
+    limit: int = 3,
+) -> TravellerView:
+    """The figures for a traveller without a saved profile. Only the rows of the named cities are read."""
+    names = [city, *compare_with]
+    profile = months.sparkSession.range(1, numPartitions=1).select(
+        F.col("id").alias("profile_id"),
+        F.lit(city).alias("selected_city"),
+        *(F.lit(getattr(wishes, name)).alias(name) for name in SETTINGS),
+        F.lit(names).alias("compared_cities"),
+    )
+    wanted = months.where(F.col("city_name").isin(names))
+    figures = (kpis(profile, wanted), personal_months(profile, wanted, limit), comparison_table(profile, wanted))
+    return TravellerView(*(table.drop("profile_id") for table in figures))

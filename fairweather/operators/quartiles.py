@@ -83,7 +83,7 @@ def outliers(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     """The rows beyond the fences of their group, with ``fence_low``, ``fence_high`` and the ``side`` passed."""
     fences = _with_fences(quartiles(rows, by, measure)).select(*by, "fence_low", "fence_high")
     return (
-        lookup(rows.dropna(subset=[*by, measure]), fences, by)
+        lookup(rows.dropna(subset=[measure]), fences, by)
         .select(*rows.columns, "fence_low", "fence_high", _side_beyond_fences(F.col(measure)).alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -126,10 +126,13 @@ def diurnal_profile(readings: DataFrame) -> DataFrame:
 def opening_days(readings: DataFrame, n_days: int = 7) -> DataFrame:
     """The readings up to ``n_days`` after their city's ``start_time``, that instant included."""
     placed = _placed(readings).select("city", "station_id", "obs_time", "temperature")
-    starts = placed.groupBy("city").agg(F.min("obs_time").alias("start_time"))
+    start = F.min("obs_time")
+    spans = placed.groupBy("city").agg(
+        start.alias("start_time"), (start + F.make_dt_interval(F.lit(n_days))).alias("end_time")
+    )
     return (
-        lookup(placed, starts, ["city"])
-        .where(F.col("obs_time") <= F.col("start_time") + F.make_dt_interval(F.lit(n_days)))
+        lookup(placed, spans, ["city"])
+        .where(F.col("obs_time") <= F.col("end_time"))
         .select("city", "station_id", "start_time", "obs_time", "temperature")
     )
 

@@ -14,8 +14,10 @@ def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table
     return Table(spark, path, schema, key=CITY_DAY, dated_by="obs_date", grain=grain)
 
 
-def _add_new_days(rows_of_one_origin: DataFrame, history: Table) -> None:
-    history.insert_new(first_per_key(rows_of_one_origin, ["origin", *CITY_DAY], ["origin_id"]))
+def _add_new_days(rows: DataFrame, history: Table) -> None:
+    """Add the first row of each new city-day. All ``rows`` have the same origin."""
+    firsts = first_per_key(rows, ["origin", *CITY_DAY], ["origin_id"])
+    history.insert_new(firsts, history.periods_of(rows))
 
 
 def import_archive(archive: DataFrame, history: Table) -> None:

@@ -37,7 +37,7 @@ class DataQualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class MorningRun:
-    """The run of ``run_date`` over the responses fetched from ``since``, or ever, up to that date.
+    """The run of ``run_date`` over the responses fetched that day or, to catch up, from ``since`` on.
 
     Snapshots, tables and the warehouse lie under ``root`` and are shared by all runs. What belongs to this
     run alone lies under ``<root>/runs/<run_date>``.
@@ -58,7 +58,7 @@ class MorningRun:
     @property
     def days(self) -> Days:
         """The fetch days that this run covers."""
-        return Days(self.since, self.run_date)
+        return Days(self.since or self.run_date, self.run_date)
 
     @property
     def raw(self) -> SnapshotFolder:

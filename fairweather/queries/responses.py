@@ -61,5 +61,6 @@ def responses_to_best_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the morning run as of the last fetch day, over all replies, and return its recommendations."""
     landed, cities = read_dataset(spark, data_dir, "api_responses"), read_dataset(spark, data_dir, "cities")
-    run_date = landed.agg(F.max("fetched_at").cast("date")).first()[0] or date.today()
-    return MorningRun(landed, cities, new_work_folder(spark, "morning"), run_date).run()
+    first_day, last_day = landed.agg(F.min("fetched_at").cast("date"), F.max("fetched_at").cast("date")).first()
+    root = new_work_folder(spark, "morning")
+    return MorningRun(landed, cities, root, run_date=last_day or date.today(), since=first_day).run()

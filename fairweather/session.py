@@ -77,9 +77,13 @@ def written_out(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions of a block. The lineage stays, so lost blocks are recomputed."""
+    """Cache ``rows`` for the actions of a block. The lineage stays, so lost blocks are recomputed.
+
+    The cache is filled at once, so that concurrent actions neither race to fill it nor plan on partial statistics.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

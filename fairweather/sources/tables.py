@@ -60,6 +60,7 @@ class Table:
         return F.coalesce(F.substring(day, 1, GRAINS[self.grain]), F.lit(_UNDATED)).alias("period")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._check_grain()
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
         stored = rows.select(*columns, self._period())
         # Both ways gather a period into few files and split a large one. Rebalancing goes by bytes alone,
@@ -77,6 +78,11 @@ class Table:
     def _stored_periods(self) -> set[str]:
         return set(partition_values(self.spark, self.path, "period"))
 
+    def _check_grain(self) -> None:
+        """Refuse to mix grains, since stored keys would then be looked for in the wrong folders."""
+        if any(len(period) != GRAINS[self.grain] for period in self._stored_periods() - {_UNDATED}):
+            raise ValueError(f"{self.path} is not partitioned by {self.grain}.")
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return exists(self.spark, self.path)

@@ -28,7 +28,7 @@ def fail(_run):
 
 def test_a_run_resumes_at_the_failed_stage_and_the_next_day_builds_on_it(spark, cities, tmp_path, monkeypatch):
     landed = frame(spark, "api_responses", RESPONSES)
-    run = MorningRun(landed, cities, str(tmp_path), RUN_DATE)
+    run = MorningRun(landed, cities, str(tmp_path), RUN_DATE, since=OLD_DAY)
     with monkeypatch.context() as broken, pytest.raises(ConnectionError):
         broken.setattr(MorningRun, "load", fail)
         run.run()
@@ -47,14 +47,14 @@ def test_a_run_resumes_at_the_failed_stage_and_the_next_day_builds_on_it(spark,
     expired = spark.read.csv(run.path("reports/expired_snapshots.csv"), header=True)
     assert_rows(expired.select("data_type", "age_days"), [("historical", "8")] * 2)
 
-    next_run = MorningRun(landed, cities, str(tmp_path), NEXT_DAY, since=NEXT_DAY)
+    next_run = MorningRun(landed, cities, str(tmp_path), NEXT_DAY)
     assert_rows(next_run.run(), [("Alba", 1, 7, 72.0, 2, "July", "Bonne période"), june])
     assert next_run.warehouse.read().count() == 3
 
 
 def test_a_run_with_too_many_faults_stops_before_the_tables(spark, cities, tmp_path):
     landed = frame(spark, "api_responses", RESPONSES)
-    run = MorningRun(landed, cities, str(tmp_path), RUN_DATE, max_rejected_share=0.25)
+    run = MorningRun(landed, cities, str(tmp_path), RUN_DATE, since=OLD_DAY, max_rejected_share=0.25)
     with pytest.raises(DataQualityError, match="1 of 3"):
         run.run()
     assert not run.tables.observations.exists()

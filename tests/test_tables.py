@@ -57,6 +57,12 @@ def test_inserting_keeps_stored_rows_and_can_be_repeated(spark, table):
         assert_rows(table.read(), [*STORED, ("Bel", MAY, 8)])
 
 
+def test_a_table_keeps_its_grain(spark, table):
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        replace(table, grain="day").insert_new(frame(spark, SCHEMA, STORED))
+    assert_rows(table.read(), STORED)
+
+
 def test_replacing_a_period_leaves_the_others(spark, table):
     table.replace_periods(frame(spark, SCHEMA, [("Bel", MAY, 4)]))
     assert_rows(table.read(), [("Bel", MAY, 4), *STORED[1:]])
