@@ -185,6 +185,7 @@ STREAMS: dict[str, Callable[[Landing, Namespace], Table]] = {
     "ingest": lambda landing, args: feed.ingest_feed(landing, history_table(landing.spark, args.output)),
     "alerts": lambda landing, args: feed.raise_alerts(landing, args.output, args.grain),
     "status": lambda landing, args: feed.keep_city_status(landing, _cities(landing.spark, args), args.output),
+    "history-status": lambda landing, args: feed.follow_history(landing, _cities(landing.spark, args), args.output),
     "monthly-scores": lambda landing, args: rollups.keep_monthly_scores(landing, args.output),
     "observations": lambda landing, args: rollups.keep_best_observations(landing, args.output, args.grain),
     "temperatures": lambda landing, args: rollups.keep_daily_temperatures(landing, args.output, args.grain),

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.operators.dedup import first_per_key
 from fairweather.operators.feed import CITY_DAY, archive_as_history, feed_as_history
-from fairweather.schemas import FEED_READING
+from fairweather.schemas import HISTORY_ROW
 from fairweather.sources.tables import Table
 
 
 def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table:
     """The history at ``path``. It is created by the first rows that enter it."""
-    schema = f"origin string, origin_id bigint, {FEED_READING}, score int"
-    return Table(spark, path, schema, key=CITY_DAY, dated_by="obs_date", grain=grain)
+    return Table(spark, path, HISTORY_ROW, key=CITY_DAY, dated_by="obs_date", grain=grain)
 
 
 def _add_new_days(rows: DataFrame, history: Table) -> None:

@@ -1,4 +1,4 @@
-"""The input datasets, and the field names that files use for the library's columns."""
+"""The columns of the input datasets and stored tables, and the field names that files use for the library's columns."""
 
 HISTORICAL, REALTIME = SOURCES = ("historical", "realtime")
 KMH_PER_MS = 3.6
@@ -77,6 +77,7 @@ PUBLISHED_FIELDS = {
     "nb_jours": "n_days",
 }
 
+HISTORY_ROW = f"origin string, origin_id bigint, {FEED_READING}, score int"
 OBSERVATION = (
     "city string, country string, obs_date date, temperature double, humidity double, pressure double, "
     "wind_ms double, obs_month int, obs_year int"

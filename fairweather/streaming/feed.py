@@ -5,31 +5,42 @@ from pyspark.sql import DataFrame
 from fairweather.operators import advice, feed
 from fairweather.operators.cities import only_tracked
 from fairweather.plans.history import merge_feed
+from fairweather.schemas import DATASETS, HISTORY_ROW
 from fairweather.sources.tables import Table
 from fairweather.streaming.landing import Landing
 
 
 def ingest_feed(landing: Landing, history: Table) -> Table:
     """Validate and score arriving feed files, and add their new city-days to ``history``."""
-    landing.process(landing.read("daily_feed"), lambda batch: merge_feed(batch, history))
+    landing.process(landing.read(DATASETS["daily_feed"]), lambda batch: merge_feed(batch, history))
     return history
 
 
 def raise_alerts(landing: Landing, path: str, grain: str = "month") -> Table:
     """Store one alert for each valid feed row that describes weather to avoid, however often it is sent."""
-    alerts = advice.alerts(landing.read("daily_feed"))
+    alerts = advice.alerts(landing.read(DATASETS["daily_feed"]))
     table = Table.like(alerts, path, key=["feed_id"], dated_by="extracted_at", grain=grain)
     landing.process(alerts, lambda batch: table.insert_new(batch.distinct()))
     return table
 
 
-def keep_city_status(landing: Landing, cities: DataFrame, path: str) -> Table:
-    """Keep the status of the tracked ``cities`` as history files arrive, without rereading earlier ones.
+def _keep_status(landing: Landing, history: DataFrame, cities: DataFrame, path: str) -> Table:
+    """Aggregate the ``history`` stream in Spark's state, one row per city, and store that of the tracked ones.
 
-    Spark holds one row of state per city. A day's history touches nearly every city, so the table is
-    replaced whole. Untracked cities have state as well, and so a full record once they join the list.
+    A day's history touches nearly every city, so the table is replaced whole. Untracked cities have state
+    as well, and so a full record once they join the list.
     """
-    status = advice.city_status(feed.archive_as_history(landing.read("feed_history")))
+    status = advice.city_status(history)
     table = Table.like(status, path, key=["city"])
     landing.process(status, lambda batch: table.replace_all(only_tracked(batch, cities)), mode="complete")
     return table
+
+
+def keep_city_status(landing: Landing, cities: DataFrame, path: str) -> Table:
+    """Keep each tracked city's status as files of validated readings arrive, without rereading earlier ones."""
+    return _keep_status(landing, feed.archive_as_history(landing.read(DATASETS["feed_history"])), cities, path)
+
+
+def follow_history(landing: Landing, cities: DataFrame, path: str) -> Table:
+    """Like ``keep_city_status``, where the landing folder is the history that the daily job or the ingest fills."""
+    return _keep_status(landing, landing.read(HISTORY_ROW), cities, path)

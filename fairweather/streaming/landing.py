@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.schemas import DATASETS
 from fairweather.sources.files import CSV_READ_OPTIONS
 
 
@@ -25,9 +24,9 @@ class Landing:
     files_per_batch: int | None = None
     poll_every: str | None = None
 
-    def read(self, dataset: str) -> DataFrame:
-        """The arriving rows, with the declared schema of ``dataset``."""
-        reader = self.spark.readStream.format(self.file_format).schema(DATASETS[dataset])
+    def read(self, schema: str) -> DataFrame:
+        """The rows of the files that arrive in the folder or below it."""
+        reader = self.spark.readStream.format(self.file_format).schema(schema).option("recursiveFileLookup", True)
         if self.file_format == "csv":
             reader = reader.options(**CSV_READ_OPTIONS)
         if self.files_per_batch:

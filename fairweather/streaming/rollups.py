@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.operators import advice, feed, observations, responses, series
+from fairweather.schemas import DATASETS
 from fairweather.session import cached
 from fairweather.sources.tables import Table
 from fairweather.streaming.landing import Landing
@@ -47,7 +48,7 @@ def _keep_summary(
 
 def keep_service_health(landing: Landing, root: str, grain: str = "month") -> Table:
     """Keep the daily counts of good, refused and failed calls as responses land."""
-    replies = responses.parse_replies(landing.read("api_responses"))
+    replies = responses.parse_replies(landing.read(DATASETS["api_responses"]))
     calls = replies.select("response_id", "request_kind", "status_code", "outcome", "snapshot_date")
     return _keep_summary(
         landing,
@@ -62,7 +63,7 @@ def keep_service_health(landing: Landing, root: str, grain: str = "month") -> Ta
 
 def keep_daily_temperatures(landing: Landing, root: str, grain: str = "month") -> Table:
     """Keep each station's daily minimum, maximum, mean and amplitude as hourly readings arrive."""
-    readings = series.station_readings(series.hourly_features(landing.read("hourly_series")))
+    readings = series.station_readings(series.hourly_features(landing.read(DATASETS["hourly_series"])))
     return _keep_summary(
         landing,
         readings,
@@ -76,7 +77,7 @@ def keep_daily_temperatures(landing: Landing, root: str, grain: str = "month") -
 
 def keep_monthly_scores(landing: Landing, root: str) -> Table:
     """Keep the mean daily score per city and month; of a city and day, the first valid reading counts."""
-    readings = feed.with_daily_score(feed.placed_readings(landing.read("daily_feed")))
+    readings = feed.with_daily_score(feed.placed_readings(landing.read(DATASETS["daily_feed"])))
     return _keep_summary(
         landing,
         readings,
@@ -92,7 +93,7 @@ def keep_monthly_scores(landing: Landing, root: str) -> Table:
 def keep_best_observations(landing: Landing, root: str, grain: str = "month") -> Table:
     """Keep the best-known observation per city and day, replacing a row when a better record arrives."""
     records = (
-        observations.dated(observations.typed_records(landing.read("raw_observations")))
+        observations.dated(observations.typed_records(landing.read(DATASETS["raw_observations"])))
         .where(F.col("city").isNotNull())
         .select(*feed.CITY_DAY, "record_id", "data_type", "snapshot_date", "country", *observations.MEASURES)
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fairweather.operators.cities import city_list
-from fairweather.plans.history import history_table, import_archive
+from fairweather.plans.history import history_table, import_archive, merge_feed
 from fairweather.sources.files import CSV_WRITE_OPTIONS
 from fairweather.sources.tables import Table
 from fairweather.streaming import feed, rollups
@@ -86,6 +86,15 @@ def test_status_goes_on_from_its_state_without_the_earlier_files(spark, landing,
     )
 
 
+def test_status_can_follow_the_history_table_as_it_grows(spark, landing, output):
+    history, cities = history_table(spark, landing.folder), city_list(spark, ["Alba"])
+    import_archive(frame(spark, "feed_history", [reading(9, "Alba", JUNE)]), history)
+    feed.follow_history(landing, cities, output)
+    merge_feed(frame(spark, "daily_feed", [reading(1, "Alba", MAY, **DAY_TO_AVOID), reading(2, "Alba", JUNE)]), history)
+    status = feed.follow_history(landing, cities, output).read()
+    assert_rows(status, [("Alba", 2, 70.0, 100, 2.0, 40, "Période à éviter")])
+
+
 def test_monthly_scores_recover_from_a_stop_between_ledger_and_summary(landing, output, monkeypatch):
     land(landing, "daily_feed", [reading(1, "Alba", MAY)])
     rollups.keep_monthly_scores(landing, output)
