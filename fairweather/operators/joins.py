@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairweather.session import shuffle_partitions, written_out
 
-# A key gets one more salt, and so one more copy of its table rows, for this many rows.
+# For every this many of its rows, a key gets one more salt, and so one more copy of its table rows.
 ROWS_PER_SALT = 1_000
 # Bounds the broadcast list of busy keys. A key beyond it has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -58,7 +58,7 @@ def salted_join(
         .select(*on, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(most_salts)).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition id parts exact copies of a row, which no hash of the row alone can do.
+    # The partition id separates exact copies of a row, which no hash of the row alone can do.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
     spread = rows.join(busy, list(on), "left").withColumn("_salt", salt).drop("_salts")
     copies = table.join(busy, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

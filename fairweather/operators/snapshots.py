@@ -1,6 +1,6 @@
 """Raw snapshot files, one row per file: their records, their health and their retention.
 
-A file holds one collector's few cities for one day, so the work spreads by file and needs no shuffle.
+A file holds one collector's few cities for one day, so parsing spreads by file and needs no shuffle.
 """
 
 from datetime import date

@@ -21,6 +21,7 @@ def refresh_scores(
     records: DataFrame, cities: DataFrame, scores: Table, aliases: DataFrame | None = None
 ) -> None:
     """Create the score table or replace all its rows, from typed ``records``. A failure leaves it as it was."""
+    scores.create()
     cleaned = observations.clean(observations.for_scores_only(records), cities, aliases)
     scores.replace_all(observations.monthly_scores(cleaned))
 
@@ -38,20 +39,23 @@ class WeatherTables:
     def load(self, folder: str, skip_stored: bool = False) -> None:
         """Append the observations that were published in ``folder``, and replace all scores by its own.
 
-        Tables are created if absent. A missing or empty file fails the load. So does a single observation
-        whose key is taken, with ``KeyClashError``, before either table changes. With ``skip_stored``, such
-        observations are passed over instead, which makes the load repeatable.
+        Tables are created if absent. A missing, empty or unreadable file fails the load before either table
+        changes, and so does a single key that is repeated or taken, with ``KeyClashError``. With
+        ``skip_stored``, such observations are passed over instead, which makes the load repeatable.
         """
         self.observations.create()
         self.scores.create()
         cleaned, scores = read_cleaned(self.spark, folder, OBSERVATION), read_scores(self.spark, folder)
-        if cleaned.isEmpty() or scores.isEmpty():
-            raise ValueError(f"The files in {folder} have no rows.")
-        if skip_stored:
-            self.observations.insert_new(last_per_key(cleaned, self.observations.key, observations.MEASURES))
-        else:
-            self.observations.append_unique(cleaned)
-        self.scores.replace_all(scores)
+        with cached(cleaned), cached(scores):
+            if cleaned.isEmpty() or scores.isEmpty():
+                raise ValueError(f"The files in {folder} have no rows.")
+            self.scores.check_keys(scores, against_stored=False)
+            if skip_stored:
+                distinct = last_per_key(cleaned, self.observations.key, observations.MEASURES)
+                self.observations.insert_new(distinct, self.observations.periods_of(cleaned))
+            else:
+                self.observations.append_unique(cleaned)
+            self.scores.replace_all(scores)
 
     def accumulate(self, cleaned: DataFrame) -> None:
         """Add the ``cleaned`` observations of new keys, and make the scores those of all stored days.

@@ -29,10 +29,10 @@ class TransformCounts:
     set_aside: int
 
 
-def set_aside(records: DataFrame, path: str) -> int:
-    """Store the records with a malformed date for inspection, and return their number."""
-    count = write_parquet(observations.misdated(records), path).count()
-    log.info("Set aside %d records with a malformed date in %s", count, path)
+def set_aside(records: DataFrame, output: str) -> int:
+    """Store the records with a malformed date in ``output`` for inspection, and return their number."""
+    count = write_parquet(observations.misdated(records), f"{output}/{SET_ASIDE}").count()
+    log.info("Set aside %d records with a malformed date in %s", count, output)
     return count
 
 
@@ -71,7 +71,7 @@ def run_transform(
 ) -> TransformCounts:
     """Transform the JSON snapshots of ``days``. Missing and broken files count as empty, unless they ``recover``."""
     with cached(raw.records(days, recover).drop("time_of_day", "description", "lat", "lon")) as records:
-        misdated = set_aside(records, f"{output}/{SET_ASIDE}")
+        misdated = set_aside(records, output)
         return TransformCounts(transform_records(records, cities, output, aliases, strict=strict), misdated)
 
 

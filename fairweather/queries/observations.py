@@ -27,7 +27,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical and realtime records as one typed table; those with a malformed date are set aside."""
     raw, realtime = read_dataset(spark, data_dir, "raw_observations"), F.col("data_type") == REALTIME
     records = observations.union_sources(raw.where(~realtime), raw.where(realtime))
-    transform.set_aside(records, new_work_folder(spark, "set-aside"))
+    transform.set_aside(records, new_work_folder(spark, "union"))
     common = ("city", "country", "obs_date", *MEASURES, "obs_month", "obs_year")
     return observations.dated(records).select("record_id", observations.source_rank(), *common)
 

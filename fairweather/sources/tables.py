@@ -123,11 +123,16 @@ class Table:
         """Add ``rows`` without checking their keys. Columns that the table lacks are left out."""
         self._writer(rows).mode("append").save(self.path)
 
-    def append_unique(self, batch: DataFrame) -> None:
-        """Add the whole batch, or raise ``KeyClashError`` and add nothing."""
-        clashes = key_clashes(batch, self._read_around(batch), self.key)
+    def check_keys(self, batch: DataFrame, against_stored: bool = True) -> None:
+        """Raise ``KeyClashError`` if the batch repeats a key of its own or, if asked, of the stored rows."""
+        stored = self._read_around(batch) if against_stored else no_rows(self.spark, self.schema)
+        clashes = key_clashes(batch, stored, self.key)
         if not clashes.isEmpty():
             raise KeyClashError(self.path, clashes)
+
+    def append_unique(self, batch: DataFrame) -> None:
+        """Add the whole batch, or raise ``KeyClashError`` and add nothing."""
+        self.check_keys(batch)
         self.append(batch)
 
     def insert_new(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:

@@ -1,4 +1,5 @@
 import json
+import shutil
 from datetime import date
 
 import pytest
@@ -133,6 +134,17 @@ def test_a_load_needs_both_files_and_rows_in_them(spark, processed, tmp_path):
         tables.load(str(tmp_path))
 
 
+@pytest.mark.parametrize(("last_line", "fault"), [("Paris,7,1,1,1,1,1", "repeats keys"), ("Paris,x", "MALFORMED")])
+def test_a_faulty_score_file_stops_the_load_before_the_observations(spark, processed, tmp_path, last_line, fault):
+    shutil.copytree(f"{processed}/weather_cleaned.csv", tmp_path / "weather_cleaned.csv")
+    header = stored_lines(f"{processed}/weather_scores.csv")[0]
+    (tmp_path / "weather_scores.csv").write_text(f"{header}\nParis,7,1,1,1,1,1\n{last_line}\n")
+    tables = WeatherTables(spark, f"{tmp_path}/tables")
+    with pytest.raises(Exception, match=fault):
+        tables.load(str(tmp_path))
+    assert tables.observations.read().isEmpty()
+
+
 def test_refreshing_drops_vanished_cities_unless_it_fails(spark, tmp_path):
     rows = [record(1, "Alba", FIRST, "realtime", FIRST, "22.5"), record(2, "Bel", FIRST, "realtime", FIRST, "0")]
     records, scores = typed_records(frame(spark, "raw_observations", rows)), score_table(spark, f"{tmp_path}/t")
