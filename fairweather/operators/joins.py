@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from fairweather.session import shuffle_partitions, written_out
 
@@ -19,14 +20,22 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _is_scan(table: DataFrame) -> bool:
+    """Whether ``table`` only selects from stored rows, so that reading it again is as cheap as reading a copy."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     A table within Spark's broadcast limit is broadcast, and ``rows`` do not move. Spark takes an aggregate
-    to be as large as its input, so a table that seems too large is first written out, which gives its
-    true size. If that is still too large, it is joined by ``salted_join``.
+    to be as large as its input, so a computed table that seems too large is first written out, which gives
+    its true size. A table that is too large is joined by ``salted_join``.
     """
-    if not _fits_broadcast(table):
+    if not _fits_broadcast(table) and not _is_scan(table):
         table = written_out(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
@@ -59,7 +68,9 @@ def salted_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
     # The partition id separates exact copies of a row, which no hash of the row alone can do.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    # Nested columns stay out of it: they may be wide, and maps cannot be hashed.
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
     spread = rows.join(busy, list(on), "left").withColumn("_salt", salt).drop("_salts")
     copies = table.join(busy, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
