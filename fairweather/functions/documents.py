@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "reported"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 # A record starts with neither a line break nor the byte order mark that some files open with.
@@ -22,17 +22,22 @@ def evaluated_once(value: Column) -> Column:
 def parse_json(text: Column, data_type: str) -> Column:
     """Parse a complete JSON document of the given type; null if it is cut short, blank or of another type.
 
-    ``from_json`` ignores text behind a document, so an end mark is placed there, which it must reach. It
-    also reports a nested field of the wrong type, which should only become null, just like broken syntax.
-    The few documents that it reports are therefore scanned again, for their syntax alone.
+    ``from_json`` ignores text behind a document, and treats some broken syntax like a field of the wrong type.
+    So the text becomes the first of two fields of an object, whose syntax is scanned as well. The second is
+    the text's hash: a text can neither end the object early with that, nor add a field unnoticed.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, ended boolean, reported string", _JSON_OPTIONS)
-
-    def is_complete(wrapper: Column) -> Column:
-        return wrapper["ended"] & (wrapper["reported"].isNull() | F.json_object_keys(wrapped).isNotNull())
-
-    return F.get(F.filter(F.array(parsed), is_complete), 0)["document"]
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"document {data_type}, seal bigint", _JSON_OPTIONS)
+    # Collectors write these two words for numbers, which the parser accepts and the scanner does not.
+    scannable = F.replace(F.replace(wrapped, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0"))
+    sealed = F.filter(F.array(parsed), lambda wrapper: wrapper["seal"] == seal)
+    return F.when(F.array_size(F.json_object_keys(scannable)) == 2, F.get(sealed, 0)["document"])
+
+
+def parse_first(items: Column, record_type: str) -> Column:
+    """Parse the first of an array of JSON texts, whatever the others are; null if there is none."""
+    return F.from_json(F.get(items, 0), record_type, _JSON_OPTIONS)
 
 
 def parse_json_records(text: Column, record_type: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import from_epoch, time_of_day
-from fairweather.functions.documents import evaluated_once, parse_json
+from fairweather.functions.documents import evaluated_once, parse_first, parse_json
 from fairweather.functions.numeric import finite
 from fairweather.operators.dedup import last_per_key
 from fairweather.operators.joins import lookup
@@ -12,18 +12,19 @@ from fairweather.operators.joins import lookup
 DAYS_BACK = 30
 OK, SUBSCRIPTION_REQUIRED, ERROR = "ok", "subscription_required", "error"
 
-# The fields read from the bodies of geocode, current, historical and error replies.
+# The fields read from the bodies of geocode, current, historical and error replies. Only the first entry of a
+# list counts, so the entries stay text: a later one of the wrong type would otherwise spoil the whole list.
 _BODY = """struct<
     name: string,
     coord: struct<lat: double, lon: double>,
     sys: struct<country: string>,
     main: struct<temp: double, humidity: double, pressure: double>,
     wind: struct<speed: double>,
-    weather: array<struct<description: string>>,
-    data: array<struct<dt: double, temp: double, humidity: double, pressure: double, wind_speed: double,
-                       weather: array<struct<description: string>>>>,
+    weather: array<string>,
+    data: array<string>,
     message: string
 >"""
+_ENTRY = "dt double, temp double, humidity double, pressure double, wind_speed double, weather array<string>"
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _past_days(replies: DataFrame) -> DataFrame:
 
 
 def _first_description(weather: Column) -> Column:
-    return F.get(weather, 0)["description"]
+    return parse_first(weather, "description string")["description"]
 
 
 def calls(replies: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def historical_records(replies: DataFrame, days_back: int = DAYS_BACK) -> DataFr
     The measures are those of the reply's first entry. Name, country and coordinates come from the geocode
     call of the same day; a city that was not located that day gives no records.
     """
-    entry = F.get("reply.data", 0)
+    entry = F.col("entry")
     observed = {
         "obs_date": F.col("target_date"),
         "time_of_day": time_of_day(from_epoch(entry["dt"])),
@@ -143,6 +144,7 @@ def historical_records(replies: DataFrame, days_back: int = DAYS_BACK) -> DataFr
     past = (
         _past_days(replies)
         .where(F.datediff("snapshot_date", "target_date").between(1, days_back))
+        .withColumn("entry", evaluated_once(parse_first(F.col("reply.data"), _ENTRY)))
         .withColumns(observed)
         .select("response_id", "query_city", "snapshot_date", *observed)
         .distinct()
