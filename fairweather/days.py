@@ -1,5 +1,6 @@
 """The range of days that a job or report is asked to cover."""
 
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,5 +36,21 @@ class Days:
             inside &= day <= F.lit(self.last)
         return inside
 
+    def owned(self, stored: Collection[date], in_input: Collection[date]) -> set[date]:
+        """Of the ``stored`` days, those that a run over this range replaces, even if it has no rows for them.
+
+        A range with both ends owns all its days. An open one owns only those that occur in the run's input.
+        """
+        return {day for day in stored if day in self and (day in in_input or (self.first and self.last))}
+
+    def stamp_prefixes(self) -> Iterator[str]:
+        """The fewest beginnings, at most a few dozen, with which just the yyyyMMdd stamps of the range start."""
+        low = int(self.first.isoformat().replace("-", "")) if self.first else 0
+        high = int(self.last.isoformat().replace("-", "")) if self.last else 10**8 - 1
+        while low <= high:
+            free = max(digits for digits in range(8) if low % 10**digits == 0 and low + 10**digits - 1 <= high)
+            yield f"{low:08d}"[: 8 - free]
+            low += 10**free
+
 
 ALL_DAYS = Days()

@@ -51,7 +51,8 @@ def union_sources(historical: DataFrame, realtime: DataFrame) -> DataFrame:
     return past.unionByName(present, allowMissingColumns=True)
 
 
-def _with_month_and_year(rows: DataFrame) -> DataFrame:
+def with_month_and_year(rows: DataFrame) -> DataFrame:
+    """Add the ``obs_month`` and ``obs_year`` of ``obs_date``."""
     return rows.withColumns({"obs_month": F.month("obs_date"), "obs_year": F.year("obs_date")})
 
 
@@ -60,7 +61,7 @@ def dated(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("obs_date", parse_date(F.col("date_text")))
         .where(F.col("obs_date").isNotNull())
-        .transform(_with_month_and_year)
+        .transform(with_month_and_year)
         .drop("date_text")
     )
 
@@ -165,7 +166,7 @@ def clean(
     days = best_known(named.select(*(name for name in named.columns if name in needed)), arrival, within)
     if aliases is not None:
         days = best_known(resolve_aliases(days, aliases, cities), arrival, within)
-    tracked = _with_month_and_year(only_tracked(days, cities))
+    tracked = with_month_and_year(only_tracked(days, cities))
     return with_comfort_score(fill_with_monthly_means(tracked, within), strict)
 
 

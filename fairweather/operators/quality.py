@@ -21,8 +21,14 @@ def overall_report(history: DataFrame, run_date: date) -> DataFrame:
 
     Rows without a city count as one more city. A figure that is null raises no issue.
     """
-    per_city = history.groupBy("city").agg(
-        F.count("*").alias("n_rows"), F.sum("score").alias("points"), F.max("obs_date").alias("last_date")
+    days = history.select("city", F.lit(1).alias("n_days"), F.col("score").alias("points"), "obs_date")
+    return report_from_totals(days.withColumnRenamed("obs_date", "last_date"), run_date)
+
+
+def report_from_totals(totals: DataFrame, run_date: date) -> DataFrame:
+    """The ``overall_report`` of days that are summed up already, as ``city``, ``n_days``, ``points`` and ``last_date``."""
+    per_city = totals.groupBy("city").agg(
+        F.sum("n_days").alias("n_rows"), F.sum("points").alias("points"), F.max("last_date").alias("last_date")
     )
     issues = F.array(
         F.when(F.col("freshness_days") > MAX_FRESHNESS_DAYS, STALE_ISSUE),

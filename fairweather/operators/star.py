@@ -147,15 +147,23 @@ def facts(measures: DataFrame, load_number: int) -> DataFrame:
 
 def season_report(measures: DataFrame) -> DataFrame:
     """Scores and the best city per country, year and season, from facts with their city, country and date."""
+    is_excellent = F.when(F.col("score") >= labels.EXCELLENT_FROM, 1).otherwise(0)
+    return season_report_from_totals(
+        measures.withColumns({"n_days": F.lit(1), "points": F.col("score"), "n_excellent": is_excellent})
+    )
+
+
+def season_report_from_totals(totals: DataFrame) -> DataFrame:
+    """The ``season_report`` of facts that are summed up already, as ``n_days``, ``points`` and ``n_excellent``."""
     group = ("country", "obs_year", "season")
     per_city = (
-        measures.dropna(subset=["country", "full_date"])
+        totals.dropna(subset=["country", "full_date"])
         .withColumns({"obs_year": F.year("full_date"), "season": season(F.month("full_date"))})
         .groupBy(*group, "city")
         .agg(
-            F.count("*").alias("n_facts"),
-            F.sum("score").alias("points"),
-            F.count_if(F.col("score") >= labels.EXCELLENT_FROM).alias("n_excellent"),
+            F.sum("n_days").alias("n_facts"),
+            F.sum("points").alias("points"),
+            F.sum("n_excellent").alias("n_excellent"),
         )
     )
     return per_city.groupBy(*group).agg(

@@ -87,11 +87,13 @@ def publish_recommendations(history: DataFrame, cities: DataFrame, output: str,
     return status
 
 
-def publish_quality_report(history: DataFrame, output: str, run_date: date) -> DataFrame:
-    """Write the quality report as one dated JSON object, and return it as stored."""
-    report = quality.overall_report(history, run_date)
+def publish_quality_report(report: DataFrame, output: str, run_date: date) -> DataFrame:
+    """Write a quality report as one dated JSON object, warn of its issues, and return it as stored."""
     path = f"{output}/quality_report_{_stamp(run_date)}.json"
-    return write_json(report.withColumnsRenamed(_REPORT_FIELDS), path).toDF(*report.columns)
+    stored = write_json(report.withColumnsRenamed(_REPORT_FIELDS), path).toDF(*report.columns)
+    if issues := stored.first().issues:
+        log.warning("The quality report of %s has issues: %s", run_date, "; ".join(issues))
+    return stored
 
 
 def run_daily(
@@ -109,7 +111,7 @@ def run_daily(
     status, report = concurrently(
         spark,
         lambda: publish_recommendations(history.read(), cities, output, run_date),
-        lambda: publish_quality_report(history.read(), output, run_date),
+        lambda: publish_quality_report(quality.overall_report(history.read(), run_date), output, run_date),
     )
     expired = expired_batches(spark, raw, run_date)
     log.info("Finished the daily run of %s; expired raw batches: %s", run_date, expired)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fairweather.days import ALL_DAYS, Days
 from fairweather.plans.extract import run_extract
 from fairweather.plans.load import WeatherTables
-from fairweather.plans.transform import run_transform
+from fairweather.plans.transform import read_handover, run_transform
 from fairweather.sources.snapshots import SnapshotFolder
 
 
@@ -14,12 +14,12 @@ def run_etl(landed: DataFrame, cities: DataFrame, root: str, days: Days = ALL_DA
 
     Each stage reads only what the one before has stored, so it can also run by itself. Each is repeatable,
     so a restart after a stop at any point ends with the same tables. A run without observations of a
-    tracked city leaves them as they are.
+    tracked city leaves them as they are. A day that a later run corrects is corrected in both tables.
     """
     spark = landed.sparkSession
     raw, processed = SnapshotFolder(spark, f"{root}/raw"), f"{root}/processed"
     tables = WeatherTables(spark, f"{root}/tables")
     run_extract(landed, raw, days=days)
     if run_transform(raw, cities, processed, days).cleaned:
-        tables.load(processed, skip_stored=True)
+        tables.update(read_handover(spark, processed))
     return tables

@@ -1,8 +1,10 @@
 """The extract job: landed replies of the weather service become dated snapshots."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +40,29 @@ def run_extract(
 ) -> CallCounts:
     """Write one snapshot per source and fetch day in ``days``, and count the calls that gave nothing.
 
-    A rerun replaces the days that it has records for and leaves all others. With a folder for ``reports``,
-    the counts are also written there per day and kind of request.
+    A rerun replaces its own days (see ``Days.owned``), also where it has no records, and leaves all others.
+    With a folder for ``reports``, the counts are also written there per day and kind of request.
     """
     kinds = [kind for source in sources for kind in _REQUEST_KINDS[source]]
     wanted = landed.where(F.col("request_kind").isin(kinds) & days.contains(F.col("fetched_at").cast("date")))
-    with cached(responses.parse_replies(wanted)) as replies:
+    with cached(responses.parse_replies(wanted), fill=False) as replies:
         calls = responses.calls(replies)
-        counts = CallCounts(**dict(calls.groupBy("outcome").count().collect()))
-        writes = {
-            HISTORICAL: lambda: raw.write(responses.historical_records(replies, days_back), HISTORICAL),
-            REALTIME: lambda: raw.write(responses.realtime_records(replies), REALTIME),
-        }
-        concurrently(raw.spark, *(write for source, write in writes.items() if source in sources))
+        counted, fetch_days = Counter(), {kind: set() for kind in kinds}
+        for outcome, kind, day, n_calls in calls.groupBy("outcome", "request_kind", "snapshot_date").count().collect():
+            counted[outcome] += n_calls
+            fetch_days[kind].add(day)
+
+        def write(source: str) -> None:
+            if source == HISTORICAL:
+                records = responses.historical_records(replies, days_back)
+            else:
+                records = responses.realtime_records(replies)
+            in_input = set().union(*(fetch_days[kind] for kind in _REQUEST_KINDS[source]))
+            raw.write(records, source, replacing=days.owned(raw.written_days(source), in_input))
+
+        concurrently(raw.spark, *(partial(write, source) for source in set(sources)))
         if reports:
             write_csv(responses.service_health(calls), f"{reports}/service_health.csv")
+    counts = CallCounts(**counted)
     log.info("Extracted %s snapshots to %s: %s", " and ".join(sources), raw.root, counts)
     return counts

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.operators.dedup import first_per_key
 from fairweather.operators.feed import CITY_DAY, archive_as_history, feed_as_history
+from fairweather.operators.joins import without_keys_of
 from fairweather.schemas import HISTORY_ROW
 from fairweather.sources.tables import Table
 
@@ -16,7 +17,7 @@ def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table
 def _add_new_days(rows: DataFrame, history: Table) -> None:
     """Add the first row of each new city-day. All ``rows`` have the same origin."""
     firsts = first_per_key(rows, ["origin", *CITY_DAY], ["origin_id"])
-    history.insert_new(firsts, history.periods_of(rows))
+    history.append(without_keys_of(firsts, history.read_around(rows), history.key))
 
 
 def import_archive(archive: DataFrame, history: Table) -> None:

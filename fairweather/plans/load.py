@@ -1,5 +1,7 @@
 """The load job: published observations and scores enter the tables that best months are looked up in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from fairweather.operators import observations
 from fairweather.operators.dedup import last_per_key
 from fairweather.plans.transform import read_cleaned, read_scores
 from fairweather.schemas import MONTHLY_SCORE, OBSERVATION
-from fairweather.session import cached
+from fairweather.session import cached, concurrently
+from fairweather.sources.paths import read_text, write_text
 from fairweather.sources.tables import Table
 
 OBSERVATION_TABLE, SCORE_TABLE = "weather_clean", "weather_monthly_scores"
@@ -19,11 +22,15 @@ def score_table(spark: SparkSession, path: str) -> Table:
 
 
 def refresh_scores(
-    records: DataFrame, cities: DataFrame, scores: Table, aliases: DataFrame | None = None
+    records: DataFrame,
+    cities: DataFrame,
+    scores: Table,
+    aliases: DataFrame | None = None,
+    arrival: Sequence[str] = ("record_id",),
 ) -> None:
     """Create the score table or replace all its rows, from typed ``records``. A failure leaves it as it was."""
     scores.create()
-    cleaned = observations.clean(observations.for_scores_only(records), cities, aliases)
+    cleaned = observations.clean(observations.for_scores_only(records), cities, aliases, arrival)
     scores.replace_all(observations.monthly_scores(cleaned))
 
 
@@ -36,36 +43,44 @@ class WeatherTables:
             spark, f"{root}/{OBSERVATION_TABLE}", OBSERVATION, key=("city", "obs_date"), dated_by="obs_date"
         )
         self.scores = score_table(spark, f"{root}/{SCORE_TABLE}")
+        # Holds the checksum of a batch from when its keys have passed until its scores are stored.
+        self._open_load = f"{root}/_open_load"
 
     def load(self, folder: str, skip_stored: bool = False) -> None:
         """Append the observations that were published in ``folder``, and replace all scores by its own.
 
         Tables are created if absent. A missing, empty or unreadable file fails the load before either table
         changes, and so does a single key that is repeated or taken, with ``KeyClashError``. With
-        ``skip_stored``, such observations are passed over instead, which makes the load repeatable.
+        ``skip_stored``, such observations are passed over instead. A load that stopped halfway does not
+        clash with its own rows: loading the same batch again completes it.
         """
         self.observations.create()
         self.scores.create()
         cleaned, scores = read_cleaned(self.spark, folder, OBSERVATION), read_scores(self.spark, folder)
-        with cached(cleaned), cached(scores):
-            if cleaned.isEmpty() or scores.isEmpty():
+        with cached(cleaned, fill=False), cached(scores):
+            n_rows, checksum = cleaned.agg(F.count("*"), F.bit_xor(F.xxhash64(*cleaned.columns))).first()
+            if not n_rows or scores.isEmpty():
                 raise ValueError(f"The files in {folder} have no rows.")
             self.scores.check_keys(scores, against_stored=False)
+            batch = f"{n_rows} rows, checksum {checksum}"
             if skip_stored:
-                distinct = last_per_key(cleaned, self.observations.key, observations.MEASURES)
-                self.observations.insert_new(distinct, self.observations.periods_of(cleaned))
+                self.observations.insert_new(last_per_key(cleaned, self.observations.key, observations.MEASURES))
+            elif read_text(self.spark, self._open_load) == batch:
+                self.observations.insert_new(cleaned)
             else:
-                self.observations.append_unique(cleaned)
+                self.observations.check_keys(cleaned)
+                write_text(self.spark, self._open_load, batch)
+                self.observations.append(cleaned)
             self.scores.replace_all(scores)
+        write_text(self.spark, self._open_load, "")
 
-    def accumulate(self, cleaned: DataFrame) -> None:
-        """Add the ``cleaned`` observations of new keys, and make the scores those of all stored days.
+    def update(self, cleaned: DataFrame, scores: DataFrame | None = None) -> None:
+        """Store ``cleaned`` in place of any observations of the same city and day, and replace all scores.
 
-        Unlike ``load``, this keeps the months that the batch does not reach. It is safe to repeat.
+        The new ``scores`` are by default those of ``cleaned`` alone. This is safe to repeat.
         """
-        self.observations.insert_new(cleaned)
-        stored = observations.with_comfort_score(self.observations.read())
-        self.scores.replace_all(observations.monthly_scores(stored))
+        scores = observations.monthly_scores(cleaned) if scores is None else scores
+        concurrently(self.spark, lambda: self.observations.upsert(cleaned), lambda: self.scores.replace_all(scores))
 
     def register(self) -> None:
         """Make both tables available to SQL, under the names of their folders."""

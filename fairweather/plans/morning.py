@@ -3,6 +3,9 @@
 A stage reads only what earlier stages have stored, and leaves a marker when it is done. A second attempt
 for the same date therefore starts at the stage that failed. Each stage is a method, so an orchestrator can
 also run them as tasks of its own.
+
+Runs day by day end with the same observations, facts and advice as one run that catches up on all those days,
+and each reads only the months that it changes. ``archive`` says how.
 """
 
 import logging
@@ -15,11 +18,12 @@ from pyspark.sql import functions as F
 from fairweather.days import Days
 from fairweather.functions.dates import month_name
 from fairweather.functions.labels import travel_advice
-from fairweather.operators import observations, snapshots, star
+from fairweather.operators import observations, quality, snapshots, star
+from fairweather.plans.archive import ObservationArchive
 from fairweather.plans.daily import publish_quality_report
 from fairweather.plans.extract import run_extract
 from fairweather.plans.load import WeatherTables
-from fairweather.plans.transform import read_cleaned, transform_records
+from fairweather.plans.transform import publish_cleaned, read_handover
 from fairweather.plans.warehouse import Warehouse
 from fairweather.session import concurrently
 from fairweather.sources.files import write_csv, write_parquet
@@ -39,7 +43,7 @@ class DataQualityError(RuntimeError):
 class MorningRun:
     """The run of ``run_date`` over the responses fetched that day or, to catch up, from ``since`` on.
 
-    Snapshots, tables and the warehouse lie under ``root`` and are shared by all runs. What belongs to this
+    Snapshots, archive, tables and warehouse lie under ``root`` and are shared by all runs. What belongs to this
     run alone lies under ``<root>/runs/<run_date>``.
     """
 
@@ -65,6 +69,11 @@ class MorningRun:
         """The snapshots of all runs."""
         return SnapshotFolder(self.spark, f"{self.root}/raw")
 
+    @property
+    def archive(self) -> ObservationArchive:
+        """What all runs have observed, before any gap is filled."""
+        return ObservationArchive(self.spark, f"{self.root}/archive")
+
     @property
     def tables(self) -> WeatherTables:
         """The observation and score tables."""
@@ -104,20 +113,22 @@ class MorningRun:
             raise DataQualityError(f"{rejected} of {total} records failed; see {self.path('validated')}")
 
     def transform(self) -> None:
-        """Publish cleaned rows and monthly scores of the records without a fault."""
+        """Archive the records without a fault, and publish the cleaned rows of the months that they change."""
         sound = self.spark.read.parquet(self.path("validated")).where(F.col("fault").isNull())
-        transform_records(sound, self.cities, self.path("processed"))
+        publish_cleaned(self.archive.take_in(sound, self.cities), self.path("processed"))
+
+    def _cleaned(self) -> DataFrame:
+        return read_handover(self.spark, self.path("processed"))
 
     def build_star(self) -> None:
-        """Add the cleaned rows, if there are any, to the warehouse, as a load numbered by the run date."""
-        if exists(self.spark, self.path("processed")):
-            measures = star.observed_measures(read_cleaned(self.spark, self.path("processed")))
-            self.warehouse.load(measures, self.cities, load_number=int(f"{self.run_date:%Y%m%d}"))
+        """Bring the facts of those rows up to date, in a load numbered by the run date."""
+        measures = star.observed_measures(self._cleaned())
+        self.warehouse.load(measures, self.cities, load_number=int(f"{self.run_date:%Y%m%d}"), replace=True)
 
     def load(self) -> None:
-        """Add the cleaned rows, if there are any, to the observation table, and update the scores."""
-        if exists(self.spark, self.path("processed")):
-            self.tables.accumulate(read_cleaned(self.spark, self.path("processed")))
+        """Store those rows in the observation table, and make the scores those of all days on record."""
+        self.archive.total_up(self._cleaned())
+        self.tables.update(self._cleaned(), self.archive.monthly_scores())
 
     def recommend(self) -> None:
         """Store each city's three best months with their names and the advice for their scores."""
@@ -125,16 +136,21 @@ class MorningRun:
             "month_name": month_name(F.col("obs_month")),
             "recommendation": travel_advice(F.col("avg_score")),
         }
-        write_parquet(self.tables.best_months().withColumns(labels), self.path("recommendations"))
+        best = observations.best_months(self.tables.scores.read())
+        write_parquet(best.withColumns(labels), self.path("recommendations"))
 
     def report(self) -> None:
         """Report the quality of the warehouse, and its scores by country and season."""
-        facts = self.warehouse.read().withColumnRenamed("city_name", "city")
-        scored_days = facts.withColumnRenamed("full_date", "obs_date")
+        countries = self.warehouse.cities.read().select(F.col("city_name").alias("city"), "country")
+        months = self.archive.scored_months.read()
+        seasons = star.season_report_from_totals(
+            months.withColumnRenamed("month_start", "full_date").join(countries, "city")
+        )
+        overall = quality.report_from_totals(months, self.run_date)
         concurrently(
             self.spark,
-            lambda: write_csv(star.season_report(facts), self.path("reports/season_report.csv")),
-            lambda: publish_quality_report(scored_days, self.path("reports"), self.run_date),
+            lambda: write_csv(seasons, self.path("reports/season_report.csv")),
+            lambda: publish_quality_report(overall, self.path("reports"), self.run_date),
         )
 
     def clean_up(self) -> None:

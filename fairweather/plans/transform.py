@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,9 +13,9 @@ from fairweather.days import ALL_DAYS, Days
 from fairweather.operators import observations
 from fairweather.schemas import MONTHLY_SCORE, SCORED_OBSERVATION
 from fairweather.session import cached, concurrently
-from fairweather.sources.files import publish, read_published, write_parquet
+from fairweather.sources.files import read_published, write_both_formats, write_parquet
 from fairweather.sources.snapshots import ARRIVAL, SnapshotFolder
-from fairweather.sources.tables import Table
+from fairweather.sources.tables import UNDATED, Table
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +30,38 @@ class TransformCounts:
     set_aside: int
 
 
+def _write_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Like ``write_parquet``, and the number of rows, which are counted on their way out."""
+    written = Observation()
+    stored = write_parquet(rows.observe(written, F.count("*").alias("n_rows")), path)
+    return stored, written.get["n_rows"]
+
+
 def set_aside(records: DataFrame, output: str) -> int:
     """Store the records with a malformed date in ``output`` for inspection, and return their number."""
-    count = write_parquet(observations.misdated(records), f"{output}/{SET_ASIDE}").count()
+    _, count = _write_counted(observations.misdated(records), f"{output}/{SET_ASIDE}")
     log.info("Set aside %d records with a malformed date in %s", count, output)
     return count
 
 
+def publish_cleaned(scored: DataFrame, output: str) -> int:
+    """Publish cleaned rows and their monthly scores in ``output``, and return the number of rows.
+
+    The rows are also kept as Parquet, from which the files are made and the next stage reads. Without rows,
+    the published files of an earlier run stay.
+    """
+    rows = scored.select(*StructType.fromDDL(SCORED_OBSERVATION).names)
+    cleaned, count = _write_counted(rows, f"{output}/{CLEANED}.parquet")
+    if count:
+        concurrently(
+            scored.sparkSession,
+            lambda: write_both_formats(cleaned, f"{output}/{CLEANED}"),
+            lambda: write_both_formats(observations.monthly_scores(cleaned), f"{output}/{SCORES}"),
+        )
+    log.info("Published %d cleaned rows in %s", count, output)
+    return count
+
+
 def transform_records(
     records: DataFrame,
     cities: DataFrame,
@@ -48,16 +74,7 @@ def transform_records(
 
     A rerun overwrites both, unless it has no rows. The other arguments are those of ``observations.clean``.
     """
-    scored = observations.clean(records, cities, aliases, arrival, strict=strict)
-    with cached(scored.select(*StructType.fromDDL(SCORED_OBSERVATION).names)) as cleaned:
-        count = cleaned.count()
-        concurrently(
-            records.sparkSession,
-            lambda: publish(cleaned, f"{output}/{CLEANED}"),
-            lambda: publish(observations.monthly_scores(cleaned), f"{output}/{SCORES}"),
-        )
-    log.info("Published %d cleaned rows in %s", count, output)
-    return count
+    return publish_cleaned(observations.clean(records, cities, aliases, arrival, strict=strict), output)
 
 
 def run_transform(
@@ -70,7 +87,7 @@ def run_transform(
     recover: bool = False,
 ) -> TransformCounts:
     """Transform the JSON snapshots of ``days``. Missing and broken files count as empty, unless they ``recover``."""
-    with cached(raw.records(days, recover).drop("time_of_day", "description", "lat", "lon")) as records:
+    with cached(raw.records(days, recover).drop("time_of_day", "description", "lat", "lon"), fill=False) as records:
         misdated = set_aside(records, output)
         return TransformCounts(transform_records(records, cities, output, aliases, strict=strict), misdated)
 
@@ -80,6 +97,11 @@ def read_cleaned(spark: SparkSession, folder: str, schema: str = SCORED_OBSERVAT
     return read_published(spark, f"{folder}/{CLEANED}", schema)
 
 
+def read_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned rows of the last run in ``folder``, from Parquet: one per city and day, and perhaps none."""
+    return spark.read.schema(SCORED_OBSERVATION).parquet(f"{folder}/{CLEANED}.parquet")
+
+
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly scores that were published in ``folder``."""
     return read_published(spark, f"{folder}/{SCORES}", MONTHLY_SCORE)
@@ -94,9 +116,13 @@ def daily_score_sets(spark: SparkSession, path: str) -> Table:
 def replay_days(records: DataFrame, cities: DataFrame, score_sets: Table, days: Days = ALL_DAYS) -> None:
     """Store the scores that each of ``days`` would have published by itself, and leave the other days.
 
-    All days go through one Spark job, with the day as part of every key.
+    All days go through one Spark job, with the day as part of every key. A day of the run's own (see
+    ``Days.owned``) that now has no scores is emptied.
     """
     run = ["snapshot_date"]
     chosen = observations.for_scores_only(records).where(days.contains(F.col("snapshot_date")))
     cleaned = observations.clean(chosen, cities, within=run)
-    score_sets.replace_periods(observations.monthly_scores(cleaned, within=run))
+    in_input = score_sets.periods_of(chosen)
+    stored_days = [date.fromisoformat(period) for period in score_sets.periods() - {UNDATED}]
+    replaced = {*in_input, *(day.isoformat() for day in days.owned(stored_days, in_input=()))}
+    score_sets.replace_periods(observations.monthly_scores(cleaned, within=run), sorted(replaced))

@@ -1,6 +1,7 @@
 """The warehouse: a weather fact table with city, date and category dimensions."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.operators import star
-from fairweather.operators.joins import lookup
+from fairweather.operators.cities import only_tracked
+from fairweather.operators.joins import lookup, without_keys_of
 from fairweather.operators.ranking import OrderedSlices
 from fairweather.session import cached, concurrently
 from fairweather.sources.tables import Table
@@ -64,44 +66,62 @@ class Warehouse:
     ) -> LoadCounts:
         """Load one row of ``measures`` per city and date, as the ``*_measures`` functions of ``star`` give.
 
-        Stored facts stay as they are, unless ``replace`` asks to rebuild the periods that the load covers.
+        Only the names that are in ``cities`` now are loaded, and their attributes are brought up to date.
+        Stored facts stay as they are; with ``replace``, those for which the load has other figures give way.
         Keys never change once given. Dimensions are written first, so a stop leaves no fact without them,
-        and repeating a load adds nothing.
+        and repeating a load changes nothing.
         """
-        self._add_cities(cities)
-        keys = self.cities.read().select(F.col("city_name").alias("city"), "city_key")
+        self._update_cities(cities)
+        keys = only_tracked(self.cities.read().select(F.col("city_name").alias("city"), "city_key"), cities)
         fate = (
             F.when(F.col("city_key").isNull(), "unlisted_city")
             .when(star.has_date_key(F.col("full_date")), "accepted")
             .otherwise("invalid_date")
         )
-        with cached(measures.join(keys, "city", "left").withColumn("fate", fate)) as keyed:
-            counts = LoadCounts(**dict(keyed.groupBy("fate").sum("n_rows").collect()))
+        with cached(measures.join(keys, "city", "left").withColumn("fate", fate), fill=False) as keyed:
+            n_rows, periods = Counter(), []
+            period = F.when(F.col("fate") == "accepted", self.facts.period_of(F.col("full_date")))
+            for outcome, accepted_in, count in keyed.groupBy("fate", period).sum("n_rows").collect():
+                n_rows[outcome] += count
+                periods += [accepted_in] if accepted_in else []
             accepted = keyed.where(F.col("fate") == "accepted")
-            facts = star.facts(accepted, load_number)
-            periods, *_ = concurrently(
+            concurrently(
                 self.spark,
-                lambda: self.facts.periods_of(facts),
                 lambda: self.dates.insert_new(star.date_dimension(accepted.select("full_date").distinct())),
                 lambda: self.categories.replace_all(star.category_dimension(self.spark)),
             )
-            if replace:
-                self.facts.replace_periods(facts)
-            else:
-                self.facts.insert_new(facts, periods=periods)
+            self._store_facts(star.facts(accepted, load_number), periods, replace)
         self.check(periods)
+        counts = LoadCounts(**n_rows)
         log.info("Load %d into %s: %s", load_number, self.facts.path, counts)
         return counts
 
-    def _add_cities(self, cities: DataFrame) -> None:
-        """Give the names that are not stored yet the next free keys, in the order of the list."""
-        stored = self.cities.read()
-        new = star.city_dimension(cities, by=["city_name"]).join(stored, "city_name", "left_anti")
-        if new.isEmpty():
-            return
-        last_key = stored.agg(F.max("city_key")).first()[0] or 0
-        numbered = OrderedSlices(new, by=(), order_by=["city_key"]).with_running_total(F.lit(1))
-        self.cities.append(numbered.withColumn("city_key", F.col("running_total") + last_key))
+    def _store_facts(self, facts: DataFrame, periods: Sequence[str], replace: bool) -> None:
+        if replace:
+            # A fact that comes again unchanged keeps its load number and creation time, and its period its files.
+            stored = self.facts.read_to_write(periods)
+            self.facts.upsert(without_keys_of(facts, stored, ["fact_id", *star.FACT_MEASURES]))
+        else:
+            self.facts.insert_new(facts, periods)
+
+    def _update_cities(self, cities: DataFrame) -> None:
+        """Renew the attributes of stored names, and give new ones the next free keys in the order of the list.
+
+        A name that has left the list stays in the dimension, as its earlier facts need it.
+        """
+        listed = star.city_dimension(cities, by=["city_name"])
+        stored = self.cities.read_to_write()
+        last_key = stored.agg(F.max("city_key")).first()[0] if self.cities.exists() else None
+        if last_key is not None:
+            known = listed.drop("city_key").join(stored.select("city_name", "city_key"), "city_name")
+            changed = without_keys_of(known, stored, stored.columns)
+            if not changed.isEmpty():
+                self.cities.upsert(changed)
+            listed = without_keys_of(listed, self.cities.read(), ["city_name"])
+            if listed.isEmpty():
+                return
+        numbered = OrderedSlices(listed, by=(), order_by=["city_key"]).with_running_total(F.lit(1))
+        self.cities.append(numbered.withColumn("city_key", F.col("running_total") + (last_key or 0)))
 
     def check(self, periods: Sequence[str] | None = None) -> None:
         """Raise ``IntegrityError`` unless keys are unique and the facts of ``periods`` find their dimensions."""
@@ -133,7 +153,7 @@ class Warehouse:
 
 
 def build_monthly_warehouse(climate: DataFrame, cities: DataFrame, root: str) -> Warehouse:
-    """Build the warehouse of monthly climate. A rerun rebuilds the years it covers, so revisions get in."""
+    """Build the warehouse of monthly climate. A rerun adds new months, takes in revisions and keeps the rest."""
     warehouse = Warehouse(climate.sparkSession, root, grain="year")
     warehouse.load(star.monthly_measures(climate), cities, replace=True)
     return warehouse

@@ -20,6 +20,8 @@ _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets Spark merge the small partitions of a cached frame, which would otherwise each become a file.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Listing a year of day folders otherwise starts a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -76,14 +78,16 @@ def written_out(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of a block. The lineage stays, so lost blocks are recomputed.
 
     The cache is filled at once, so that concurrent actions neither race to fill it nor plan on partial statistics.
+    A block that begins with a single pass over all rows need not ``fill`` it beforehand.
     """
     rows.persist()
     try:
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,6 +1,5 @@
 """CSV and JSON files that other tools exchange with the library."""
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,8 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fairweather.functions.dates import date_to_millis
 from fairweather.schemas import PUBLISHED_FIELDS
-from fairweather.session import concurrently
-from fairweather.sources.paths import exists
+from fairweather.session import cached, concurrently, new_work_folder
+from fairweather.sources.paths import exists, filled_parts, writing
 
 # Standard quoting, outer spaces kept and microseconds in full: Spark's own defaults lose all three.
 CSV_WRITE_OPTIONS = {
@@ -33,7 +32,6 @@ CSV_READ_OPTIONS = {
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 # Overwrite only the partitions that are written. In lower case, the value fails on a JVM set to Turkish.
 WRITTEN_PARTITIONS_ONLY = {"partitionOverwriteMode": "DYNAMIC"}
-KEYS_PER_JSON_OBJECT = 50_000
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -95,23 +93,23 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_keyed_json(rows: DataFrame, key: str, path: str, keys_per_file: int = KEYS_PER_JSON_OBJECT) -> None:
-    """Overwrite ``path`` with a JSON object that maps each row's unique ``key`` to its other columns.
+def write_keyed_json(rows: DataFrame, key: str, path: str) -> None:
+    """Make the file ``path`` one JSON object that maps each row's unique ``key``, in order, to its other columns.
 
-    Beyond ``keys_per_file`` rows, the keys are dealt out by hash over several files of one object each, so
-    that no task has to hold them all.
+    The executors format and sort the members, one a line, and their part files are then streamed into the
+    one file. No process holds the object, so it may have any number of keys.
     """
-    n_files = math.ceil(rows.count() / keys_per_file)
-    if n_files == 0:
-        objects = rows.sparkSession.range(1, numPartitions=1).select(F.lit("{}"))
-    else:
-        entries = F.sort_array(F.collect_list(F.struct(key, F.struct(*rows.drop(key).columns))))
-        objects = (
-            rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_files)))
-            .agg(F.to_json(F.map_from_entries(entries), JSON_WRITE_OPTIONS).alias("object"))
-            .select("object")
-        )
-    objects.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    spark = rows.sparkSession
+    alone = F.to_json(F.create_map(key, F.struct(*rows.drop(key).columns)), JSON_WRITE_OPTIONS)
+    members = rows.orderBy(key).select(F.concat(F.lit(","), F.regexp_replace(alone, r"\A\{|\}\z", "")))
+    folder = new_work_folder(spark, "members")
+    members.write.option("maxRecordsPerFile", 0).text(folder)
+    with writing(spark, path) as file:
+        file.write("{")
+        for place, part in enumerate(filled_parts(spark, folder)):
+            # Every member begins with a comma, which the very first must lose.
+            file.copy(part, skip=1 if place == 0 else 0)
+        file.write("}\n")
 
 
 def with_file_names(rows: DataFrame) -> DataFrame:
@@ -124,20 +122,25 @@ def _with_epoch_dates(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: date_to_millis(F.col(name)) for name in days})
 
 
-def publish(rows: DataFrame, stem: str) -> bool:
-    """Write ``<stem>.csv`` and ``<stem>.json`` for reporting tools; JSON has dates as epoch milliseconds.
-
-    Without rows nothing is written, so an empty run leaves the earlier files. Returns whether it wrote.
-    """
-    if rows.isEmpty():
-        return False
+def write_both_formats(rows: DataFrame, stem: str) -> None:
+    """Write ``<stem>.csv`` and ``<stem>.json`` for reporting tools; JSON has dates as epoch milliseconds."""
     named = with_file_names(rows)
     concurrently(
         rows.sparkSession,
         lambda: write_csv(named, f"{stem}.csv"),
         lambda: write_json(_with_epoch_dates(named), f"{stem}.json"),
     )
-    return True
+
+
+def publish(rows: DataFrame, stem: str) -> bool:
+    """Compute ``rows`` once and ``write_both_formats``.
+
+    Without rows nothing is written, so an empty run leaves the earlier files. Returns whether it wrote.
+    """
+    with cached(rows, fill=False):
+        if has_rows := rows.count() > 0:
+            write_both_formats(rows, stem)
+    return has_rows
 
 
 def read_published(spark: SparkSession, stem: str, schema: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Paths and folders, reached by the same Hadoop file systems that Spark reads through."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -22,10 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing. Meant for one entry per run."""
-    if not exists(spark, folder):
-        return []
     file_system, resolved = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
+    if not file_system.exists(resolved):
+        return []
+    # The paths are joined in the JVM, as fetching them one by one takes far longer than listing them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(resolved))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
@@ -44,3 +50,52 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, resolved = _resolve(spark, path)
     file_system.createNewFile(resolved)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it is missing."""
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.exists(resolved):
+        return ""
+    with closing(file_system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+class FileWriter:
+    """An open file, to which text and other files are added."""
+
+    def __init__(self, spark: SparkSession, stream) -> None:
+        self._spark, self._stream = spark, stream
+
+    def write(self, text: str) -> None:
+        """Add a short text."""
+        self._stream.write(bytearray(text.encode()))
+
+    def copy(self, source: str, skip: int = 0) -> None:
+        """Add the file ``source`` from its byte ``skip`` on, through a small buffer."""
+        file_system, resolved = _resolve(self._spark, source)
+        with closing(file_system.open(resolved)) as stream:
+            stream.seek(skip)
+            stream.transferTo(self._stream)
+
+
+@contextmanager
+def writing(spark: SparkSession, path: str) -> Iterator[FileWriter]:
+    """Write the file at ``path`` anew."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.create(resolved, True)) as stream:
+        yield FileWriter(spark, stream)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    with writing(spark, path) as file:
+        file.write(text)
+
+
+def filled_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The part files that Spark wrote to a folder and that are not empty, in the order of their partitions."""
+    file_system, resolved = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(resolved) if status.getLen())
+    parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
+    return [f"{folder}/{name}" for _, name in parts]

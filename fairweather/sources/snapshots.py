@@ -2,11 +2,14 @@
 
 Snapshots reach it in two ways::
 
-    <source>/**/<source>_weather_<yyyyMMdd>[_<collector>_<file id>].json|csv    whole files, from collectors
-    extracted/<source>/json|csv/snapshot_date=<day>/part-*                      from the extract job
+    [<yyyy-MM-dd>/]<source>/**/<source>_weather_<yyyyMMdd>[_<collector>_<file id>].json|csv    from collectors
+    extracted/<source>/json|csv/snapshot_date=<day>/part-*                                    from the extract job
+
+Collectors should use the folder per day: a run then never lists the files of other days.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -35,6 +38,7 @@ ARRIVAL = ("response_id", "file_id", "record_index")
 _FILE_NAME = r"^(.*)_weather_(\d{4})(\d{2})(\d{2})(?:_(-?\d+)_(-?\d+))?.*\.(\w+)$"
 _NAME_PARTS = ("source", "year", "month", "day", "collector", "file", "format")
 _EXTRACTED_FOLDER = "extracted"
+_DAY_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
 _WRITE_OPTIONS = {"json": JSON_WRITE_OPTIONS, "csv": CSV_WRITE_OPTIONS}
 _EXTRACTED = (
     "response_id bigint, ville string, pays string, date string, heure string, temperature double, "
@@ -43,8 +47,33 @@ _EXTRACTED = (
 )
 
 
-def _name_part(part: str) -> Column:
-    return F.regexp_extract("_metadata.file_name", _FILE_NAME, _NAME_PARTS.index(part) + 1)
+def _described(files: DataFrame, name: Column, text: Column) -> DataFrame:
+    """Rows of the dataset ``snapshot_files``, for those ``files`` whose ``name`` has a valid day."""
+
+    def part(which: str) -> Column:
+        return F.regexp_extract(name, _FILE_NAME, _NAME_PARTS.index(which) + 1)
+
+    day = F.concat_ws("-", part("year"), part("month"), part("day")).try_cast("date")
+    return files.where(day.isNotNull()).select(
+        F.coalesce(part("file").try_cast("bigint"), F.lit(0)).alias("file_id"),
+        F.coalesce(part("collector").try_cast("bigint"), F.lit(0)).alias("collector_id"),
+        part("source").alias("data_type"),
+        day.alias("snapshot_date"),
+        part("format").alias("file_format"),
+        text.alias("file_text"),
+    )
+
+
+def _unread(scan: DataFrame) -> DataFrame:
+    """The ``name`` of each file that Spark has listed for ``scan`` but passes over, as it has no bytes."""
+
+    def without_scheme(uri: str) -> Column:
+        return F.regexp_replace(uri, r"^[^/]+:/+", "").alias("path")
+
+    listed = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    unread = listed.select(without_scheme("uri")).subtract(scan.select(without_scheme("_metadata.file_path")))
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return unread.select(name.alias("name"))
 
 
 @dataclass(frozen=True)
@@ -54,36 +83,41 @@ class SnapshotFolder:
     spark: SparkSession
     root: str
 
-    def files(self, file_format: str = "*", sources: Sequence[str] | None = None, days: Days = ALL_DAYS) -> DataFrame:
-        """The collectors' files, one row each. Files of other days are passed over by name, unopened.
+    def files(
+        self,
+        file_format: str = "*",
+        sources: Sequence[str] | None = None,
+        days: Days = ALL_DAYS,
+        with_blank: bool = False,
+    ) -> DataFrame:
+        """The collectors' files, one row each. Those of other days and sources never enter Spark's file index.
 
-        Spark does not read files of zero bytes, so those have no row.
+        A file of zero bytes has no records, and so gets a row only ``with_blank``.
         """
-        present = (name for name in names_in(self.spark, self.root) if name != _EXTRACTED_FOLDER)
-        folders = [f"{self.root}/{name}" for name in present if sources is None or name in sources]
+        stamps = tuple(days.stamp_prefixes())
+
+        def is_wanted(folder: str) -> bool:
+            if _DAY_FOLDER.fullmatch(folder):
+                return folder.replace("-", "").startswith(stamps)
+            return folder != _EXTRACTED_FOLDER and (sources is None or folder in sources)
+
+        folders = [f"{self.root}/{name}" for name in names_in(self.spark, self.root) if is_wanted(name)]
         if not folders:
             return no_rows(self.spark, DATASETS["snapshot_files"])
+        names = f"{{{','.join(sources or '*')}}}_weather_{{{','.join(stamps)}}}*.{file_format}"
         # The binary reader opens a small file about three times faster than the whole-text reader.
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*_weather_*.{file_format}")
-        day = F.concat_ws("-", _name_part("year"), _name_part("month"), _name_part("day")).try_cast("date")
-        return (
-            reader.load(folders, "binaryFile")
-            .where(day.isNotNull() & days.contains(day))
-            .select(
-                F.coalesce(_name_part("file").try_cast("bigint"), F.lit(0)).alias("file_id"),
-                F.coalesce(_name_part("collector").try_cast("bigint"), F.lit(0)).alias("collector_id"),
-                _name_part("source").alias("data_type"),
-                day.alias("snapshot_date"),
-                _name_part("format").alias("file_format"),
-                F.col("content").cast("string").alias("file_text"),
-            )
-        )
+        scan = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+        rows = _described(scan, F.col("_metadata.file_name"), F.col("content").cast("string"))
+        return rows.union(_described(_unread(scan), F.col("name"), F.lit(""))) if with_blank else rows
 
     def _extracted_path(self, source: str, file_format: str) -> str:
         return f"{self.root}/{_EXTRACTED_FOLDER}/{source}/{file_format}"
 
-    def write(self, records: DataFrame, source: str) -> None:
-        """Write the snapshots of the days in ``records`` as JSON and CSV, and leave those of other days."""
+    def write(self, records: DataFrame, source: str, replacing: Collection[date] = ()) -> None:
+        """Write the snapshots of the days in ``records`` as JSON and CSV.
+
+        The days of ``replacing`` are emptied if they have no records. All other days stay as they are.
+        """
 
         def write_as(rows: DataFrame, file_format: str) -> None:
             writer = rows.write.options(**WRITTEN_PARTITIONS_ONLY, **_WRITE_OPTIONS[file_format])
@@ -93,6 +127,15 @@ class SnapshotFolder:
         ranges = records.repartitionByRange(shuffle_partitions(self.spark), "snapshot_date", "response_id")
         with cached(with_file_names(ranges)) as rows:
             concurrently(self.spark, *(partial(write_as, rows, file_format) for file_format in _WRITE_OPTIONS))
+            filled = {day for (day,) in rows.select("snapshot_date").distinct().collect()} if replacing else set()
+        nothing = rows.drop("snapshot_date").limit(0)
+        for day, (file_format, options) in product(set(replacing) - filled, _WRITE_OPTIONS.items()):
+            folder = f"{self._extracted_path(source, file_format)}/snapshot_date={day}"
+            nothing.write.save(folder, file_format, "overwrite", **options)
+
+    def written_days(self, source: str) -> set[date]:
+        """The days that ``write`` has stored for a source, in either format."""
+        return {day for file_format in _WRITE_OPTIONS for day in self._day_folders(source, file_format)}
 
     def _day_folders(self, source: str, file_format: str) -> dict[date, str]:
         parent = self._extracted_path(source, file_format)
@@ -100,10 +143,12 @@ class SnapshotFolder:
         return {date.fromisoformat(day): f"{parent}/snapshot_date={day}" for day in stored}
 
     def _read_extracted(self, source: str, days: Days) -> DataFrame:
-        folders = [folder for day, folder in self._day_folders(source, "json").items() if day in days]
+        parent, stored = self._extracted_path(source, "json"), self._day_folders(source, "json")
+        folders = [folder for day, folder in stored.items() if day in days]
         if not folders:
             return no_rows(self.spark, _EXTRACTED)
-        return self.spark.read.option("basePath", self._extracted_path(source, "json")).json(folders, _EXTRACTED)
+        reader = self.spark.read.option("basePath", parent)
+        return reader.json(parent if len(folders) == len(stored) else folders, _EXTRACTED)
 
     def extracted(self, source: str, days: Days = ALL_DAYS) -> DataFrame:
         """The typed records of the JSON snapshots that ``write`` stored. Other days' files are not listed."""

@@ -2,8 +2,13 @@
 
 Parquet enforces no keys, so they are checked before each write, against the periods that the batch falls
 in and no others. That is sound with one writer per table at a time.
+
+Nor can Parquet swap a folder at once. Rows that replace stored periods therefore go to a journal first, and
+count from the moment it is complete. If the job stops while it copies them into place, readers take those
+periods from the journal, and the next write finishes the copy.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,11 +20,12 @@ from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
 from fairweather.session import shuffle_partitions
 from fairweather.sources.files import WRITTEN_PARTITIONS_ONLY, no_rows, write_parquet
-from fairweather.sources.paths import as_uri, exists, make_folder, partition_values
+from fairweather.sources.paths import as_uri, exists, make_folder, partition_values, read_text, write_text
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
-_UNDATED = "undated"
+UNDATED = "undated"
+_JOURNAL, _JOURNALLED_PERIODS = "_journal/rows", "_journal/periods.json"
 # Lets several tasks write a period even before it is so large that Spark splits it.
 _LANES_PER_PERIOD = 8
 
@@ -55,14 +61,20 @@ class Table:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
         return cls(rows.sparkSession, path, schema, key, dated_by, grain)
 
+    def period_of(self, day: Column) -> Column:
+        """The name of the period that ``day`` lies in."""
+        return F.coalesce(F.substring(day.cast("date").cast("string"), 1, GRAINS[self.grain]), F.lit(UNDATED))
+
     def _period(self) -> Column:
-        day = F.expr(self.dated_by or "NULL").cast("date").cast("string")
-        return F.coalesce(F.substring(day, 1, GRAINS[self.grain]), F.lit(_UNDATED)).alias("period")
+        return self.period_of(F.expr(self.dated_by or "NULL")).alias("period")
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the columns and types of the table."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check_grain()
-        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
-        stored = rows.select(*columns, self._period())
+        stored = self.conformed(rows).select("*", self._period())
         # Both ways gather a period into few files and split a large one. Rebalancing goes by bytes alone,
         # so it would leave hundreds of small days to a single task.
         if self.dated_by and self.grain == "day":
@@ -80,7 +92,7 @@ class Table:
 
     def _check_grain(self) -> None:
         """Refuse to mix grains, since stored keys would then be looked for in the wrong folders."""
-        if any(len(period) != GRAINS[self.grain] for period in self._stored_periods() - {_UNDATED}):
+        if any(len(period) != GRAINS[self.grain] for period in self._stored_periods() - {UNDATED}):
             raise ValueError(f"{self.path} is not partitioned by {self.grain}.")
 
     def exists(self) -> bool:
@@ -94,6 +106,7 @@ class Table:
     def register(self, name: str) -> None:
         """Make the table and all its periods available to SQL, under ``name`` in the session's catalog."""
         self.create()
+        self._finish_replacement()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}, period string) "
             "USING parquet PARTITIONED BY (period) LOCATION :path",
@@ -105,27 +118,54 @@ class Table:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
         return [row.period for row in rows.select(self._period()).distinct().collect()]
 
+    def periods(self) -> set[str]:
+        """The periods that have been written."""
+        return self._stored_periods() | self._journalled_periods()
+
+    def _journalled_periods(self) -> set[str]:
+        """The periods whose true rows are those of the journal. A list that was cut short names none."""
+        listed = read_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}")
+        return set(json.loads(listed)) if listed.endswith("]") else set()
+
+    def _journal(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_JOURNAL}")
+
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now; none if the table does not exist. With ``periods``, no others are even listed."""
-        if periods is None:
-            paths = [self.path] if self.exists() else []
+        stored, journalled = self._stored_periods(), self._journalled_periods()
+        wanted = stored | journalled if periods is None else set(periods)
+        if paths := [self._folder_of(period) for period in sorted(wanted & stored - journalled)]:
+            reader = self.spark.read.schema(f"{self.schema}, period string").option("basePath", self.path)
+            rows = reader.parquet(*([self.path] if len(paths) == len(stored) else paths)).drop("period")
         else:
-            paths = [self._folder_of(period) for period in sorted(self._stored_periods() & set(periods))]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, period string").option("basePath", self.path)
-        return reader.parquet(*paths).drop("period")
-
-    def _read_around(self, batch: DataFrame) -> DataFrame:
-        return self.read(self.periods_of(batch) if self.dated_by and self._stored_periods() else None)
+            rows = no_rows(self.spark, self.schema)
+        if wanted & journalled:
+            rows = rows.union(self._journal().where(self._period().isin(sorted(wanted & journalled))))
+        return rows
+
+    def read_to_write(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, for rows that go into a write of this table: they must not lie in a journal that it clears."""
+        self._finish_replacement()
+        return self.read(periods)
+
+    def _periods_at_stake(self, batch: DataFrame) -> list[str]:
+        """The periods of ``batch``, which is not scanned for them while the table has none or can have only one."""
+        if not self.dated_by:
+            return [UNDATED]
+        return self.periods_of(batch) if self.periods() else []
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the periods that ``batch`` falls in, before it is written."""
+        return self.read_to_write(self._periods_at_stake(batch))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without checking their keys. Columns that the table lacks are left out."""
+        self._finish_replacement()
         self._writer(rows).mode("append").save(self.path)
 
     def check_keys(self, batch: DataFrame, against_stored: bool = True) -> None:
         """Raise ``KeyClashError`` if the batch repeats a key of its own or, if asked, of the stored rows."""
-        stored = self._read_around(batch) if against_stored else no_rows(self.spark, self.schema)
+        stored = self.read_around(batch) if against_stored else no_rows(self.spark, self.schema)
         clashes = key_clashes(batch, stored, self.key)
         if not clashes.isEmpty():
             raise KeyClashError(self.path, clashes)
@@ -141,19 +181,49 @@ class Table:
         Stored rows are never rewritten, so a failed insert loses nothing and can be repeated. Passing the
         ``periods`` of the rows saves looking them up.
         """
-        stored = self._read_around(rows) if periods is None else self.read(periods)
+        stored = self.read_around(rows) if periods is None else self.read_to_write(periods)
         self.append(without_keys_of(rows, stored, self.key))
 
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Replace the periods that ``rows`` fall in. The old files go only once all new ones are written."""
+    def upsert(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
+        """Store ``rows``, which have one row per key, in place of any of the same key. All other rows stay.
+
+        Only their ``periods`` are read and rewritten; passing them saves looking them up.
+        """
+        periods = self._periods_at_stake(rows) if periods is None else periods
+        staying = without_keys_of(self.read_to_write(periods), rows, self.key)
+        self.replace_periods(self.conformed(rows).union(staying), periods)
+
+    def replace_periods(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
+        """Make ``rows`` the content of ``periods``, which must cover them and by default are just theirs.
+
+        A period that gets no rows is emptied. No stop loses stored rows before all the new ones can be read.
+        """
+        periods = self._periods_at_stake(rows) if periods is None else periods
+        self._check_grain()
+        self._finish_replacement()
+        if self._stored_periods().isdisjoint(periods):
+            self._overwrite(rows)
+            return
+        write_parquet(self.conformed(rows), f"{self.path}/{_JOURNAL}")
+        write_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}", json.dumps(sorted(periods)))
+        self._finish_replacement()
+
+    def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").options(**WRITTEN_PARTITIONS_ONLY).save(self.path)
 
+    def _finish_replacement(self) -> None:
+        """Copy the journal, if there is one, into its periods, and clear it. This is safe to repeat."""
+        if not (periods := self._journalled_periods()):
+            return
+        rows, nothing = self._journal(), no_rows(self.spark, self.schema)
+        self._overwrite(rows)
+        for period in (periods & self._stored_periods()) - set(self.periods_of(rows)):
+            write_parquet(nothing, self._folder_of(period))
+        write_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}", "")
+        write_parquet(nothing, f"{self.path}/{_JOURNAL}")
+
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace all rows of an undated table. If computing ``rows`` fails, the earlier ones stay."""
+        """Replace all rows of an undated table. A run that fails before they are all written leaves the earlier ones."""
         if self.dated_by:
             raise ValueError("A dated table is replaced period by period.")
-        earlier_files = set(self.read().inputFiles())
-        self.replace_periods(rows)
-        if earlier_files and earlier_files == set(self.read().inputFiles()):
-            # There were no rows, and so no folder to swap in.
-            write_parquet(no_rows(self.spark, self.schema), self._folder_of(_UNDATED))
+        self.replace_periods(rows, [UNDATED])

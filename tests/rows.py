@@ -35,9 +35,9 @@ def response(response_id: int, kind: str, city: str, day: date, body: dict, **co
     }
 
 
-def current(response_id: int, city: str, day: date, temperature: float = 22.5) -> dict:
+def current(response_id: int, city: str, day: date, temperature: float | None = 22.5, **main: float) -> dict:
     """A good reply about the current weather."""
-    body = {"name": city, "main": {"temp": temperature, "humidity": 50}, "wind": {"speed": 0}}
+    body = {"name": city, "main": {"temp": temperature, "humidity": 50, **main}, "wind": {"speed": 0}}
     return response(response_id, "current", city, day, body)
 
 

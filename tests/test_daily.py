@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pytest
@@ -44,7 +45,7 @@ def test_a_run_merges_the_batch_and_publishes_advice_and_a_report(spark, raw, tm
         "current_conditions": {"temperature": 20, "tourism_score": 95},
         "recommendation": "Excellente période",
     }
-    assert stored_json(output / "tourism_recommendations_20250110.json") == [{"Écluse": status}]
+    assert json.loads((output / "tourism_recommendations_20250110.json").read_bytes()) == {"Écluse": status}
     [report] = stored_json(output / "quality_report_20250110.json")
     assert (report["total_records"], report["cities_covered"], report["quality_issues"]) == (3, 2, [])
     assert result.expired_batches == [f"{raw}/weather_raw_20250102_060000.csv"]
@@ -77,9 +78,11 @@ def test_a_day_without_a_batch_fails_before_writing(spark, raw, tmp_path):
         ([], []),
     ],
 )
-def test_issues_start_just_beyond_their_limits(spark, rows, issues):
-    history = frame(spark, "city string, obs_date date, score double", rows)
-    assert quality.overall_report(history, RUN_DATE).first().issues == issues
+def test_issues_start_just_beyond_their_limits_and_are_warned_of(spark, tmp_path, caplog, rows, issues):
+    report = quality.overall_report(frame(spark, "city string, obs_date date, score double", rows), RUN_DATE)
+    assert daily.publish_quality_report(report, str(tmp_path), RUN_DATE).first().issues == issues
+    warnings = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert [warning.split(": ")[1] for warning in warnings] == (["; ".join(issues)] if issues else [])
 
 
 def test_validation_bounds_are_inclusive(spark):

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from fairweather.days import Days
+from fairweather.operators import responses
 from fairweather.operators.cities import city_list
 from fairweather.operators.observations import typed_records
 from fairweather.plans import transform
@@ -83,6 +84,35 @@ def test_extracting_a_day_again_replaces_it_and_leaves_the_others(spark, landed,
     assert_rows(raw.extracted("realtime", Days.only(FIRST)).select("response_id"), [(7,)])
 
 
+def test_a_day_that_loses_its_records_reads_back_empty(spark, tmp_path):
+    raw = SnapshotFolder(spark, str(tmp_path))
+    backfill = [geocode(1, "Alba", FIRST), past(2, "Alba", FIRST, days_back=5)]
+    run_extract(frame(spark, "api_responses", [*backfill, current(3, "Alba", FIRST), current(4, "Alba", SECOND)]), raw)
+    run_extract(frame(spark, "api_responses", backfill), raw, days_back=3)
+    assert_rows(raw.records().select("response_id"), [(3,), (4,)])
+    run_extract(frame(spark, "api_responses", []), raw, days=Days.only(SECOND))
+    assert_rows(raw.records().select("response_id"), [(3,)])
+    assert len(stored_lines(tmp_path / "extracted/realtime/csv/snapshot_date=2025-07-02")) == 1
+
+
+def test_only_the_first_entry_of_a_list_in_a_reply_counts(spark):
+    rows = [
+        geocode(1, "Alba", SECOND),
+        response(2, "historical", "Alba", SECOND, {"data": [{"dt": 1, "temp": 3}, 7]}, target_date=FIRST),
+        response(3, "current", "Alba", SECOND, {"name": "Alba", "weather": [{"description": "d"}, 5]}),
+    ]
+    replies = responses.parse_replies(frame(spark, "api_responses", rows))
+    assert_rows(responses.historical_records(replies).select("time_of_day", "temperature"), [("00:00:01", 3.0)])
+    assert_rows(responses.realtime_records(replies).select("description"), [("d",)])
+    assert_rows(responses.backfill_plan(replies, days_back=1).select("fetched"), [(True,)])
+
+
+def test_a_reply_with_text_behind_its_object_is_an_error(spark):
+    bodies = ['{"name":"A"},"x":1', '{"name":"A"},"ended":true} junk', '{"name":"A"},"document":{"name":"B"}']
+    rows = [current(n, "Alba", FIRST) | {"body": body} for n, body in enumerate(bodies)]
+    assert_rows(responses.parse_replies(frame(spark, "api_responses", rows)).select("outcome"), [("error",)] * 3)
+
+
 def test_transform_scores_tracked_cities_and_drops_localized_names(spark, processed):
     scores = dict(transform.read_cleaned(spark, processed).select("city", "score").collect())
     assert scores == {"Paris": 56.824, "New York": 50.79200000000001, "Berlin": 47.152}
@@ -124,6 +154,15 @@ def test_a_second_load_clashes_and_changes_neither_table(spark, processed, tmp_p
     assert (spark.table("weather_clean").count(), spark.table("weather_monthly_scores").count()) == (3, 3)
 
 
+def test_a_load_that_stopped_before_its_scores_completes_on_a_plain_retry(spark, processed, tmp_path, monkeypatch):
+    tables = WeatherTables(spark, str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "replace_all", lambda *_: 1 / 0)
+        tables.load(processed)
+    tables.load(processed)
+    assert (tables.observations.read().count(), tables.scores.read().count()) == (3, 3)
+
+
 def test_a_load_needs_both_files_and_rows_in_them(spark, processed, tmp_path):
     tables = WeatherTables(spark, f"{tmp_path}/tables")
     (tmp_path / "weather_cleaned.csv").write_text("\n".join(stored_lines(f"{processed}/weather_cleaned.csv")[:1]))
@@ -163,6 +202,16 @@ def test_replaying_some_days_replaces_only_those(spark, tmp_path):
         records = typed_records(frame(spark, "raw_observations", rows))
         transform.replay_days(records, city_list(spark, ["Alba"]), score_sets, days)
     assert_rows(score_sets.read().select("snapshot_date", "avg_temperature"), [(FIRST, 10.0), (SECOND, 20.0)])
+    transform.replay_days(records.where("record_id = 1"), city_list(spark, ["Bel"]), score_sets)
+    assert_rows(score_sets.read().select("snapshot_date"), [(SECOND,)])
+
+
+def test_a_corrected_day_is_corrected_in_both_tables(spark, tmp_path):
+    rows = [geocode(1, "Alba", FIRST), past(2, "Alba", FIRST, days_back=1, temperature=2.5)]
+    for landed_so_far in (rows, [*rows, geocode(3, "Alba", SECOND), past(4, "Alba", SECOND, days_back=2)]):
+        tables = run_etl(frame(spark, "api_responses", landed_so_far), city_list(spark, ["Alba"]), str(tmp_path))
+    assert_rows(tables.observations.read().select("temperature"), [(22.5,)])
+    assert_rows(tables.scores.read().select("avg_temperature", "n_days"), [(22.5, 1)])
 
 
 def test_a_restart_in_the_middle_of_the_load_ends_with_whole_tables(spark, landed, tmp_path, monkeypatch):

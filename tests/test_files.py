@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from math import inf, nan
 
@@ -60,11 +61,10 @@ def test_publishing_again_overwrites_unless_there_are_no_rows(spark, tmp_path):
     assert_rows(read_published(spark, stem, SCHEMA), second)
 
 
-@pytest.mark.parametrize(("n_keys", "n_files"), [(0, 1), (20, 1), (60, 3)])
-def test_a_keyed_json_object_is_split_only_when_it_is_large(spark, tmp_path, n_keys, n_files):
-    expected = {f'"é" {n}': {"n": n, "gap": None} for n in range(n_keys)}
-    rows = frame(spark, "city string, n int, gap double", [{"city": k, **v} for k, v in expected.items()])
-    write_keyed_json(rows, "city", f"{tmp_path}/out", keys_per_file=20)
-    objects = stored_json(tmp_path / "out")
-    assert len(objects) == len(list(tmp_path.glob("out/part-*"))) == n_files
-    assert {key: value for document in objects for key, value in document.items()} == expected
+@pytest.mark.parametrize("n_keys", [0, 1, 120_000])
+def test_a_keyed_json_file_is_one_object_at_any_size(spark, as_if_large, tmp_path, n_keys):
+    (tmp_path / "out.json").write_text("left by an earlier run")
+    rows = spark.range(n_keys).selectExpr("""'{"é"}\n' || id AS city""", "id AS n", "double(NULL) AS gap")
+    write_keyed_json(rows, "city", f"{tmp_path}/out.json")
+    members = json.loads((tmp_path / "out.json").read_bytes(), object_pairs_hook=list)
+    assert members == sorted((f'{{"é"}}\n{n}', [("n", n), ("gap", None)]) for n in range(n_keys))

@@ -88,6 +88,23 @@ def test_a_json_field_of_the_wrong_type_spoils_no_other(spark):
     assert parsed == [(None, 3), (None, 3), None, None, None]
 
 
+def test_a_text_cannot_close_the_object_that_it_is_checked_in(spark):
+    texts = ['{"name":"A"},"x":1', '{"name":"A"},"seal":0} junk', '{"name":"A"},"document":{"name":"B"}', "{}}", None]
+    parsed = evaluate(spark, lambda text: parse_json(text, "struct<name: string>"), "t string", texts)
+    assert parsed == [None] * len(texts)
+
+
+@pytest.mark.parametrize(
+    "days",
+    [Days(), Days.only(date(2024, 7, 9)), Days(date(2023, 11, 28), date(2025, 2, 3)), Days(last=date(2024, 1, 1))],
+)
+def test_stamp_prefixes_match_just_the_days_of_the_range(days):
+    prefixes = tuple(days.stamp_prefixes())
+    around = map(date.fromordinal, range(date(2023, 1, 1).toordinal(), date(2026, 1, 1).toordinal()))
+    assert all(f"{day:%Y%m%d}".startswith(prefixes) == (day in days) for day in around)
+    assert len(prefixes) < 100
+
+
 def test_json_elements_that_are_no_objects_keep_their_place(spark):
     texts = ['[7, {"a": "x"}, null]', '{"a": "x"}']
     parsed = evaluate(spark, lambda text: parse_json_records(text, "struct<a: string>")["a"], "t string", texts)

@@ -52,6 +52,46 @@ def test_a_run_resumes_at_the_failed_stage_and_the_next_day_builds_on_it(spark,
     assert next_run.warehouse.read().count() == 3
 
 
+def test_daily_runs_end_like_one_run_that_catches_up(spark, cities, tmp_path):
+    last_year = date(2024, 7, 9)
+    responses = [
+        # This gap can be filled only a year later, and its filling changes again on the day after.
+        current(1, "Alba", last_year, temperature=None),
+        geocode(2, "Alba", RUN_DATE),
+        past(3, "Alba", RUN_DATE, days_back=1, temperature=30.0),
+        current(4, "Alba", RUN_DATE, temperature=2.5),
+        geocode(5, "Alba", NEXT_DAY),
+        # The first corrects a stored day. The second loses against the realtime record.
+        past(6, "Alba", NEXT_DAY, days_back=2, temperature=4.5),
+        past(7, "Alba", NEXT_DAY, days_back=1, temperature=40.0),
+        current(8, "Alba", NEXT_DAY, temperature=None),
+    ]
+    landed = frame(spark, "api_responses", responses)
+    daily = [MorningRun(landed, cities, f"{tmp_path}/daily", day) for day in (last_year, RUN_DATE, NEXT_DAY)]
+    catching_up = MorningRun(landed, cities, f"{tmp_path}/at_once", NEXT_DAY, since=last_year)
+    days = [(last_year, 3.5, 50), (date(2025, 7, 8), 4.5, 51), (RUN_DATE, 2.5, 48), (NEXT_DAY, 3.5, 50)]
+    for runs in (daily, [catching_up]):
+        for run in runs:
+            advice = run.run()
+        assert_rows(advice, [("Alba", 1, 7, 49.6, 4, "July", "Période à éviter")])
+        assert_rows(run.tables.observations.read().select("obs_date", "temperature"), [day[:2] for day in days])
+        assert_rows(run.warehouse.read().selectExpr("full_date", "double(temperature_avg)", "score"), days)
+
+
+def test_a_run_on_complete_readings_reads_no_month_but_its_own(spark, cities, tmp_path):
+    days = (date(2024, 7, 1), date(2025, 6, 1), RUN_DATE)
+    landed = frame(spark, "api_responses", [current(n, "Alba", day, pressure=1000) for n, day in enumerate(days)])
+    MorningRun(landed, cities, str(tmp_path), days[1], since=days[0]).run()
+    for table in ("archive/winners", "tables/weather_clean", "warehouse/fact_weather"):
+        earlier_parts = list(tmp_path.glob(f"{table}/period=*/part-*"))
+        assert len(earlier_parts) == 2
+        for part in earlier_parts:
+            part.write_text("made unreadable for this test")
+    run = MorningRun(landed, cities, str(tmp_path), RUN_DATE)
+    assert_rows(run.run().select("obs_month", "n_days"), [(6, 1), (7, 2)])
+    assert stored_json(run.path("reports/quality_report_20250709.json"))[0]["total_records"] == 3
+
+
 def test_a_run_with_too_many_faults_stops_before_the_tables(spark, cities, tmp_path):
     landed = frame(spark, "api_responses", RESPONSES)
     run = MorningRun(landed, cities, str(tmp_path), RUN_DATE, since=OLD_DAY, max_rejected_share=0.25)

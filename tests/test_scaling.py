@@ -69,6 +69,12 @@ def test_a_lookup_measures_a_table_that_only_seems_large(spark, configure, skewe
     assert "_salt" not in plan_of(lookup(skewed, counts, ["key"]), capsys)
 
 
+def test_a_lookup_does_not_copy_a_table_that_is_stored_already(spark, as_if_large, skewed, labels, tmp_path):
+    labels.write.parquet(f"{tmp_path}/labels")
+    joined = lookup(skewed, spark.read.parquet(f"{tmp_path}/labels").where("label = 'only'"), ["key"])
+    assert all(f"{tmp_path}/labels" in path for path in joined.inputFiles())
+
+
 def test_known_null_keys_are_recognised(spark):
     rows = frame(spark, "a string, b int", [(None, None), ("", None), (None, 0)])
     assert_rows(without_keys_of(rows, rows.where("a IS NULL"), ["a", "b"]), [("", None)])

@@ -17,6 +17,7 @@ FILES = {
     "realtime/realtime_weather_20250701.json": '[{"ville": "Écluse", "temperature": "7"}, {"ville": ""}]',
     "realtime/north/realtime_weather_20250702_4_17.json": '[{"temperature": NaN, "ville": "Alba"}]',
     "realtime/realtime_weather_20250702_5_18.json": '[{"ville": "Cut"}, {"ville": "sho',
+    "realtime/realtime_weather_20250702_6_19 + é.json": "",
     "realtime/realtime_weather_latest.json": '[{"ville": "Undated"}]',
     "historical/historical_weather_20250701.json": "[]",
     "historical/historical_weather_20250702.json": '[{"ville": "Bel", "temperature": 1.5}]',
@@ -53,6 +54,24 @@ def test_files_can_be_chosen_by_source_and_day(raw):
     assert_rows(chosen.select("collector_id", "file_id"), [(4, 17), (5, 18)])
 
 
+def test_only_the_files_of_the_wanted_day_are_indexed(spark, raw, tmp_path):
+    assert [path.rsplit("/")[-1] for path in raw.files("json", ["historical"], Days.only(FIRST)).inputFiles()] == [
+        "historical_weather_20250701.json"
+    ]
+    # The second file is misplaced, and would be found if the other day's folder were listed.
+    for day in (FIRST, SECOND):
+        (tmp_path / f"{day}/realtime").mkdir(parents=True)
+        (tmp_path / f"{day}/realtime/realtime_weather_20250701.json").write_text("[]")
+    [indexed] = SnapshotFolder(spark, str(tmp_path)).files(days=Days.only(FIRST)).inputFiles()
+    assert "/2025-07-01/" in indexed
+
+
+def test_the_audit_finds_a_file_of_zero_bytes(raw):
+    states = snapshots.audit(raw.files(with_blank=True)).where("data_type = 'realtime'").select("file_id", "file_state")
+    assert_rows(states, [(0, "ok"), (17, "ok"), (18, "malformed"), (19, "malformed")])
+    assert raw.files(with_blank=True).count() == raw.files().count() + 1
+
+
 def test_a_missing_folder_counts_as_empty(spark, tmp_path):
     assert SnapshotFolder(spark, f"{tmp_path}/missing").records().isEmpty()
 

@@ -70,7 +70,28 @@ def test_replacing_a_period_leaves_the_others(spark, table):
         table.replace_all(table.read())
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.insert_new, Table.replace_periods])
+def test_an_upsert_replaces_its_keys_and_leaves_other_periods_unwritten(spark, table):
+    june = table.read(["2024-06"]).inputFiles()
+    table.upsert(frame(spark, SCHEMA, [("Bel", MAY, 4), (None, None, 5)]))
+    assert_rows(table.read(), [*STORED[:2], ("Bel", MAY, 4), (None, None, 5)])
+    assert table.read(["2024-06"]).inputFiles() == june
+
+
+def test_a_stop_while_folders_are_swapped_loses_no_row(spark, table, tmp_path, monkeypatch):
+    def stop_halfway(*_):
+        for part in tmp_path.glob("table/period=2024-05/part-*"):
+            part.write_text("made unreadable for this test")
+        raise ConnectionError("planned failure")
+
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(Table, "_overwrite", stop_halfway)
+        table.upsert(frame(spark, SCHEMA, [("Bel", MAY, 4)]))
+    assert_rows(table.read(), [*STORED, ("Bel", MAY, 4)])
+    table.append(frame(spark, SCHEMA, [("Cor", MAY, 5)]))
+    assert_rows(spark.read.parquet(table.path).drop("period"), [*STORED, ("Bel", MAY, 4), ("Cor", MAY, 5)])
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.insert_new, Table.upsert, Table.replace_periods])
 def test_a_failed_write_loses_nothing(spark, table, write):
     with pytest.raises(Exception, match="planned failure"):
         write(table, failing(frame(spark, SCHEMA, [("Bel", MAY, 4)])))
