@@ -1,19 +1,18 @@
 """Summaries of a stream in which every event counts once, however late or often it arrives.
 
 A watermark would drop late rows, and deduplicating without one would keep every event ever seen in the
-executors' state. So the distinct events go to an append-only ledger table instead, and each batch
-recomputes the summary for the periods it touches. Both steps are safe to repeat, and a summary period that
-a crash left half replaced is restored from the ledger when the batch is replayed.
-
-A batch costs as much as the periods it touches: choose ``grain="day"`` for heavy feeds.
+executors' state. So the distinct events go to an append-only ledger table instead. A batch reads the ledger's
+periods that it falls in once, keeps only the events of its own groups, and renews only those groups' summary
+rows. Periods are days unless the summary is monthly. Every step is safe to repeat.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.operators import advice, feed, observations, responses, series
+from fairweather.operators.joins import lookup, without_keys_of
 from fairweather.schemas import DATASETS
 from fairweather.session import cached
 from fairweather.sources.tables import Table
@@ -26,27 +25,33 @@ def _keep_summary(
     ledger: Table,
     summarise: Callable[[DataFrame], DataFrame],
     path: str,
-    key: Sequence[str],
+    groups: Mapping[str, Column],
     dated_by: str,
     deduplicate: Callable[[DataFrame], DataFrame] = lambda batch: batch.distinct(),
 ) -> Table:
-    """Keep ``summarise(ledger)`` in the table that ``path``, ``key`` and ``dated_by`` describe.
+    """Keep ``summarise(ledger)`` in the table at ``path``, whose rows are ``dated_by`` one of their keys.
 
-    No summary row may span two ledger periods. ``deduplicate`` leaves a batch with one row per ledger key.
+    ``groups`` gives each key column of the summary as an expression over an event. No group may span two ledger
+    periods. ``deduplicate`` leaves a batch with one row per ledger key.
     """
-    summary = Table.like(summarise(events), path, key, dated_by, ledger.grain)
+    summary = Table.like(summarise(events), path, list(groups), dated_by, ledger.grain)
+    # As one struct, so that null keys are equal.
+    group = F.struct(*(value.alias(name) for name, value in groups.items())).alias("_group")
 
     def store(batch: DataFrame) -> None:
-        with cached(deduplicate(batch)) as distinct:
-            periods = ledger.periods_of(distinct)
-            ledger.insert_new(distinct, periods)
-        summary.replace_periods(summarise(ledger.read(periods)))
+        with cached(deduplicate(batch), fill=False) as arrived, cached(arrived.select(group).distinct()) as touched:
+            periods = summary.periods_of(touched.select("_group.*"))
+            earlier = lookup(ledger.read(periods).select("*", group), touched, ["_group"], "left_semi")
+            with cached(earlier.drop("_group"), fill=False) as known:
+                new = without_keys_of(arrived, known, ledger.key)
+                summary.upsert(summarise(known.union(ledger.conformed(new))), periods)
+                ledger.append(new)
 
     landing.process(events, store)
     return summary
 
 
-def keep_service_health(landing: Landing, root: str, grain: str = "month") -> Table:
+def keep_service_health(landing: Landing, root: str, grain: str = "day") -> Table:
     """Keep the daily counts of good, refused and failed calls as responses land."""
     replies = responses.parse_replies(landing.read(DATASETS["api_responses"]))
     calls = replies.select("response_id", "request_kind", "status_code", "outcome", "snapshot_date")
@@ -56,12 +61,12 @@ def keep_service_health(landing: Landing, root: str, grain: str = "month") -> Ta
         Table.like(calls, f"{root}/calls", key=["response_id"], dated_by="snapshot_date", grain=grain),
         responses.service_health,
         f"{root}/service_health",
-        key=["fetch_date", "request_kind"],
+        groups={"fetch_date": F.col("snapshot_date"), "request_kind": F.col("request_kind")},
         dated_by="fetch_date",
     )
 
 
-def keep_daily_temperatures(landing: Landing, root: str, grain: str = "month") -> Table:
+def keep_daily_temperatures(landing: Landing, root: str, grain: str = "day") -> Table:
     """Keep each station's daily minimum, maximum, mean and amplitude as hourly readings arrive."""
     readings = series.station_readings(series.hourly_features(landing.read(DATASETS["hourly_series"])))
     return _keep_summary(
@@ -70,7 +75,7 @@ def keep_daily_temperatures(landing: Landing, root: str, grain: str = "month") -
         Table.like(readings, f"{root}/readings", key=readings.columns, dated_by="obs_time", grain=grain),
         series.daily_temperatures,
         f"{root}/daily_temperatures",
-        key=["station_id", "obs_date"],
+        groups={"station_id": F.col("station_id"), "obs_date": F.col("obs_time").cast("date")},
         dated_by="obs_date",
     )
 
@@ -84,26 +89,29 @@ def keep_monthly_scores(landing: Landing, root: str) -> Table:
         Table.like(readings, f"{root}/city_days", key=feed.CITY_DAY, dated_by="obs_date"),
         advice.monthly_summary,
         f"{root}/monthly_scores",
-        key=["city", "month_start"],
+        groups={"city": F.col("city"), "month_start": F.trunc("obs_date", "month")},
         dated_by="month_start",
         deduplicate=feed.city_days,
     )
 
 
-def keep_best_observations(landing: Landing, root: str, grain: str = "month") -> Table:
-    """Keep the best-known observation per city and day, replacing a row when a better record arrives."""
+def keep_best_observations(landing: Landing, root: str, grain: str = "day") -> Table:
+    """Keep the best-known observation per city and day, replacing a row when a better record arrives.
+
+    This needs no ledger: a batch competes with the stored winners of its days, and a repeat cannot beat them.
+    """
     records = (
         observations.dated(observations.typed_records(landing.read(DATASETS["raw_observations"])))
         .where(F.col("city").isNotNull())
         .select(*feed.CITY_DAY, "record_id", "data_type", "snapshot_date", "country", *observations.MEASURES)
     )
-    return _keep_summary(
-        landing,
-        records,
-        Table.like(records, f"{root}/records", key=["record_id"], dated_by="obs_date", grain=grain),
-        observations.best_known,
-        f"{root}/best_observations",
-        key=feed.CITY_DAY,
-        dated_by="obs_date",
-        deduplicate=observations.best_known,
-    )
+    winners = Table.like(records, f"{root}/best_observations", feed.CITY_DAY, "obs_date", grain)
+
+    def store(batch: DataFrame) -> None:
+        with cached(observations.best_known(batch), fill=False) as arrived:
+            periods = winners.periods_of(arrived)
+            contenders = arrived.unionByName(winners.read_to_write(periods))
+            winners.replace_periods(observations.best_known(contenders), periods)
+
+    landing.process(records, store)
+    return winners

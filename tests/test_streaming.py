@@ -9,6 +9,7 @@ from math import nan
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fairweather.operators import advice
 from fairweather.operators.cities import city_list
 from fairweather.plans.history import history_table, import_archive, merge_feed
 from fairweather.sources.files import CSV_WRITE_OPTIONS
@@ -95,13 +96,14 @@ def test_status_can_follow_the_history_table_as_it_grows(spark, landing, output)
     assert_rows(status, [("Alba", 2, 70.0, 100, 2.0, 40, "Période à éviter")])
 
 
-def test_monthly_scores_recover_from_a_stop_between_ledger_and_summary(landing, output, monkeypatch):
+@pytest.mark.parametrize("step", ["replace_periods", "_overwrite", "append"])
+def test_monthly_scores_recover_from_a_stop_between_ledger_and_summary(landing, output, monkeypatch, step):
     land(landing, "daily_feed", [reading(1, "Alba", MAY)])
     rollups.keep_monthly_scores(landing, output)
     late = [reading(n, "Alba", day, **DAY_TO_AVOID) for n, day in enumerate([MAY, date(2024, 5, 2), LONG_AGO], 2)]
     land(landing, "daily_feed", late)
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(Table, "replace_periods", lambda *_: 1 / 0)
+        broken.setattr(Table, step, lambda *_: 1 / 0)
         rollups.keep_monthly_scores(landing, output)
     assert_rows(
         rollups.keep_monthly_scores(landing, output).read(),
@@ -109,6 +111,22 @@ def test_monthly_scores_recover_from_a_stop_between_ledger_and_summary(landing,
     )
 
 
+def test_a_late_row_recomputes_only_its_own_group(landing, output, monkeypatch):
+    land(landing, "daily_feed", [reading(1, "Alba", MAY), reading(2, "Bel", MAY), reading(3, "Alba", JUNE)])
+    rollups.keep_monthly_scores(landing, output)
+    summarise, summarised = advice.monthly_summary, []
+
+    def watched(days):
+        summarised.extend([] if days.isStreaming else days.select("feed_id").collect())
+        return summarise(days)
+
+    monkeypatch.setattr(advice, "monthly_summary", watched)
+    land(landing, "daily_feed", [reading(4, "Alba", date(2024, 5, 2))])
+    months = rollups.keep_monthly_scores(landing, output).read()
+    assert_rows(summarised, [(1,), (4,)])
+    assert_rows(months.select("city", "n_days"), [("Alba", 2), ("Alba", 1), ("Bel", 1)])
+
+
 def test_a_better_record_replaces_the_stored_one_and_a_worse_does_not(landing, output):
     deliveries = [
         (record(2, "Alba", MAY, "historical", MAY, "10"), (2, 10.0)),
@@ -124,9 +142,9 @@ def test_a_better_record_replaces_the_stored_one_and_a_worse_does_not(landing, o
 def test_daily_temperatures_count_a_reading_once_and_leave_untouched_days_alone(landing, output):
     night, noon = datetime(2024, 3, 31, 2), datetime(2024, 3, 31, 12)
     land(landing, "hourly_series", [(1, "Alba", night, 4.0), (1, "Alba", datetime(2024, 4, 1), 0.0)])
-    untouched = rollups.keep_daily_temperatures(landing, output, "day").read(["2024-04-01"]).inputFiles()
+    untouched = rollups.keep_daily_temperatures(landing, output).read(["2024-04-01"]).inputFiles()
     land(landing, "hourly_series", [(1, None, night, 4.0), (1, "Alba", noon, 10.0), (1, "Alba", noon, nan)])
-    days = rollups.keep_daily_temperatures(landing, output, "day")
+    days = rollups.keep_daily_temperatures(landing, output)
     expected = [(1, night.date(), 2, 4.0, 10.0, 7.0, 6.0), (1, date(2024, 4, 1), 1, 0.0, 0.0, 0.0, 0.0)]
     assert_rows(days.read(), expected)
     assert days.read(["2024-04-01"]).inputFiles() == untouched
