@@ -24,7 +24,7 @@ from fairweather.schemas import SOURCES
 from fairweather.session import build_session
 from fairweather.sources.datasets import read_dataset
 from fairweather.sources.files import deliver, write_csv, write_json, write_parquet
-from fairweather.sources.snapshots import SnapshotFolder
+from fairweather.sources.snapshots import ARRIVAL, SnapshotFolder
 from fairweather.sources.tables import GRAINS, Table
 from fairweather.streaming import feed, rollups
 from fairweather.streaming.landing import Landing
@@ -57,8 +57,15 @@ def _days(args: Namespace) -> Days:
 
 
 def _show(*tables: DataFrame) -> None:
+    """Print every row of results whose size the command's arguments bound."""
     for table in tables:
-        table.show(truncate=False)
+        table.show(table.count(), truncate=False)
+
+
+def _preview(table: DataFrame, whole: str, n_rows: int = 20) -> None:
+    """Print the first rows of a result that grows with the data, and say where the ``whole`` of it is."""
+    table.show(n_rows, truncate=False)
+    print(f"All rows: {whole}")
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +76,7 @@ def run_extract(spark: SparkSession, args: Namespace) -> None:
 
 def run_audit(spark: SparkSession, args: Namespace) -> None:
     """Check the collectors' files for broken JSON, and list the days that are past their retention."""
-    files = SnapshotFolder(spark, args.raw).files()
+    files = SnapshotFolder(spark, args.raw).files(with_blank=True)
     tables = {"file_audit": snapshots.audit(files), "retention": snapshots.retention_report(files, args.run_date)}
     _show(deliver(tables, args.output)["file_audit"].groupBy("file_state", "has_csv").count())
 
@@ -93,13 +100,18 @@ def run_best_months(spark: SparkSession, args: Namespace) -> None:
 def run_etl(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform and load in one go."""
     landed = _dataset(spark, args, "api_responses")
-    _show(etl.run_etl(landed, _cities(spark, args), args.output, _days(args)).best_months())
+    tables = etl.run_etl(landed, _cities(spark, args), args.output, _days(args))
+    _preview(tables.best_months(), f"the command best-months on {args.output}/tables")
 
 
 def run_refresh_scores(spark: SparkSession, args: Namespace) -> None:
-    """Replace the score table straight from the raw observations."""
-    scores = load.WeatherTables(spark, args.tables).scores
-    load.refresh_scores(_records(spark, args), _cities(spark, args), scores, _aliases(spark, args))
+    """Replace the score table straight from the raw observations, or from the snapshots in --raw."""
+    scores, days = load.WeatherTables(spark, args.tables).scores, _days(args)
+    if args.raw:
+        records, arrival = SnapshotFolder(spark, args.raw).records(days), ARRIVAL
+    else:
+        records, arrival = _records(spark, args).where(days.contains(F.col("snapshot_date"))), ["record_id"]
+    load.refresh_scores(records, _cities(spark, args), scores, _aliases(spark, args), arrival)
 
 
 def run_replay(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +141,10 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
 def run_series(spark: SparkSession, args: Namespace) -> None:
     """Analyse hourly and daily station CSVs."""
     tables = studies.run_series_analysis(spark, args.hourly, args.daily, args.output, args.charts, args.multiline)
-    _show(tables["summary"])
+    _preview(tables["summary"].orderBy("city"), f"{args.output}/summary.csv")
+    if "monthly_stats" in tables:
+        first_months = tables["monthly_stats"].orderBy("city", "obs_year", "obs_month")
+        _preview(first_months, f"{args.output}/monthly_stats.csv", n_rows=5)
 
 
 def run_study(spark: SparkSession, args: Namespace) -> None:
@@ -178,18 +193,23 @@ def run_zones(spark: SparkSession, args: Namespace) -> None:
 def run_morning(spark: SparkSession, args: Namespace) -> None:
     """Do, or resume, the morning run of the run date; --since catches up on earlier days."""
     landed, cities = _dataset(spark, args, "api_responses"), _cities(spark, args)
-    _show(morning.MorningRun(landed, cities, args.output, args.run_date, args.since).run())
+    run = morning.MorningRun(landed, cities, args.output, args.run_date, args.since)
+    _preview(run.run(), run.path("recommendations"))
+
+
+def _grain(args: Namespace) -> dict[str, str]:
+    return {"grain": args.grain} if args.grain else {}
 
 
 STREAMS: dict[str, Callable[[Landing, Namespace], Table]] = {
     "ingest": lambda landing, args: feed.ingest_feed(landing, history_table(landing.spark, args.output)),
-    "alerts": lambda landing, args: feed.raise_alerts(landing, args.output, args.grain),
+    "alerts": lambda landing, args: feed.raise_alerts(landing, args.output, **_grain(args)),
     "status": lambda landing, args: feed.keep_city_status(landing, _cities(landing.spark, args), args.output),
     "history-status": lambda landing, args: feed.follow_history(landing, _cities(landing.spark, args), args.output),
     "monthly-scores": lambda landing, args: rollups.keep_monthly_scores(landing, args.output),
-    "observations": lambda landing, args: rollups.keep_best_observations(landing, args.output, args.grain),
-    "temperatures": lambda landing, args: rollups.keep_daily_temperatures(landing, args.output, args.grain),
-    "service-health": lambda landing, args: rollups.keep_service_health(landing, args.output, args.grain),
+    "observations": lambda landing, args: rollups.keep_best_observations(landing, args.output, **_grain(args)),
+    "temperatures": lambda landing, args: rollups.keep_daily_temperatures(landing, args.output, **_grain(args)),
+    "service-health": lambda landing, args: rollups.keep_service_health(landing, args.output, **_grain(args)),
 }
 
 
@@ -205,7 +225,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     if args.save:
         WRITERS[args.format](result, f"{args.save}/{args.query}.{args.format}")
     else:
-        _show(result)
+        _preview(result, "add --save FOLDER")
 
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -224,6 +244,7 @@ ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--data": {"help": "folder of the input datasets"},
+    "--raw": {"help": "folder of raw snapshots to read instead of the dataset raw_observations"},
     "--cities": {"nargs": "+", "metavar": "NAME", "help": "track these instead of the dataset cities"},
     "--aliases": {"action": "store_true", "help": "map other spellings by the dataset city_aliases"},
     "--strict": {"action": "store_true", "help": "give no score where a measure is still missing"},
@@ -245,8 +266,7 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
     "--grain": {
         "choices": GRAINS,
-        "default": "month",
-        "help": "period per folder for alerts, observations, temperatures and service-health; day suits heavy feeds",
+        "help": "period per folder: by default a month for alerts, and a day for the streams with daily results",
     },
     "--poll-every": {"metavar": "INTERVAL", "help": 'keep running and look for files, e.g. "5 minutes"'},
 }
@@ -264,7 +284,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load": (run_load, ("processed", "tables", "--skip-stored")),
     "best-months": (run_best_months, ("tables", "city", "--limit")),
     "etl": (run_etl, ("data", "output", "--cities", *_DAYS)),
-    "refresh-scores": (run_refresh_scores, ("data", "tables", "--cities", "--aliases")),
+    "refresh-scores": (run_refresh_scores, ("data", "tables", "--raw", "--cities", "--aliases", *_DAYS)),
     "replay": (run_replay, ("data", "output", "--cities", *_DAYS)),
     "export": (run_export, ("data", "output")),
     "import-history": (run_import_history, ("data", "output")),

@@ -17,8 +17,6 @@ from fairweather.session import checkpointed
 
 # Labelled cities whose id is a multiple of this are held back for testing.
 TEST_EVERY = 5
-# Zones are a hand-kept vocabulary; more than this means the column holds something else.
-MAX_ZONES = 1_000
 FEATURES = ("warmth", "warmth_swing", "rain", "rain_swing", "wind", "humidity", "sun", "polewardness")
 
 
@@ -72,10 +70,8 @@ def predict_zones(cities: DataFrame, climate: DataFrame) -> DataFrame:
         training.groupBy("known_zone")
         .agg(mean_vector(standardised, len(FEATURES)).alias("centre"), F.count("*").alias("n_cities"))
         .orderBy(F.desc("n_cities"), "known_zone")
-        .take(MAX_ZONES + 1)
+        .collect()
     )
-    if len(zones) > MAX_ZONES:
-        raise ValueError(f"The cities carry more than {MAX_ZONES} different climate zones.")
     predicted = F.lit(None).cast("string")
     if zones:
         centres = [[figure or 0.0 for figure in zone.centre] for zone in zones]

@@ -47,6 +47,8 @@ def test_the_stages_run_one_by_one_from_stored_output(run):
     assert "80.0" in run("best-months @/tables Alba --limit 1")
     run("refresh-scores @ @/tables")
     assert "64.0" in run("best-months @/tables Alba")
+    run("refresh-scores @ @/tables --raw @/raw --aliases --day 2025-07-01")
+    assert "80.0" in run("best-months @/tables Alba")
 
 
 def test_the_history_feeds_the_daily_facts(run):
@@ -66,6 +68,21 @@ def test_the_dashboard_takes_one_traveller(run):
     assert "50.0" in personal and "92.0" in personal
 
 
+def test_the_dashboard_prints_every_row_that_was_asked_for(run, tmp_path):
+    names = [f"Town{number}" for number in range(30)]
+    months = [(name, month, 25.0, 5.0, 10.0, 50.0) for name in names for month in range(1, 13)]
+    pq.write_table(arrow_table("dashboard_months", months), tmp_path / "dashboard_months.parquet")
+    shown = run(f"dashboard @ Town0 --limit 12 --compare {' '.join(names)}")
+    assert shown.count("|best") == shown.count("|worst") == 12
+    assert all(f"|{name:6}|" in shown for name in names)
+
+
+def test_the_series_command_shows_the_first_monthly_statistics(run, tmp_path):
+    (tmp_path / "hourly.csv").write_text("date,temperature_2m\n2025-07-01T10:00:00,21.5\n")
+    (tmp_path / "daily.csv").write_text("date,temperature_2m_mean\n2025-07-01,20\n")
+    assert "|Jul" in run("series @/hourly.csv @/daily.csv @/out")
+
+
 def test_a_saved_query_leaves_the_rest_of_the_folder(run, tmp_path):
     run("query category_counts @ --save @ --format json")
     assert stored_json(tmp_path / "category_counts.json") == [{"category": "Excellent", "n_rows": 1, "rank": 1}]
