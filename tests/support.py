@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,9 @@ def typed_csv_records(files: Iterable[Mapping]) -> list[tuple]:
 
 
 def sample_folder(scale: str) -> str:
-    """The folder of the sample datasets at the given scale."""
+    """The folder of the sample datasets at the given scale. Without them, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
