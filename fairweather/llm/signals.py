@@ -1,6 +1,8 @@
 """Measures of a text that quality rules and weak labellers judge by, as expressions that run in the JVM."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from fairweather.llm.documents import WORD, once, text_or_empty, words
 
 PHRASE_WORDS = 5
 BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_PLACE_BITS = 31
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -19,36 +22,53 @@ def _chars_in(text: Column, pattern: str) -> Column:
     return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
 
 
-def _without_first(values: Column, n: int = 1) -> Column:
-    return F.slice(values, n + 1, F.size(values))
+def _beside_a_twin(entries: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """Those ``entries`` that, once sorted, are the twin of the one before or after them."""
 
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return are_twins(entry, F.get(ordered, at - 1)) | are_twins(entry, F.get(ordered, at + 1))
 
-def _phrases(all_words: Column) -> Column:
-    """Each run of ``PHRASE_WORDS`` words as one string."""
-    n_phrases = F.greatest(F.size(all_words) - PHRASE_WORDS + 1, F.lit(0))
+        return F.filter(ordered, has_twin)
 
-    def phrase(first: Column, place: Column) -> Column:
-        return F.concat_ws(" ", first, *(all_words[place + step] for step in range(1, PHRASE_WORDS)))
+    return once(F.sort_array(entries), with_twin)
 
-    return F.transform(F.slice(all_words, 1, n_phrases), phrase)
 
+def _words_in_repeats(all_words: Column) -> Column:
+    """How many words lie in a run of ``PHRASE_WORDS`` that occurs twice or more.
 
-def _words_in_repeats(phrases: Column) -> Column:
-    """How many words lie in a phrase that occurs twice or more. Sorting keeps this near-linear in long texts."""
+    Runs are first sorted as numbers, a hash above their place. Only those whose hash recurs are compared as text.
+    """
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["phrase"].isin(F.get(ordered, at - 1)["phrase"], F.get(ordered, at + 1)["phrase"])
+    def phrase_at(place: Column) -> Column:
+        return F.slice(all_words, place + 1, PHRASE_WORDS)
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def spelt_out(number: Column) -> Column:
+        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.array_join(phrase_at(place), " ").alias("phrase"), place.alias("place"))
 
     def covered(places: Column) -> Column:
-        new_words = F.zip_with(places, _without_first(places), lambda at, nxt: F.least(nxt - at, F.lit(PHRASE_WORDS)))
+        new_words = F.transform(places, lambda place, at: F.least(place - F.get(places, at - 1), F.lit(PHRASE_WORDS)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(phrases, lambda phrase, place: F.struct(phrase.alias("phrase"), place.alias("place")))
-    in_repeats = once(once(F.sort_array(placed), repeated_places), covered)
-    return F.when(F.size(F.array_distinct(phrases)) < F.size(phrases), in_repeats).otherwise(0)
+    def in_repeats(hashes: Column) -> Column:
+        numbers = F.transform(hashes, lambda hashed, place: F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(place))
+        suspects = _beside_a_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0)
+        repeated = _beside_a_twin(F.transform(suspects, spelt_out), lambda one, other: one["phrase"] == other["phrase"])
+        any_recurs = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_recurs, once(F.sort_array(repeated["place"]), covered)).otherwise(0)
+
+    def lengthened(hashes: Column, by: int) -> Column:
+        """From the hashes of runs of some length, those of the runs that are ``by`` words longer."""
+
+        def joined(each: Column) -> Column:
+            n_runs = F.greatest(F.size(each) - by, F.lit(0))
+            return F.zip_with(F.slice(each, 1, n_runs), F.slice(each, by + 1, n_runs), lambda a, b: F.xxhash64(a, b))
+
+        return once(hashes, joined)
+
+    # Runs of two, four and then five words.
+    return once(reduce(lengthened, (1, 2, 1), all_words), in_repeats)
 
 
 def _stutters(all_words: Column) -> Column:
@@ -93,11 +113,11 @@ def text_signals(all_words: Column | None = None) -> Signals:
         "n_lines": F.size(lines),
         "n_dup_lines": once(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_finished_lines": _count(text, r"""[.!?…。"”»][\x20\x09\x0B-\x0D]*+(?:\n|\z)"""),
-        "n_repeat_words": once(once(all_words, _phrases), _words_in_repeats),
+        "n_repeat_words": once(all_words, _words_in_repeats),
         "n_stutters": once(all_words, _stutters),
         "n_distinct_words": F.size(F.array_distinct(all_words)),
         "n_bare_marks": F.size(F.filter(all_words, lambda word: ~word.rlike(r"[\p{L}\p{N}]"))),
-        "n_non_letters": _chars_in(text, r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
+        "n_non_letters": _chars_in(text, r"[^a-z\p{L}\p{M}\x20\x09-\x0D]+"),
         "n_capitals": _chars_in(text, r"\p{Lu}+"),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
     }

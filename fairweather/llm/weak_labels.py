@@ -44,7 +44,6 @@ STANDARD_LABELLERS = (
     Labeller("exclaiming", False, lambda of: 4 * of.n_exclamations > of.n_words + 8),
     Labeller("stuttering", False, lambda of: 5 * of.n_stutters > of.n_words + 5),
     Labeller("repeated_lines", False, lambda of: 5 * of.n_dup_lines > 2 * of.n_lines),
-    Labeller("repeated_phrases", False, lambda of: 2 * of.n_repeat_words > of.n_words),
     # A vocabulary grows roughly as a power of the length of the text.
     Labeller("small_vocabulary", False, lambda of: of.n_distinct_words < 0.8 * F.pow(of.n_words, 0.88)),
     Labeller("varied_vocabulary", True, lambda of: of.n_distinct_words > F.pow(of.n_words, 0.88)),
