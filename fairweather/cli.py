@@ -11,14 +11,26 @@ from pyspark.sql import functions as F
 
 from fairweather.days import Days
 from fairweather.functions.dates import FRENCH_MONTHS, month_name
-from fairweather.functions.labels import score_text
+from fairweather.functions.labels import EXCELLENT_FROM, score_text
 from fairweather.functions.preference import DEFAULT_PREFERENCES, SETTINGS, Preferences
 from fairweather.operators import dashboard, snapshots, star
 from fairweather.operators.cities import city_list
 from fairweather.operators.observations import typed_records
 from fairweather.operators.responses import DAYS_BACK
-from fairweather.plans import daily, etl, export, extract, load, morning, predictions, studies, transform, warehouse
-from fairweather.plans.history import history_table, import_archive
+from fairweather.plans import (
+    daily,
+    etl,
+    export,
+    extract,
+    load,
+    morning,
+    predictions,
+    studies,
+    transform,
+    travellers,
+    warehouse,
+)
+from fairweather.plans.history import cold_storage, history_table, import_archive, move_old_rows
 from fairweather.queries.catalog import QUERIES
 from fairweather.schemas import SOURCES
 from fairweather.session import build_session
@@ -114,6 +126,12 @@ def run_refresh_scores(spark: SparkSession, args: Namespace) -> None:
     load.refresh_scores(records, _cities(spark, args), scores, _aliases(spark, args), arrival)
 
 
+def run_load_scores(spark: SparkSession, args: Namespace) -> None:
+    """Transform snapshots and replace the score table by their scores, without loading any observation."""
+    raw, scores = SnapshotFolder(spark, args.raw), load.WeatherTables(spark, args.tables).scores
+    load.scores_from_snapshots(raw, _cities(spark, args), args.output, scores, _days(args))
+
+
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Store the monthly scores that each snapshot day would have published."""
     score_sets = transform.daily_score_sets(spark, args.output)
@@ -130,6 +148,12 @@ def run_import_history(spark: SparkSession, args: Namespace) -> None:
     import_archive(_dataset(spark, args, "feed_history"), history_table(spark, f"{args.output}/{daily.HISTORY}"))
 
 
+def run_archive_history(spark: SparkSession, args: Namespace) -> None:
+    """Move the days before the cutoff from the daily job's history into a compressed archive."""
+    live = history_table(spark, args.history)
+    move_old_rows(live, cold_storage(live, args.output), args.cutoff)
+
+
 def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Merge the day's feed into the history, and publish advice and a quality report."""
     result = daily.run_daily(spark, args.raw, args.output, _cities(spark, args), args.run_date, args.multiline)
@@ -165,6 +189,18 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> None:
         _show(view.comparison)
 
 
+def run_publish_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Publish the dashboard's typical year from the stored readings and the feed."""
+    archive, batch = _dataset(spark, args, "feed_history"), _dataset(spark, args, "daily_feed")
+    travellers.publish_typical_year(archive, batch, _cities(spark, args), args.output)
+
+
+def run_notify(spark: SparkSession, args: Namespace) -> None:
+    """Queue a notification whenever a city that a profile follows turns excellent for it."""
+    profiles, batch = _dataset(spark, args, "traveler_profiles"), _dataset(spark, args, "daily_feed")
+    travellers.queue_notifications(profiles, batch, travellers.outbox_table(spark, args.output), args.min_score)
+
+
 def run_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Build the star schema of monthly climate."""
     climate = _dataset(spark, args, "monthly_climate")
@@ -241,6 +277,7 @@ ARGUMENTS = {
     "checkpoint": {"help": "folder in which this stream records its progress"},
     "history": {"help": "folder of the history table"},
     "city": {"help": "exact name of a city"},
+    "cutoff": {**_DAY, "help": "first day that stays in the history"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--data": {"help": "folder of the input datasets"},
@@ -260,6 +297,7 @@ ARGUMENTS = {
     "--run-date": {**_DAY, "default": datetime.now(timezone.utc).date(), "help": "default: today in UTC"},
     "--days-back": {"type": int, "default": DAYS_BACK, "help": "past days in a historical snapshot"},
     "--limit": {"type": int, "default": 3, "help": "months to list"},
+    "--min-score": {"type": float, "default": EXCELLENT_FROM, "help": "personal score from which a day is excellent"},
     "--compare": {"nargs": "+", "default": [], "metavar": "NAME", "help": "cities to compare it with"},
     "--format": {"choices": WRITERS, "default": "parquet"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to FOLDER/<query>.<format>"},
@@ -285,13 +323,17 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "best-months": (run_best_months, ("tables", "city", "--limit")),
     "etl": (run_etl, ("data", "output", "--cities", *_DAYS)),
     "refresh-scores": (run_refresh_scores, ("data", "tables", "--raw", "--cities", "--aliases", *_DAYS)),
+    "load-scores": (run_load_scores, ("raw", "output", "tables", "--data", "--cities", *_DAYS)),
     "replay": (run_replay, ("data", "output", "--cities", *_DAYS)),
     "export": (run_export, ("data", "output")),
     "import-history": (run_import_history, ("data", "output")),
+    "archive-history": (run_archive_history, ("history", "output", "cutoff")),
     "daily": (run_daily, ("raw", "output", "--data", "--cities", "--run-date", "--multiline")),
     "series": (run_series, ("hourly", "daily", "output", "--charts", "--multiline")),
     "study": (run_study, ("data", "output", "--charts")),
     "dashboard": (run_dashboard, ("data", "city", "--compare", "--limit", *_PREFERENCES)),
+    "publish-dashboard": (run_publish_dashboard, ("data", "output", "--cities")),
+    "notify": (run_notify, ("data", "output", "--min-score")),
     "warehouse": (run_warehouse, ("data", "output", "--cities")),
     "load-facts": (run_load_facts, ("history", "output", "--data", "--cities", "--load-number", *_DAYS)),
     "forecast": (run_forecast, ("data", "output", "--run-date")),

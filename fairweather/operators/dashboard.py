@@ -8,11 +8,11 @@ lookup, work is grouped by profile and spreads evenly.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import FRENCH_MONTHS, FRENCH_MONTHS_SHORT, month_name
-from fairweather.functions.numeric import Bounds, comparable, nan_to_null, round_half_even
+from fairweather.functions.numeric import TOLERANCE, Bounds, comparable, nan_to_null, round_half_even
 from fairweather.functions.preference import (
     DEFAULT_PREFERENCES,
     SETTINGS,
@@ -21,6 +21,7 @@ from fairweather.functions.preference import (
     preference_parts,
     preference_score,
 )
+from fairweather.operators.cities import only_tracked
 from fairweather.operators.joins import lookup
 from fairweather.operators.ranking import best_and_worst_months, ranked, top_k
 
@@ -35,6 +36,18 @@ WEATHER = ("temperature", "precipitation", "wind_speed")
 _MEANS = dict(zip(("avg_temperature", "avg_precipitation", "avg_wind_kmh"), WEATHER, strict=True))
 
 
+def typical_year(history: DataFrame, cities: DataFrame) -> DataFrame:
+    """The dashboard's input from one row per city and day: each tracked city's mean weather per calendar month."""
+
+    def mean(measure: str) -> Column:
+        exact = F.avg(nan_to_null(measure))
+        return F.when(F.abs(exact) <= TOLERANCE, 0.0).otherwise(exact).alias(measure)
+
+    months = history.where(F.col("obs_date").isNotNull()).groupBy("city", F.month("obs_date").alias("obs_month"))
+    means = months.agg(*map(mean, SHOWN_RANGES), F.count("*").alias("n_days"))
+    return only_tracked(means, cities).withColumnRenamed("city", "city_name")
+
+
 def month_scores(months: DataFrame) -> DataFrame:
     """The base table: French month names, bounded measures, and the default score of the unbounded ones."""
     return months.select(
@@ -99,11 +112,35 @@ def personal_months(profiles: DataFrame, months: DataFrame, limit: int = 3) -> D
     )
 
 
+def _followed_cities() -> Column:
+    return F.explode(F.array_union(F.array("selected_city"), "compared_cities"))
+
+
+def opportunities(profiles: DataFrame, days: DataFrame, min_score: float) -> DataFrame:
+    """The ``days`` on which a city that a profile follows reaches ``min_score`` for it, and did not the day before.
+
+    A day carries the weather of the day before into the join, so the many profile-days are never shuffled.
+    """
+    in_order = Window.partitionBy("city").orderBy("obs_date")
+    follows_on = F.datediff("obs_date", F.lag("obs_date").over(in_order)) == 1
+    before = F.when(follows_on, F.lag(F.struct(*WEATHER)).over(in_order))
+    weather = days.select("city", "obs_date", *WEATHER, before.alias("before"))
+    wishes = Preferences.from_columns()
+    caring = profiles.where((wishes.temp_weight != 0) | (wishes.rain_weight != 0) | (wishes.wind_weight != 0))
+    followed = caring.select("profile_id", *SETTINGS, _followed_cities().alias("city"))
+    score = preference_score(*map(F.col, WEATHER), wishes)
+    score_before = preference_score(*(F.col("before")[measure] for measure in WEATHER), wishes)
+    turned = (comparable(score) >= comparable(F.lit(min_score))) & (
+        F.col("before").isNull() | (comparable(score_before) < comparable(F.lit(min_score)))
+    )
+    found = lookup(followed, weather, ["city"]).where(turned)
+    return found.select("profile_id", "city", "obs_date", score.alias("score"), *WEATHER)
+
+
 def trip_shortlist(profiles: DataFrame, months: DataFrame, limit: int = 3) -> DataFrame:
     """Each profile's ``limit`` best city-months among its selected and compared cities."""
-    considered = F.explode(F.array_union(F.array("selected_city"), "compared_cities"))
     order = [comparable(F.col("score")).desc(), "obs_month", "city"]
-    best = top_k(_personally_scored(profiles, considered, months), order, limit, by=["profile_id"])
+    best = top_k(_personally_scored(profiles, _followed_cities(), months), order, limit, by=["profile_id"])
     return best.select("profile_id", "rank", "city", "obs_month", "score")
 
 

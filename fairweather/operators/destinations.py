@@ -102,6 +102,50 @@ def recommended_months(scored: DataFrame, limit: int = 3) -> DataFrame:
     )
 
 
+def backtest(scored: DataFrame, limit: int = 3) -> DataFrame:
+    """For each city and year but its first, how the ``limit`` best months of all earlier years fared in that year.
+
+    ``n_hits`` counts those that were among the year's own best. Ties go to the earlier month.
+    """
+    months = range(1, 13)
+    totals = {
+        f"{total}{month}": F.sum(F.when(F.col("obs_month") == month, amount))
+        for month in months
+        for total, amount in (("points", F.col("score")), ("rows", 1))
+    }
+    dated = _of_a_city_month(scored).where(F.col("obs_year").isNotNull())
+    years = dated.groupBy("city", "obs_year").agg(*(total.alias(name) for name, total in totals.items()))
+    earlier = Window.partitionBy("city").orderBy("obs_year").rowsBetween(Window.unboundedPreceding, -1)
+    years = years.withColumns({f"earlier_{name}": F.sum(name).over(earlier) for name in totals})
+
+    def best(prefix: str) -> Column:
+        means = {month: F.col(f"{prefix}points{month}") / F.col(f"{prefix}rows{month}") for month in months}
+        entries = (F.struct((-mean).alias("order"), F.lit(month).alias("month")) for month, mean in means.items())
+        with_rows = F.filter(F.array(*entries), lambda entry: entry["order"].isNotNull())
+        return F.slice(F.sort_array(with_rows), 1, limit)["month"]
+
+    def mean_score(chosen: Column) -> Column:
+        def total(name: str) -> Column:
+            by_month = F.array(*(F.coalesce(f"{name}{month}", F.lit(0)) for month in months))
+            return F.aggregate(chosen, F.lit(0.0), lambda so_far, month: so_far + F.element_at(by_month, month))
+
+        return F.try_divide(total("points"), total("rows"))
+
+    advised = F.col("advised")
+    return (
+        years.where(F.coalesce(*(f"earlier_rows{month}" for month in months)).isNotNull())
+        .withColumn("advised", best("earlier_"))
+        .select(
+            "city",
+            "obs_year",
+            F.array_join(advised.cast("array<string>"), ",").alias("recommended_months"),
+            F.size(F.array_intersect(advised, best(""))).alias("n_hits"),
+            mean_score(advised).alias("recommended_score"),
+            mean_score(F.array_except(F.lit(list(months)), advised)).alias("other_score"),
+        )
+    )
+
+
 def printable_advice(scored: DataFrame, limit: int = 3) -> DataFrame:
     """``recommended_months`` as text, one row per city."""
     # Without a collation, capitals would follow the language that the JVM is set to.

@@ -26,7 +26,7 @@ def overall_report(history: DataFrame, run_date: date) -> DataFrame:
 
 
 def report_from_totals(totals: DataFrame, run_date: date) -> DataFrame:
-    """The ``overall_report`` of days that are summed up already, as ``city``, ``n_days``, ``points`` and ``last_date``."""
+    """The ``overall_report`` of days that come summed up, as ``city``, ``n_days``, ``points`` and ``last_date``."""
     per_city = totals.groupBy("city").agg(
         F.sum("n_days").alias("n_rows"), F.sum("points").alias("points"), F.max("last_date").alias("last_date")
     )

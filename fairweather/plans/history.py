@@ -1,12 +1,16 @@
 """The stored history of scored daily readings. The first row of a city and day stays for good."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairweather.operators.dedup import first_per_key
 from fairweather.operators.feed import CITY_DAY, archive_as_history, feed_as_history
 from fairweather.operators.joins import without_keys_of
 from fairweather.schemas import HISTORY_ROW
-from fairweather.sources.tables import Table
+from fairweather.sources.tables import UNDATED, Table
 
 
 def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table:
@@ -28,3 +32,31 @@ def import_archive(archive: DataFrame, history: Table) -> None:
 def merge_feed(feed: DataFrame, history: Table) -> None:
     """Validate and score a feed batch, and add its new city-days however late they come."""
     _add_new_days(feed_as_history(feed), history)
+
+
+def cold_storage(live: Table, path: str) -> Table:
+    """The compressed table at ``path``, one folder a month, for the old rows of ``live``.
+
+    A whole row is its key, since a key that has left the live table may come there again with other values.
+    """
+    columns = StructType.fromDDL(live.schema).names
+    return Table(live.spark, path, f"{live.schema}, archive_cutoff date", columns, live.dated_by, compression="zstd")
+
+
+def move_old_rows(live: Table, cold: Table, cutoff: date) -> None:
+    """Move the rows dated before ``cutoff`` from ``live`` to its ``cold_storage``. Undated rows stay.
+
+    They leave ``live`` only after they have been read back from ``cold``, and a row that is there already is
+    not added again. A retry after a stop at any point therefore neither loses nor doubles one.
+    """
+    is_old = F.coalesce(F.expr(live.dated_by) < F.lit(cutoff), F.lit(False))
+    begun = [period for period in live.periods() - {UNDATED} if period < cutoff.isoformat()]
+    periods = live.periods_of(live.read(begun).where(is_old))
+    if not periods:
+        return
+    stored = live.read_to_write(periods)
+    old, months = stored.where(is_old), cold.periods_of(stored)
+    cold.insert_new(old.withColumn("archive_cutoff", F.lit(cutoff)), months)
+    if not without_keys_of(old, cold.read(months), cold.key).isEmpty():
+        raise RuntimeError(f"{cold.path} lacks rows that were just written to it; {live.path} was left as it is.")
+    live.replace_periods(stored.where(~is_old), periods)

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairweather.days import ALL_DAYS, Days
 from fairweather.operators import observations
 from fairweather.operators.dedup import last_per_key
-from fairweather.plans.transform import read_cleaned, read_scores
+from fairweather.plans.transform import read_cleaned, read_handover, read_scores, run_transform
 from fairweather.schemas import MONTHLY_SCORE, OBSERVATION
 from fairweather.session import cached, concurrently
 from fairweather.sources.paths import read_text, write_text
+from fairweather.sources.snapshots import SnapshotFolder
 from fairweather.sources.tables import Table
 
 OBSERVATION_TABLE, SCORE_TABLE = "weather_clean", "weather_monthly_scores"
@@ -34,6 +36,18 @@ def refresh_scores(
     scores.replace_all(observations.monthly_scores(cleaned))
 
 
+def scores_from_snapshots(
+    raw: SnapshotFolder, cities: DataFrame, processed: str, scores: Table, days: Days = ALL_DAYS
+) -> None:
+    """Transform the snapshots of ``days`` into ``processed``, and replace all ``scores`` by theirs.
+
+    No observation is loaded. A run that fails, or finds no day of a tracked city, leaves the earlier scores.
+    """
+    scores.create()
+    if run_transform(raw, cities, processed, days).cleaned:
+        scores.replace_all(observations.monthly_scores(read_handover(raw.spark, processed)))
+
+
 class WeatherTables:
     """The observation table and the score table under ``root``."""
 

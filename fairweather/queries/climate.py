@@ -106,3 +106,8 @@ def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's printable advice: its overall score and its best and worst months."""
     return destinations.printable_advice(_scored(spark, data_dir))
+
+
+def backtest_best_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's best months, as advised from earlier years alone, turned out in every later year."""
+    return destinations.backtest(_scored(spark, data_dir))

@@ -129,3 +129,20 @@ PRINTABLE_ADVICE = f"""
         FROM ({RECOMMENDED_MONTHS})
     ) USING (city)
     GROUP BY city, city_score"""
+
+ADVICE_BACKTEST = f"""
+    WITH months AS MATERIALIZED {_OF_A_CITY_MONTH},
+    best AS (
+        SELECT city, year, is_own, list(obs_month ORDER BY mean DESC, obs_month)[:3] AS three
+        FROM (
+            SELECT city, year, obs_year = year AS is_own, obs_month, avg(score) AS mean
+            FROM months JOIN (SELECT DISTINCT city, obs_year AS year FROM months) USING (city)
+            WHERE obs_year <= year GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT city, year AS obs_year, array_to_string(advised.three, ',') AS recommended_months,
+        len(list_intersect(advised.three, own.three))::INT AS n_hits,
+        avg(score) FILTER (list_contains(advised.three, obs_month)) AS recommended_score,
+        avg(score) FILTER (NOT list_contains(advised.three, obs_month)) AS other_score
+    FROM (SELECT city, obs_year AS year, obs_month, score FROM months)
+    JOIN (FROM best WHERE NOT is_own) advised USING (city, year) JOIN (FROM best WHERE is_own) own USING (city, year)
+    GROUP BY city, year, advised.three, own.three"""

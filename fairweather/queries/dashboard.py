@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.operators import dashboard
+from fairweather.plans import travellers
+from fairweather.session import new_work_folder
 from fairweather.sources.datasets import read_dataset
 
 
@@ -57,3 +59,16 @@ def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_comparison_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's chart of compared cities: their default scores month by month."""
     return dashboard.comparison_chart(_profiles(spark, data_dir), _months(spark, data_dir))
+
+
+def publish_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's typical year from the history and the feed, and return it as stored."""
+    inputs = (read_dataset(spark, data_dir, name) for name in ("feed_history", "daily_feed", "cities"))
+    return travellers.publish_typical_year(*inputs, new_work_folder(spark, "dashboard")).read()
+
+
+def notify_travel_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue a notification whenever a followed city turns excellent for a profile, and return the outbox."""
+    outbox = travellers.outbox_table(spark, new_work_folder(spark, "outbox"))
+    travellers.queue_notifications(_profiles(spark, data_dir), read_dataset(spark, data_dir, "daily_feed"), outbox)
+    return outbox.read()

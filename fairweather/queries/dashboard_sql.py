@@ -1,6 +1,6 @@
 """The results of the dashboard queries, stated in DuckDB's SQL."""
 
-from fairweather.queries.shared_sql import at_least, present, rounded
+from fairweather.queries.shared_sql import CITY_DAYS, MERGED_ROWS, TRACKED, at_least, present, rounded
 
 MONTH_SCORES = f"""
     SELECT city_name, obs_month,
@@ -76,3 +76,26 @@ COMPARISON_TABLE = f"""
     FROM {_COMPARED_MONTHS} GROUP BY profile_id, city"""
 
 COMPARISON_CHART = f"SELECT profile_id, city, obs_month, month_name, score FROM {_COMPARED_MONTHS}"
+
+_SETTLED_MEANS = ", ".join(
+    f"if(abs(avg({present(name)})) <= 1e-9, 0, avg({present(name)})) AS {name}"
+    for name in ("temperature", "precipitation", "wind_speed", "humidity")
+)
+
+TYPICAL_YEAR = f"""
+    SELECT city AS city_name, month(obs_date)::INT AS obs_month, {_SETTLED_MEANS}, count(*) AS n_days
+    FROM {MERGED_ROWS} WHERE obs_date IS NOT NULL AND city IN {TRACKED} GROUP BY 1, 2"""
+
+OPPORTUNITIES = f"""
+    SELECT profile_id, city, obs_date, score, temperature, precipitation, wind_speed
+    FROM (
+        SELECT *, temp_weight + rain_weight + wind_weight AS weight,
+            (temp_weight * if(temperature BETWEEN temp_low AND temp_high, 100,
+                              greatest(0, 100 - 5 * abs(temperature - (temp_low + temp_high) / 2)))
+                + rain_weight * greatest(0, 100 - 10 * precipitation)
+                + wind_weight * greatest(0, 100 - 3 * wind_speed)) / if(weight > 0, weight, 1) AS score
+        FROM (SELECT *, unnest(list_distinct(list_append(compared_cities, selected_city))) AS city
+              FROM traveler_profiles)
+        JOIN (SELECT * EXCLUDE (score) FROM {CITY_DAYS}) USING (city))
+    WHERE round(score, 9) >= 80
+    QUALIFY lag(obs_date) OVER (PARTITION BY profile_id, city ORDER BY obs_date) IS DISTINCT FROM obs_date - 1"""

@@ -1,5 +1,6 @@
 """Queries over the daily feed and its history."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from fairweather.days import Days
 from fairweather.operators import advice, feed, quality
 from fairweather.plans.daily import publish_quality_report
-from fairweather.plans.history import history_table, import_archive, merge_feed
-from fairweather.schemas import FEED_READING
+from fairweather.plans.history import cold_storage, history_table, import_archive, merge_feed, move_old_rows
+from fairweather.schemas import DATASETS, FEED_READING
 from fairweather.session import new_work_folder
 from fairweather.sources.datasets import read_dataset
 from fairweather.sources.files import write_csv
@@ -45,6 +46,21 @@ def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def archive_old_history(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (date(2024, 6, 15), date(2024, 8, 1))
+) -> DataFrame:
+    """Move old rows from a live copy of the history to cold storage, once per cutoff; return what both then hold."""
+    root = new_work_folder(spark, "history")
+    live = Table(spark, f"{root}/live", DATASETS["feed_history"], key=["history_id"], dated_by="obs_date")
+    live.append(read_dataset(spark, data_dir, "feed_history"))
+    cold = cold_storage(live, f"{root}/archive")
+    for cutoff in cutoffs:
+        move_old_rows(live, cold, cutoff)
+    moved = cold.read().withColumns({"store": F.lit("archive"), "archive_month": F.trunc("obs_date", "month")})
+    both = moved.unionByName(live.read().withColumn("store", F.lit("live")), allowMissingColumns=True)
+    return both.select("history_id", "store", "archive_month", "archive_cutoff", *feed.READING)
+
+
 def append_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to append the whole feed to a keyed table of the history; return the keys that prevented it."""
     table = Table(spark, new_work_folder(spark, "readings"), FEED_READING, feed.CITY_DAY, dated_by="obs_date")
@@ -66,8 +82,8 @@ def current_conditions_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = date(2025, 1, 3)) -> DataFrame:
     """Write the quality report of the merged history, and return it with its issues as one text."""
     archive, batch = read_dataset(spark, data_dir, "feed_history"), read_dataset(spark, data_dir, "daily_feed")
-    history = feed.merged_history(archive, batch)
-    report = publish_quality_report(history, new_work_folder(spark, "reports"), run_date)
+    report = quality.overall_report(feed.merged_history(archive, batch), run_date)
+    report = publish_quality_report(report, new_work_folder(spark, "reports"), run_date)
     return report.withColumn("issues", F.array_join("issues", "; "))
 
 

@@ -108,3 +108,11 @@ DEPARTURES_FROM_NORMAL = f"""
         avg(temperature_avg) AS normal_temperature, temperature - normal_temperature AS departure
     FROM {CITY_DAYS} d LEFT JOIN {SCORED_CLIMATE} c ON d.city = c.city AND month(obs_date) = obs_month
     GROUP BY d.city, obs_date, temperature"""
+
+ARCHIVED_AND_LIVE_ROWS = """
+    SELECT history_id, if(obs_date < DATE '2024-08-01', 'archive', 'live') AS store,
+        if(store = 'archive', date_trunc('month', obs_date)::DATE, NULL) AS archive_month,
+        CASE WHEN obs_date < DATE '2024-06-15' THEN DATE '2024-06-15'
+             WHEN store = 'archive' THEN DATE '2024-08-01' END AS archive_cutoff,
+        * EXCLUDE (history_id)
+    FROM feed_history"""

@@ -52,6 +52,7 @@ class Table:
     key: Sequence[str]
     dated_by: str | None = None
     grain: str = "month"
+    compression: str = "snappy"
 
     @classmethod
     def like(
@@ -82,7 +83,8 @@ class Table:
         elif self.dated_by:
             stored = stored.withColumn("lane", F.spark_partition_id() % _LANES_PER_PERIOD)
             stored = stored.hint("rebalance", "period", "lane").drop("lane")
-        return stored.sortWithinPartitions("period", *self.key).write.format("parquet").partitionBy("period")
+        writer = stored.sortWithinPartitions("period", *self.key).write.format("parquet")
+        return writer.option("compression", self.compression).partitionBy("period")
 
     def _folder_of(self, period: str) -> str:
         return f"{self.path}/period={period}"
@@ -223,7 +225,7 @@ class Table:
         write_parquet(nothing, f"{self.path}/{_JOURNAL}")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace all rows of an undated table. A run that fails before they are all written leaves the earlier ones."""
+        """Replace all rows of an undated table. A run that fails before all are written leaves the earlier ones."""
         if self.dated_by:
             raise ValueError("A dated table is replaced period by period.")
         self.replace_periods(rows, [UNDATED])

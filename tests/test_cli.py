@@ -14,7 +14,9 @@ DATASETS = {
     "api_responses": [current(1, "ALBA", DAY)],
     "raw_observations": [record(1, "Alba", DAY, "realtime", DAY, "12.5")],
     "feed_history": [reading(1, "Alba", DAY)],
+    "daily_feed": [reading(1, "Alba", DAY)],
     "daily_series": [],
+    "traveler_profiles": [(1, "Alba", 1.0, 1.0, 1.0, 20, 26, [])],
     "monthly_climate": [(1, "Alba", 2024, 7, 25.0, 10.0, 5.0, 50.0, 25)],
     "dashboard_months": [("Alba", 7, 25.0, 5.0, 10.0, 50.0), ("Bel", 7, 29.0, 0.0, 0.0, 50.0)],
 }
@@ -49,11 +51,20 @@ def test_the_stages_run_one_by_one_from_stored_output(run):
     assert "64.0" in run("best-months @/tables Alba")
     run("refresh-scores @ @/tables --raw @/raw --aliases --day 2025-07-01")
     assert "80.0" in run("best-months @/tables Alba")
+    run("load-scores @/raw @/processed @/tables --cities ALBA")
+    assert "|80.0     |0     |" in run("best-months @/tables ALBA")
 
 
 def test_the_history_feeds_the_daily_facts(run):
     run("import-history @ @/out")
     assert "accepted=1" in run("load-facts @/out/history @/out/warehouse --data @ --day 2025-07-01")
+    run("archive-history @/out/history @/out/archive 2025-07-02")
+    assert "accepted=0" in run("load-facts @/out/history @/out/warehouse --data @")
+
+
+def test_the_dashboard_reads_the_table_that_was_published_for_it(run):
+    run("publish-dashboard @ @/out")
+    assert "|Juillet|96/100|" in run("dashboard @/out Alba")
 
 
 def test_a_command_says_which_dataset_it_lacks(run):
@@ -103,6 +114,7 @@ def test_a_stream_ends_once_it_is_up_to_date(spark, run, tmp_path):
         ("replay @ @/out --until 2025-07-01", "period=2025-07-01"),
         ("audit @/raw @/out", "retention.csv"),
         ("forecast @ @/out --run-date 2025-07-01", "forecast_errors_20250701.csv"),
+        ("notify @ @/out --min-score 90", "period=2025-07"),
         ("zones @ @/out", "cities_with_zones.parquet"),
         ("warehouse @ @/out --cities Alba Bel", "fact_weather"),
     ],

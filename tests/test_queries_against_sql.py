@@ -49,6 +49,7 @@ STATEMENTS = {
     feed.rejected_feed_rows: feed_sql.REJECTED_ROWS,
     feed.cleaning_audit: feed_sql.CLEANING_AUDIT,
     feed.merge_history: feed_sql.MERGED_HISTORY,
+    feed.archive_old_history: feed_sql.ARCHIVED_AND_LIVE_ROWS,
     feed.append_key_clashes: feed_sql.KEY_CLASHES,
     feed.current_conditions_map: feed_sql.CONDITIONS_MAP,
     feed.quality_report: feed_sql.QUALITY_REPORT,
@@ -84,6 +85,7 @@ STATEMENTS = {
     climate.best_destinations_by_month: climate_sql.BEST_DESTINATIONS,
     climate.criteria_radar: climate_sql.CRITERIA_PROFILE,
     climate.seasonal_trend: climate_sql.SEASONAL_TREND,
+    climate.backtest_best_months: climate_sql.ADVICE_BACKTEST,
     climate.recommendation_text: climate_sql.PRINTABLE_ADVICE,
     dashboard.dashboard_month_scores: dashboard_sql.MONTH_SCORES,
     dashboard.chart_series: dashboard_sql.CHART_SERIES,
@@ -94,6 +96,8 @@ STATEMENTS = {
     dashboard.personal_trip_shortlist: dashboard_sql.TRIP_SHORTLIST,
     dashboard.city_comparison: dashboard_sql.COMPARISON_TABLE,
     dashboard.city_comparison_chart: dashboard_sql.COMPARISON_CHART,
+    dashboard.publish_dashboard_table: dashboard_sql.TYPICAL_YEAR,
+    dashboard.notify_travel_opportunities: dashboard_sql.OPPORTUNITIES,
     warehouse.dim_city: warehouse_sql.CITY_DIMENSION,
     warehouse.dim_date: warehouse_sql.DATE_DIMENSION,
     warehouse.dim_weather_category: warehouse_sql.CATEGORY_DIMENSION,

@@ -83,10 +83,21 @@ EXPECTED = {
             ("Straße", "Été", 2023, 1, 70.0, None, None),
         ],
     ),
+    "backtest_best_months": ("true", [("Alba", 2023, "7", 1, 80.0, 25.0)]),
+    "publish_dashboard_table": (
+        "true",
+        [("Alba", 6, 25.0, 4.5, 5.0, 50.0, 2), ("Alba", 12, 13.5, 10.0, 32.5, 72.5, 2)],
+    ),
     "recommendation_text": (
         "true",
         [
-            ("Alba", "ALBA", "68.3/100", "July : 90.0/100; December : 25.0/100", "December : 25.0/100; July : 90.0/100"),
+            (
+                "Alba",
+                "ALBA",
+                "68.3/100",
+                "July : 90.0/100; December : 25.0/100",
+                "December : 25.0/100; July : 90.0/100",
+            ),
             ("Straße", "STRASSE", "70.0/100", "July : 70.0/100", "July : 70.0/100"),
             ("Blank", "BLANK", "20.0/100", "", ""),
         ],
