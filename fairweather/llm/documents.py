@@ -42,10 +42,12 @@ def text_bytes(docs: DataFrame) -> int:
 def identity() -> list[Column]:
     """``id_key`` and ``text_key``, which name a document and order the corpus even where ids are null or repeat.
 
-    A null id comes last. Rows that share an id are told apart by a checksum of their text.
+    Rows that share an id are told apart by a 32-bit checksum of their text. Any number of rows may lack an id,
+    so those get one of the 2**32 highest by a second hash, and thereby come last.
     """
+    stand_in = _LAST_ID - F.shiftrightunsigned(F.xxhash64(text_or_empty()), 32)
     return [
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id_key"),
+        F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("id_key"),
         F.crc32(text_or_empty().cast("binary")).alias("text_key"),
     ]
 

@@ -38,6 +38,10 @@ class Training:
     l1: float = 0.01
     l2: float = 0.01
 
+    def __post_init__(self) -> None:
+        if not 0 < self.shards <= self.max_examples or min(self.alpha, self.beta) <= 0 or min(self.l1, self.l2) < 0:
+            raise ValueError("Every shard needs an example, the rates must be positive and the penalties not negative.")
+
     def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The leader: the weights that minimise the linearised losses so far plus the penalties."""
         shrunk = np.sign(pulls) * np.maximum(np.abs(pulls) - self.l1, 0)

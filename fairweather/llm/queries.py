@@ -93,7 +93,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability of being good prose, by a scorer taught by heuristics alone, and whether to keep it."""
+    """Every document's probability of being good prose, by a scorer that heuristics taught, and whether it stays."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     return QualityModel.train(docs).predict(docs).drop("text")
 

@@ -126,7 +126,7 @@ class TokenFiles:
         return needed.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def read(self) -> DataFrame:
-        """Per document: ``doc_id``, ``start``, the number of ids of all documents before it, ``n_tokens`` and ``ids``."""
+        """Per document: ``doc_id``, ``start``, the number of all ids before it, ``n_tokens`` and ``ids``."""
         return self._decoded(self._located(self._table("parts", _PARTS)), self._code())
 
     def read_range(self, first: int, stop: int) -> DataFrame:

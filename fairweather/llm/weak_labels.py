@@ -172,7 +172,7 @@ class QualityModel:
         return cls(weights, {each.name: share if each.says_good else 1 - share for each, share in shares})
 
     def predict(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """Add ``score``, the probability that the whole ``text`` is good, and ``kept``, whether it reaches ``min_score``.
+        """Add ``score``, the probability that the whole ``text`` is good, and ``kept``, true from ``min_score`` on.
 
         A null, empty or blank text scores 0, and an undecided scorer gives all others 0.5. Each row is judged
         on its own, so nulls in other columns and repeated rows need no care. Other columns pass through,

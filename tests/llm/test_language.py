@@ -16,7 +16,8 @@ LANGUAGES = tuple(SYLLABLES)
 
 
 def labelled(spark, seeds):
-    return frame(spark, DOCUMENTS, [(n, prose(n, 3 + n % 40, LANGUAGES[n % 3]), LANGUAGES[n % 3], "", 0) for n in seeds])
+    rows = [(n, prose(n, 3 + n % 40, LANGUAGES[n % 3]), LANGUAGES[n % 3], "", 0) for n in seeds]
+    return frame(spark, DOCUMENTS, rows)
 
 
 @pytest.fixture(scope="module")

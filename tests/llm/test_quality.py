@@ -39,7 +39,8 @@ def test_base_signals_equal_a_plain_count(spark):
 
 
 def test_the_other_signals_on_one_text(spark):
-    row = documents(spark, {1: "Été so so so good!! \r\n\n| 42 OK\nthe end."}).withColumns(vars(text_signals())).first()
+    docs = documents(spark, {1: "Été so so so good!! \r\n\n| 42 OK\nthe end."})
+    row = docs.withColumns(vars(text_signals())).first()
     assert (row.n_lines, row.n_finished_lines, row.n_stutters, row.n_distinct_words) == (3, 2, 2, 8)
     assert (row.n_bare_marks, row.n_non_letters, row.n_capitals, row.n_exclamations) == (1, 6, 3, 2)
 

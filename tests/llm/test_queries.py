@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from fairweather.llm import queries, queries_sql
+from fairweather.llm.cli import main
 from fairweather.llm.documents import DOCUMENTS, read_documents
 from fairweather.llm.scratch import staged
 from tests.llm import brute_force
@@ -100,6 +101,11 @@ def test_quality_scores_agree_with_labels_that_they_never_saw(spark, folder, dat
     assert np.mean([row.kept == is_good[row.doc_id] for row in rows if row.doc_id in is_good]) > 0.98
 
 
+def test_the_command_line_saves_a_report(spark, sample, tmp_path):
+    main(["balanced_shards", sample, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == read_documents(spark, sample).count()
+
+
 def stage_results(spark, docs):
     results = []
     for _, stage in corpus_pipeline.STAGES:

@@ -75,7 +75,8 @@ def test_removing_keeps_the_first_occurrence_and_drops_emptied_documents(spark):
 def test_odd_rows(odd, as_if_large):
     marked = mark_repeats(odd)
     assert_rows(marked.select("doc_id"), ODD_IDS)
-    assert_rows(marked.where("size(removed) > 0").selectExpr("doc_id", "removed.stop"), [(None, [len(REPEATED_ROW[1])])])
+    losing = marked.where("size(removed) > 0")
+    assert_rows(losing.select("doc_id", "removed.stop"), [(None, [len(REPEATED_ROW[1])])])
     assert_passes_through(odd, marked, "removed")
     assert_passes_through(odd, remove_repeats(odd))
 
