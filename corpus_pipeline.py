@@ -5,6 +5,8 @@ the columns of the documents table and drop any other. How each treats nulls, em
 repeated rows is stated by the operator that it calls. An empty table passes through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from fairweather.llm.queries import TOKENIZER
 from fairweather.llm.scratch import staged
 from fairweather.llm.suffix_dedup import remove_repeats
 from fairweather.llm.tokens import Vocabulary, tokenizer_file
+from fairweather.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output, compression="zstd")
