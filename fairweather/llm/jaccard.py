@@ -17,7 +17,7 @@ from fairweather.llm.components import connected_components
 from fairweather.llm.documents import boxed, identity, unboxed
 from fairweather.llm.scratch import staged
 from fairweather.llm.shingle_sets import rare_first_sets
-from fairweather.operators.joins import lookup
+from fairweather.operators.joins import lookup, salted_join
 
 # How many times the suffix filter halves a pair's suffixes.
 _SUFFIX_DEPTH = 2
@@ -141,14 +141,15 @@ class JaccardJoin:
         )
         probes = lookup(postings, summaries, ["token"]).where((F.col("rival") < F.col("component")) & self._may_match())
         # Either side may be the large one here, which is left to Spark's splitting of skewed joins.
-        return self._candidates(probes.drop("other_size", "other_reach").join(others, ["token", "rival"]))
+        return self._candidates(probes.drop("other_size", "other_reach").join(others.hint("merge"), ["token", "rival"]))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that pass the suffix filter, with their ``overlap``, ``union`` and whether ``linked``."""
         pairs = staged(candidates)
+        # The sets of near copies compress so well that their size on disk proves nothing. They are not broadcast by it.
         for side in ("left", "right"):
             sets = self._sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
-            pairs = lookup(pairs, sets, [side])
+            pairs = salted_join(pairs, sets, [side])
         schema = "left bigint, right bigint, overlap bigint, union bigint, linked boolean"
         return staged(pairs.mapInArrow(partial(_verify, percent=self._percent), schema))
 
