@@ -1,5 +1,6 @@
 """Language identification by logistic regression on the TF-IDF of character n-grams, with calibrated scores."""
 
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from fairweather.llm.ftrl import Featurizer, Training, bounded_sample, fit, logi
 from fairweather.llm.ragged import rebatched
 from fairweather.llm.scratch import staged
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 _ORDERS = (1, 2, 3)
 _CALIBRATION_SHARE = 0.2
@@ -140,7 +143,13 @@ class LanguageModel:
         )
 
     def accepted(self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None) -> DataFrame:
-        """The unchanged rows that are predicted to be in one of ``languages``, by default any that the model knows."""
+        """The unchanged rows that are predicted to be in one of ``languages``, by default any that the model knows.
+
+        A model that knows none has no grounds to choose, and by default accepts every text with a letter.
+        """
+        if languages is None and not self.languages:
+            log.warning("No document had a language to learn from, so only texts without letters are rejected.")
+            return docs.where(_has_letter())
         predicted = self.predict(docs.select("text", boxed()))
         wanted = list(self.languages if languages is None else languages)
         return unboxed(predicted.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)))

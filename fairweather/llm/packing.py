@@ -6,14 +6,14 @@ formed as the input streams by, so the tokens are never shuffled and no source o
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -120,17 +120,24 @@ class Packer:
                     del cell[:_CELL_PIECES]
         yield from pack_cell(cell, self._capacity, self._max_padding)
 
-    def _numbered(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, list[Piece]]]]:
-        numbered = zip(count(TaskContext.get().partitionId() << _SERIAL_BITS), self._windows(batches), strict=False)
-        while some := list(islice(numbered, _WINDOWS_PER_BATCH)):
-            yield some
+    def _packed(self, docs: DataFrame, rows_of: Callable[[int, list[Piece]], Iterator], schema: str) -> DataFrame:
+        """Pack every partition, and describe each window by ``rows_of`` its sequence id and its pieces."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (first := next(batches, None)) is None:
+                return
+            numbered = enumerate(self._windows(chain([first], batches)), first["partition"][0].as_py() << _SERIAL_BITS)
+            while rows := [row for window in islice(numbered, _WINDOWS_PER_BATCH) for row in rows_of(*window)]:
+                yield pa.record_batch(list(zip(*rows, strict=True)), arrow_schema)
+
+        return repeatable(token_input(docs)).withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
 
     def pieces(self, docs: DataFrame) -> DataFrame:
         """One row per ``Piece``, with its ``length``, its ``sequence_id`` and its ``offset`` in that sequence.
 
         Sequence ids are unique but have gaps.
         """
-        schema = to_arrow_schema(StructType.fromDDL(_PIECES))
 
         def rows_of(sequence_id: int, window: list[Piece]) -> Iterator[tuple]:
             offset = 0
@@ -138,24 +145,14 @@ class Packer:
                 yield *piece, piece.length, sequence_id, offset
                 offset += piece.length
 
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for windows in self._numbered(batches):
-                rows = (row for window in windows for row in rows_of(*window))
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema)
-
-        return repeatable(token_input(docs)).mapInArrow(pack, _PIECES)
+        return self._packed(docs, rows_of, _PIECES)
 
     def sequences(self, docs: DataFrame, pad_id: int = 0) -> DataFrame:
         """The same windows ready for training: padded ``input_ids``, and their pieces' ``doc_ids`` and ``lengths``."""
-        schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
-        def row_of(sequence_id: int, window: list[Piece]) -> tuple:
+        def rows_of(sequence_id: int, window: list[Piece]) -> Iterator[tuple]:
             ids = np.frombuffer(b"".join(piece.ids for piece in window), TOKEN_ID).astype(np.int32)
             padded = np.pad(ids, (0, self._capacity - len(ids)), constant_values=pad_id)
-            return sequence_id, padded, [piece.doc_id for piece in window], [piece.length for piece in window]
-
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for windows in self._numbered(batches):
-                yield pa.record_batch(list(zip(*(row_of(*window) for window in windows), strict=True)), schema)
+            yield sequence_id, padded, [piece.doc_id for piece in window], [piece.length for piece in window]
 
-        return repeatable(token_input(docs)).mapInArrow(pack, _SEQUENCES)
+        return self._packed(docs, rows_of, _SEQUENCES)

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import ByteLevel
 
 from fairweather.llm.documents import decodable_text
-from fairweather.llm.ragged import as_binary, bounds_of, flat, rebatched
+from fairweather.llm.ragged import as_binary, flat, rebatched
 
 TOKEN_ID = np.dtype("<u4")
 _BATCH_BYTES = 4 << 20

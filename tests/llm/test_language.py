@@ -85,4 +85,6 @@ def test_odd_rows(odd, model):
 
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(odd, empty, model):
     assert model.predict(empty).isEmpty()
-    assert_rows(LanguageModel.train(empty).predict(odd).select("lang_pred", "score").distinct(), [("und", 0.0)])
+    untaught = LanguageModel.train(empty)
+    assert_rows(untaught.predict(odd).select("lang_pred", "score").distinct(), [("und", 0.0)])
+    assert untaught.accepted(odd).count() == 7 and untaught.accepted(odd, languages=["aa"]).isEmpty()
