@@ -25,7 +25,7 @@ from fairweather.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those more likely than not to be in one of them.
 
-    Texts that are null or have no letter go. A null ``lang`` is no reason to go, unless no document has one.
+    Texts that are null or have no letter go. A null ``lang`` is no reason to go.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return LanguageModel.train(docs).accepted(docs, min_score=0.5)
