@@ -5,7 +5,8 @@ for the same date therefore starts at the stage that failed. Each stage is a met
 also run them as tasks of its own.
 
 Runs day by day end with the same observations, facts and advice as one run that catches up on all those days,
-and each reads only the months that it changes. ``archive`` says how.
+and each reads only the months that it changes. ``archive`` says how. A run that failed must be completed before
+the next one starts.
 """
 
 import logging
