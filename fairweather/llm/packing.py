@@ -1,7 +1,7 @@
 """Pack tokenized documents into training windows by Karmarkar-Karp multiway differencing.
 
 A document fills as many whole windows as it can, and its remainder joins a cell of other remainders.
-Differencing splits the cell into near-equal windows, one more whenever any of them overflows. Cells are
+Differencing splits the cell into near-equal windows, and into more whenever any overflows. Cells are
 formed as the input streams by, so the tokens are never shuffled and no source or group of copies is hot.
 """
 
@@ -70,7 +70,8 @@ def pack_cell(pieces: Iterable[Piece], capacity: int, max_padding: float) -> lis
         excess = np.maximum(np.bincount(window_of, lengths, n_windows).astype(int) - capacity, 0)
         if not excess.any():
             return [window for window in windows if window]
-        wanted = n_windows + math.ceil(excess.sum() / capacity)
+        # The step grows with the way already gone, or pieces just over half a window would take hundreds of attempts.
+        wanted = n_windows + max(math.ceil(excess.sum() / capacity), (n_windows - least) // 16)
         if wanted > affordable:
             trimmed = (_trimmed(window, over) for window, over in zip(windows, excess.tolist(), strict=True))
             pieces = [piece for window in trimmed for piece in window]
