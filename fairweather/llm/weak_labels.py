@@ -36,6 +36,7 @@ class Labeller:
     fires: Callable[[Signals], Column]
 
 
+# The added constants keep a few marks in a very short text from counting as a large share.
 STANDARD_LABELLERS = (
     Labeller("many_symbols", False, lambda of: 10 * of.n_symbols > of.n_words + 20),
     Labeller("bare_marks", False, lambda of: 8 * of.n_bare_marks > of.n_words + 16),
@@ -46,8 +47,8 @@ STANDARD_LABELLERS = (
     Labeller("repeated_lines", False, lambda of: 5 * of.n_dup_lines > 2 * of.n_lines),
     # A vocabulary grows roughly as a power of the length of the text.
     Labeller("small_vocabulary", False, lambda of: of.n_distinct_words < 0.8 * F.pow(of.n_words, 0.88)),
-    Labeller("varied_vocabulary", True, lambda of: of.n_distinct_words > F.pow(of.n_words, 0.88)),
-    Labeller("mostly_letters", True, lambda of: 16 * of.n_non_letters < of.word_chars),
+    Labeller("varied_vocabulary", True, lambda of: of.n_distinct_words >= F.pow(of.n_words, 0.88)),
+    Labeller("mostly_letters", True, lambda of: 16 * of.n_non_letters < of.word_chars + 64),
     Labeller("finished_lines", True, lambda of: 10 * of.n_finished_lines > 8 * of.n_lines),
 )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairweather.llm import cascade
 from fairweather.llm.cascade import Step
 from fairweather.llm.signals import BASE_SIGNALS, text_signals
-from fairweather.llm.weak_labels import LabelModel, QualityModel
+from fairweather.llm.weak_labels import STANDARD_LABELLERS, LabelModel, QualityModel, with_votes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import assert_rows
@@ -105,6 +105,12 @@ def test_the_classifier_tells_unseen_junk_from_prose(spark, classifier):
     assert classifier.accuracies["many_symbols"] > 0.9
 
 
+def test_a_single_sentence_gets_the_votes_of_a_long_text(spark):
+    voted = with_votes(documents(spark, enumerate(["Yes.", prose(0, 7), prose(0, 300)])), STANDARD_LABELLERS)
+    all_in_favour = sum(labeller.says_good << bit for bit, labeller in enumerate(STANDARD_LABELLERS))
+    assert_rows(voted.select("votes"), [(all_in_favour,)] * 3)
+
+
 def test_the_classifier_on_odd_rows(odd, classifier):
     scored = classifier.predict(odd)
     assert_rows(scored.where("score = 0 AND NOT kept").select("doc_id"), [(1,), (2,), (3,), (None,)])
