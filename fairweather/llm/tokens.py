@@ -8,7 +8,6 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -24,14 +23,16 @@ from fairweather.llm.documents import decodable_text
 from fairweather.llm.ragged import as_binary, flat, rebatched
 
 TOKEN_ID = np.dtype("<u4")
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 8 << 20
 # Bounds on what a task remembers, and on what it hands to the tokenizer at once.
-_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 64
 _FRAGMENTS_PER_CALL = 2_000
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-# Special tokens such as <|endoftext|>, which no cut can fall into.
-_MARKER = re.compile(r"<[^ .,]+>")
+# A letter and one of these marks are never in one token, unless it is a special one. Those must look like
+# <|endoftext|>, so that no cut can fall into them.
+_MARKS = b"!\"#$%&'()*+,-.:;=?@[]{}"
+_MARKER = re.compile(r"<[\w|/]+>")
 # How a byte-level vocabulary spells the byte 0.
 _NUL_SYMBOL = "Ā"
 
@@ -59,7 +60,7 @@ def _can_go_by_words(definition: dict) -> bool:
 class _Encoder:
     """Encodes texts fragment by fragment, and asks the tokenizer only about fragments that are new to it.
 
-    ``by_words`` cuts before the space, comma or full stop that ends a word. Otherwise a fragment is a whole text.
+    ``by_words`` cuts at the ends of words and after lone line breaks. Otherwise a fragment is a whole text.
     """
 
     def __init__(self, definition: str, by_words: bool) -> None:
@@ -71,7 +72,7 @@ class _Encoder:
         self._merges_only = Tokenizer(self._tokenizer.model)
         self._merges_only.normalizer = ByteLevel()
         self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -82,48 +83,51 @@ class _Encoder:
             ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
             ends_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
             ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
-            is_mark = (data[1:] == ord(",")) | (data[1:] == ord("."))
-            is_cut[1 : len(data)] = (ends_word[:-1] & (data[1:] == ord(" "))) | (ends_letter[:-1] & is_mark)
+            is_mark = np.frombuffer(data[1:].tobytes().translate(bytes(byte in _MARKS for byte in range(256))), bool)
+            is_break = ends_word[:-1] & (data[1:] == ord("\n"))
+            is_cut[1 : len(data)] = is_break | (ends_word[:-1] & (data[1:] == ord(" "))) | (ends_letter[:-1] & is_mark)
+            is_cut[2 : len(data)] |= is_break[:-1] & (ends_word[2:] | (data[2:] == 0xC3))
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of_any(self, fragments: np.ndarray) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([each.decode() for each in fragments], add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+    def _ids_of_any(self, fragments: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings], pa.binary())
 
-    def _ids_of_words(self, words: np.ndarray) -> np.ndarray:
+    def _ids_of_words(self, words: list[str]) -> pa.Array:
         """Plain words need no splitting, which is half the work, and are merged many at once with NULs between."""
-        lines = [b"\0".join(words[first : first + 100]).decode() + "\0" for first in range(0, len(words), 100)]
+        lines = ["\0".join(words[first : first + 100]) + "\0" for first in range(0, len(words), 100)]
         encodings = self._merges_only.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.concatenate([np.array(encoding.ids, TOKEN_ID) for encoding in encodings])
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_NUL_SYMBOL))
-        bounds = np.append(0, ends - np.arange(len(ends)))
-        return as_binary(np.delete(ids, ends), bounds).to_numpy(zero_copy_only=False)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _MOST_REMEMBERED:
-            # Common words are met early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _MOST_REMEMBERED // 2))
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, fragments), object, len(fragments))
-        new = np.flatnonzero(np.equal(ids, None))
-        is_word = pc.match_substring_regex(distinct.take(new).cast(pa.string()), _PLAIN_WORD)
-        is_word = is_word.to_numpy(zero_copy_only=False) & self._by_words
-        for places, tokenized in ((new[is_word], self._ids_of_words), (new[~is_word], self._ids_of_any)):
-            for first in range(0, len(places), _FRAGMENTS_PER_CALL):
-                some = places[first : first + _FRAGMENTS_PER_CALL]
-                ids[some] = np.fromiter(tokenized(fragments[some]), object)
-        short = new[pc.binary_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED]
-        self._known.update(zip(fragments[short], ids[short], strict=True))
-        return pa.array(ids, pa.large_binary())
+        return as_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.string())
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_words
+        ways = ((texts.filter(~is_word), self._ids_of_any), (texts.filter(is_word), self._ids_of_words))
+        parts = [
+            tokenized(some[first : first + _FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
+            for some, tokenized in ways
+            for first in range(0, len(some), _FRAGMENTS_PER_CALL)
+        ]
+        return pa.concat_arrays([fragments[:0], *parts]).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _remember(self, fragments: pa.Array, ids: pa.Array) -> None:
+        # Common words are met early, so the older half is the one to keep.
+        n_kept = len(fragments) if len(fragments) <= _MOST_REMEMBERED else _MOST_REMEMBERED // 2
+        is_short = pc.less_equal(pc.binary_length(fragments[:n_kept]), _LONGEST_REMEMBERED)
+        self._known, self._known_ids = fragments[:n_kept].filter(is_short), ids[:n_kept].filter(is_short)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, bounds = flat(texts)
-        cuts = self._cuts(data, bounds)
-        fragments = pc.dictionary_encode(as_binary(data, cuts))
-        distinct = self._ids_of(fragments.dictionary)
-        ids, fragment_bounds = flat(distinct.take(fragments.indices), TOKEN_ID)
+        cuts, n_known = self._cuts(data, bounds), len(self._known)
+        # A dictionary is in the order of first occurrence, so the new fragments follow the known ones.
+        fragments = pc.dictionary_encode(pa.concat_arrays([self._known, as_binary(data, cuts)]))
+        distinct_ids = pa.concat_arrays([self._known_ids, self._ids_of(fragments.dictionary[n_known:])])
+        self._remember(fragments.dictionary, distinct_ids)
+        ids, fragment_bounds = flat(distinct_ids.take(fragments.indices[n_known:]), TOKEN_ID)
         return ids, fragment_bounds[np.searchsorted(cuts, bounds)]
 
 
