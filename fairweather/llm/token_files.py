@@ -9,6 +9,7 @@ A dataset is a folder of three Parquet tables, so Spark's commit protocol covers
 * ``parts``: the ids before each part, as ``part_start``. It is written last and marks the dataset complete.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -24,12 +25,15 @@ from fairweather.llm.ragged import as_binary, bounds_of, flat, rebatched
 from fairweather.llm.scratch import staged
 from fairweather.llm.tokens import TOKEN_ID
 from fairweather.operators.joins import lookup
+from fairweather.session import shuffle_partitions
 
 _CODE = "id bigint, length bigint, block_ids bigint"
-_CODED = "doc_id bigint, n_tokens bigint, checkpoints array<bigint>, bits binary"
-_DOCUMENTS = f"{_CODED}, part int, before bigint"
+_CODED = "doc_id bigint, n_tokens bigint, checkpoints array<bigint>, bits binary, part int"
+_DOCUMENTS = f"{_CODED}, before bigint"
 _PARTS = "part int, part_start bigint, part_tokens bigint"
 _BATCH_IDS = 1 << 20
+_PART_BYTES = 256 << 20
+_SAMPLES_PER_PART = 64
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,6 +52,17 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     return partial_counts.groupBy("id").agg(F.sum("count").alias("count"))
 
 
+def _part_ends(tokens: DataFrame, n_parts: int) -> np.ndarray:
+    """Ids that cut the documents into ``n_parts`` ranges, from a sample of the ids alone.
+
+    Spark's own range partitioning would encode every document once more, just to sample it.
+    """
+    ids = tokens.select("doc_id").dropna()
+    share = min(1.0, _SAMPLES_PER_PART * n_parts / max(1, ids.count()))
+    sample = np.sort(ids.sample(share, seed=0).toArrow()["doc_id"].to_numpy())
+    return np.unique(sample[np.arange(1, n_parts) * len(sample) // n_parts]) if len(sample) else sample
+
+
 def _number_within_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     so_far = 0
     for docs in batches:
@@ -84,23 +99,28 @@ class TokenFiles:
         table = pa.table({"id": counts["id"], "length": lengths, "block_ids": np.full(len(lengths), block_ids)})
         self._spark.createDataFrame(table, _CODE).coalesce(1).write.parquet(f"{self._path}/code")
         arguments = self._code()
+        n_bytes = lengths @ counts["count"].to_numpy() / 8
+        ends = _part_ends(tokens, max(shuffle_partitions(self._spark), math.ceil(n_bytes / _PART_BYTES)))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             code = HuffmanCode(*arguments.value)
             for docs in rebatched(batches, "ids", _BATCH_IDS):
                 ids, bounds = flat(docs["ids"], TOKEN_ID)
                 coded = code.encode(ids, bounds)
+                nulls_last = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
                 yield pa.record_batch(
                     {
                         "doc_id": docs["doc_id"],
                         "n_tokens": np.diff(bounds),
                         "checkpoints": pa.ListArray.from_arrays(coded.checkpoint_bounds, coded.checkpoints),
                         "bits": as_binary(coded.data, coded.data_bounds),
+                        "part": np.searchsorted(ends, nulls_last).astype(np.int32),
                     }
                 )
 
-        ordered = tokens.mapInArrow(encode, _CODED).orderBy(F.asc_nulls_last("doc_id"), F.crc32("bits"))
-        numbered = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_number_within_part, _DOCUMENTS)
+        dealt = tokens.mapInArrow(encode, _CODED).repartitionById(len(ends) + 1, "part")
+        ordered = dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), F.crc32("bits"))
+        numbered = ordered.mapInArrow(_number_within_part, _DOCUMENTS)
         numbered.write.parquet(f"{self._path}/documents", compression="none")
 
         sizes = sorted(self._table("documents", _DOCUMENTS).groupBy("part").sum("n_tokens").collect())
