@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fairweather.llm import queries, queries_sql
@@ -16,7 +17,7 @@ from fairweather.llm.cli import main
 from fairweather.llm.documents import DOCUMENTS, read_documents
 from fairweather.llm.scratch import staged
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_IDS, ODD_ROWS
 from tests.support import arrow_table, assert_matches_sql, assert_rows, sample_folder
 
 
@@ -101,6 +102,29 @@ def test_quality_scores_agree_with_labels_that_they_never_saw(spark, folder, dat
     assert np.mean([row.kept == is_good[row.doc_id] for row in rows if row.doc_id in is_good]) > 0.98
 
 
+REPORTS = (
+    queries.balanced_shards,
+    queries.near_duplicate_components,
+    queries.source_mix,
+    queries.packed_pieces,
+    queries.token_file_round_trip,
+    queries.predicted_languages,
+    queries.repeated_passages,
+    queries.quality_scores,
+    queries.quality_rule_verdicts,
+)
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_a_report_covers_odd_rows_and_text_that_is_not_utf8(spark, odd, vocabulary_path, tmp_path, report):
+    # These bytes are made up for the test: they are no UTF-8, which a Parquet file can hold all the same.
+    broken = F.concat(F.lit(b"\xff word \xc3" * 40).cast("string"), "text")
+    docs = odd.withColumn("text", F.when(F.col("doc_id") == 6, broken).otherwise(F.col("text")))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = report(spark, str(tmp_path)).collect()
+    assert_rows([row[:1] for row in rows if report is not queries.packed_pieces or row.start == 0], ODD_IDS)
+
+
 def test_the_command_line_saves_a_report(spark, sample, tmp_path):
     main(["balanced_shards", sample, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == read_documents(spark, sample).count()
