@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +56,8 @@ def _thawed(frozen: bytes) -> dict[str, pa.Array]:
     return {name: lists[name].flatten() for name in lists.schema.names}
 
 
-def _mail(bucket, block, first, shingles, details) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": bucket, "block": block, "first": first, "shingles": shingles, "details": details})
+def _mail(*columns: ArrayLike) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), names=["bucket", "block", "first", "shingles", "details"])
 
 
 def _inverted(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -73,6 +73,11 @@ def test_shared_shingles_come_rarest_first(spark):
     assert sets[0] == sets[1] == [min(sets[0]), common] and sets[3] == []
 
 
+def test_shingles_are_counted_and_handed_back_in_two_shuffles(spark, capsys):
+    shingle_sets.rare_first_sets(documents(spark, {1: "one text"}), 5).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.sets(st.integers(0, 30)), st.sets(st.integers(0, 30)))
 def test_the_suffix_filter_never_underestimates(left, right):
@@ -101,6 +106,10 @@ def test_odd_rows(odd):
     assert_passes_through(odd, kept)
 
 
+def test_a_table_of_blank_texts_links_nothing(spark):
+    assert_rows(JaccardJoin(documents(spark, {1: None, 2: "", 3: ""})).components(), [(n, 0, n) for n in (1, 2, 3)])
+
+
 def test_an_empty_table_gives_no_rows(empty):
     join = JaccardJoin(empty)
     assert join.components().isEmpty() and join.pairs().isEmpty()

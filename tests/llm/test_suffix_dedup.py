@@ -81,5 +81,10 @@ def test_odd_rows(odd, as_if_large):
     assert_passes_through(odd, remove_repeats(odd))
 
 
+def test_a_corpus_too_small_for_a_splitter(spark):
+    marked = mark_repeats(documents(spark, {1: "x" * 100, 2: "x" * 100}))
+    assert_rows(marked.select("doc_id", "removed.stop"), [(1, []), (2, [100])])
+
+
 def test_an_empty_table_gives_no_rows(empty):
     assert remove_repeats(empty).isEmpty()
