@@ -14,6 +14,7 @@ from fairweather.llm.jaccard import JaccardJoin
 from fairweather.llm.language import LanguageModel
 from fairweather.llm.mixing import Mixture, cycling_weights
 from fairweather.llm.packing import Packer
+from fairweather.llm.scratch import staged
 from fairweather.llm.signals import BASE_SIGNALS, text_signals
 from fairweather.llm.token_files import TokenFiles
 from fairweather.llm.tokens import Vocabulary, tokenize, tokenizer_file
@@ -31,7 +32,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
         sharding.same_text().alias("group"),
     )
-    return sharding.assign_shards(measured, 8, F.col("size"), F.col("group")).select(
+    return sharding.assign_shards(staged(measured), 8, F.col("size"), F.col("group")).select(
         "doc_id",
         "size",
         "text_crc32",
