@@ -73,7 +73,8 @@ def salted_join(
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
     spread = rows.join(busy, list(on), "left").withColumn("_salt", salt).drop("_salts")
     copies = table.join(busy, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    # Without the hint, Spark may still broadcast a table that is small only while it is compressed.
+    return spread.join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def without_keys_of(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:

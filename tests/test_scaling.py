@@ -52,6 +52,11 @@ def test_a_salted_join_spreads_even_exact_copies(as_if_large, skewed, labels):
     assert max(np.bincount([row.task for row in placed if row.key == "busy"])) < 600
 
 
+def test_a_salted_join_shuffles_however_small_the_table_seems(labels, capsys):
+    joined = salted_join(labels.select("key").limit(1), labels, ["key"])
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt", plan_of(joined, capsys))
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_table_rows(skewed, labels):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, labels, ["key"], "full")
