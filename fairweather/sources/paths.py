@@ -40,6 +40,13 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names_in(spark, folder) if name.startswith(prefix)]
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files in and below a folder, and their bytes."""
+    file_system, resolved = _resolve(spark, folder)
+    summary = file_system.getContentSummary(resolved)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it is there already."""
     file_system, resolved = _resolve(spark, path)

@@ -20,7 +20,7 @@ from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
 from fairweather.session import shuffle_partitions
 from fairweather.sources.files import WRITTEN_PARTITIONS_ONLY, no_rows, write_parquet
-from fairweather.sources.paths import as_uri, exists, make_folder, partition_values, read_text, write_text
+from fairweather.sources.paths import as_uri, exists, folder_size, make_folder, partition_values, read_text, write_text
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
@@ -28,6 +28,8 @@ UNDATED = "undated"
 _JOURNAL, _JOURNALLED_PERIODS = "_journal/rows", "_journal/periods.json"
 # Lets several tasks write a period even before it is so large that Spark splits it.
 _LANES_PER_PERIOD = 8
+# Below this size, opening a file costs more than reading it.
+_SMALL_FILE_BYTES = 1 << 20
 
 
 class KeyClashError(ValueError):
@@ -224,6 +226,19 @@ class Table:
         write_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}", "")
         write_parquet(nothing, f"{self.path}/{_JOURNAL}")
 
+    def _is_fragmented(self, period: str) -> bool:
+        """Whether a period's files are small, and over twice as many as rewriting it may leave."""
+        n_files, n_bytes = folder_size(self.spark, self._folder_of(period))
+        return n_files > 2 * max(shuffle_partitions(self.spark), _LANES_PER_PERIOD, n_bytes / _SMALL_FILE_BYTES)
+
+    def compact(self, periods: Sequence[str]) -> None:
+        """Rewrite those of ``periods`` that appends have left in many small files. Their rows stay the same.
+
+        A stream that follows the table's folder would take the rewritten rows for new ones.
+        """
+        if fragmented := sorted(filter(self._is_fragmented, self._stored_periods() & set(periods))):
+            self.replace_periods(self.read_to_write(fragmented), fragmented)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Replace all rows of an undated table. A run that fails before all are written leaves the earlier ones."""
         if self.dated_by:

@@ -3,7 +3,8 @@
 A watermark would drop late rows, and deduplicating without one would keep every event ever seen in the
 executors' state. So the distinct events go to an append-only ledger table instead. A batch reads the ledger's
 periods that it falls in once, keeps only the events of its own groups, and renews only those groups' summary
-rows. Periods are days unless the summary is monthly. Every step is safe to repeat.
+rows. Periods are days unless the summary is monthly, and are compacted once many batches have added files to
+them. Every step is safe to repeat.
 """
 
 from collections.abc import Callable, Mapping
@@ -41,6 +42,7 @@ def _keep_summary(
     def store(batch: DataFrame) -> None:
         with cached(deduplicate(batch), fill=False) as arrived, cached(arrived.select(group).distinct()) as touched:
             periods = summary.periods_of(touched.select("_group.*"))
+            ledger.compact(periods)
             earlier = lookup(ledger.read(periods).select("*", group), touched, ["_group"], "left_semi")
             with cached(earlier.drop("_group"), fill=False) as known:
                 new = without_keys_of(arrived, known, ledger.key)

@@ -127,6 +127,18 @@ def test_a_late_row_recomputes_only_its_own_group(landing, output, monkeypatch):
     assert_rows(months.select("city", "n_days"), [("Alba", 2), ("Alba", 1), ("Bel", 1)])
 
 
+def test_a_compacted_ledger_still_knows_every_event(landing, output, configure, tmp_path):
+    days = [reading(n, "Alba", date(2024, 5, n)) for n in range(1, 22)]
+    land(landing, "daily_feed", days[:20])
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    rollups.keep_monthly_scores(landing, output)
+    configure({"spark.sql.files.maxRecordsPerFile": "0"})
+    assert len(list(tmp_path.glob("output/city_days/period=*/part-*"))) == 20
+    land(landing, "daily_feed", days[10:])
+    assert_rows(rollups.keep_monthly_scores(landing, output).read().select("n_days"), [(21,)])
+    assert len(list(tmp_path.glob("output/city_days/period=*/part-*"))) == 2
+
+
 def test_a_better_record_replaces_the_stored_one_and_a_worse_does_not(landing, output):
     deliveries = [
         (record(2, "Alba", MAY, "historical", MAY, "10"), (2, 10.0)),

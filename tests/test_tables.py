@@ -77,6 +77,18 @@ def test_an_upsert_replaces_its_keys_and_leaves_other_periods_unwritten(spark, t
     assert table.read(["2024-06"]).inputFiles() == june
 
 
+def test_compacting_merges_small_files_and_leaves_tidy_periods_unwritten(spark, table, configure):
+    more = [(f"City {n}", MAY, n) for n in range(20)]
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    table.append(frame(spark, SCHEMA, more))
+    configure({"spark.sql.files.maxRecordsPerFile": "0"})
+    june = table.read(["2024-06"]).inputFiles()
+    table.compact(["2024-05", "2024-06", "1999-01"])
+    assert_rows(table.read(), STORED + more)
+    assert len(table.read(["2024-05"]).inputFiles()) == 1
+    assert table.read(["2024-06"]).inputFiles() == june
+
+
 def test_a_stop_while_folders_are_swapped_loses_no_row(spark, table, tmp_path, monkeypatch):
     def stop_halfway(*_):
         for part in tmp_path.glob("table/period=2024-05/part-*"):
