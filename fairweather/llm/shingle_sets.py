@@ -21,6 +21,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairweather.llm.buckets import by_bucket
 from fairweather.llm.documents import identity, text_bytes, text_or_empty
 from fairweather.llm.hashing import scrambled, shingle_hashes, word_hashes
 from fairweather.llm.ragged import as_binary, bounds_of, flat, owners, ranges, rebatched, run_bounds
@@ -141,12 +142,9 @@ def rare_first_sets(docs: DataFrame, width: int, min_shared_percent: int = 0) ->
     them. It is left empty if it would hold under ``min_shared_percent`` of the set.
     """
     texts = repeatable(docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")))
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes(texts) / _BLOCK_BYTES))
-    return (
-        texts.select("*", *identity(), F.monotonically_increasing_id().alias("row"))
-        .mapInArrow(partial(_ask, width=width, buckets=buckets), _MAIL)
-        .groupBy("bucket")
-        .applyInArrow(lambda mail: _answer(mail, buckets), _MAIL)
-        .groupBy("block")
-        .applyInArrow(lambda mail: _hand_out(mail, min_shared_percent), _SETS)
-    )
+    n_bytes = text_bytes(texts)
+    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / _BLOCK_BYTES))
+    numbered = texts.select("*", *identity(), F.monotonically_increasing_id().alias("row"))
+    questions = numbered.mapInArrow(partial(_ask, width=width, buckets=buckets), _MAIL)
+    answers = by_bucket(questions, "bucket", n_bytes).applyInArrow(lambda mail: _answer(mail, buckets), _MAIL)
+    return by_bucket(answers, "block", n_bytes).applyInArrow(lambda mail: _hand_out(mail, min_shared_percent), _SETS)

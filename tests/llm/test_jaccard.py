@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairweather.llm import shingle_sets
+from fairweather.llm import buckets, shingle_sets
 from fairweather.llm.components import connected_components
 from fairweather.llm.jaccard import JaccardJoin, most_overlap
 from tests.llm import brute_force
@@ -30,6 +30,7 @@ def tangled_texts():
 
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (45, 2)])
 def test_components_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, percent, width):
+    monkeypatch.setattr(buckets, "TEXT_BYTES_PER_TASK", 20_000)
     monkeypatch.setattr(shingle_sets, "_BLOCK_BYTES", 10_000)
     texts = tangled_texts()
     lowest = brute_force.components(texts, brute_force.links(texts, percent, width))
