@@ -16,11 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairweather.llm.buckets import by_bucket
 from fairweather.llm.documents import WORD, boxed, identity, once, text_or_empty, unboxed
 from fairweather.llm.ragged import as_binary, flat, run_bounds
 from fairweather.llm.scratch import repeatable, staged
 from fairweather.llm.suffix_runs import RUN, SPAN, SuffixOrder
-from fairweather.operators.joins import lookup
+from fairweather.operators.joins import lookup, salted_join
 from fairweather.operators.ranking import ranked
 from fairweather.session import shuffle_partitions
 
@@ -28,14 +29,20 @@ BUCKET_SUFFIXES = 4_000_000
 # Bounds the broadcast splitters, of about 150 bytes each. Beyond that many buckets, the buckets grow instead.
 _MOST_BUCKETS = 1 << 20
 _SAMPLES_PER_BUCKET = 32
+# Under 100 MB in memory, even if each span is in a document of its own.
+_MOST_BROADCAST_SPANS = 500_000
 _KEY = ["id_key", "text_key"]
 _PARCELS = "bucket bigint, runs binary, text binary, settled binary"
+_SPANS = ", ".join(f"{name} bigint" for name in SPAN.names)
 
 
-def _splitters(texts: DataFrame, order: SuffixOrder, bucket_suffixes: int) -> np.ndarray:
-    """The keys of suffixes that lie about a bucket apart, from a sample that Spark sorts."""
-    n_suffixes = F.length("text") - order.length + 1
-    total = texts.agg(F.sum(n_suffixes)).first()[0] or 0
+def _n_suffixes(order: SuffixOrder) -> Column:
+    return F.length("text") - order.length + 1
+
+
+def _splitters(texts: DataFrame, order: SuffixOrder, total: int, bucket_suffixes: int) -> np.ndarray:
+    """The keys of those of the ``total`` suffixes that lie about a bucket apart, from a sample that Spark sorts."""
+    n_suffixes = _n_suffixes(order)
     buckets = min(max(shuffle_partitions(texts.sparkSession), math.ceil(total / bucket_suffixes)), _MOST_BUCKETS)
     gap = math.ceil(max(total, 1) / (buckets * _SAMPLES_PER_BUCKET))
     phase = F.pmod(F.xxhash64(*_KEY), F.lit(gap))
@@ -100,6 +107,16 @@ def _merged(spans: DataFrame) -> DataFrame:
     return joined.groupBy(*_KEY).agg(F.sort_array(F.collect_list(span)).alias("removed"))
 
 
+def _with_removed(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Join each row to its spans. Texts made from one template have equal spans, which take no room on disk.
+
+    It is therefore their number, and not the size of their files, that allows a broadcast.
+    """
+    n_spans = removed.agg(F.sum(F.size("removed"))).first()[0] or 0
+    join = lookup if n_spans <= _MOST_BROADCAST_SPANS else salted_join
+    return join(rows, removed, _KEY, "left")
+
+
 def mark_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
     """Add ``removed``: the maximal spans of UTF-8 bytes, ``start`` to before ``stop``, that repeat earlier text.
 
@@ -116,15 +133,11 @@ def mark_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = BUCK
     order = SuffixOrder(length)
     texts = repeatable(docs.select(*identity(), text_or_empty().cast("binary").alias("text")))
     texts = texts.where(F.length("text") >= length)
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, order, bucket_suffixes))
-    spans = (
-        texts.mapInArrow(lambda batches: _parcels(batches, order, splitters), _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda parcels: _sort_bucket(parcels, order, splitters), ", ".join(f"{name} bigint" for name in SPAN.names)
-        )
-    )
-    marked = lookup(docs.select(boxed(), *identity()), staged(_merged(spans)), _KEY, "left")
+    total = texts.agg(F.sum(_n_suffixes(order))).first()[0] or 0
+    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, order, total, bucket_suffixes))
+    routed = texts.mapInArrow(lambda batches: _parcels(batches, order, splitters), _PARCELS)
+    spans = by_bucket(routed, "bucket", total).applyInArrow(lambda rows: _sort_bucket(rows, order, splitters), _SPANS)
+    marked = _with_removed(docs.select(boxed(), *identity()), staged(_merged(spans)))
     return unboxed(marked, removed=F.coalesce("removed", F.array()))
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairweather.llm import suffix_runs
+from fairweather.llm import buckets, suffix_dedup, suffix_runs
 from fairweather.llm.multikey import sorted_ranks
 from fairweather.llm.ragged import owners, ranges, words_at_every_byte
 from fairweather.llm.suffix_dedup import kept_bytes, kept_text, mark_repeats, remove_repeats
@@ -41,6 +42,7 @@ def repetitive_texts():
 
 @pytest.mark.parametrize(("length", "bucket_suffixes"), [(100, 10**6), (100, 400), (13, 1500), (1, 5000)])
 def test_spans_equal_those_of_a_scan_over_every_window(spark, as_if_large, monkeypatch, length, bucket_suffixes):
+    monkeypatch.setattr(buckets, "TEXT_BYTES_PER_TASK", 8000)
     monkeypatch.setattr(suffix_runs, "_SCAN_BYTES", 700)
     monkeypatch.setattr(suffix_runs, "_RUN_BYTES", 5000)
     monkeypatch.setattr(suffix_runs, "_SUFFIXES_AT_ONCE", 1000)
@@ -59,8 +61,16 @@ def test_the_copies_of_one_suffix_are_spread_over_buckets():
     [runs] = order.cut(docs)
     counts = runs.records["count"]
     splitters = np.sort(order.keys(runs.part(owners(counts), ranges(0, counts), 1)))[29:60:30].copy()
-    _, buckets = order.route(runs, splitters, splitters.view(order.key)["token"])
-    assert np.bincount(buckets).tolist() == [30, 30, 30]
+    _, routed_to = order.route(runs, splitters, splitters.view(order.key)["token"])
+    assert np.bincount(routed_to).tolist() == [30, 30, 30]
+
+
+def test_many_spans_are_not_broadcast_for_being_small_on_disk(spark, monkeypatch, capsys):
+    monkeypatch.setattr(suffix_dedup, "_MOST_BROADCAST_SPANS", 1)
+    marked = mark_repeats(documents(spark, dict.fromkeys(range(3), "x" * 100)))
+    marked.explain()
+    assert re.search(r"SortMergeJoin .*_salt", capsys.readouterr().out)
+    assert_rows(marked.select("doc_id", "removed.stop"), [(0, []), (1, [100]), (2, [100])])
 
 
 def test_removing_keeps_the_first_occurrence_and_drops_emptied_documents(spark):
