@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fairweather.llm.documents import boxed, decodable_text, unboxed, uniform
 from fairweather.llm.features import BATCH_BYTES, N_FEATURES, SparseRows, code_points, ngram_counts
 from fairweather.llm.ftrl import Featurizer, Training, bounded_sample, fit, logits_of, softmax
+from fairweather.llm.model_files import load_model, save_model
 from fairweather.llm.ragged import rebatched
 from fairweather.llm.scratch import staged
 
@@ -120,6 +121,17 @@ class LanguageModel:
         labels = np.array([languages.index(row.lang) for row in rows], int)
         return cls(languages, idf, weights, best_temperature(logits, labels))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``."""
+        details = {"languages": self.languages, "temperature": self.temperature}
+        save_model(spark, path, "language", np.vstack([self.idf, self.weights]), details)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a model that ``save`` wrote."""
+        lines, details = load_model(spark, path, "language")
+        return cls(tuple(details["languages"]), lines[0], lines[1:], details["temperature"])
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, its calibrated probability, from the whole ``text`` and nothing else.
 

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.llm.documents import WORD, boxed, decodable_text, text_or_empty, unboxed, words
 from fairweather.llm.features import SparseRows, cells, code_points, counted, ngram_counts, summed
 from fairweather.llm.ftrl import Training, bounded_sample, fit, logits_of
 from fairweather.llm.hashing import scrambled, shingle_hashes, word_hashes
+from fairweather.llm.model_files import load_model, save_model
 from fairweather.llm.ragged import owners, run_bounds
 from fairweather.llm.scratch import staged
 from fairweather.llm.signals import Signals, text_signals
@@ -172,6 +173,16 @@ class QualityModel:
         shares = zip(labellers, label_model.good_when_fired().tolist(), strict=True)
         return cls(weights, {each.name: share if each.says_good else 1 - share for each, share in shares})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``."""
+        save_model(spark, path, "quality", self.weights, {"accuracies": self.accuracies})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read a model that ``save`` wrote."""
+        weights, details = load_model(spark, path, "quality")
+        return cls(weights, details["accuracies"])
+
     def predict(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is good, and ``kept``, true from ``min_score`` on.
 

@@ -61,6 +61,14 @@ def test_unseen_texts_are_recognised_by_their_text_alone(spark, model):
     assert 0.9 < np.mean([row.score for row in rows]) < 1
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    unseen = labelled(spark, range(1000, 1030))
+    assert_rows(LanguageModel.load(spark, f"{tmp_path}/model").predict(unseen), model.predict(unseen))
+    with pytest.raises(FileNotFoundError, match="no complete language model"):
+        LanguageModel.load(spark, str(tmp_path))
+
+
 def test_the_lasso_penalty_zeroes_weights(spark, model):
     sparse = LanguageModel.train(labelled(spark, range(300)), Training(l1=0.5))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2

@@ -105,6 +105,13 @@ def test_the_classifier_tells_unseen_junk_from_prose(spark, classifier):
     assert classifier.accuracies["many_symbols"] > 0.9
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
+    classifier.save(spark, f"{tmp_path}/model")
+    loaded, unseen = QualityModel.load(spark, f"{tmp_path}/model"), documents(spark, mixed_corpus(range(1000, 1020)))
+    assert_rows(loaded.predict(unseen), classifier.predict(unseen))
+    assert loaded.accuracies == classifier.accuracies
+
+
 def test_a_single_sentence_gets_the_votes_of_a_long_text(spark):
     voted = with_votes(documents(spark, enumerate(["Yes.", prose(0, 7), prose(0, 300)])), STANDARD_LABELLERS)
     all_in_favour = sum(labeller.says_good << bit for bit, labeller in enumerate(STANDARD_LABELLERS))
