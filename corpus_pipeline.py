@@ -1,11 +1,12 @@
 """From raw documents to packed training sequences, in five stages of ``fairweather.llm``.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-the columns of the documents table and drop any other. How each treats nulls, empty and long texts, ties and
-repeated rows is stated by the operator that it calls. An empty table passes through all stages.
+the columns of the documents table. Any other column is dropped, whatever its name. Texts of any length count in
+full, and an empty table passes through all stages.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,39 +17,57 @@ from fairweather.llm.language import LanguageModel
 from fairweather.llm.mixing import Mixture, cycling_weights
 from fairweather.llm.packing import Packer
 from fairweather.llm.queries import TOKENIZER
-from fairweather.llm.scratch import staged
+from fairweather.llm.scratch import resumed
 from fairweather.llm.suffix_dedup import remove_repeats
 from fairweather.llm.tokens import Vocabulary, tokenizer_file
-from fairweather.session import build_session
+from fairweather.session import build_session, new_work_folder
+from fairweather.sources.paths import as_uri, read_text, write_text
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those more likely than not to be in one of them.
 
-    Texts that are null or have no letter go. A null ``lang`` is no reason to go.
+    Texts that are null, empty or without a letter go. A null in any other column, ``lang`` included, is no reason to
+    go. A score of exactly a half is enough, and repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return LanguageModel.train(docs).accepted(docs, min_score=0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies, near copies and repeated rows."""
+    """Keep the document with the smallest id of each group of copies, near copies and repeated rows.
+
+    Null ids come last, and a tie between equal ids goes by a checksum of the text. Null, empty and blank texts are
+    near no other document, and stay. Nulls in other columns pass through.
+    """
     return JaccardJoin(docs.select(*DOCUMENT_COLUMNS), percent=80, width=5).deduplicated()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 100 bytes or more that occurred earlier. A document that loses all its words goes."""
+    """Cut out every passage of 100 bytes or more that occurred earlier. A document that loses all its words goes.
+
+    Null and empty texts stay as they are, as do nulls in other columns. Null ids come last, and a tie between equal
+    ids goes by a checksum of the text. Repeated rows are one document, and are all cut alike.
+    """
     return remove_repeats(docs.select(*DOCUMENT_COLUMNS), length=100)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a shuffled mix of the same size in which sources weigh 1, 2, 3 in turn: up to three rows per document."""
+    """Draw a shuffled mix of the same size in which sources weigh 1, 2, 3 in turn: up to three rows per document.
+
+    Null is the last source. Null and empty texts use none of its budget, and rows with other nulls take part like
+    any. Repeated rows each count, and a tie in the draw goes by id.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return Mixture(docs, cycling_weights(docs, (1, 2, 3)), share=1.0, max_epochs=3).documents().drop("epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1024 tokens: one row per piece, with its ``ids`` and their checksum."""
+    """Pack every row into sequences of 1024 tokens: one row per piece, with its ``ids`` and their checksum.
+
+    A null or empty text is just the end id, and a null id stays null. Repeated rows are packed as often as they
+    occur, and pieces of equal length in the order of the input.
+    """
     packer = Packer(Vocabulary.load(spark, tokenizer_file(TOKENIZER), end_id=0), capacity=1024)
     return packer.pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -62,17 +81,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``. Each result is written as Parquet and read again."""
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, with the stages' results kept in the folder ``work``. Those that are there are not computed again.
+
+    A work folder belongs to one input folder, whose documents must not change between the attempts.
+    """
+    source, record = as_uri(spark, sf_dir), f"{work}/input.txt"
+    if not (earlier := read_text(spark, record)):
+        write_text(spark, record, source)
+    elif earlier != source:
+        raise ValueError(f"{work} holds the work on {earlier}, not on {source}.")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = resumed(spark, f"{work}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``<sf_dir>/documents.parquet``. Each result is written as Parquet and read again."""
+    return resume(spark, sf_dir, new_work_folder(spark, "pipeline"))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a failed run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output, compression="zstd")
+    session = build_session()
+    pieces = resume(session, arguments.data, arguments.work) if arguments.work else run(session, arguments.data)
+    pieces.write.parquet(arguments.output, compression="zstd")

@@ -1,20 +1,25 @@
 """Intermediate results in the shared folder, where they survive the loss of any executor."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.session import new_work_folder
+from fairweather.sources.paths import exists, names_in, touch
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COMPLETE = "_COMPLETE"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table, or to the new folder ``path``, and read them back.
 
     Spark is asked to free the shuffle files behind them at once. It would otherwise keep those of all steps
     until it happens to collect its garbage.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, "corpus")
+    path = path or new_work_folder(spark, "corpus")
     earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
@@ -24,6 +29,20 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def resumed(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute``, stored below ``folder``. It is not called if an earlier run got that far.
+
+    Every attempt writes a folder of its own, so what a failed one left behind is never read.
+    """
+    for attempt in names_in(spark, folder):
+        if exists(spark, f"{folder}/{attempt}/{_COMPLETE}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    rows = staged(compute(), path)
+    touch(spark, f"{path}/{_COMPLETE}")
+    return rows
+
+
 def repeatable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that gives a retried task the same rows in the same order.
 

@@ -166,6 +166,26 @@ def test_the_pipeline_takes_odd_rows(spark, odd, vocabulary_path):
     assert {row.doc_id for row in pieces} == {row.doc_id for row in mixed} == {4, 5, 6, None}
 
 
+def test_the_pipeline_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    pq.write_table(arrow_table(DOCUMENTS, ODD_ROWS[:3]), tmp_path / "documents.parquet")
+
+    def without_first(spark, docs, folder):
+        return docs.orderBy("doc_id").offset(1)
+
+    def broken(*_):
+        raise ConnectionError("planned failure")
+
+    def attempt(*stages, folder=str(tmp_path)):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("one", "two"), stages, strict=True)))
+        return corpus_pipeline.resume(spark, folder, f"{tmp_path}/work")
+
+    with pytest.raises(ConnectionError):
+        attempt(without_first, broken)
+    assert_rows(attempt(broken, without_first), ODD_ROWS[2:3])
+    with pytest.raises(ValueError, match="holds the work on"):
+        attempt(broken, broken, folder=f"{tmp_path}/other")
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3]])
 def test_the_pipeline_may_be_left_with_nothing(spark, vocabulary_path, tmp_path, rows):
     pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
