@@ -102,16 +102,20 @@ class JaccardJoin:
             .drop("prefix", "n_shared", "place")
         )
 
-    def _may_match(self) -> Column:
-        """The length and positional filters between a posting and the ``other_size`` and ``other_reach`` beside it."""
-        size, other_size = F.col("size"), F.col("other_size")
-        by_length = 100 * F.least(size, other_size) >= self._percent * F.greatest(size, other_size)
-        return by_length & (other_size <= F.col("reach")) & (size <= F.col("other_reach"))
+    def _may_match(self, smallest: Column, largest: Column) -> Column:
+        """The length and positional filters between a posting and sets whose reach is at most ``other_reach``.
+
+        False only if no such set with a size from ``smallest`` to ``largest`` can pass them.
+        """
+        size = F.col("size")
+        by_length = (100 * largest >= self._percent * size) & (100 * size >= self._percent * smallest)
+        return by_length & (smallest <= F.col("reach")) & (size <= F.col("other_reach"))
 
     def _candidates(self, matches: DataFrame) -> DataFrame:
         """Each pair that passes the filters once, with the rarest ``token`` that it was matched on."""
+        other_size = F.col("other_size")
         return (
-            matches.where((F.col("node") != F.col("other")) & self._may_match())
+            matches.where((F.col("node") != F.col("other")) & self._may_match(other_size, other_size))
             .groupBy(F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right"))
             .agg(F.min("token").alias("token"))
         )
@@ -137,11 +141,17 @@ class JaccardJoin:
             "token", "rival", "other", "other_size", "other_reach"
         )
         summaries = others.groupBy("token", "rival").agg(
-            F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+            F.min("other_size").alias("smallest"),
+            F.max("other_size").alias("largest"),
+            F.max("other_reach").alias("other_reach"),
+        )
+        probes = (
+            lookup(postings, summaries, ["token"])
+            .where((F.col("rival") < F.col("component")) & self._may_match(F.col("smallest"), F.col("largest")))
+            .drop("smallest", "largest", "other_reach")
         )
-        probes = lookup(postings, summaries, ["token"]).where((F.col("rival") < F.col("component")) & self._may_match())
         # Either side may be the large one here, which is left to Spark's splitting of skewed joins.
-        return self._candidates(probes.drop("other_size", "other_reach").join(others.hint("merge"), ["token", "rival"]))
+        return self._candidates(probes.join(others.hint("merge"), ["token", "rival"]))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that pass the suffix filter, with their ``overlap``, ``union`` and whether ``linked``."""

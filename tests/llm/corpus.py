@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Mapping
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,24 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(words)
 
 
+def articles_with_footers() -> dict[int, str]:
+    """Six articles in three versions each, one article for every order of the versions.
+
+    The versions have 100, 124 and 132 shingles: bare, with a footer that all articles share, and with a postscript
+    before that footer. At 80 percent, the shortest and the longest are linked only through the middle one.
+    """
+
+    def words(stem: str, count: int) -> str:
+        return " ".join(f"{stem}{n}" for n in range(count))
+
+    footer, texts = words("footer", 24), []
+    for n, order in enumerate(permutations(range(3))):
+        article, postscript = words(f"article{n}w", 104), words(f"postscript{n}w", 8)
+        versions = [article, f"{article} {footer}", f"{article} {postscript} {footer}"]
+        texts += [versions[place] for place in order]
+    return dict(enumerate(texts))
+
+
 def documents(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[tuple]) -> DataFrame:
     """A documents table from texts by id, or from pairs of id and text."""
     pairs = texts.items() if isinstance(texts, Mapping) else texts

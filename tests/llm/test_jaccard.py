@@ -10,7 +10,7 @@ from fairweather.llm import buckets, shingle_sets
 from fairweather.llm.components import connected_components
 from fairweather.llm.jaccard import JaccardJoin, most_overlap
 from tests.llm import brute_force
-from tests.llm.corpus import assert_passes_through, documents, edited, prose
+from tests.llm.corpus import articles_with_footers, assert_passes_through, documents, edited, prose
 from tests.support import assert_rows, frame
 
 
@@ -38,6 +38,13 @@ def test_components_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, pe
     assert_rows(JaccardJoin(documents(spark, texts), percent, width).components(), expected)
 
 
+def test_a_short_member_does_not_hide_the_links_of_its_group_in_any_row_order(spark):
+    texts = articles_with_footers()
+    lowest = brute_force.components(texts, brute_force.links(texts))
+    assert lowest == {n: n - n % 3 for n in texts}
+    assert_rows(JaccardJoin(documents(spark, texts)).components().drop("n_shingles"), lowest.items())
+
+
 def test_pairs_and_memberships_hold_every_link(spark):
     texts = tangled_texts()
     links, join = brute_force.links(texts), JaccardJoin(documents(spark, texts))
