@@ -17,7 +17,7 @@ from fairweather.llm.cli import main
 from fairweather.llm.documents import DOCUMENTS, read_documents
 from fairweather.llm.scratch import staged
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_IDS, ODD_ROWS
+from tests.llm.corpus import ODD_IDS, ODD_ROWS, articles_with_footers, documents
 from tests.support import arrow_table, assert_matches_sql, assert_rows, sample_folder
 
 
@@ -190,3 +190,10 @@ def test_the_pipeline_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypa
 def test_the_pipeline_may_be_left_with_nothing(spark, vocabulary_path, tmp_path, rows):
     pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_pipeline_keeps_one_of_near_copies_whose_lengths_differ_widely(spark, tmp_path):
+    texts = articles_with_footers()
+    firsts = set(brute_force.components(texts, brute_force.links(texts)).values())
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), str(tmp_path))
+    assert_rows(kept.select("doc_id", "text"), [(n, texts[n]) for n in firsts])
