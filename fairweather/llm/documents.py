@@ -1,5 +1,6 @@
 """The documents table, and the conventions about its rows that all corpus operators share."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,11 @@ def decodable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z lower-cased, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words(text: Column) -> Column:
     """The array of a text's words."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.llm import cascade, sharding, suffix_dedup
+from fairweather.llm.decontamination import Limits, mark_leaks, read_benchmark
+from fairweather.llm.divergence import SourceAudit
 from fairweather.llm.documents import read_documents, text_or_empty, words
 from fairweather.llm.jaccard import JaccardJoin
 from fairweather.llm.language import LanguageModel
@@ -16,6 +18,7 @@ from fairweather.llm.mixing import Mixture, cycling_weights
 from fairweather.llm.packing import Packer
 from fairweather.llm.scratch import staged
 from fairweather.llm.signals import BASE_SIGNALS, text_signals
+from fairweather.llm.spelling import spelling_variants
 from fairweather.llm.token_files import TokenFiles
 from fairweather.llm.tokens import Vocabulary, tokenize, tokenizer_file
 from fairweather.llm.weak_labels import QualityModel
@@ -115,3 +118,26 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = cascade.apply_rules(measured(docs), cascade.standard_rules(stored), measured(cascade.sample_of(docs)))
     too_short, repeated_phrases = cascade.base_rules(stored).values()
     return judged.select("doc_id", *BASE_SIGNALS, (too_short | repeated_phrases).alias("base_failed"), "kept")
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated word of seven or more letters, and the ten times more frequent one that it misspells."""
+    return spelling_variants(read_documents(spark, folder), min_length=7, min_count=2, ratio=10)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source lies from each other one of its language, and the ten terms that it overuses most."""
+    return SourceAudit(read_documents(spark, folder), min_documents=10).report(limit=10)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document leaks of ``<folder>/benchmark.parquet``: ten words of an item in a row, or a shorter item."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return mark_leaks(docs, read_benchmark(spark, folder), Limits(length=10, percent=100)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

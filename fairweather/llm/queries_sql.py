@@ -58,3 +58,79 @@ BASE_SIGNALS = rf"""
         len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
         n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
     FROM split LEFT JOIN repeats USING (doc_id)"""
+
+LOWERED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+LETTER_RUNS = rf"regexp_extract_all({LOWERED_TEXT}, '[a-z\x{{C0}}-\x{{FF}}]+')"
+
+
+def spelling_groups(occurrences: str) -> str:
+    """The groups of the ``word`` of each of the ``occurrences``. Near words are found by deleting each letter."""
+    return f"""
+    WITH RECURSIVE counts AS MATERIALIZED (
+        SELECT word, count(*) AS n FROM {occurrences} WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
+    cuts AS MATERIALIZED (
+        SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+        FROM (SELECT word, unnest(range(length(word))) AS place FROM counts)),
+    shortened AS (SELECT word, rest FROM cuts WHERE rest IN (SELECT word FROM counts)),
+    near(word, other) AS (
+        SELECT a.word, b.word FROM cuts a JOIN cuts b USING (place, rest) WHERE a.word <> b.word
+        UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened),
+    best AS (
+        SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+        FROM near JOIN counts ON counts.word = other GROUP BY near.word),
+    forms AS MATERIALIZED (
+        SELECT word, n, coalesce(n_near, 0) AS n_near, CASE WHEN other_n >= 10 * n THEN other END AS form,
+            CASE WHEN other_n >= 10 * n THEN other_n END AS form_n
+        FROM counts LEFT JOIN best USING (word)),
+    rooted(word, root) AS (
+        SELECT word, word FROM forms WHERE form IS NULL
+        UNION ALL SELECT forms.word, root FROM forms JOIN rooted ON form = rooted.word)
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN rooted USING (word)"""
+
+
+SPELLING_GROUPS = spelling_groups(f"(SELECT unnest({LETTER_RUNS}) AS word FROM documents)")
+
+SOURCE_DIVERGENCE = rf"""
+    WITH docs AS MATERIALIZED (
+        SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+            regexp_extract_all({LOWERED_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents),
+    uses AS MATERIALIZED (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+    kept AS (SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+    sources AS (SELECT DISTINCT lang, source FROM docs),
+    counts AS (
+        SELECT lang, source, term, lang_n, count(doc) AS n
+        FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+    shares AS MATERIALIZED (
+        SELECT lang, source, term, n, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER own AS p,
+            1 + 1000000000::HUGEINT * (lang_n + 2) // sum(lang_n + 2) OVER own AS q
+        FROM counts WINDOW own AS (PARTITION BY lang, source)),
+    parts(lang, source, part, item, amount) AS (
+        SELECT lang, a.source, 'pair', b.source, 0 FROM sources a JOIN sources b USING (lang)
+        UNION ALL SELECT lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // (a.p + b.p)
+            FROM shares a JOIN shares b USING (lang, term)
+        UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q)
+    SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+    FROM (SELECT lang, source, part, item, sum(amount)::BIGINT AS value FROM parts GROUP BY ALL)
+    WHERE part = 'term' OR item <> source QUALIFY part = 'pair' OR rank <= 10"""
+
+_ITEM_WORDS = rf"regexp_extract_all({LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_LEAKS = f"""
+    WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_ITEM_WORDS} AS words FROM documents),
+    windows AS MATERIALIZED (
+        SELECT item, width,
+            unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+        FROM (SELECT item_id::VARCHAR AS item, {_ITEM_WORDS} AS words, least(len(words), 10) AS width FROM benchmark)
+        WHERE width > 0),
+    phrases AS (
+        SELECT doc, unnest(range(1, len(words) - width + 2)) AS place,
+            unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+        FROM docs, (SELECT DISTINCT width FROM windows)),
+    leaks AS (
+        SELECT doc, count(DISTINCT hit) AS hits, list_sort(list_distinct(list(item))) AS items
+        FROM (SELECT doc, item, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (phrase))
+        GROUP BY doc)
+    SELECT doc_id, len(words) AS n_words, coalesce(hits, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM docs LEFT JOIN leaks USING (doc)"""

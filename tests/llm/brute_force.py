@@ -1,9 +1,10 @@
 """Slow and plain versions of the corpus operators, to compare them with."""
 
+import math
 import re
 import string
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
 from itertools import combinations
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -69,3 +70,84 @@ def base_signals(text: str | None) -> tuple[int, int, int, int, int]:
     repeated = {at + step for at, phrase in enumerate(phrases) if times[phrase] > 1 for step in range(5)}
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", (text or "").translate(_LOWER_CASE))
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    shorter, longer = sorted((one, other), key=len)
+    if len(shorter) == len(longer):
+        return sum(map(str.__ne__, one, other)) == 1
+    return len(longer) == len(shorter) + 1 and shorter in (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+
+
+def spelling_groups(counts: Mapping[str, int], ratio: int = 10) -> list[tuple]:
+    """Word, form, root, count, number of near words and the form's count."""
+    near, forms = {word: [] for word in counts}, {}
+    for one, other in combinations(counts, 2):
+        if one_edit_apart(one, other):
+            near[one].append(other)
+            near[other].append(one)
+    for word, others in near.items():
+        dominant = [other for other in others if counts[other] >= ratio * counts[word]]
+        forms[word] = min(dominant, key=lambda other: (-counts[other], other), default=None)
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items()]
+
+
+def source_divergence(rows: Iterable[tuple], min_documents: int = 10, limit: int = 10) -> list[tuple]:
+    """The report on rows of the documents table."""
+    uses, documents, report = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter), []
+    for _, text, lang, source, _ in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER_CASE))
+        uses[lang or ""][source or ""].update(terms)
+        documents[lang or ""].update(set(terms))
+
+    def shares(counts: Counter, kept: list[str]) -> list[int]:
+        total = sum(counts[term] + 2 for term in kept)
+        return [1 + 10**9 * (counts[term] + 2) // total for term in kept]
+
+    def distance(p: int, q: int) -> int:
+        return (p - q) ** 2 // (p + q)
+
+    for lang, sources in uses.items():
+        kept = [term for term, n in documents[lang].items() if n >= min_documents]
+        own = {source: shares(counts, kept) for source, counts in sources.items()}
+        overall = shares(sum(sources.values(), Counter()), kept)
+        for source, counts in sources.items():
+            pairs = [(-sum(map(distance, own[source], own[other])), other) for other in sources if other != source]
+            terms = [(-distance(p, q), term) for term, p, q in zip(kept, own[source], overall) if counts[term] and p > q]
+            for part, items in (("pair", sorted(pairs)), ("term", sorted(terms)[:limit])):
+                report += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(items, 1)]
+    return report
+
+
+def leaks(texts: Iterable[str | None], items: Iterable[tuple], length: int = 10, percent: int = 100) -> list[tuple]:
+    """For each text its number of words, of hit words, the byte spans of their runs, and the ids of leaked items."""
+
+    def found_in(text: str | None) -> list[re.Match]:
+        return list(re.finditer(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
+
+    windows, result = defaultdict(set), []
+    for item_id, text in items:
+        if spelt := [word[0] for word in found_in(text)]:
+            width = min(length, math.ceil(len(spelt) * percent / 100))
+            for at in range(len(spelt) - width + 1):
+                windows[tuple(spelt[at : at + width])].add(item_id)
+    widths = set(map(len, windows))
+    for found in map(found_in, texts):
+        spelt, hit, ids, spans = tuple(word[0] for word in found), set(), set(), []
+        for width in widths:
+            for at in range(len(spelt) - width + 1):
+                if spelt[at : at + width] in windows:
+                    hit.update(range(at, at + width))
+                    ids |= windows[spelt[at : at + width]]
+        for at in sorted(hit):
+            spans.append((spans.pop()[0] if at - 1 in hit else found[at].start(), found[at].end()))
+        result.append((len(found), len(hit), spans, sorted(map(str, ids - {None}))))
+    return result

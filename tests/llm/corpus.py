@@ -18,7 +18,8 @@ SYLLABLES = {
 # Names that the operators give to columns of their own, on the way or in their results.
 CLASHING_NAMES = (
     "document size group shard slot id_key text_key row pool draw copies epoch place removed score kept lang_pred "
-    "logits rejected_by simhash ids start rank running_total _slice _group _salt words votes weight target"
+    "logits rejected_by simhash ids start rank running_total _slice _group _salt words votes weight target "
+    "word n run node form root term part item value found items n_words n_hit earlier_items"
 ).split()
 
 
@@ -77,6 +78,8 @@ ODD_ROWS = [
     (None, None, None, None, None),
     (-(2**63), "12 34 \0 😀", "aa", "web", 9),
 ]
+# Longer than any batch that a task works on.
+HUGE_TEXT = f"{prose(5, 12_000)}\n" * 100
 ODD_IDS = [(row[0],) for row in ODD_ROWS]
 
 

@@ -29,7 +29,7 @@ def folder():
 @pytest.fixture(scope="module")
 def database(folder):
     connection = duckdb.connect()
-    for name in ("documents", "labels"):
+    for name in ("documents", "labels", "benchmark"):
         connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
     return connection
 
@@ -55,6 +55,18 @@ def test_near_duplicate_components_match_the_sql(spark, folder, database):
     assert_matches_sql(queries.near_duplicate_components(spark, folder), database, queries_sql.JACCARD_COMPONENTS)
 
 
+def test_spelling_groups_match_the_sql(spark, folder, database):
+    assert_matches_sql(queries.spelling_groups(spark, folder), database, queries_sql.SPELLING_GROUPS)
+
+
+def test_source_divergence_matches_the_sql(spark, folder, database):
+    assert_matches_sql(queries.source_divergence(spark, folder), database, queries_sql.SOURCE_DIVERGENCE)
+
+
+def test_benchmark_leaks_match_the_sql(spark, folder, database):
+    assert_matches_sql(queries.benchmark_leaks(spark, folder), database, queries_sql.BENCHMARK_LEAKS)
+
+
 def test_source_targets_match_the_sql(spark, folder, database):
     mix = queries.source_mix(spark, folder)
     assert_matches_sql(mix.select("doc_id", "size", "source_size", "target"), database, queries_sql.SOURCE_TARGETS)
