@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fairweather.functions.labels import EXCELLENT_FROM, score_text
 from fairweather.functions.preference import DEFAULT_PREFERENCES, SETTINGS, Preferences
 from fairweather.operators import dashboard, snapshots, star
 from fairweather.operators.cities import city_list
+from fairweather.operators.feed import archive_as_history
 from fairweather.operators.observations import typed_records
 from fairweather.operators.responses import DAYS_BACK
 from fairweather.plans import (
@@ -31,13 +33,15 @@ from fairweather.plans import (
     warehouse,
 )
 from fairweather.plans.history import cold_storage, history_table, import_archive, move_old_rows
+from fairweather.plans.response_cache import REQUESTS, ResponseCache
 from fairweather.queries.catalog import QUERIES
 from fairweather.schemas import SOURCES
 from fairweather.session import build_session
+from fairweather.sources.catalog import BUCKETS, superseded_folders
 from fairweather.sources.datasets import read_dataset
-from fairweather.sources.files import deliver, write_csv, write_json, write_parquet
+from fairweather.sources.files import deliver, read_csv, write_csv, write_json, write_parquet
 from fairweather.sources.snapshots import ARRIVAL, SnapshotFolder
-from fairweather.sources.tables import GRAINS, Table
+from fairweather.sources.tables import GRAINS, ShardedTable, Table
 from fairweather.streaming import feed, rollups
 from fairweather.streaming.landing import Landing
 
@@ -86,6 +90,20 @@ def run_extract(spark: SparkSession, args: Namespace) -> None:
     print(extract.run_extract(landed, raw, args.sources, _days(args), args.days_back))
 
 
+def run_cache(spark: SparkSession, args: Namespace) -> None:
+    """Add the landed replies about locations and past days to the cache, and count the calls that it saves."""
+    cache = ResponseCache(spark, args.cache)
+    cache.load(_dataset(spark, args, "api_responses").where(_days(args).contains(F.col("fetched_at").cast("date"))))
+    totals = (F.sum(name).alias(name) for name in ("n_calls", "n_saved"))
+    _show(cache.savings().groupBy("request_kind").agg(F.count("*").alias("n_entries"), *totals))
+
+
+def run_ask_cache(spark: SparkSession, args: Namespace) -> None:
+    """Answer a list of requests from the cache, and list those that are still to be fetched."""
+    answered, to_fetch = ResponseCache(spark, args.cache).answer(read_csv(spark, args.requests, REQUESTS))
+    deliver({"answered": answered, "to_fetch": to_fetch}, args.output)
+
+
 def run_audit(spark: SparkSession, args: Namespace) -> None:
     """Check the collectors' files for broken JSON, and list the days that are past their retention."""
     files = SnapshotFolder(spark, args.raw).files(with_blank=True)
@@ -99,6 +117,17 @@ def run_transform(spark: SparkSession, args: Namespace) -> None:
     print(transform.run_transform(raw, cities, args.output, _days(args), aliases, args.strict, args.recover))
 
 
+def run_create_tables(spark: SparkSession, args: Namespace) -> None:
+    """Create the observation and score tables if they are absent, and enter them in the catalog."""
+    load.WeatherTables(spark, args.tables, args.buckets).register()
+
+
+def run_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of an observation, score or guide table that replacements have left unused."""
+    for path in superseded_folders(spark, args.table):
+        print(path)
+
+
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load published rows and scores into the keyed tables."""
     load.WeatherTables(spark, args.tables).load(args.processed, args.skip_stored)
@@ -162,6 +191,14 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
         print(f"expired: {path}")
 
 
+def run_advise(spark: SparkSession, args: Namespace) -> None:
+    """Archive the days before --cutoff, merge the feed, and publish advice and a report over history and archive."""
+    history, batch = history_table(spark, args.history), _dataset(spark, args, "daily_feed")
+    archive, cities = cold_storage(history, args.archive), _cities(spark, args)
+    _, report = daily.advise(batch, history, archive, cities, args.output, args.run_date, args.cutoff)
+    _show(report)
+
+
 def run_series(spark: SparkSession, args: Namespace) -> None:
     """Analyse hourly and daily station CSVs."""
     tables = studies.run_series_analysis(spark, args.hourly, args.daily, args.output, args.charts, args.multiline)
@@ -195,6 +232,19 @@ def run_publish_dashboard(spark: SparkSession, args: Namespace) -> None:
     travellers.publish_typical_year(archive, batch, _cities(spark, args), args.output)
 
 
+def run_publish_guides(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of city guides, which other programs look up in SQL."""
+    guides = travellers.guide_table(spark, args.table, args.buckets)
+    guides.register(args.name)
+    history = archive_as_history(_dataset(spark, args, "feed_history"))
+    travellers.publish_guides(_cities(spark, args), _dataset(spark, args, "monthly_climate"), history, guides)
+
+
+def run_guide(spark: SparkSession, args: Namespace) -> None:
+    """Look up a city's guide."""
+    _show(travellers.find_guide(travellers.guide_table(spark, args.table), args.city))
+
+
 def run_notify(spark: SparkSession, args: Namespace) -> None:
     """Queue a notification whenever a city that a profile follows turns excellent for it."""
     profiles, batch = _dataset(spark, args, "traveler_profiles"), _dataset(spark, args, "daily_feed")
@@ -202,9 +252,10 @@ def run_notify(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Build the star schema of monthly climate."""
+    """Build the star schema of monthly climate, and count its facts per category."""
     climate = _dataset(spark, args, "monthly_climate")
-    warehouse.build_monthly_warehouse(climate, _cities(spark, args), args.output)
+    built = warehouse.build_monthly_warehouse(climate, _cities(spark, args), args.output)
+    _show(built.category_usage().orderBy("category_key").select("category_name", "score_range", "n_rows"))
 
 
 def run_load_facts(spark: SparkSession, args: Namespace) -> None:
@@ -237,11 +288,15 @@ def _grain(args: Namespace) -> dict[str, str]:
     return {"grain": args.grain} if args.grain else {}
 
 
+def _status(keep: Callable[..., feed.CityStatus], landing: Landing, args: Namespace) -> Table:
+    return keep(landing, _cities(landing.spark, args), args.output, args.shards).table
+
+
 STREAMS: dict[str, Callable[[Landing, Namespace], Table]] = {
     "ingest": lambda landing, args: feed.ingest_feed(landing, history_table(landing.spark, args.output)),
     "alerts": lambda landing, args: feed.raise_alerts(landing, args.output, **_grain(args)),
-    "status": lambda landing, args: feed.keep_city_status(landing, _cities(landing.spark, args), args.output),
-    "history-status": lambda landing, args: feed.follow_history(landing, _cities(landing.spark, args), args.output),
+    "status": partial(_status, feed.keep_city_status),
+    "history-status": partial(_status, feed.follow_history),
     "monthly-scores": lambda landing, args: rollups.keep_monthly_scores(landing, args.output),
     "observations": lambda landing, args: rollups.keep_best_observations(landing, args.output, **_grain(args)),
     "temperatures": lambda landing, args: rollups.keep_daily_temperatures(landing, args.output, **_grain(args)),
@@ -276,6 +331,10 @@ ARGUMENTS = {
     "landing": {"help": "folder in which files arrive"},
     "checkpoint": {"help": "folder in which this stream records its progress"},
     "history": {"help": "folder of the history table"},
+    "archive": {"help": "folder of the history's archive"},
+    "table": {"help": "folder of the table"},
+    "cache": {"help": "folder of the cache of replies"},
+    "requests": {"help": "CSV file or folder with request_kind, query_city and target_date"},
     "city": {"help": "exact name of a city"},
     "cutoff": {**_DAY, "help": "first day that stays in the history"},
     "stream": {"choices": STREAMS},
@@ -287,7 +346,11 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "give no score where a measure is still missing"},
     "--recover": {"action": "store_true", "help": "read the CSV twin where a JSON file gives no records"},
     "--charts": {"action": "store_true", "help": "also write the tables that charts are drawn from"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV fields; files are then not split"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV fields"},
+    "--cutoff": {**_DAY, "help": "first day that stays in the history; by default nothing is archived"},
+    "--name": {"default": "city_guides", "help": "name of the table in SQL"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "buckets of a new table; a lookup reads one of them"},
+    "--shards": {"type": int, "default": ShardedTable.shards, "help": "folders of a status table"},
     "--load-number": {"type": int, "default": 1, "help": "number stored with the new facts"},
     "--skip-stored": {"action": "store_true", "help": "pass over stored keys instead of failing"},
     "--sources": {"nargs": "+", "choices": SOURCES, "default": SOURCES},
@@ -313,12 +376,16 @@ _PREFERENCES = {
     for name in SETTINGS
 }
 _DAYS = ("--day", "--since", "--until")
-_STREAM_OPTIONS = ("--format", "--files-per-batch", "--poll-every", "--grain")
+_STREAM_OPTIONS = ("--format", "--files-per-batch", "--poll-every", "--grain", "--shards")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "extract": (run_extract, ("data", "raw", "--sources", "--days-back", *_DAYS)),
+    "cache": (run_cache, ("data", "cache", *_DAYS)),
+    "ask-cache": (run_ask_cache, ("cache", "requests", "output")),
     "audit": (run_audit, ("raw", "output", "--run-date")),
     "transform": (run_transform, ("raw", "output", "--data", "--cities", "--aliases", "--strict", "--recover", *_DAYS)),
+    "create-tables": (run_create_tables, ("tables", "--buckets")),
+    "superseded": (run_superseded, ("table",)),
     "load": (run_load, ("processed", "tables", "--skip-stored")),
     "best-months": (run_best_months, ("tables", "city", "--limit")),
     "etl": (run_etl, ("data", "output", "--cities", *_DAYS)),
@@ -329,10 +396,13 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "import-history": (run_import_history, ("data", "output")),
     "archive-history": (run_archive_history, ("history", "output", "cutoff")),
     "daily": (run_daily, ("raw", "output", "--data", "--cities", "--run-date", "--multiline")),
+    "advise": (run_advise, ("data", "history", "archive", "output", "--cities", "--run-date", "--cutoff")),
     "series": (run_series, ("hourly", "daily", "output", "--charts", "--multiline")),
     "study": (run_study, ("data", "output", "--charts")),
     "dashboard": (run_dashboard, ("data", "city", "--compare", "--limit", *_PREFERENCES)),
     "publish-dashboard": (run_publish_dashboard, ("data", "output", "--cities")),
+    "publish-guides": (run_publish_guides, ("data", "table", "--cities", "--name", "--buckets")),
+    "guide": (run_guide, ("table", "city")),
     "notify": (run_notify, ("data", "output", "--min-score")),
     "warehouse": (run_warehouse, ("data", "output", "--cities")),
     "load-facts": (run_load_facts, ("history", "output", "--data", "--cities", "--load-number", *_DAYS)),

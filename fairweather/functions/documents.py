@@ -1,9 +1,16 @@
 """JSON and CSV documents that arrive as the text of a column."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fairweather.functions.numeric import finite
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_JSON_SPACE = " \t\r\n"
+# Marks the end of a document. No input can foresee it.
+_SEAL = secrets.token_hex(8)
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 # A record starts with neither a line break nor the byte order mark that some files open with.
@@ -35,9 +42,31 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.when(F.array_size(F.json_object_keys(scannable)) == 2, F.get(sealed, 0)["document"])
 
 
-def parse_first(items: Column, record_type: str) -> Column:
-    """Parse the first of an array of JSON texts, whatever the others are; null if there is none."""
-    return F.from_json(F.get(items, 0), record_type, _JSON_OPTIONS)
+def parse_object(text: Column, fields: str) -> Column:
+    """A complete JSON object as a VARIANT, in one parse; null if the text is anything else or goes on behind it.
+
+    The parser stops at the end of the first value. So the text becomes the first element of an array, and is one
+    value just if the seal turns out to be the second. That parser also refuses NaN and repeated keys. The rare text
+    that fails although it looks like an object therefore goes to ``parse_json``, for the struct type ``fields``.
+    """
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(json_text(pair, "$[1]") == _SEAL, F.try_variant_get(pair, "$[0]", "variant"))
+
+    parsed = F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))), unsealed)[0]
+    opens, closes = F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"), F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    return F.when(opens & closes, F.coalesce(parsed, F.to_variant_object(parse_json(text, fields))))
+
+
+def json_text(document: Column, path: str) -> Column:
+    """The value at ``path`` in a VARIANT as text; null if it is absent or null."""
+    return F.try_variant_get(document, path, "string")
+
+
+def json_number(document: Column, path: str) -> Column:
+    """The finite number at ``path`` in a VARIANT. Quoted numbers and truth values, which Spark would cast, are null."""
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(~kind.isin("STRING", "BOOLEAN"), finite(F.try_variant_get(document, path, "double")))
 
 
 def parse_json_records(text: Column, record_type: str) -> Column:

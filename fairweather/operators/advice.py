@@ -20,14 +20,34 @@ def city_status(history: DataFrame) -> DataFrame:
 
     The current row is the one stored last, which need not have the newest date.
     """
+    score = F.col("score")
+    return status_from_totals(history.withColumns({"n_days": F.lit(1), "points": score, "best_score": score}))
+
+
+def month_totals(history: DataFrame) -> DataFrame:
+    """Per city and month, all that its status and the quality report need of rows that may be ``archived``."""
+    of_last_row = ("origin", "origin_id", "temperature", "score")
+    last = F.max_by(F.struct(*of_last_row), F.struct(*feed.history_order()))
+    return history.groupBy("city", F.trunc("obs_date", "month").alias("month_start")).agg(
+        F.count("*").alias("n_days"),
+        F.count_if("archived").alias("n_archived"),
+        F.sum("score").alias("points"),
+        F.max("score").alias("best_score"),
+        F.max("obs_date").alias("last_date"),
+        *(last[name].alias(name) for name in of_last_row),
+    )
+
+
+def status_from_totals(totals: DataFrame) -> DataFrame:
+    """The ``city_status`` of rows that come as ``month_totals``."""
     current = F.max_by(F.struct("temperature", "score"), F.struct(*feed.history_order()))
     return (
-        history.where(F.col("city").isNotNull())
+        totals.where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("score").alias("avg_score"),
-            F.max("score").alias("best_score"),
+            F.sum("n_days").alias("n_rows"),
+            (F.sum("points") / F.sum("n_days")).alias("avg_score"),
+            F.max("best_score").alias("best_score"),
             current["temperature"].alias("current_temperature"),
             current["score"].alias("current_score"),
         )
@@ -35,19 +55,23 @@ def city_status(history: DataFrame) -> DataFrame:
     )
 
 
-def conditions_map(history: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each tracked city's coordinates with the conditions that were stored last for it."""
+def rows_per_store(totals: DataFrame) -> DataFrame:
+    """From ``month_totals``, how many of each city's rows are archived and how many are live."""
+    archived = F.sum("n_archived")
+    return totals.groupBy("city").agg(archived.alias("n_archived"), (F.sum("n_days") - archived).alias("n_live"))
+
+
+def latest_conditions(history: DataFrame) -> DataFrame:
+    """The conditions that were stored last for each city, and the advice for them."""
     latest = last_per_key(history.drop("extracted_at"), ["city"], feed.history_order())
-    return latest.join(city_details(cities), "city").select(
-        "city",
-        "country",
-        "latitude",
-        "longitude",
-        "obs_date",
-        *feed.MEASURES,
-        "score",
-        travel_advice(F.col("score")).alias("recommendation"),
-    )
+    recommendation = travel_advice(F.col("score")).alias("recommendation")
+    return latest.select("city", "obs_date", *feed.MEASURES, "score", recommendation)
+
+
+def conditions_map(history: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each tracked city's coordinates with its ``latest_conditions``."""
+    places = city_details(cities).select("city", "country", "latitude", "longitude")
+    return places.join(latest_conditions(history), "city")
 
 
 def alerts(readings: DataFrame, below: int = ACCEPTABLE_FROM) -> DataFrame:

@@ -48,6 +48,12 @@ def only_tracked(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(tracked_names(cities), "city", "left_semi")
 
 
+def with_tracking(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add whether each row's ``city`` is ``tracked``."""
+    names = tracked_names(cities).withColumn("tracked", F.lit(True))
+    return rows.join(names, "city", "left").fillna({"tracked": False})
+
+
 def alias_targets(aliases: DataFrame, cities: DataFrame) -> DataFrame:
     """Per untracked spelling (``city``), the tracked name it stands for (``suggested_city``).
 

@@ -116,15 +116,19 @@ def _followed_cities() -> Column:
     return F.explode(F.array_union(F.array("selected_city"), "compared_cities"))
 
 
-def opportunities(profiles: DataFrame, days: DataFrame, min_score: float) -> DataFrame:
-    """The ``days`` on which a city that a profile follows reaches ``min_score`` for it, and did not the day before.
-
-    A day carries the weather of the day before into the join, so the many profile-days are never shuffled.
-    """
+def with_day_before(days: DataFrame) -> DataFrame:
+    """Each city and day with its weather, and as ``before`` that of the calendar day before, if it is known."""
     in_order = Window.partitionBy("city").orderBy("obs_date")
     follows_on = F.datediff("obs_date", F.lag("obs_date").over(in_order)) == 1
     before = F.when(follows_on, F.lag(F.struct(*WEATHER)).over(in_order))
-    weather = days.select("city", "obs_date", *WEATHER, before.alias("before"))
+    return days.select("city", "obs_date", *WEATHER, before.alias("before"))
+
+
+def opportunities(profiles: DataFrame, weather: DataFrame, min_score: float) -> DataFrame:
+    """The days on which a city that a profile follows reaches ``min_score`` for it, and did not the day before.
+
+    The ``weather`` comes ``with_day_before``, so the many profile-days are never shuffled.
+    """
     wishes = Preferences.from_columns()
     caring = profiles.where((wishes.temp_weight != 0) | (wishes.rain_weight != 0) | (wishes.wind_weight != 0))
     followed = caring.select("profile_id", *SETTINGS, _followed_cities().alias("city"))

@@ -102,6 +102,14 @@ def recommended_months(scored: DataFrame, limit: int = 3) -> DataFrame:
     )
 
 
+def best_month_lists(scored: DataFrame, limit: int = 3) -> DataFrame:
+    """Per city, its mean score over all its rows and its ``limit`` best months as a text like ``7,6,9``, if any."""
+    entry = F.when(F.col("obs_month").isNotNull(), F.struct(-F.col("month_score"), "obs_month"))
+    months = F.slice(F.sort_array(F.collect_list(entry)), 1, limit)["obs_month"].cast("array<string>")
+    listed = F.nullif(F.array_join(months, ","), F.lit("")).alias("best_months")
+    return _month_scores(scored).groupBy("city").agg(F.max("city_score").alias("city_score"), listed)
+
+
 def backtest(scored: DataFrame, limit: int = 3) -> DataFrame:
     """For each city and year but its first, how the ``limit`` best months of all earlier years fared in that year.
 

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -12,6 +13,8 @@ from fairweather.session import shuffle_partitions, written_out
 ROWS_PER_SALT = 1_000
 # Bounds the broadcast list of busy keys. A key beyond it has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
+# A Bloom filter has at most 2**20 words of 64 bits, and a key sets five bits in one of them.
+_BLOOM_WORD_BITS, _BLOOM_PROBES = 20, 5
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -81,3 +84,35 @@ def without_keys_of(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Da
     """The ``rows`` whose key does not occur in ``known``. Null keys are equal."""
     known_keys = known.select(*(F.col(name).alias(f"_known_{name}") for name in key))
     return rows.join(known_keys, [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key], "left_anti")
+
+
+def possibly_among(rows: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``few``, and a small share of the others, without shuffling ``rows``.
+
+    It goes before an exact join. The keys of ``few``, which must be of the same types, set the bits of a Bloom filter
+    whose broadcast is bounded however many they are. It lets about 1% of the other rows pass at six million keys, and
+    almost none below one million. Null keys are equal.
+    """
+    digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    places = (F.shiftrightunsigned(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_BLOOM_PROBES))
+    own_bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    word = F.shiftrightunsigned(digest, 64 - _BLOOM_WORD_BITS)
+    words = few.groupBy(word.alias("_word")).agg(F.bit_or(own_bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def range_join(rows: DataFrame, value: str, ranges: DataFrame, low: str, high: str, bin_width: float) -> DataFrame:
+    """Each row with every one of the finite ``ranges`` that holds its ``value``, from ``low`` to ``high`` inclusive.
+
+    Spark would compare every row with every range. Here a range is copied to the bins that it overlaps, and a row
+    meets only those of its own bin, so ``bin_width`` should be about as wide as a range. Null and NaN match nothing.
+    """
+
+    def bin_of(name: str) -> Column:
+        return F.floor(F.col(name) / bin_width)
+
+    filled = ranges.where(F.col(low) <= F.col(high))
+    bins = filled.withColumn("_bin", F.explode(F.sequence(bin_of(low), bin_of(high))))
+    met = lookup(rows.withColumn("_bin", bin_of(value)), bins, ["_bin"])
+    return met.where(F.col(value).between(F.col(low), F.col(high))).drop("_bin")

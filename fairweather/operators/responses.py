@@ -4,65 +4,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import from_epoch, time_of_day
-from fairweather.functions.documents import evaluated_once, parse_first, parse_json
-from fairweather.functions.numeric import finite
+from fairweather.functions.documents import evaluated_once, json_number, json_text, parse_object
 from fairweather.operators.dedup import last_per_key
 from fairweather.operators.joins import lookup
 
 DAYS_BACK = 30
 OK, SUBSCRIPTION_REQUIRED, ERROR = "ok", "subscription_required", "error"
 
-# The fields read from the bodies of geocode, current, historical and error replies. Only the first entry of a
-# list counts, so the entries stay text: a later one of the wrong type would otherwise spoil the whole list.
+# What identifies a request whose reply lasts.
+REQUEST = ("request_kind", "query_city", "target_date")
+
+# The fields read from the bodies of geocode, current, historical and error replies.
 _BODY = """struct<
     name: string,
     coord: struct<lat: double, lon: double>,
     sys: struct<country: string>,
     main: struct<temp: double, humidity: double, pressure: double>,
     wind: struct<speed: double>,
-    weather: array<string>,
-    data: array<string>,
+    weather: array<struct<description: string>>,
+    data: array<struct<
+        dt: double, temp: double, humidity: double, pressure: double, wind_speed: double,
+        weather: array<struct<description: string>>
+    >>,
     message: string
 >"""
-_ENTRY = "dt double, temp double, humidity double, pressure double, wind_speed double, weather array<string>"
+
+
+def _text(field: str) -> Column:
+    return json_text(F.col("reply"), f"$.{field}")
+
+
+def _number(field: str) -> Column:
+    return json_number(F.col("reply"), f"$.{field}")
+
+
+def _with_outcome(responses: DataFrame) -> DataFrame:
+    status = F.col("status_code")
+    unpaid = (status == 401) & F.col("url").contains("timemachine") & _text("message").rlike("(?i)subscription")
+    answered = (status < 400) & F.col("reply").isNotNull()
+    parsed = responses.withColumn("reply", evaluated_once(parse_object(F.col("body"), _BODY)))
+    return parsed.withColumn("outcome", F.when(unpaid, SUBSCRIPTION_REQUIRED).when(answered, OK).otherwise(ERROR))
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
-    """Parse each ``body`` once into ``reply``, and add the call's ``outcome`` and ``snapshot_date``.
+    """Parse each ``body`` once into the VARIANT ``reply``, and add the call's ``outcome`` and ``snapshot_date``.
 
     A call is ``ok`` if its status is below 400 and its body a complete JSON object. A request for the past
     that was refused for lack of a paid plan is ``subscription_required``. Any other call is an ``error``.
-    The other functions of this module start from this frame.
+    The functions of this module that take ``replies`` start from this frame.
     """
-    status = F.col("status_code")
-    unpaid = (
-        (status == 401)
-        & F.col("url").contains("timemachine")
-        & F.col("reply.message").rlike("(?i)subscription")
-    )
-    answered = (status < 400) & F.col("reply").isNotNull()
-    return (
-        responses.withColumn("reply", evaluated_once(parse_json(F.col("body"), _BODY)))
-        .withColumns(
-            {
-                "outcome": F.when(unpaid, SUBSCRIPTION_REQUIRED).when(answered, OK).otherwise(ERROR),
-                "snapshot_date": F.col("fetched_at").cast("date"),
-            }
-        )
-        .drop("body", "url")
-    )
+    return _with_outcome(responses).withColumn("snapshot_date", F.col("fetched_at").cast("date")).drop("body", "url")
+
+
+def _is_answer(request_kind: str) -> Column:
+    return (F.col("request_kind") == request_kind) & (F.col("outcome") == OK)
+
 
+def _is_location() -> Column:
+    return _is_answer("geocode") & _text("coord").isNotNull()
 
-def _answered(replies: DataFrame, request_kind: str) -> DataFrame:
-    return replies.where((F.col("request_kind") == request_kind) & (F.col("outcome") == OK))
 
+def _is_past_day() -> Column:
+    return _is_answer("historical") & F.try_variant_get("reply", "$.data[0]", "variant").isNotNull()
 
-def _past_days(replies: DataFrame) -> DataFrame:
-    return _answered(replies, "historical").where(F.size("reply.data") > 0)
 
+def as_requests(rows: DataFrame) -> DataFrame:
+    """The rows without the ``target_date`` of any but historical requests, for which it means nothing."""
+    return rows.withColumn("target_date", F.when(F.col("request_kind") == "historical", F.col("target_date")))
 
-def _first_description(weather: Column) -> Column:
-    return parse_first(weather, "description string")["description"]
+
+def lasting_calls(responses: DataFrame) -> DataFrame:
+    """The calls for a location or a past day, each with its ``body`` and whether that ``is_good``."""
+    lasting = as_requests(responses).where((F.col("request_kind") == "geocode") | F.col("target_date").isNotNull())
+    is_good = (_is_location() | _is_past_day()).alias("is_good")
+    return _with_outcome(lasting).select("response_id", *REQUEST, "fetched_at", "body", is_good)
 
 
 def calls(replies: DataFrame) -> DataFrame:
@@ -86,18 +101,14 @@ def service_health(distinct_calls: DataFrame) -> DataFrame:
 
 def locations(replies: DataFrame, per_day: bool = False) -> DataFrame:
     """Where each requested city lies, by its last successful geocode call overall or of each day."""
-    located = (
-        _answered(replies, "geocode")
-        .where(F.col("reply.coord").isNotNull())
-        .select(
-            "query_city",
-            "snapshot_date",
-            "response_id",
-            F.col("reply.name").alias("city"),
-            F.col("reply.sys.country").alias("country"),
-            finite(F.col("reply.coord.lat")).alias("lat"),
-            finite(F.col("reply.coord.lon")).alias("lon"),
-        )
+    located = replies.where(_is_location()).select(
+        "query_city",
+        "snapshot_date",
+        "response_id",
+        _text("name").alias("city"),
+        _text("sys.country").alias("country"),
+        _number("coord.lat").alias("lat"),
+        _number("coord.lon").alias("lon"),
     )
     key = ["query_city", "snapshot_date"] if per_day else ["query_city"]
     return last_per_key(located, key, ["response_id"])
@@ -106,20 +117,19 @@ def locations(replies: DataFrame, per_day: bool = False) -> DataFrame:
 def realtime_records(replies: DataFrame) -> DataFrame:
     """One record per good current-weather call, dated by its fetch time and named as the service names it."""
     return (
-        _answered(replies, "current")
-        .where(F.col("reply.name").isNotNull())
+        replies.where(_is_answer("current") & _text("name").isNotNull())
         .select(
             "response_id",
             "snapshot_date",
-            F.col("reply.name").alias("city"),
-            F.col("reply.sys.country").alias("country"),
+            _text("name").alias("city"),
+            _text("sys.country").alias("country"),
             F.col("snapshot_date").alias("obs_date"),
             time_of_day(F.col("fetched_at")).alias("time_of_day"),
-            finite(F.col("reply.main.temp")).alias("temperature"),
-            finite(F.col("reply.main.humidity")).alias("humidity"),
-            finite(F.col("reply.main.pressure")).alias("pressure"),
-            finite(F.col("reply.wind.speed")).alias("wind_ms"),
-            _first_description(F.col("reply.weather")).alias("description"),
+            _number("main.temp").alias("temperature"),
+            _number("main.humidity").alias("humidity"),
+            _number("main.pressure").alias("pressure"),
+            _number("wind.speed").alias("wind_ms"),
+            _text("weather[0].description").alias("description"),
         )
         .distinct()
     )
@@ -131,20 +141,17 @@ def historical_records(replies: DataFrame, days_back: int = DAYS_BACK) -> DataFr
     The measures are those of the reply's first entry. Name, country and coordinates come from the geocode
     call of the same day; a city that was not located that day gives no records.
     """
-    entry = F.col("entry")
     observed = {
         "obs_date": F.col("target_date"),
-        "time_of_day": time_of_day(from_epoch(entry["dt"])),
-        "temperature": finite(entry["temp"]),
-        "humidity": finite(entry["humidity"]),
-        "pressure": finite(entry["pressure"]),
-        "wind_ms": finite(entry["wind_speed"]),
-        "description": _first_description(entry["weather"]),
+        "time_of_day": time_of_day(from_epoch(_number("data[0].dt"))),
+        "temperature": _number("data[0].temp"),
+        "humidity": _number("data[0].humidity"),
+        "pressure": _number("data[0].pressure"),
+        "wind_ms": _number("data[0].wind_speed"),
+        "description": _text("data[0].weather[0].description"),
     }
     past = (
-        _past_days(replies)
-        .where(F.datediff("snapshot_date", "target_date").between(1, days_back))
-        .withColumn("entry", evaluated_once(parse_first(F.col("reply.data"), _ENTRY)))
+        replies.where(_is_past_day() & F.datediff("snapshot_date", "target_date").between(1, days_back))
         .withColumns(observed)
         .select("response_id", "query_city", "snapshot_date", *observed)
         .distinct()
@@ -164,8 +171,8 @@ def backfill_plan(replies: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
         .withColumn("days_back", F.explode(offsets))
         .withColumn("target_date", F.date_sub("run_date", F.col("days_back")))
     )
-    fetched = _past_days(replies).select("query_city", "target_date", F.lit(True).alias("fetched")).distinct()
-    return wanted.join(fetched, ["query_city", "target_date"], "left").select(
+    fetched = replies.where(_is_past_day()).select("query_city", "target_date", F.lit(True).alias("fetched"))
+    return wanted.join(fetched.distinct(), ["query_city", "target_date"], "left").select(
         "query_city",
         "run_date",
         "days_back",

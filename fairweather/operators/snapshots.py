@@ -1,6 +1,9 @@
 """Raw snapshot files, one row per file: their records, their health and their retention.
 
 A file holds one collector's few cities for one day, so parsing spreads by file and needs no shuffle.
+
+The row of a file that is too large for one value has no text, but its ``n_bytes`` and, if it is sound JSON, its
+``n_records``. Further rows hold its parts. Each reads like a small file, and has the index of its ``first_record``.
 """
 
 from datetime import date
@@ -16,14 +19,28 @@ from fairweather.schemas import RECORD_FIELDS
 RETENTION_DAYS = 7
 
 _RUN = ("collector_id", "data_type", "snapshot_date")
-_FILE = ("file_id", "data_type", "snapshot_date")
-_RECORD = ("file_id", "record_index", "data_type", "snapshot_date")
+_FILE = ("file_id", "first_record", "data_type", "snapshot_date")
+_OF_LARGE_FILES = ("first_record", "n_records", "n_bytes")
 # Every field is read as text, because numbers come quoted as well as bare.
 _JSON_RECORD = f"struct<{', '.join(f'{field}: string' for field in RECORD_FIELDS)}>"
 
 
+def _with_all_columns(files: DataFrame) -> DataFrame:
+    absent = (name for name in _OF_LARGE_FILES if name not in files.columns)
+    return files.select("*", *(F.lit(None).cast("bigint").alias(name) for name in absent))
+
+
+def _without_parts(files: DataFrame) -> DataFrame:
+    return _with_all_columns(files).where(F.col("first_record").isNull())
+
+
 def _of_format(files: DataFrame, file_format: str) -> DataFrame:
-    return files.where(F.col("file_format") == file_format)
+    return _with_all_columns(files).where(F.col("file_format") == file_format)
+
+
+def _origin() -> list[Column | str]:
+    index = F.coalesce("first_record", F.lit(0)) + F.col("record_index")
+    return ["file_id", index.cast("int").alias("record_index"), "data_type", "snapshot_date"]
 
 
 def json_records(files: DataFrame) -> DataFrame:
@@ -32,7 +49,7 @@ def json_records(files: DataFrame) -> DataFrame:
     return typed_records(
         _of_format(files, "json")
         .select(*_FILE, elements.alias("record_index", "record"))
-        .select(*_RECORD, "record.*")
+        .select(*_origin(), "record.*")
     )
 
 
@@ -52,7 +69,7 @@ def csv_records(files: DataFrame) -> DataFrame:
         .withColumn("places", places)
         .select(*_FILE, "places", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("record_index", "line"))
         .withColumn("fields", csv_fields(F.col("line")))
-        .select(*_RECORD, *values)
+        .select(*_origin(), *values)
     )
 
 
@@ -63,7 +80,8 @@ def _json_size() -> Column:
 
 def audit(files: DataFrame) -> DataFrame:
     """Per JSON file, whether it is ``ok``, ``empty`` or ``malformed``, and whether its run left a CSV twin."""
-    counted = _of_format(files, "json").select("file_id", *_RUN, _json_size().alias("size"))
+    files = _without_parts(files)
+    counted = _of_format(files, "json").select("file_id", *_RUN, F.coalesce("n_records", _json_size()).alias("size"))
     twins = _of_format(files, "csv").select(*_RUN, F.lit(True).alias("twin")).distinct()
     state = F.when(F.col("size") > 0, "ok").when(F.col("size") == 0, "empty").otherwise("malformed")
     return lookup(counted, twins, _RUN, "left").select(
@@ -98,8 +116,8 @@ def with_expiry(snapshots: DataFrame, run_date: date, retention_days: int = RETE
 
 def retention_report(files: DataFrame, run_date: date, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Per source and day, whether its files have expired and how much room they take."""
-    days = files.groupBy("data_type", "snapshot_date").agg(
-        F.count("*").alias("n_files"), F.sum(F.octet_length("file_text")).alias("n_bytes")
+    days = _without_parts(files).groupBy("data_type", "snapshot_date").agg(
+        F.count("*").alias("n_files"), F.sum(F.coalesce("n_bytes", F.octet_length("file_text"))).alias("n_bytes")
     )
     return with_expiry(days, run_date, retention_days).select(
         "data_type", "snapshot_date", "age_days", "expired", "n_files", "n_bytes"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fairweather.functions import labels
 from fairweather.functions.dates import date_key, month_name, month_start, season
 from fairweather.functions.numeric import round_half_even
-from fairweather.operators.climate import MEASURES, rows_per_category, with_climate_score
+from fairweather.operators.climate import MEASURES, with_climate_score
 from fairweather.operators.dedup import first_per_key, last_per_key
 from fairweather.operators.feed import CITY_DAY, history_order
+from fairweather.operators.joins import range_join
 from fairweather.schemas import KMH_PER_MS
 
 # The stored precision of each measure. A value that does not fit is stored as null.
@@ -79,11 +80,17 @@ def category_dimension(spark: SparkSession) -> DataFrame:
     )
 
 
-def category_usage(scored: DataFrame) -> DataFrame:
-    """The category dimension with the number of ``scored`` rows in each band."""
-    dimension = category_dimension(scored.sparkSession)
-    counted = dimension.join(rows_per_category(scored), F.col("category_name") == F.col("category"), "left")
-    return counted.drop("category").fillna({"n_rows": 0})
+def category_usage(scored: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+    """A category ``dimension``, by default the standard one, with the ``n_rows`` of ``scored`` within its bounds.
+
+    A score in a gap between categories counts for none, and one where they overlap for each.
+    """
+    dimension = category_dimension(scored.sparkSession) if dimension is None else dimension
+    scores = scored.groupBy("score").agg(F.count("*").alias("n_rows"))
+    bands = dimension.select("category_key", "low_score", "high_score")
+    banded = range_join(scores, "score", bands, "low_score", "high_score", bin_width=10)
+    counts = banded.groupBy("category_key").agg(F.sum("n_rows").alias("n_rows"))
+    return dimension.join(counts, "category_key", "left").fillna({"n_rows": 0})
 
 
 def monthly_measures(climate: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The daily job: the day's feed is cleaned and merged into the history, and advice and a report go out.
 
 Raw batches are CSV files or folders named ``weather_raw_<yyyyMMdd>*``. Every output but the history carries
-the run date in its name and is overwritten by a retry; the history only ever gains new city-days.
+the run date in its name and is replaced by a retry; the history only ever gains new city-days. Advice and report
+cover archived days too, and come from kept totals, so a run reads only the months that have changed.
 """
 
 import logging
@@ -16,11 +17,13 @@ from fairweather.functions.dates import to_epoch_micros
 from fairweather.operators import advice, feed, quality
 from fairweather.operators.cities import only_tracked
 from fairweather.operators.snapshots import RETENTION_DAYS
-from fairweather.plans.history import history_table, merge_feed
+from fairweather.plans.history import history_table, history_totals, merge_feed, move_old_rows
 from fairweather.schemas import DATASETS
 from fairweather.session import cached, concurrently
-from fairweather.sources.files import read_csv, write_csv, write_json, write_keyed_json
+from fairweather.sources.files import read_csv, stored_csv, write_csv, write_json, write_keyed_json
 from fairweather.sources.paths import names_in
+from fairweather.sources.staging import publication
+from fairweather.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -73,18 +76,18 @@ def expired_batches(
     return [path for path, stamp in _batch_stamps(spark, raw).items() if stamp < oldest_kept]
 
 
-def publish_recommendations(history: DataFrame, cities: DataFrame, output: str, run_date: date) -> DataFrame:
-    """Write each tracked city's status as dated CSV and as a dated JSON object keyed by city."""
-    stem = f"{output}/tourism_recommendations_{_stamp(run_date)}"
-    status = write_csv(only_tracked(advice.city_status(history), cities), f"{stem}.csv")
+def publish_recommendations(status: DataFrame, output: str, run_date: date) -> DataFrame:
+    """Write the cities' status both as dated CSV and as a dated JSON object keyed by city; return it as stored."""
+    name = f"tourism_recommendations_{_stamp(run_date)}"
     current = F.struct(
         F.col("current_temperature").alias("temperature"), F.col("current_score").alias("tourism_score")
     )
-    entries = status.select(
-        "city", "avg_score", "best_score", current.alias("current_conditions"), "recommendation"
-    )
-    write_keyed_json(entries, "city", f"{stem}.json")
-    return status
+    with publication(status.sparkSession, output) as stage:
+        entries = write_csv(status, f"{stage}/{name}.csv").select(
+            "city", "avg_score", "best_score", current.alias("current_conditions"), "recommendation"
+        )
+        write_keyed_json(entries, "city", f"{stage}/{name}.json")
+    return stored_csv(status, f"{output}/{name}.csv")
 
 
 def publish_quality_report(report: DataFrame, output: str, run_date: date) -> DataFrame:
@@ -96,6 +99,35 @@ def publish_quality_report(report: DataFrame, output: str, run_date: date) -> Da
     return stored
 
 
+def _publish_advice(history: Table, cities: DataFrame, output: str, run_date: date) -> list[DataFrame]:
+    """Publish the tracked cities' status and the quality report, and return the two."""
+    totals = history_totals(history)
+    return concurrently(
+        history.spark,
+        lambda: publish_recommendations(only_tracked(advice.status_from_totals(totals), cities), output, run_date),
+        lambda: publish_quality_report(quality.report_from_totals(totals, run_date), output, run_date),
+    )
+
+
+def advise(
+    batch: DataFrame,
+    history: Table,
+    archive: Table,
+    cities: DataFrame,
+    output: str,
+    run_date: date,
+    cutoff: date | None = None,
+) -> list[DataFrame]:
+    """Archive the days before ``cutoff``, merge a feed ``batch``, and publish and return status and quality report.
+
+    Archiving changes neither of them. A retry after a stop at any point loses and doubles no row.
+    """
+    if cutoff:
+        move_old_rows(history, archive, cutoff)
+    merge_feed(batch, history)
+    return _publish_advice(history, cities, output, run_date)
+
+
 def run_daily(
     spark: SparkSession, raw: str, output: str, cities: DataFrame, run_date: date, multiline: bool = False
 ) -> DailyResult:
@@ -108,11 +140,7 @@ def run_daily(
             lambda: write_csv(cleaned, f"{output}/weather_clean_{_stamp(run_date)}.csv"),
             lambda: merge_feed(cleaned, history),
         )
-    status, report = concurrently(
-        spark,
-        lambda: publish_recommendations(history.read(), cities, output, run_date),
-        lambda: publish_quality_report(quality.overall_report(history.read(), run_date), output, run_date),
-    )
+    status, report = _publish_advice(history, cities, output, run_date)
     expired = expired_batches(spark, raw, run_date)
     log.info("Finished the daily run of %s; expired raw batches: %s", run_date, expired)
     return DailyResult(audit, status, report, expired)

@@ -3,23 +3,33 @@
 from pyspark.sql import DataFrame
 
 from fairweather.days import ALL_DAYS, Days
+from fairweather.plans.archive import ObservationArchive
 from fairweather.plans.extract import run_extract
 from fairweather.plans.load import WeatherTables
-from fairweather.plans.transform import read_handover, run_transform
+from fairweather.plans.transform import publish_cleaned, read_handover, set_aside, snapshot_records
+from fairweather.session import cached
 from fairweather.sources.snapshots import SnapshotFolder
 
 
 def run_etl(landed: DataFrame, cities: DataFrame, root: str, days: Days = ALL_DAYS) -> WeatherTables:
     """Take the responses fetched on ``days`` through ``<root>/raw`` and ``/processed`` into ``/tables``.
 
-    Each stage reads only what the one before has stored, so it can also run by itself. Each is repeatable,
-    so a restart after a stop at any point ends with the same tables. A run without observations of a
-    tracked city leaves them as they are. A day that a later run corrects is corrected in both tables.
+    The run's records compete with those of all earlier runs, which ``<root>/archive`` keeps, so runs day by day end
+    with the same tables as one run over all those days. ``/processed`` gets the months that the run changes, whole.
+
+    Each stage reads only what the one before has stored, so it can also run by itself. Each is repeatable, so a
+    restart after a stop at any point ends with the same tables; it must come before the run of other days. A run
+    without observations of a tracked city leaves the tables as they are.
     """
     spark = landed.sparkSession
     raw, processed = SnapshotFolder(spark, f"{root}/raw"), f"{root}/processed"
-    tables = WeatherTables(spark, f"{root}/tables")
+    archive, tables = ObservationArchive(spark, f"{root}/archive"), WeatherTables(spark, f"{root}/tables")
     run_extract(landed, raw, days=days)
-    if run_transform(raw, cities, processed, days).cleaned:
-        tables.update(read_handover(spark, processed))
+    with cached(snapshot_records(raw, days), fill=False) as records:
+        set_aside(records, processed)
+        n_cleaned = publish_cleaned(archive.take_in(records, cities), processed)
+    if n_cleaned:
+        cleaned = read_handover(spark, processed)
+        archive.total_up(cleaned)
+        tables.update(cleaned, archive.monthly_scores())
     return tables

@@ -1,16 +1,35 @@
-"""The stored history of scored daily readings. The first row of a city and day stays for good."""
+"""The stored history of scored daily readings. The first row of a city and day stays for good.
 
+Old rows may move to archives. The history remembers where, so that their days stay taken and still count.
+"""
+
+import hashlib
+import json
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairweather.operators import advice
 from fairweather.operators.dedup import first_per_key
 from fairweather.operators.feed import CITY_DAY, archive_as_history, feed_as_history
-from fairweather.operators.joins import without_keys_of
+from fairweather.operators.joins import possibly_among, without_keys_of
 from fairweather.schemas import HISTORY_ROW
-from fairweather.sources.tables import UNDATED, Table
+from fairweather.sources.paths import as_uri, names_in, read_text, write_text
+from fairweather.sources.tables import GRAINS, UNDATED, Table
+
+# The column that marks the rows which archiving has put into new files, so that a stream can tell them from new rows.
+REWRITTEN = "rewritten"
+_ARCHIVE_LINKS = "_archives"
+_TOTALS = (
+    "city string, month_start date, n_days bigint, n_archived bigint, points bigint, best_score int, last_date date, "
+    "origin string, origin_id bigint, temperature double, score int"
+)
 
 
 def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table:
@@ -18,10 +37,45 @@ def history_table(spark: SparkSession, path: str, grain: str = "month") -> Table
     return Table(spark, path, HISTORY_ROW, key=CITY_DAY, dated_by="obs_date", grain=grain)
 
 
+def cold_storage(live: Table, path: str) -> Table:
+    """The compressed table at ``path``, one folder a month, for the old rows of ``live``.
+
+    A whole row is its key, so a row leaves ``live`` only once all its values are here.
+    """
+    columns = StructType.fromDDL(live.schema).names
+    return Table(live.spark, path, f"{live.schema}, archive_cutoff date", columns, live.dated_by, compression="zstd")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def archives_of(live: Table) -> list[Table]:
+    """The tables that rows of ``live`` have moved to. One that is gone is an error, as its days would seem new."""
+    links = f"{live.path}/{_ARCHIVE_LINKS}"
+    paths = (read_text(live.spark, f"{links}/{name}") for name in names_in(live.spark, links))
+    archives = [cold_storage(live, path) for path in paths if path]
+    if missing := [cold.path for cold in archives if not cold.exists()]:
+        raise FileNotFoundError(f"{links} names archives that are not there: {missing}")
+    return archives
+
+
+def _overlapping(store: Table, periods: Collection[str]) -> list[str]:
+    """The store's periods that share days with ``periods`` of any grain."""
+    return [own for own in store.periods() if any(own.startswith(other) or other.startswith(own) for other in periods)]
+
+
 def _add_new_days(rows: DataFrame, history: Table) -> None:
-    """Add the first row of each new city-day. All ``rows`` have the same origin."""
+    """Add the first row of each city-day that is neither live nor archived. All ``rows`` have the same origin.
+
+    A late row touches a whole stored month. Of that, only the keys that the batch may have are shuffled.
+    """
     firsts = first_per_key(rows, ["origin", *CITY_DAY], ["origin_id"])
-    history.append(without_keys_of(firsts, history.read_around(rows), history.key))
+    if stores := [store for store in (history, *archives_of(history)) if store.periods()]:
+        periods = history.periods_of(rows)
+        keys = (store.read_to_write(_overlapping(store, periods)).select(*CITY_DAY) for store in stores)
+        firsts = without_keys_of(firsts, possibly_among(reduce(DataFrame.union, keys), rows, CITY_DAY), CITY_DAY)
+    history.append(firsts)
 
 
 def import_archive(archive: DataFrame, history: Table) -> None:
@@ -34,15 +88,6 @@ def merge_feed(feed: DataFrame, history: Table) -> None:
     _add_new_days(feed_as_history(feed), history)
 
 
-def cold_storage(live: Table, path: str) -> Table:
-    """The compressed table at ``path``, one folder a month, for the old rows of ``live``.
-
-    A whole row is its key, since a key that has left the live table may come there again with other values.
-    """
-    columns = StructType.fromDDL(live.schema).names
-    return Table(live.spark, path, f"{live.schema}, archive_cutoff date", columns, live.dated_by, compression="zstd")
-
-
 def move_old_rows(live: Table, cold: Table, cutoff: date) -> None:
     """Move the rows dated before ``cutoff`` from ``live`` to its ``cold_storage``. Undated rows stay.
 
@@ -54,9 +99,51 @@ def move_old_rows(live: Table, cold: Table, cutoff: date) -> None:
     periods = live.periods_of(live.read(begun).where(is_old))
     if not periods:
         return
+    cold.create()
+    if (uri := as_uri(live.spark, cold.path)) not in (known.path for known in archives_of(live)):
+        write_text(live.spark, f"{live.path}/{_ARCHIVE_LINKS}/{_digest(uri)}", uri)
     stored = live.read_to_write(periods)
     old, months = stored.where(is_old), cold.periods_of(stored)
     cold.insert_new(old.withColumn("archive_cutoff", F.lit(cutoff)), months)
     if not without_keys_of(old, cold.read(months), cold.key).isEmpty():
         raise RuntimeError(f"{cold.path} lacks rows that were just written to it; {live.path} was left as it is.")
-    live.replace_periods(stored.where(~is_old), periods)
+    marking = replace(live, schema=f"{live.schema}, {REWRITTEN} boolean")
+    marking.replace_periods(stored.where(~is_old).withColumn(REWRITTEN, F.lit(True)), periods)
+
+
+def whole_history(history: Table, periods: Collection[str] | None = None) -> DataFrame:
+    """The live and the ``archived`` rows, of all time or of some months or years.
+
+    A row that a stopped move has left in both stores comes once, as archived.
+    """
+
+    def rows_of(store: Table) -> DataFrame:
+        rows = store.read(None if periods is None else _overlapping(store, periods))
+        return history.conformed(rows).withColumn("archived", F.lit(store is not history))
+
+    rows = rows_of(history)
+    for moved in map(rows_of, archives_of(history)):
+        rows = without_keys_of(rows, moved, CITY_DAY).union(moved)
+    return rows
+
+
+def history_totals(history: Table) -> DataFrame:
+    """The ``advice.month_totals`` of the ``whole_history``. They are kept with it, and brought up to date first.
+
+    Only the months whose files have changed are read. Going by the files' names catches whatever wrote them, be it
+    a stream or a run that stopped before it came here.
+    """
+    spark, grain = history.spark, "year" if history.grain == "year" else "month"
+    totals = Table(spark, f"{history.path}/_totals", _TOTALS, ("city", "month_start"), "month_start", grain)
+    files = defaultdict(list)
+    for store in (history, *archives_of(history)):
+        for period, folder in sorted(store.folders().items()):
+            files[period if period == UNDATED else period[: GRAINS[grain]]] += names_in(spark, folder)
+    now = {period: _digest("/".join(names)) for period, names in files.items()}
+    record = f"{totals.path}/_summed_files.json"
+    # A record that was cut short vouches for no month.
+    summed = json.loads(text) if (text := read_text(spark, record)).endswith("}") else {}
+    if changed := [period for period in {*now, *summed} if now.get(period) != summed.get(period)]:
+        totals.replace_periods(advice.month_totals(whole_history(history, changed)), changed)
+        write_text(spark, record, json.dumps(now))
+    return totals.read(list(now))

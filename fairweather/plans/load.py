@@ -11,6 +11,7 @@ from fairweather.operators.dedup import last_per_key
 from fairweather.plans.transform import read_cleaned, read_handover, read_scores, run_transform
 from fairweather.schemas import MONTHLY_SCORE, OBSERVATION
 from fairweather.session import cached, concurrently
+from fairweather.sources.catalog import BUCKETS, CatalogTable
 from fairweather.sources.paths import read_text, write_text
 from fairweather.sources.snapshots import SnapshotFolder
 from fairweather.sources.tables import Table
@@ -18,9 +19,9 @@ from fairweather.sources.tables import Table
 OBSERVATION_TABLE, SCORE_TABLE = "weather_clean", "weather_monthly_scores"
 
 
-def score_table(spark: SparkSession, path: str) -> Table:
+def score_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> CatalogTable:
     """Monthly comfort scores, keyed on city and calendar month."""
-    return Table(spark, path, MONTHLY_SCORE, key=("city", "obs_month"))
+    return CatalogTable(spark, path, MONTHLY_SCORE, key=("city", "obs_month"), buckets=buckets)
 
 
 def refresh_scores(
@@ -31,7 +32,6 @@ def refresh_scores(
     arrival: Sequence[str] = ("record_id",),
 ) -> None:
     """Create the score table or replace all its rows, from typed ``records``. A failure leaves it as it was."""
-    scores.create()
     cleaned = observations.clean(observations.for_scores_only(records), cities, aliases, arrival)
     scores.replace_all(observations.monthly_scores(cleaned))
 
@@ -49,14 +49,14 @@ def scores_from_snapshots(
 
 
 class WeatherTables:
-    """The observation table and the score table under ``root``."""
+    """The observation table and the score table under ``root``. New ones spread the cities over ``buckets``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         self.spark = spark
-        self.observations = Table(
-            spark, f"{root}/{OBSERVATION_TABLE}", OBSERVATION, key=("city", "obs_date"), dated_by="obs_date"
+        self.observations = CatalogTable(
+            spark, f"{root}/{OBSERVATION_TABLE}", OBSERVATION, ("city", "obs_date"), "obs_date", buckets=buckets
         )
-        self.scores = score_table(spark, f"{root}/{SCORE_TABLE}")
+        self.scores = score_table(spark, f"{root}/{SCORE_TABLE}", buckets)
         # Holds the checksum of a batch from when its keys have passed until its scores are stored.
         self._open_load = f"{root}/_open_load"
 
@@ -88,22 +88,24 @@ class WeatherTables:
             self.scores.replace_all(scores)
         write_text(self.spark, self._open_load, "")
 
-    def update(self, cleaned: DataFrame, scores: DataFrame | None = None) -> None:
-        """Store ``cleaned`` in place of any observations of the same city and day, and replace all scores.
-
-        The new ``scores`` are by default those of ``cleaned`` alone. This is safe to repeat.
-        """
-        scores = observations.monthly_scores(cleaned) if scores is None else scores
+    def update(self, cleaned: DataFrame, scores: DataFrame) -> None:
+        """Store ``cleaned`` in place of any observations of the same city and day, and replace all ``scores``."""
         concurrently(self.spark, lambda: self.observations.upsert(cleaned), lambda: self.scores.replace_all(scores))
 
     def register(self) -> None:
-        """Make both tables available to SQL, under the names of their folders."""
+        """Create both tables if absent, and make them available to SQL under the names of their folders."""
         self.observations.register(OBSERVATION_TABLE)
         self.scores.register(SCORE_TABLE)
 
     def best_months(self, city: str | None = None, limit: int = 3) -> DataFrame:
-        """The ``limit`` best months of one city, or of every city, and how many of their days are stored."""
-        wanted = F.lit(True) if city is None else F.col("city") == city
-        scores = self.scores.read().where(wanted).drop("n_days")
-        days = self.observations.read().where(wanted).groupBy(*self.scores.key).agg(F.count("*").alias("n_days"))
+        """The ``limit`` best months of one city, or of every city, and how many of their days are stored.
+
+        For one city, only the files of its bucket are opened.
+        """
+
+        def wanted(table: CatalogTable) -> DataFrame:
+            return table.read() if city is None else table.as_catalogued().where(F.col("city") == city)
+
+        scores = wanted(self.scores).drop("n_days")
+        days = wanted(self.observations).groupBy(*self.scores.key).agg(F.count("*").alias("n_days"))
         return observations.best_months(scores.join(days, list(self.scores.key), "left").fillna({"n_days": 0}), limit)

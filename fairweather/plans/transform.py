@@ -15,6 +15,7 @@ from fairweather.schemas import MONTHLY_SCORE, SCORED_OBSERVATION
 from fairweather.session import cached, concurrently
 from fairweather.sources.files import read_published, write_both_formats, write_parquet
 from fairweather.sources.snapshots import ARRIVAL, SnapshotFolder
+from fairweather.sources.staging import publication
 from fairweather.sources.tables import UNDATED, Table
 
 log = logging.getLogger(__name__)
@@ -47,17 +48,18 @@ def set_aside(records: DataFrame, output: str) -> int:
 def publish_cleaned(scored: DataFrame, output: str) -> int:
     """Publish cleaned rows and their monthly scores in ``output``, and return the number of rows.
 
-    The rows are also kept as Parquet, from which the files are made and the next stage reads. Without rows,
-    the published files of an earlier run stay.
+    The rows are also kept as Parquet, from which the files are made and the next stage reads. All five outputs are
+    replaced together or not at all. Without rows, the published files of an earlier run stay.
     """
     rows = scored.select(*StructType.fromDDL(SCORED_OBSERVATION).names)
-    cleaned, count = _write_counted(rows, f"{output}/{CLEANED}.parquet")
-    if count:
-        concurrently(
-            scored.sparkSession,
-            lambda: write_both_formats(cleaned, f"{output}/{CLEANED}"),
-            lambda: write_both_formats(observations.monthly_scores(cleaned), f"{output}/{SCORES}"),
-        )
+    with publication(scored.sparkSession, output) as stage:
+        cleaned, count = _write_counted(rows, f"{stage}/{CLEANED}.parquet")
+        if count:
+            concurrently(
+                scored.sparkSession,
+                lambda: write_both_formats(cleaned, f"{stage}/{CLEANED}"),
+                lambda: write_both_formats(observations.monthly_scores(cleaned), f"{stage}/{SCORES}"),
+            )
     log.info("Published %d cleaned rows in %s", count, output)
     return count
 
@@ -77,6 +79,11 @@ def transform_records(
     return publish_cleaned(observations.clean(records, cities, aliases, arrival, strict=strict), output)
 
 
+def snapshot_records(raw: SnapshotFolder, days: Days, recover: bool = False) -> DataFrame:
+    """The typed records of the snapshots of ``days``, without the fields that no later step uses."""
+    return raw.records(days, recover).drop("time_of_day", "description", "lat", "lon")
+
+
 def run_transform(
     raw: SnapshotFolder,
     cities: DataFrame,
@@ -87,7 +94,7 @@ def run_transform(
     recover: bool = False,
 ) -> TransformCounts:
     """Transform the JSON snapshots of ``days``. Missing and broken files count as empty, unless they ``recover``."""
-    with cached(raw.records(days, recover).drop("time_of_day", "description", "lat", "lon"), fill=False) as records:
+    with cached(snapshot_records(raw, days, recover), fill=False) as records:
         misdated = set_aside(records, output)
         return TransformCounts(transform_records(records, cities, output, aliases, strict=strict), misdated)
 

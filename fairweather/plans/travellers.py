@@ -1,31 +1,60 @@
-"""Jobs that serve travellers: the table behind the dashboard, and the outbox of their notifications."""
+"""Jobs that serve travellers: the table behind the dashboard, the city guides, and the outbox of notifications."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairweather.functions.labels import EXCELLENT_FROM
-from fairweather.operators import dashboard, feed
+from fairweather.operators import advice, dashboard, destinations, feed
+from fairweather.operators.cities import city_details
+from fairweather.operators.climate import with_climate_score
+from fairweather.session import cached
+from fairweather.sources.catalog import BUCKETS, CatalogTable
 from fairweather.sources.datasets import dataset_path
-from fairweather.sources.files import write_csv
+from fairweather.sources.files import write_csv, write_parquet
+from fairweather.sources.staging import publication
 from fairweather.sources.tables import Table
 
 _DASHBOARD_TABLE = "dashboard_months"
-_NOTIFICATION = (
-    "profile_id bigint, city string, obs_date date, score double, temperature double, precipitation double, "
-    "wind_speed double"
+_GUIDE = (
+    "city string, country string, city_score double, best_months string, obs_date date, current_score int, "
+    "recommendation string"
 )
+_WEATHER = "temperature double, precipitation double, wind_speed double"
+_COUNTED_DAY = f"city string, obs_date date, {_WEATHER}"
+_NOTIFICATION = f"profile_id bigint, city string, obs_date date, score double, {_WEATHER}"
 
 
-def publish_typical_year(archive: DataFrame, batch: DataFrame, cities: DataFrame, output: str) -> Table:
-    """Publish the tracked cities' typical year from the stored readings and the feed, as a dataset and as CSV.
+def publish_typical_year(archive: DataFrame, batch: DataFrame, cities: DataFrame, output: str) -> DataFrame:
+    """Publish the tracked cities' typical year from the stored readings and the feed, and return it as stored.
 
-    The dashboard can then take ``output`` as its data folder. A rerun replaces both, and one that fails to
-    compute the table leaves both.
+    It is written as a dataset, so that the dashboard can take ``output`` as its data folder, and as CSV. A rerun
+    replaces both, and a run that fails at any point leaves both.
     """
-    months = dashboard.typical_year(feed.merged_history(archive, batch), cities)
-    table = Table.like(months, dataset_path(output, _DASHBOARD_TABLE), key=["city_name", "obs_month"])
-    table.replace_all(months)
-    write_csv(table.read(), f"{output}/{_DASHBOARD_TABLE}.csv")
-    return table
+    spark, months = archive.sparkSession, dashboard.typical_year(feed.merged_history(archive, batch), cities)
+    with publication(spark, output) as stage:
+        write_csv(write_parquet(months, dataset_path(stage, _DASHBOARD_TABLE)), f"{stage}/{_DASHBOARD_TABLE}.csv")
+    return spark.read.schema(months.schema).parquet(dataset_path(output, _DASHBOARD_TABLE))
+
+
+def guide_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> CatalogTable:
+    """The guides, one per city, which other programs look up in SQL."""
+    return CatalogTable(spark, path, _GUIDE, key=["city"], buckets=buckets)
+
+
+def publish_guides(cities: DataFrame, climate: DataFrame, history: DataFrame, guides: CatalogTable) -> None:
+    """Replace all ``guides`` at once by those of the cities that are tracked now.
+
+    A guide has the city's mean score and three best months from its ``climate``, and the day, score and advice of its
+    last stored row in the ``history``. What the city has no rows for is null.
+    """
+    seasons = destinations.best_month_lists(with_climate_score(climate))
+    now = advice.latest_conditions(history).withColumnRenamed("score", "current_score")
+    guides.replace_all(city_details(cities).join(seasons, "city", "left").join(now, "city", "left"))
+
+
+def find_guide(guides: CatalogTable, city: str) -> DataFrame:
+    """The guide of a city, from the files of its bucket alone; no row if the city has none."""
+    return guides.as_catalogued().where(F.col("city") == city)
 
 
 def outbox_table(spark: SparkSession, path: str) -> Table:
@@ -36,5 +65,16 @@ def outbox_table(spark: SparkSession, path: str) -> Table:
 def queue_notifications(
     profiles: DataFrame, batch: DataFrame, outbox: Table, min_score: float = EXCELLENT_FROM
 ) -> None:
-    """Add the feed's ``dashboard.opportunities`` to the outbox. One that is there already is not added again."""
-    outbox.insert_new(dashboard.opportunities(profiles, feed.city_days(batch), min_score), outbox.periods_of(batch))
+    """Add the feed's ``dashboard.opportunities`` to the outbox. One that is there already is not added again.
+
+    The first reading of every city and day is kept with the outbox, so a batch knows the days before its own, and a
+    fine spell is announced once however the feed is cut. A day that comes late withdraws no notification.
+    """
+    counted = Table(outbox.spark, f"{outbox.path}/_city_days", _COUNTED_DAY, feed.CITY_DAY, "obs_date", outbox.grain)
+    with cached(feed.city_days(batch), fill=False) as days:
+        needed = days.select("city", F.explode(F.array("obs_date", F.date_sub("obs_date", 1))).alias("obs_date"))
+        periods = counted.periods_of(needed)
+        counted.insert_new(days, periods)
+        known = dashboard.with_day_before(counted.read(periods).join(needed, list(feed.CITY_DAY), "left_semi"))
+        arrived = known.join(days, list(feed.CITY_DAY), "left_semi")
+        outbox.insert_new(dashboard.opportunities(profiles, arrived, min_score), periods)

@@ -151,6 +151,10 @@ class Warehouse:
         dates = self.dates.read().select("date_key", "full_date")
         return lookup(self.facts.read(), dates, ["date_key"]).join(cities, "city_key")
 
+    def category_usage(self) -> DataFrame:
+        """The stored categories with the number of facts in each. Facts have no key to them, only a score."""
+        return star.category_usage(self.facts.read(), self.categories.read())
+
 
 def build_monthly_warehouse(climate: DataFrame, cities: DataFrame, root: str) -> Warehouse:
     """Build the warehouse of monthly climate. A rerun adds new months, takes in revisions and keeps the rest."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.operators import dashboard
+from fairweather.operators import dashboard, feed
 from fairweather.plans import travellers
 from fairweather.session import new_work_folder
 from fairweather.sources.datasets import read_dataset
@@ -64,7 +64,16 @@ def city_comparison_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's typical year from the history and the feed, and return it as stored."""
     inputs = (read_dataset(spark, data_dir, name) for name in ("feed_history", "daily_feed", "cities"))
-    return travellers.publish_typical_year(*inputs, new_work_folder(spark, "dashboard")).read()
+    return travellers.publish_typical_year(*inputs, new_work_folder(spark, "dashboard"))
+
+
+def publish_city_guides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a travel guide for every tracked city in a named table, and return it as a reader in SQL gets it."""
+    guides = travellers.guide_table(spark, new_work_folder(spark, "guides"))
+    cities, climate = read_dataset(spark, data_dir, "cities"), read_dataset(spark, data_dir, "monthly_climate")
+    history = feed.archive_as_history(read_dataset(spark, data_dir, "feed_history"))
+    travellers.publish_guides(cities, climate, history, guides)
+    return spark.table(guides.names()[0])
 
 
 def notify_travel_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

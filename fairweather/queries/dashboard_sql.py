@@ -1,6 +1,17 @@
 """The results of the dashboard queries, stated in DuckDB's SQL."""
 
-from fairweather.queries.shared_sql import CITY_DAYS, MERGED_ROWS, TRACKED, at_least, present, rounded
+from fairweather.queries.shared_sql import (
+    CITY_DAYS,
+    CITY_DETAILS,
+    MERGED_ROWS,
+    SCORED_CLIMATE,
+    SCORED_HISTORY,
+    TRACKED,
+    advice,
+    at_least,
+    present,
+    rounded,
+)
 
 MONTH_SCORES = f"""
     SELECT city_name, obs_month,
@@ -99,3 +110,15 @@ OPPORTUNITIES = f"""
         JOIN (SELECT * EXCLUDE (score) FROM {CITY_DAYS}) USING (city))
     WHERE round(score, 9) >= 80
     QUALIFY lag(obs_date) OVER (PARTITION BY profile_id, city ORDER BY obs_date) IS DISTINCT FROM obs_date - 1"""
+
+CITY_GUIDES = f"""
+    SELECT city, country, city_score, best_months, obs_date, current_score, recommendation
+    FROM {CITY_DETAILS}
+    LEFT JOIN (SELECT city, avg(score) AS city_score FROM {SCORED_CLIMATE} GROUP BY city) USING (city)
+    LEFT JOIN (
+        SELECT city, array_to_string(list(obs_month ORDER BY mean DESC, obs_month)[:3], ',') AS best_months
+        FROM (SELECT city, obs_month, avg(score) AS mean FROM {SCORED_CLIMATE} GROUP BY ALL)
+        WHERE obs_month BETWEEN 1 AND 12 GROUP BY city) USING (city)
+    LEFT JOIN (
+        SELECT city, obs_date, score AS current_score, {advice("score")} AS recommendation FROM {SCORED_HISTORY}
+        QUALIFY history_id = max(history_id) OVER (PARTITION BY city)) USING (city)"""

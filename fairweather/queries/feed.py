@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from fairweather.days import Days
 from fairweather.operators import advice, feed, quality
-from fairweather.plans.daily import publish_quality_report
-from fairweather.plans.history import cold_storage, history_table, import_archive, merge_feed, move_old_rows
+from fairweather.plans.daily import advise, publish_quality_report
+from fairweather.plans.history import (
+    cold_storage,
+    history_table,
+    history_totals,
+    import_archive,
+    merge_feed,
+    move_old_rows,
+)
 from fairweather.schemas import DATASETS, FEED_READING
 from fairweather.session import new_work_folder
 from fairweather.sources.datasets import read_dataset
@@ -61,6 +68,23 @@ def archive_old_history(
     return both.select("history_id", "store", "archive_month", "archive_cutoff", *feed.READING)
 
 
+def advise_over_archived_history(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[date] = (date(2024, 8, 6), date(2024, 12, 1)),
+    run_date: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Once per cutoff, archive old days, merge the whole feed and advise; return the advice and each store's rows."""
+    root = new_work_folder(spark, "advice")
+    history = history_table(spark, f"{root}/history")
+    import_archive(read_dataset(spark, data_dir, "feed_history"), history)
+    batch, cities = read_dataset(spark, data_dir, "daily_feed"), read_dataset(spark, data_dir, "cities")
+    for cutoff in cutoffs or [None]:
+        status, _ = advise(batch, history, cold_storage(history, f"{root}/archive"), cities, root, run_date, cutoff)
+    advised = status.select("city", "avg_score", "best_score", "current_score", "recommendation")
+    return advice.rows_per_store(history_totals(history)).join(advised, "city")
+
+
 def append_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to append the whole feed to a keyed table of the history; return the keys that prevented it."""
     table = Table(spark, new_work_folder(spark, "readings"), FEED_READING, feed.CITY_DAY, dated_by="obs_date")

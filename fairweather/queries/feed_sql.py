@@ -48,6 +48,13 @@ CLEANING_AUDIT = f"""
 
 MERGED_HISTORY = f"SELECT * FROM {MERGED_ROWS}"
 
+# The second merge adds nothing, so the second cutoff alone decides where a row ends up.
+ADVICE_OVER_BOTH_STORES = f"""
+    SELECT city, count(*) FILTER (obs_date < DATE '2024-12-01') AS n_archived, count(*) - n_archived AS n_live,
+        avg(score) AS avg_score, max(score) AS best_score, last(score ORDER BY origin DESC, origin_id) AS current_score,
+        {advice("current_score")} AS recommendation
+    FROM {MERGED_ROWS} WHERE city IN {TRACKED} GROUP BY city"""
+
 KEY_CLASHES = """
     SELECT city, obs_date, count(feed_id) AS batch_rows, count(history_id) AS stored_rows,
         CASE WHEN stored_rows > 0 THEN 'already_stored' ELSE 'repeated_in_batch' END AS reason

@@ -9,6 +9,7 @@ from fairweather.operators import observations, responses
 from fairweather.plans.etl import run_etl
 from fairweather.plans.extract import run_extract
 from fairweather.plans.morning import MorningRun
+from fairweather.plans.response_cache import ResponseCache
 from fairweather.schemas import HISTORICAL, REALTIME
 from fairweather.session import new_work_folder
 from fairweather.sources.datasets import read_dataset
@@ -42,6 +43,13 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.backfill_plan(_replies(spark, data_dir))
 
 
+def cache_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache the replies about locations and past days, and return each with the calls that it would have saved."""
+    cache = ResponseCache(spark, new_work_folder(spark, "cache"))
+    cache.load(read_dataset(spark, data_dir, "api_responses"))
+    return cache.savings()
+
+
 def extract_realtime_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a realtime snapshot for every day with current-weather replies, and return its records."""
     return _extracted(spark, data_dir, REALTIME).drop("lat", "lon")

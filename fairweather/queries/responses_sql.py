@@ -59,3 +59,15 @@ _ALL_RECORDS = f"""(
     UNION ALL BY NAME SELECT 'historical' AS data_type, * FROM ({HISTORICAL_RECORDS}))"""
 
 BEST_MONTHS = best_three_months(cleaned(_ALL_RECORDS, arrival="response_id"))
+
+CACHED_REPLIES = f"""
+    SELECT response_id, request_kind, query_city, asked_for AS target_date, fetched_at, body,
+        count(*) OVER request AS n_calls, count(*) OVER (request ORDER BY response_id DESC) - 1 AS n_saved
+    FROM (
+        SELECT *, CASE request_kind WHEN 'historical' THEN target_date END AS asked_for,
+            outcome = 'ok' AND CASE request_kind WHEN 'geocode' THEN (reply ->> 'coord') IS NOT NULL
+                ELSE json_array_length(reply, '$.data') > 0 END AS is_good
+        FROM {CALLS})
+    WHERE request_kind = 'geocode' OR asked_for IS NOT NULL
+    WINDOW request AS (PARTITION BY request_kind, query_city, asked_for)
+    QUALIFY response_id = min(response_id) FILTER (is_good) OVER request"""

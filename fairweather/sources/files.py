@@ -1,4 +1,7 @@
-"""CSV and JSON files that other tools exchange with the library."""
+"""CSV and JSON files that other tools exchange with the library.
+
+Every writer goes through ``staging``, so a write that fails leaves the earlier files whole.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -8,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fairweather.functions.dates import date_to_millis
+from fairweather.functions.documents import csv_fields, evaluated_once
 from fairweather.schemas import PUBLISHED_FIELDS
 from fairweather.session import cached, concurrently, new_work_folder
 from fairweather.sources.paths import exists, filled_parts, writing
+from fairweather.sources.splitting import LargeFiles, split_bytes
+from fairweather.sources.staging import publication, replacing
 
 # Standard quoting, outer spaces kept and microseconds in full: Spark's own defaults lose all three.
 CSV_WRITE_OPTIONS = {
@@ -39,17 +45,35 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with UTF-8 CSV part files, each with a header, and return the rows as stored."""
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def stored_csv(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` as ``write_csv`` has stored them at ``path``."""
     return rows.sparkSession.read.schema(rows.schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` by UTF-8 CSV part files, each with a header, and return the rows as stored."""
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.options(**CSV_WRITE_OPTIONS).csv(staged)
+    return stored_csv(rows, path)
+
+
 def deliver(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table to ``<folder>/<name>.csv``, side by side, and return them as stored."""
+    """Write each table to ``<folder>/<name>.csv``, all of them or none, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = (partial(write_csv, rows, f"{folder}/{name}.csv") for name, rows in tables.items())
-    return dict(zip(tables, concurrently(spark, *writes), strict=True))
+    with publication(spark, folder) as stage:
+        concurrently(spark, *(partial(write_csv, rows, f"{stage}/{name}.csv") for name, rows in tables.items()))
+    return {name: stored_csv(rows, f"{folder}/{name}.csv") for name, rows in tables.items()}
+
+
+def _split_csv(files: LargeFiles, layout: StructType, options: Mapping[str, str]) -> DataFrame:
+    """The rows of large files whose header must name the fields of ``layout``."""
+    expected = F.lit([name.lower() for name in layout.names])
+    # Spark names a column without a name after its place.
+    names = F.transform(csv_fields(F.lower("header")), lambda name, at: F.coalesce(name, F.format_string("_c%d", at)))
+    differing = F.raise_error(F.concat(F.lit("CSV header does not conform to the others: "), "path"))
+    by_place = ", ".join(f"_{place} {field.dataType.simpleString()}" for place, field in enumerate(layout))
+    record = F.from_csv(F.when(names == expected, F.col("text")).otherwise(differing), by_place, options)
+    return files.csv_records().select(evaluated_once(record).alias("record")).select("record.*")
 
 
 def read_csv(
@@ -64,7 +88,7 @@ def read_csv(
 
     ``fields`` maps names in the header to columns. A missing or blank file fails at once; a value of the
     wrong type, or a file whose header differs from the others, fails when it is read. Large files are
-    split over many tasks, unless ``multiline`` allows line breaks inside fields.
+    split over many tasks. That takes a shuffle if ``multiline`` allows line breaks inside fields.
     """
     paths = [path] if isinstance(path, str) else list(path)
     for each in paths:
@@ -77,19 +101,24 @@ def read_csv(
     if not set(names) & set(wanted.names):
         raise ValueError(f"{path} is empty or has none of the columns {wanted.names}")
     types = [wanted[name].dataType if name in wanted.names else StringType() for name in names]
-    rows = reader.schema(StructType(list(map(StructField, header, types)))).csv(paths).toDF(*names)
-    return rows.select(*(name for name in wanted.names if name in names))
+    layout = StructType(list(map(StructField, header, types)))
+    rows, large = reader.schema(layout).csv(paths), LargeFiles(spark, paths, above=split_bytes(spark))
+    if multiline and not spark.read.load(paths, "binaryFile").where(large.include()).isEmpty():
+        rows = rows.where(~large.include()).union(_split_csv(large, layout, CSV_READ_OPTIONS | options))
+    return rows.toDF(*names).select(*(name for name in wanted.names if name in names))
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with one UTF-8 JSON object per line, nulls spelt out; return the rows as stored."""
-    rows.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
+    """Replace ``path`` by one UTF-8 JSON object per line, nulls spelt out; return the rows as stored."""
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.options(**JSON_WRITE_OPTIONS).json(staged)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with Parquet files, and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Replace ``path`` by Parquet files, and return the rows as stored."""
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -104,7 +133,7 @@ def write_keyed_json(rows: DataFrame, key: str, path: str) -> None:
     members = rows.orderBy(key).select(F.concat(F.lit(","), F.regexp_replace(alone, r"\A\{|\}\z", "")))
     folder = new_work_folder(spark, "members")
     members.write.option("maxRecordsPerFile", 0).text(folder)
-    with writing(spark, path) as file:
+    with replacing(spark, path) as staged, writing(spark, staged) as file:
         file.write("{")
         for place, part in enumerate(filled_parts(spark, folder)):
             # Every member begins with a comma, which the very first must lose.
@@ -123,13 +152,14 @@ def _with_epoch_dates(rows: DataFrame) -> DataFrame:
 
 
 def write_both_formats(rows: DataFrame, stem: str) -> None:
-    """Write ``<stem>.csv`` and ``<stem>.json`` for reporting tools; JSON has dates as epoch milliseconds."""
+    """Write both ``<stem>.csv`` and ``<stem>.json``, or neither. JSON has dates as epoch milliseconds."""
     named = with_file_names(rows)
-    concurrently(
-        rows.sparkSession,
-        lambda: write_csv(named, f"{stem}.csv"),
-        lambda: write_json(_with_epoch_dates(named), f"{stem}.json"),
-    )
+    with replacing(rows.sparkSession, stem) as staged:
+        concurrently(
+            rows.sparkSession,
+            lambda: write_csv(named, f"{staged}.csv"),
+            lambda: write_json(_with_epoch_dates(named), f"{staged}.json"),
+        )
 
 
 def publish(rows: DataFrame, stem: str) -> bool:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,15 +24,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def _paths_of(spark: SparkSession, statuses):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+
+
+def _as_texts(spark: SparkSession, paths) -> list[str]:
+    # The paths are joined in the JVM, as fetching them one by one takes far longer than listing them.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(filter(None, joined.split("\0")))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing. Meant for one entry per run."""
     file_system, resolved = _resolve(spark, folder)
-    if not file_system.exists(resolved):
+    try:
+        statuses = file_system.listStatus(resolved) if file_system.exists(resolved) else None
+    except Py4JJavaError:
+        # Another thread's staging folder may go away at any moment.
+        if file_system.exists(resolved):
+            raise
         return []
-    # The paths are joined in the JVM, as fetching them one by one takes far longer than listing them.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(resolved))
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return [path.rpartition("/")[2] for path in _as_texts(spark, _paths_of(spark, statuses))] if statuses else []
+
+
+def contents(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
+    """For each of the ``names_in`` a folder, the names inside it in turn. A file has none."""
+    file_system, resolved = _resolve(spark, folder)
+    if not file_system.exists(resolved):
+        return {}
+    children = _paths_of(spark, file_system.listStatus(resolved))
+    inside = {path: [] for path in _as_texts(spark, children)}
+    for path in _as_texts(spark, _paths_of(spark, file_system.listStatus(children))):
+        parent, _, name = path.rpartition("/")
+        inside.get(parent, []).append(name)
+    return {path.rpartition("/")[2]: tuple(names) for path, names in inside.items()}
+
+
+class Folder:
+    """Changes to the entries of one folder, which are named relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path, (self._file_system, _) = path, _resolve(spark, path)
+        self._resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def rename(self, source: str, target: str) -> None:
+        """Give an entry another name, which must be free."""
+        if not self._file_system.rename(*(self._resolved(f"{self._path}/{name}") for name in (source, target))):
+            raise OSError(f"Could not rename {source} to {target} in {self._path}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry with all below it. This is only for what the running job has made itself."""
+        self._file_system.delete(self._resolved(f"{self._path}/{name}"), True)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

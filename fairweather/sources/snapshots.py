@@ -12,17 +12,18 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.days import ALL_DAYS, Days
+from fairweather.operators.joins import lookup
 from fairweather.operators.observations import typed_records, union_sources
 from fairweather.operators.snapshots import json_records, recovered_records
 from fairweather.schemas import DATASETS, HISTORICAL, REALTIME, SOURCES
-from fairweather.session import cached, concurrently, shuffle_partitions
+from fairweather.session import cached, concurrently, shuffle_partitions, written_out
 from fairweather.sources.files import (
     CSV_WRITE_OPTIONS,
     JSON_WRITE_OPTIONS,
@@ -31,6 +32,7 @@ from fairweather.sources.files import (
     with_file_names,
 )
 from fairweather.sources.paths import names_in, partition_values
+from fairweather.sources.splitting import LargeFiles, split_bytes, with_count_before
 
 # The order of records within a source and day. Nulls come first, so extracted records are the later ones.
 ARRIVAL = ("response_id", "file_id", "record_index")
@@ -38,6 +40,8 @@ ARRIVAL = ("response_id", "file_id", "record_index")
 _FILE_NAME = r"^(.*)_weather_(\d{4})(\d{2})(\d{2})(?:_(-?\d+)_(-?\d+))?.*\.(\w+)$"
 _NAME_PARTS = ("source", "year", "month", "day", "collector", "file", "format")
 _EXTRACTED_FOLDER = "extracted"
+# Parsing copies a text several times, so no larger file is read as one value.
+_WHOLE_FILE_BYTES = 16 << 20
 _DAY_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
 _WRITE_OPTIONS = {"json": JSON_WRITE_OPTIONS, "csv": CSV_WRITE_OPTIONS}
 _EXTRACTED = (
@@ -47,8 +51,8 @@ _EXTRACTED = (
 )
 
 
-def _described(files: DataFrame, name: Column, text: Column) -> DataFrame:
-    """Rows of the dataset ``snapshot_files``, for those ``files`` whose ``name`` has a valid day."""
+def _described(files: DataFrame, name: Column, text: Column, *more: Column | str) -> DataFrame:
+    """Rows of the dataset ``snapshot_files`` and ``more`` columns, for those ``files`` whose ``name`` has a valid day."""
 
     def part(which: str) -> Column:
         return F.regexp_extract(name, _FILE_NAME, _NAME_PARTS.index(which) + 1)
@@ -61,6 +65,7 @@ def _described(files: DataFrame, name: Column, text: Column) -> DataFrame:
         day.alias("snapshot_date"),
         part("format").alias("file_format"),
         text.alias("file_text"),
+        *more,
     )
 
 
@@ -76,6 +81,26 @@ def _unread(scan: DataFrame) -> DataFrame:
     return unread.select(name.alias("name"))
 
 
+def _json_in_parts(files: LargeFiles) -> DataFrame:
+    """A row for each file, and rows for its parts unless one of them shows the file to be broken."""
+    parts = written_out(files.json_parts())
+    is_complete = F.bool_and(F.col("n_elements").isNotNull()) & F.bool_or("is_last")
+    n_records = F.when(is_complete, F.sum("n_elements")).alias("n_records")
+    wholes = written_out(parts.groupBy("path", "name", F.col("size").alias("n_bytes")).agg(n_records))
+    sound = lookup(parts, wholes.where("n_records > 0").select("path"), ["path"], "left_semi")
+    numbered = with_count_before(sound, F.col("n_elements"), "first_record")
+    rows = wholes.unionByName(numbered, allowMissingColumns=True)
+    return _described(rows, F.col("name"), F.col("text"), "first_record", "n_records", "n_bytes")
+
+
+def _csv_in_parts(files: LargeFiles, listed: DataFrame) -> DataFrame:
+    """A row for each of the ``listed`` files, and one for each of its records below a copy of its header."""
+    wholes = listed.select(F.col("_metadata.file_name").alias("name"), F.col("length").alias("n_bytes"))
+    numbered = with_count_before(files.csv_records(), F.lit(1), "first_record")
+    rows = wholes.unionByName(numbered, allowMissingColumns=True)
+    return _described(rows, F.col("name"), F.concat("header", F.lit("\n"), "text"), "first_record", "n_bytes")
+
+
 @dataclass(frozen=True)
 class SnapshotFolder:
     """Reads and writes the snapshots under ``root``. Whatever is missing there counts as empty."""
@@ -92,7 +117,8 @@ class SnapshotFolder:
     ) -> DataFrame:
         """The collectors' files, one row each. Those of other days and sources never enter Spark's file index.
 
-        A file of zero bytes has no records, and so gets a row only ``with_blank``.
+        A file of zero bytes has no records, and so gets a row only ``with_blank``. A large one is read by many
+        tasks and comes in parts, as ``operators.snapshots`` describes.
         """
         stamps = tuple(days.stamp_prefixes())
 
@@ -104,11 +130,20 @@ class SnapshotFolder:
         folders = [f"{self.root}/{name}" for name in names_in(self.spark, self.root) if is_wanted(name)]
         if not folders:
             return no_rows(self.spark, DATASETS["snapshot_files"])
-        names = f"{{{','.join(sources or '*')}}}_weather_{{{','.join(stamps)}}}*.{file_format}"
+        stem = f"{{{','.join(sources or '*')}}}_weather_{{{','.join(stamps)}}}*"
         # The binary reader opens a small file about three times faster than the whole-text reader.
-        scan = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-        rows = _described(scan, F.col("_metadata.file_name"), F.col("content").cast("string"))
-        return rows.union(_described(_unread(scan), F.col("name"), F.lit(""))) if with_blank else rows
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{stem}.{file_format}")
+        scan, name = reader.load(folders, "binaryFile"), F.col("_metadata.file_name")
+        large = partial(LargeFiles, self.spark, folders, min(_WHOLE_FILE_BYTES, split_bytes(self.spark)))
+        is_large = {kind: large().include() & name.endswith(f".{kind}") for kind in ("json", "csv")}
+        rows = [_described(scan.where(~is_large["json"] & ~is_large["csv"]), name, F.col("content").cast("string"))]
+        if file_format != "csv" and not scan.where(is_large["json"]).isEmpty():
+            rows.append(_json_in_parts(large(f"{stem}.json")))
+        if file_format != "json" and not scan.where(is_large["csv"]).isEmpty():
+            rows.append(_csv_in_parts(large(f"{stem}.csv"), scan.where(is_large["csv"])))
+        if with_blank:
+            rows.append(_described(_unread(scan), F.col("name"), F.lit("")))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
 
     def _extracted_path(self, source: str, file_format: str) -> str:
         return f"{self.root}/{_EXTRACTED_FOLDER}/{source}/{file_format}"

@@ -3,12 +3,10 @@
 Parquet enforces no keys, so they are checked before each write, against the periods that the batch falls
 in and no others. That is sound with one writer per table at a time.
 
-Nor can Parquet swap a folder at once. Rows that replace stored periods therefore go to a journal first, and
-count from the moment it is complete. If the job stops while it copies them into place, readers take those
-periods from the journal, and the next write finishes the copy.
+Rows that replace stored periods are written once, as a ``staging.publication``, and renamed into place. The table
+stays a plain partitioned folder that any tool can read. One that is queried while it changes belongs in ``catalog``.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,13 +17,14 @@ from pyspark.sql.types import StructType
 from fairweather.operators.joins import without_keys_of
 from fairweather.operators.quality import key_clashes
 from fairweather.session import shuffle_partitions
-from fairweather.sources.files import WRITTEN_PARTITIONS_ONLY, no_rows, write_parquet
-from fairweather.sources.paths import as_uri, exists, folder_size, make_folder, partition_values, read_text, write_text
+from fairweather.sources import staging
+from fairweather.sources.files import no_rows
+from fairweather.sources.paths import exists, folder_size, make_folder, names_in, partition_values
 
 # A period is named by this many characters of an ISO date: 2024, 2024-08 or 2024-08-15.
 GRAINS = {"year": 4, "month": 7, "day": 10}
 UNDATED = "undated"
-_JOURNAL, _JOURNALLED_PERIODS = "_journal/rows", "_journal/periods.json"
+PERIOD_FOLDER = "period="
 # Lets several tasks write a period even before it is so large that Spark splits it.
 _LANES_PER_PERIOD = 8
 # Below this size, opening a file costs more than reading it.
@@ -71,32 +70,29 @@ class Table:
     def _period(self) -> Column:
         return self.period_of(F.expr(self.dated_by or "NULL")).alias("period")
 
+    def _is_split(self) -> bool:
+        return bool(self.dated_by)
+
     def conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the columns and types of the table."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._check_grain()
+        self._check_layout()
         stored = self.conformed(rows).select("*", self._period())
         # Both ways gather a period into few files and split a large one. Rebalancing goes by bytes alone,
         # so it would leave hundreds of small days to a single task.
         if self.dated_by and self.grain == "day":
             stored = stored.repartitionByRange(shuffle_partitions(self.spark), "period", *self.key)
-        elif self.dated_by:
+        elif self._is_split():
             stored = stored.withColumn("lane", F.spark_partition_id() % _LANES_PER_PERIOD)
             stored = stored.hint("rebalance", "period", "lane").drop("lane")
         writer = stored.sortWithinPartitions("period", *self.key).write.format("parquet")
         return writer.option("compression", self.compression).partitionBy("period")
 
-    def _folder_of(self, period: str) -> str:
-        return f"{self.path}/period={period}"
-
-    def _stored_periods(self) -> set[str]:
-        return set(partition_values(self.spark, self.path, "period"))
-
-    def _check_grain(self) -> None:
+    def _check_layout(self) -> None:
         """Refuse to mix grains, since stored keys would then be looked for in the wrong folders."""
-        if any(len(period) != GRAINS[self.grain] for period in self._stored_periods() - {UNDATED}):
+        if any(len(period) != GRAINS[self.grain] for period in self.periods() - {UNDATED}):
             raise ValueError(f"{self.path} is not partitioned by {self.grain}.")
 
     def exists(self) -> bool:
@@ -107,54 +103,38 @@ class Table:
         """Create the table without rows, unless it exists."""
         make_folder(self.spark, self.path)
 
-    def register(self, name: str) -> None:
-        """Make the table and all its periods available to SQL, under ``name`` in the session's catalog."""
-        self.create()
-        self._finish_replacement()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}, period string) "
-            "USING parquet PARTITIONED BY (period) LOCATION :path",
-            args={"name": name, "path": as_uri(self.spark, self.path)},
-        )
-        self.spark.catalog.recoverPartitions(name)
-
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
         return [row.period for row in rows.select(self._period()).distinct().collect()]
 
+    def folders(self) -> dict[str, str]:
+        """Where each period lies. After a run was killed amid its renames, some are still where it wrote them."""
+        in_place = {name: f"{self.path}/{name}" for name in names_in(self.spark, self.path)}
+        found = (in_place | staging.unfinished(self.spark, self.path)).items()
+        return {name.removeprefix(PERIOD_FOLDER): path for name, path in found if name.startswith(PERIOD_FOLDER)}
+
     def periods(self) -> set[str]:
         """The periods that have been written."""
-        return self._stored_periods() | self._journalled_periods()
-
-    def _journalled_periods(self) -> set[str]:
-        """The periods whose true rows are those of the journal. A list that was cut short names none."""
-        listed = read_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}")
-        return set(json.loads(listed)) if listed.endswith("]") else set()
-
-    def _journal(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_JOURNAL}")
+        return set(self.folders())
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now; none if the table does not exist. With ``periods``, no others are even listed."""
-        stored, journalled = self._stored_periods(), self._journalled_periods()
-        wanted = stored | journalled if periods is None else set(periods)
-        if paths := [self._folder_of(period) for period in sorted(wanted & stored - journalled)]:
-            reader = self.spark.read.schema(f"{self.schema}, period string").option("basePath", self.path)
-            rows = reader.parquet(*([self.path] if len(paths) == len(stored) else paths)).drop("period")
-        else:
-            rows = no_rows(self.spark, self.schema)
-        if wanted & journalled:
-            rows = rows.union(self._journal().where(self._period().isin(sorted(wanted & journalled))))
-        return rows
+        folders = self.folders()
+        paths = [folders[period] for period in sorted(folders.keys() & (folders if periods is None else periods))]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        is_whole_folder = set(paths) == {f"{self.path}/{PERIOD_FOLDER}{period}" for period in folders}
+        reader = self.spark.read.schema(f"{self.schema}, period string")
+        return reader.parquet(*([self.path] if is_whole_folder else paths)).drop("period")
 
     def read_to_write(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, for rows that go into a write of this table: they must not lie in a journal that it clears."""
-        self._finish_replacement()
+        """Like ``read``, for rows that go into a write of this table, which first puts all folders in place."""
+        staging.finish(self.spark, self.path)
         return self.read(periods)
 
     def _periods_at_stake(self, batch: DataFrame) -> list[str]:
         """The periods of ``batch``, which is not scanned for them while the table has none or can have only one."""
-        if not self.dated_by:
+        if not self._is_split():
             return [UNDATED]
         return self.periods_of(batch) if self.periods() else []
 
@@ -164,7 +144,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without checking their keys. Columns that the table lacks are left out."""
-        self._finish_replacement()
+        staging.finish(self.spark, self.path)
         self._writer(rows).mode("append").save(self.path)
 
     def check_keys(self, batch: DataFrame, against_stored: bool = True) -> None:
@@ -197,38 +177,20 @@ class Table:
         staying = without_keys_of(self.read_to_write(periods), rows, self.key)
         self.replace_periods(self.conformed(rows).union(staying), periods)
 
-    def replace_periods(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-        """Make ``rows`` the content of ``periods``, which must cover them and by default are just theirs.
+    def replace_periods(self, rows: DataFrame, periods: Sequence[str] = ()) -> None:
+        """Make ``rows`` the content of their periods, and empty those of ``periods`` that get none.
 
-        A period that gets no rows is emptied. No stop loses stored rows before all the new ones can be read.
+        After a stop at any point, ``read`` gives either all the earlier rows or all the new ones.
         """
-        periods = self._periods_at_stake(rows) if periods is None else periods
-        self._check_grain()
-        self._finish_replacement()
-        if self._stored_periods().isdisjoint(periods):
-            self._overwrite(rows)
-            return
-        write_parquet(self.conformed(rows), f"{self.path}/{_JOURNAL}")
-        write_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}", json.dumps(sorted(periods)))
-        self._finish_replacement()
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").options(**WRITTEN_PARTITIONS_ONLY).save(self.path)
-
-    def _finish_replacement(self) -> None:
-        """Copy the journal, if there is one, into its periods, and clear it. This is safe to repeat."""
-        if not (periods := self._journalled_periods()):
-            return
-        rows, nothing = self._journal(), no_rows(self.spark, self.schema)
-        self._overwrite(rows)
-        for period in (periods & self._stored_periods()) - set(self.periods_of(rows)):
-            write_parquet(nothing, self._folder_of(period))
-        write_text(self.spark, f"{self.path}/{_JOURNALLED_PERIODS}", "")
-        write_parquet(nothing, f"{self.path}/{_JOURNAL}")
-
-    def _is_fragmented(self, period: str) -> bool:
+        with staging.publication(self.spark, self.path) as stage:
+            self._writer(rows).mode("append").save(stage)
+            filled = partition_values(self.spark, stage, "period")
+            for period in self.periods().intersection(periods).difference(filled):
+                make_folder(self.spark, f"{stage}/{PERIOD_FOLDER}{period}")
+
+    def _is_fragmented(self, folder: str) -> bool:
         """Whether a period's files are small, and over twice as many as rewriting it may leave."""
-        n_files, n_bytes = folder_size(self.spark, self._folder_of(period))
+        n_files, n_bytes = folder_size(self.spark, folder)
         return n_files > 2 * max(shuffle_partitions(self.spark), _LANES_PER_PERIOD, n_bytes / _SMALL_FILE_BYTES)
 
     def compact(self, periods: Sequence[str]) -> None:
@@ -236,11 +198,30 @@ class Table:
 
         A stream that follows the table's folder would take the rewritten rows for new ones.
         """
-        if fragmented := sorted(filter(self._is_fragmented, self._stored_periods() & set(periods))):
+        folders = self.folders()
+        if fragmented := [period for period in folders.keys() & periods if self._is_fragmented(folders[period])]:
             self.replace_periods(self.read_to_write(fragmented), fragmented)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace all rows of an undated table. A run that fails before all are written leaves the earlier ones."""
-        if self.dated_by:
+        if self._is_split():
             raise ValueError("A dated table is replaced period by period.")
         self.replace_periods(rows, [UNDATED])
+
+
+@dataclass(frozen=True)
+class ShardedTable(Table):
+    """An undated table whose periods are ``shards`` of its keys, so that an upsert of a few keys rewrites little."""
+
+    shards: int = 8
+
+    def _period(self) -> Column:
+        shard = F.pmod(F.xxhash64(*self.key), F.lit(self.shards)) + 1
+        return F.concat(shard.cast("string"), F.lit(f"-of-{self.shards}")).alias("period")
+
+    def _is_split(self) -> bool:
+        return True
+
+    def _check_layout(self) -> None:
+        if not all(period.endswith(f"-of-{self.shards}") for period in self.periods()):
+            raise ValueError(f"{self.path} is not cut into {self.shards} shards.")

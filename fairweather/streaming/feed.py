@@ -1,12 +1,16 @@
 """The daily job's steps as streams: ingesting the feed, raising alerts and keeping each city's status."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fairweather.operators import advice, feed
-from fairweather.operators.cities import only_tracked
-from fairweather.plans.history import merge_feed
+from fairweather.operators.cities import with_tracking
+from fairweather.plans.history import REWRITTEN, merge_feed
 from fairweather.schemas import DATASETS, HISTORY_ROW
-from fairweather.sources.tables import Table
+from fairweather.session import cached
+from fairweather.sources.tables import ShardedTable, Table
 from fairweather.streaming.landing import Landing
 
 
@@ -24,23 +28,47 @@ def raise_alerts(landing: Landing, path: str, grain: str = "month") -> Table:
     return table
 
 
-def _keep_status(landing: Landing, history: DataFrame, cities: DataFrame, path: str) -> Table:
-    """Aggregate the ``history`` stream in Spark's state, one row per city, and store that of the tracked ones.
+@dataclass(frozen=True)
+class CityStatus:
+    """The stored status. Its ``table`` has a row for every city that has reported, and says if it is ``tracked``."""
+
+    table: ShardedTable
+
+    def read(self) -> DataFrame:
+        """The status of the tracked cities."""
+        return self.table.read().where("tracked").drop("tracked")
+
+
+def _keep_status(landing: Landing, history: DataFrame, cities: DataFrame, path: str, shards: int) -> CityStatus:
+    """Aggregate the ``history`` stream in Spark's state, one row per city.
 
-    A day's history touches nearly every city, so the table is replaced whole. Untracked cities have state
-    as well, and so a full record once they join the list.
+    A batch emits only the cities that it changes, and rewrites only their shards of the table. Untracked cities are
+    kept as well, so one that joins the list has its full record from the next start on, even without new rows.
     """
     status = advice.city_status(history)
-    table = Table.like(status, path, key=["city"])
-    landing.process(status, lambda batch: table.replace_all(only_tracked(batch, cities)), mode="complete")
-    return table
+    table = replace(ShardedTable.like(status.withColumn("tracked", F.lit(True)), path, key=["city"]), shards=shards)
+    if table.periods():
+        stored = with_tracking(table.read_to_write().withColumnRenamed("tracked", "was_tracked"), cities)
+        if not (relisted := stored.where("tracked != was_tracked")).isEmpty():
+            table.upsert(relisted)
+
+    def store(batch: DataFrame) -> None:
+        with cached(with_tracking(batch, cities), fill=False) as changed:
+            table.upsert(changed)
+
+    landing.process(status, store, mode="update")
+    return CityStatus(table)
 
 
-def keep_city_status(landing: Landing, cities: DataFrame, path: str) -> Table:
+def keep_city_status(landing: Landing, cities: DataFrame, path: str, shards: int = ShardedTable.shards) -> CityStatus:
     """Keep each tracked city's status as files of validated readings arrive, without rereading earlier ones."""
-    return _keep_status(landing, feed.archive_as_history(landing.read(DATASETS["feed_history"])), cities, path)
+    return _keep_status(landing, feed.archive_as_history(landing.read(DATASETS["feed_history"])), cities, path, shards)
 
 
-def follow_history(landing: Landing, cities: DataFrame, path: str) -> Table:
-    """Like ``keep_city_status``, where the landing folder is the history that the daily job or the ingest fills."""
-    return _keep_status(landing, landing.read(HISTORY_ROW), cities, path)
+def follow_history(landing: Landing, cities: DataFrame, path: str, shards: int = ShardedTable.shards) -> CityStatus:
+    """Like ``keep_city_status``, where the landing folder is the history that the daily job or the ingest fills.
+
+    Archiving changes no status, provided that the stream has caught up with the months that it moves rows from.
+    """
+    rows = landing.read(f"{HISTORY_ROW}, {REWRITTEN} boolean")
+    return _keep_status(landing, rows.where(F.col(REWRITTEN).isNull()), cities, path, shards)

@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.sources.files import CSV_READ_OPTIONS
 
+# State lies on the executors' disks instead of their heaps, and a batch uploads only what it has changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -34,7 +42,19 @@ class Landing:
         return reader.load(self.folder)
 
     def process(self, stream: DataFrame, store: Callable[[DataFrame], None], mode: str = "append") -> None:
-        """Hand each batch of ``stream`` to ``store``, which must be safe to repeat after a failure."""
+        """Hand each batch of ``stream`` to ``store``, which must be safe to repeat after a failure.
+
+        Any state is kept in RocksDB, unless the session has chosen another store.
+        """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
-        writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start().awaitTermination()
+        # A stream copies the session's settings when it starts, and has no other way to be given these.
+        unset = [name for name in _STATE_STORE if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, _STATE_STORE[name])
+            query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
+        query.awaitTermination()

@@ -43,7 +43,7 @@ def _keep_summary(
         with cached(deduplicate(batch), fill=False) as arrived, cached(arrived.select(group).distinct()) as touched:
             periods = summary.periods_of(touched.select("_group.*"))
             ledger.compact(periods)
-            earlier = lookup(ledger.read(periods).select("*", group), touched, ["_group"], "left_semi")
+            earlier = lookup(ledger.read_to_write(periods).select("*", group), touched, ["_group"], "left_semi")
             with cached(earlier.drop("_group"), fill=False) as known:
                 new = without_keys_of(arrived, known, ledger.key)
                 summary.upsert(summarise(known.union(ledger.conformed(new))), periods)

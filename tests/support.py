@@ -5,16 +5,20 @@ import io
 import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.schemas import DATASETS, RECORD_FIELDS
+from fairweather.sources.paths import Folder
 
 # Settings under which small inputs take the paths of large ones: no broadcasts and no merged partitions.
 AS_IF_LARGE = {
@@ -59,6 +63,40 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "planned failure").isNull())
 
 
+class Killed(BaseException):
+    """Stands for the end of the process: no handler in the library gets to tidy up."""
+
+
+@contextmanager
+def stop_at_rename(number: int, failure: type[BaseException] = Killed, lasting: bool = False) -> Iterator[None]:
+    """Let ``number`` renames happen and fail the next; if ``lasting``, also all that would undo the earlier ones."""
+    rename, done = Folder.rename, count()
+
+    def unless_stopped(folder: Folder, source: str, target: str) -> None:
+        if (place := next(done)) == number or (lasting and place > number):
+            raise failure("planned failure")
+        rename(folder, source, target)
+
+    with pytest.MonkeyPatch.context() as broken:
+        broken.setattr(Folder, "rename", unless_stopped)
+        yield
+
+
+def make_unreadable(parts: Iterable[Path]) -> None:
+    """Spoil files, of which there must be some, to prove that nothing opens them."""
+    assert [part.write_text("made unreadable for this test") for part in parts]
+
+
+def stored_files(folder: Path) -> dict[Path, bytes]:
+    """The content of every file in and below a folder."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def rows_written(folder: Path) -> int:
+    """The rows of all Parquet files in and below a folder."""
+    return sum(pq.read_metadata(part).num_rows for part in folder.rglob("part-*.parquet"))
+
+
 def stored_lines(folder: Path | str) -> list[str]:
     """The lines of all part files in a folder."""
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]

@@ -5,7 +5,7 @@ import pytest
 
 from fairweather.cli import COMMANDS, main
 from tests.rows import DAY_TO_AVOID, current, reading, record
-from tests.support import arrow_table, stored_json
+from tests.support import arrow_table, stored_json, stored_lines
 
 DAY = date(2025, 7, 1)
 DATASETS = {
@@ -67,6 +67,25 @@ def test_the_dashboard_reads_the_table_that_was_published_for_it(run):
     assert "|Juillet|96/100|" in run("dashboard @/out Alba")
 
 
+def test_advice_covers_the_days_that_the_same_run_archives(run, tmp_path):
+    run("import-history @ @/out")
+    run("advise @ @/out/history @/out/archive @/out --run-date 2025-07-02 --cutoff 2025-07-02")
+    assert stored_json(tmp_path / "out/quality_report_20250702.json")[0]["total_records"] == 1
+
+
+def test_a_published_guide_is_looked_up_and_its_predecessor_listed(run):
+    run("publish-guides @ @/guides --name guides_by_command")
+    assert "Excellente période" in run("guide @/guides Alba")
+    assert run("superseded @/guides").endswith("/guides/v000000/period=undated\n")
+
+
+def test_a_request_that_the_cache_cannot_answer_is_listed(run, tmp_path):
+    run("cache @ @/cache")
+    (tmp_path / "asked.csv").write_text("request_kind,query_city,target_date\ncurrent,ALBA,\n")
+    run("ask-cache @/cache @/asked.csv @/out")
+    assert stored_lines(tmp_path / "out/to_fetch.csv")[1:] == ["current,ALBA,"]
+
+
 def test_a_command_says_which_dataset_it_lacks(run):
     with pytest.raises(SystemExit, match="cities"):
         run("transform @/raw @/processed")

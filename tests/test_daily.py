@@ -6,9 +6,9 @@ import pytest
 from fairweather.operators import feed, quality
 from fairweather.operators.cities import city_list
 from fairweather.plans import daily
-from fairweather.plans.history import history_table, import_archive
+from fairweather.plans.history import history_table, history_totals, import_archive
 from tests.rows import DAY_TO_AVOID, reading
-from tests.support import assert_rows, frame, stored_json
+from tests.support import assert_rows, frame, make_unreadable, stored_json
 
 RUN_DATE = date(2025, 1, 10)
 BATCH = """city,date,temperature,humidity,precipitation,wind_speed,extracted_at
@@ -64,6 +64,18 @@ def test_a_retry_after_the_merge_ends_with_the_same_history(spark, raw, tmp_path
     assert_rows(history.read(), merged)
 
 
+def test_a_run_reads_only_the_months_that_have_changed_since_the_last(spark, raw, tmp_path):
+    history, days = history_table(spark, f"{tmp_path}/out/history"), [date(2024, 5, 1), None, date(2024, 6, 1)]
+    stored = [reading(n, "Écluse", day, **DAY_TO_AVOID) for n, day in enumerate(days)]
+    import_archive(frame(spark, "feed_history", stored[:2]), history)
+    history_totals(history)
+    make_unreadable(tmp_path.glob("out/history/period=*/part-*"))
+    import_archive(frame(spark, "feed_history", stored[2:]), history)
+    result = daily.run_daily(spark, str(raw), f"{tmp_path}/out", city_list(spark, ["Écluse"]), RUN_DATE)
+    assert_rows(result.city_status, [("Écluse", 5, 63.0, 100, 25.0, 100, "Excellente période")])
+    assert result.quality_report.first().total_records == 6
+
+
 def test_a_day_without_a_batch_fails_before_writing(spark, raw, tmp_path):
     with pytest.raises(FileNotFoundError):
         daily.run_daily(spark, str(raw), f"{tmp_path}/out", city_list(spark, []), date(2025, 1, 11))

@@ -113,6 +113,13 @@ def test_a_reply_with_text_behind_its_object_is_an_error(spark):
     assert_rows(responses.parse_replies(frame(spark, "api_responses", rows)).select("outcome"), [("error",)] * 3)
 
 
+def test_a_reply_may_hold_nan_or_a_repeated_key_and_only_bare_numbers_are_measures(spark):
+    mains = ['"temp": NaN, "humidity": 50', '"humidity": 1, "humidity": 5e1', '"temp": "7", "humidity": 50.0']
+    rows = [current(n, "A", FIRST) | {"body": f' {{"name": "A", "main": {{{main}}}}}\n'} for n, main in enumerate(mains)]
+    records = responses.realtime_records(responses.parse_replies(frame(spark, "api_responses", rows)))
+    assert_rows(records.select("temperature", "humidity"), [(None, 50.0)] * 3)
+
+
 def test_transform_scores_tracked_cities_and_drops_localized_names(spark, processed):
     scores = dict(transform.read_cleaned(spark, processed).select("city", "score").collect())
     assert scores == {"Paris": 56.824, "New York": 50.79200000000001, "Berlin": 47.152}
@@ -214,6 +221,28 @@ def test_a_corrected_day_is_corrected_in_both_tables(spark, tmp_path):
     assert_rows(tables.scores.read().select("avg_temperature", "n_days"), [(22.5, 1)])
 
 
+@pytest.mark.parametrize(
+    ("second_day", "best"),
+    [
+        ([geocode(2, "Alba", SECOND), past(3, "Alba", SECOND, days_back=1)], ("Alba", 1, 7, 48.0, 1)),
+        ([current(2, "Alba", SECOND)], ("Alba", 1, 7, 64.0, 2)),
+    ],
+    ids=["a backfill loses against the current reading", "the score covers all days"],
+)
+def test_runs_day_by_day_end_like_one_run(spark, tmp_path, second_day, best):
+    landed = frame(spark, "api_responses", [current(1, "Alba", FIRST, temperature=2.5), *second_day])
+    for day in (FIRST, SECOND):
+        tables = run_etl(landed, city_list(spark, ["Alba"]), str(tmp_path), Days.only(day))
+    assert_rows(tables.best_months(), [best])
+
+
+def test_a_lookup_of_one_city_selects_one_bucket(spark, processed, tmp_path, capsys):
+    tables = WeatherTables(spark, str(tmp_path), buckets=16)
+    tables.load(processed)
+    tables.best_months("Paris").explain()
+    assert "SelectedBucketsCount: 1 out of 16" in capsys.readouterr().out
+
+
 def test_a_restart_in_the_middle_of_the_load_ends_with_whole_tables(spark, landed, tmp_path, monkeypatch):
     cities = city_list(spark, ["Alba"])
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):

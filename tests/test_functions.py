@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fairweather.days import Days
 from fairweather.functions import dates
-from fairweather.functions.documents import csv_fields, csv_lines, parse_json, parse_json_records
+from fairweather.functions.documents import csv_fields, csv_lines, parse_json, parse_json_records, parse_object
 from fairweather.functions.numeric import Bounds, finite, parse_number, round_half_even
 from tests.support import evaluate
 
@@ -82,6 +82,14 @@ def test_json_that_is_cut_short_anywhere_is_no_document(spark, wrap, data_type):
     assert parsed == [False] * (len(texts) - 1) + [True]
 
 
+def test_only_one_complete_object_becomes_a_variant(spark):
+    text = json.dumps({"data": [{"t": -14.5e-7, "ok": True, "name": 'é "q"}'}, {"t": None}], "end": {}})
+    broken = [text[:length] for length in range(len(text))] + [text * 2, f"{text},{text}", f'{text},""]{text}']
+    texts = [*broken, f"[{text}]", "{'a': 1}", '{"a": 01}', '{"a": 1,}', "null", None, f" {text}\n", "{}"]
+    parsed = evaluate(spark, lambda column: parse_object(column, "struct<a: int>").isNotNull(), "text string", texts)
+    assert parsed == [False] * (len(texts) - 2) + [True] * 2
+
+
 def test_a_json_field_of_the_wrong_type_spoils_no_other(spark):
     texts = ['{"a": "12.5", "b": 3}', '{"a": {"b": 1}, "b": 3}', "[{}]", "null", "{'a': 1}"]
     parsed = evaluate(spark, lambda text: parse_json(text, "struct<a: double, b: double>"), "t string", texts)

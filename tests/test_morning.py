@@ -83,7 +83,7 @@ def test_a_run_on_complete_readings_reads_no_month_but_its_own(spark, cities, tm
     landed = frame(spark, "api_responses", [current(n, "Alba", day, pressure=1000) for n, day in enumerate(days)])
     MorningRun(landed, cities, str(tmp_path), days[1], since=days[0]).run()
     for table in ("archive/winners", "tables/weather_clean", "warehouse/fact_weather"):
-        earlier_parts = list(tmp_path.glob(f"{table}/period=*/part-*"))
+        earlier_parts = list(tmp_path.glob(f"{table}/**/period=*/part-*"))
         assert len(earlier_parts) == 2
         for part in earlier_parts:
             part.write_text("made unreadable for this test")

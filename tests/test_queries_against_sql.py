@@ -28,6 +28,7 @@ STATEMENTS = {
     responses.triage_responses: responses_sql.CALL_OUTCOMES,
     responses.geocode_cities: responses_sql.CITY_LOCATIONS,
     responses.backfill_plan: responses_sql.BACKFILL_PLAN,
+    responses.cache_api_responses: responses_sql.CACHED_REPLIES,
     responses.extract_realtime_snapshots: responses_sql.REALTIME_RECORDS,
     responses.extract_historical_snapshots: responses_sql.HISTORICAL_RECORDS,
     responses.responses_to_best_months: responses_sql.BEST_MONTHS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     feed.cleaning_audit: feed_sql.CLEANING_AUDIT,
     feed.merge_history: feed_sql.MERGED_HISTORY,
     feed.archive_old_history: feed_sql.ARCHIVED_AND_LIVE_ROWS,
+    feed.advise_over_archived_history: feed_sql.ADVICE_OVER_BOTH_STORES,
     feed.append_key_clashes: feed_sql.KEY_CLASHES,
     feed.current_conditions_map: feed_sql.CONDITIONS_MAP,
     feed.quality_report: feed_sql.QUALITY_REPORT,
@@ -97,6 +99,7 @@ STATEMENTS = {
     dashboard.city_comparison: dashboard_sql.COMPARISON_TABLE,
     dashboard.city_comparison_chart: dashboard_sql.COMPARISON_CHART,
     dashboard.publish_dashboard_table: dashboard_sql.TYPICAL_YEAR,
+    dashboard.publish_city_guides: dashboard_sql.CITY_GUIDES,
     dashboard.notify_travel_opportunities: dashboard_sql.OPPORTUNITIES,
     warehouse.dim_city: warehouse_sql.CITY_DIMENSION,
     warehouse.dim_date: warehouse_sql.DATE_DIMENSION,

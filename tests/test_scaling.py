@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fairweather import session
 from fairweather.operators.dedup import first_per_key, last_per_key
-from fairweather.operators.joins import lookup, salted_join, without_keys_of
+from fairweather.operators.joins import lookup, possibly_among, range_join, salted_join, without_keys_of
 from fairweather.operators.quartiles import box_stats, outliers, quartiles
 from fairweather.operators.ranking import ranked, top_k
 from fairweather.queries.catalog import QUERIES
@@ -85,6 +85,22 @@ def test_known_null_keys_are_recognised(spark):
     assert_rows(without_keys_of(rows, rows.where("a IS NULL"), ["a", "b"]), [("", None)])
 
 
+def test_a_bloom_filter_keeps_every_match_and_hardly_any_other_row_without_a_shuffle(spark, as_if_large, capsys):
+    rows = spark.range(200_000).selectExpr("string(nullif(id % 1000, 0)) AS city", "id DIV 1000 AS day")
+    passed = possibly_among(rows, rows.where("day < 50"), ["city", "day"])
+    assert passed.where("day < 50").count() == 50_000 and passed.count() < 50_010
+    assert not re.search(r"SortMergeJoin|hashpartitioning\(city", plan_of(passed, capsys))
+
+
+def test_a_range_join_equals_a_comparison_of_all_pairs(spark, capsys):
+    values = [step / 2 for step in range(-30, 30)] + [None, np.nan, np.inf]
+    ranges = [(-12.0, -3.5), (-3.5, 0.0), (4.0, 4.0), (2.5, 14.0), (9.0, 1.0), (None, 5.0)]
+    rows, bands = frame(spark, "x double", zip(values)), frame(spark, "low double, high double", ranges)
+    joined = range_join(rows, "x", bands, "low", "high", bin_width=4)
+    assert_rows(joined, [(x, low, high) for x in values[:-3] for low, high in ranges[:-1] if low <= x <= high])
+    assert not re.search("Cartesian|NestedLoop", plan_of(joined, capsys))
+
+
 def test_ranks_run_on_across_slices(spark, as_if_large):
     rows = [("large" if n % 10 else None, n * 7919 % 1000) for n in range(1000)]
     table = frame(spark, "grp string, value int", rows)
@@ -152,7 +168,8 @@ def test_validation_reaches_the_scan_and_unused_columns_do_not(spark, sample, co
 
 
 def test_a_reply_is_parsed_once_however_it_is_filtered(spark, sample, capsys):
-    assert plan_of(QUERIES["geocode_cities"](spark, sample), capsys).count("from_json") == 1
+    plan = plan_of(QUERIES["geocode_cities"](spark, sample), capsys)
+    assert plan.count("parseJson") == plan.count("from_json") == 1
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

@@ -10,14 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fairweather.operators import advice
-from fairweather.operators.cities import city_list
-from fairweather.plans.history import history_table, import_archive, merge_feed
+from fairweather.operators.cities import city_list, only_tracked
+from fairweather.operators.feed import archive_as_history
+from fairweather.plans.history import cold_storage, history_table, import_archive, merge_feed, move_old_rows
 from fairweather.sources.files import CSV_WRITE_OPTIONS
 from fairweather.sources.tables import Table
 from fairweather.streaming import feed, rollups
 from fairweather.streaming.landing import Landing
 from tests.rows import DAY_TO_AVOID, current, reading, record, refusal, response
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stop_at_rename
 
 LONG_AGO, MAY, JUNE = date(2001, 1, 15), date(2024, 5, 31), date(2024, 6, 1)
 
@@ -87,16 +88,40 @@ def test_status_goes_on_from_its_state_without_the_earlier_files(spark, landing,
     )
 
 
-def test_status_can_follow_the_history_table_as_it_grows(spark, landing, output):
+def test_one_new_row_emits_one_city_and_restarts_equal_the_batch_result(spark, landing, output, tmp_path, monkeypatch):
+    names = [f"Town {n}" for n in range(30)]
+    rows = [reading(n, name, MAY) for n, name in enumerate(names)] + [reading(99, "Town 3", JUNE, **DAY_TO_AVOID)]
+    land(landing, "feed_history", rows[:-1])
+    feed.keep_city_status(landing, city_list(spark, names[:20]), output)
+    land(landing, "feed_history", rows[-1:])
+    emitted = []
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(Table, "upsert", lambda _, batch: emitted.extend(batch.collect()) or 1 / 0)
+        feed.keep_city_status(landing, city_list(spark, names[:20]), output)
+    assert [row.city for row in emitted] == ["Town 3"]
+
+    at_once = advice.city_status(archive_as_history(frame(spark, "feed_history", rows)))
+    # The second start gets no new file, only another list.
+    for tracked in (city_list(spark, names[:20]), city_list(spark, names[2:])):
+        assert_rows(feed.keep_city_status(landing, tracked, output).read(), only_tracked(at_once, tracked))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_status_can_follow_the_history_table_as_it_grows_and_is_archived(spark, landing, output):
     history, cities = history_table(spark, landing.folder), city_list(spark, ["Alba"])
     import_archive(frame(spark, "feed_history", [reading(9, "Alba", JUNE)]), history)
     feed.follow_history(landing, cities, output)
     merge_feed(frame(spark, "daily_feed", [reading(1, "Alba", MAY, **DAY_TO_AVOID), reading(2, "Alba", JUNE)]), history)
     status = feed.follow_history(landing, cities, output).read()
     assert_rows(status, [("Alba", 2, 70.0, 100, 2.0, 40, "Période à éviter")])
+    merge_feed(frame(spark, "daily_feed", [reading(3, "Alba", date(2024, 5, 1))]), history)
+    caught_up = feed.follow_history(landing, cities, output).read().collect()
+    move_old_rows(history, cold_storage(history, f"{output}-archive"), cutoff=date(2024, 5, 15))
+    assert_rows(feed.follow_history(landing, cities, output).read(), caught_up)
 
 
-@pytest.mark.parametrize("step", ["replace_periods", "_overwrite", "append"])
+@pytest.mark.parametrize("step", ["replace_periods", "_writer", "append"])
 def test_monthly_scores_recover_from_a_stop_between_ledger_and_summary(landing, output, monkeypatch, step):
     land(landing, "daily_feed", [reading(1, "Alba", MAY)])
     rollups.keep_monthly_scores(landing, output)
@@ -139,6 +164,35 @@ def test_a_compacted_ledger_still_knows_every_event(landing, output, configure,
     assert len(list(tmp_path.glob("output/city_days/period=*/part-*"))) == 2
 
 
+# Each ledger stream with its dataset, a maker of its nth event, and the column that counts the events.
+LEDGERS = {
+    "scores": (rollups.keep_monthly_scores, "daily_feed", lambda n: reading(n, "A", date(2024, 5, n)), "n_days"),
+    "temperatures": (
+        rollups.keep_daily_temperatures,
+        "hourly_series",
+        lambda n: (1, "A", datetime(2024, 5, 1, n), 4.0),
+        "n_readings",
+    ),
+    "service health": (rollups.keep_service_health, "api_responses", lambda n: current(n, "A", MAY), "n_calls"),
+}
+
+
+# The first two renames belong to the compaction of the ledger, and the next two to the summary.
+@pytest.mark.parametrize(("ledger", "rename"), [*zip([*LEDGERS, "scores"], (1, 0, 1, 3), strict=True)])
+def test_no_event_counts_twice_after_a_stop_during_compaction(landing, output, configure, ledger, rename):
+    keep, dataset, event, counted = LEDGERS[ledger]
+    events = [event(n) for n in range(1, 23)]
+    land(landing, dataset, events[:20])
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    keep(landing, output)
+    configure({"spark.sql.files.maxRecordsPerFile": "0"})
+    land(landing, dataset, events[10:21])
+    with stop_at_rename(rename, OSError, lasting=True), pytest.raises(StreamingQueryException):
+        keep(landing, output)
+    land(landing, dataset, events[20:])
+    assert_rows(keep(landing, output).read().select(counted), [(22,)])
+
+
 def test_a_better_record_replaces_the_stored_one_and_a_worse_does_not(landing, output):
     deliveries = [
         (record(2, "Alba", MAY, "historical", MAY, "10"), (2, 10.0)),

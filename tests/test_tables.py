@@ -1,12 +1,11 @@
-import os
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from fairweather.operators.dedup import first_per_key
-from fairweather.sources.tables import KeyClashError, Table
-from tests.support import assert_rows, failing, frame
+from fairweather.sources.tables import KeyClashError, ShardedTable, Table
+from tests.support import Killed, assert_rows, failing, frame, stop_at_rename
 
 SCHEMA = "city string, day date, seq int"
 MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
@@ -89,18 +88,21 @@ def test_compacting_merges_small_files_and_leaves_tidy_periods_unwritten(spark,
     assert table.read(["2024-06"]).inputFiles() == june
 
 
-def test_a_stop_while_folders_are_swapped_loses_no_row(spark, table, tmp_path, monkeypatch):
-    def stop_halfway(*_):
-        for part in tmp_path.glob("table/period=2024-05/part-*"):
-            part.write_text("made unreadable for this test")
-        raise ConnectionError("planned failure")
+@pytest.mark.parametrize("rename", range(4))
+def test_a_stop_while_folders_are_swapped_loses_no_row(spark, table, rename):
+    with stop_at_rename(rename), pytest.raises(Killed):
+        table.replace_periods(frame(spark, SCHEMA, [("Bel", JUNE, 4)]), ["2024-05"])
+    replaced = [("Bel", JUNE, 4), STORED[2]]
+    assert_rows(table.read(), replaced)
+    table.insert_new(frame(spark, SCHEMA, [("Bel", JUNE, 0), ("Cor", MAY, 5)]))
+    assert_rows(spark.read.parquet(table.path).drop("period"), [*replaced, ("Cor", MAY, 5)])
 
-    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
-        broken.setattr(Table, "_overwrite", stop_halfway)
-        table.upsert(frame(spark, SCHEMA, [("Bel", MAY, 4)]))
-    assert_rows(table.read(), [*STORED, ("Bel", MAY, 4)])
-    table.append(frame(spark, SCHEMA, [("Cor", MAY, 5)]))
-    assert_rows(spark.read.parquet(table.path).drop("period"), [*STORED, ("Bel", MAY, 4), ("Cor", MAY, 5)])
+
+def test_a_replacement_is_written_once(spark, table, monkeypatch):
+    writer, writes = Table._writer, []
+    monkeypatch.setattr(Table, "_writer", lambda *arguments: writes.append(arguments) or writer(*arguments))
+    table.upsert(frame(spark, SCHEMA, [("Alba", MAY, 4)]))
+    assert len(writes) == 1
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.insert_new, Table.upsert, Table.replace_periods])
@@ -121,10 +123,12 @@ def test_replacing_all_rows_survives_a_failure_and_accepts_none(spark, tmp_path)
         assert_rows(table.read(), STORED[:kept])
 
 
-def test_a_table_answers_sql_even_if_registered_by_a_relative_path(spark, table):
-    table = replace(table, path=os.path.relpath(table.path))
-    table.register("registered_days")
-    table.append(frame(spark, SCHEMA, [("Alba", date(2020, 1, 1), 4)]))
-    table.register("registered_days")
-    found = spark.sql("SELECT seq FROM registered_days WHERE city = :city", args={"city": "Alba"})
-    assert_rows(found, [(1,), (2,), (4,)])
+def test_an_upsert_rewrites_only_the_shard_of_its_key(spark, tmp_path):
+    table, rows = ShardedTable(spark, str(tmp_path), SCHEMA, ["city"]), [(f"Town {n}", MAY, n) for n in range(50)]
+    table.upsert(frame(spark, SCHEMA, rows))
+    earlier = set(table.read().inputFiles())
+    table.upsert(frame(spark, SCHEMA, [("Town 0", JUNE, 0)]))
+    assert_rows(table.read(), [("Town 0", JUNE, 0), *rows[1:]])
+    assert (len(earlier), len(earlier - set(table.read().inputFiles()))) == (8, 1)
+    with pytest.raises(ValueError, match="not cut into 4 shards"):
+        replace(table, shards=4).upsert(table.read())

@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from fairweather.operators.cities import city_list
-from fairweather.plans import travellers
-from fairweather.plans.history import cold_storage, history_table, import_archive, move_old_rows
+from fairweather.operators.feed import archive_as_history
+from fairweather.plans import daily, travellers
+from fairweather.plans.history import cold_storage, history_table, import_archive, merge_feed, move_old_rows
+from fairweather.sources.files import write_csv
 from fairweather.sources.tables import Table
 from tests.rows import DAY_TO_AVOID, reading
-from tests.support import assert_rows, failing, frame, stored_lines
+from tests.support import Killed, assert_rows, failing, frame, stop_at_rename, stored_lines
 
 
 def june(day):
@@ -25,7 +27,7 @@ def live(spark, tmp_path):
     return history
 
 
-@pytest.mark.parametrize("step", ["replace_periods", "_overwrite"])
+@pytest.mark.parametrize("step", ["replace_periods", "append"])
 def test_archiving_survives_a_stop_and_adds_to_a_begun_month(live, tmp_path, monkeypatch, step):
     cold = cold_storage(live, f"{tmp_path}/cold")
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
@@ -46,6 +48,66 @@ def test_rows_stay_live_unless_the_archive_holds_them(live, tmp_path, monkeypatc
     assert live.read().count() == 5
 
 
+def test_an_archived_day_is_refused_when_it_is_sent_again(spark, live, tmp_path):
+    move_old_rows(live, cold_storage(live, f"{tmp_path}/cold"), june(15))
+    resent = [reading(n, "Alba", day) for n, day in enumerate([date(2024, 5, 1), june(1), june(2), None], 10)]
+    merge_feed(frame(spark, "daily_feed", resent), live)
+    assert_rows(live.read().select("origin_id"), [(2,), (3,), (4,), (12,)])
+    (tmp_path / "cold").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="archives that are not there"):
+        merge_feed(frame(spark, "daily_feed", resent), live)
+
+
+def test_archiving_changes_no_advice_even_while_it_is_half_done(spark, live, tmp_path, monkeypatch):
+    cold, cities = cold_storage(live, f"{tmp_path}/cold"), city_list(spark, ["Alba"])
+    batch = frame(spark, "daily_feed", [reading(1, "Alba", june(2), **DAY_TO_AVOID), reading(2, "Alba", june(1))])
+
+    def assert_advice(cutoff=None):
+        status, report = daily.advise(batch, live, cold, cities, f"{tmp_path}/out", june(30), cutoff)
+        assert_rows(status, [("Alba", 6, 90.0, 100, 2.0, 40, "Période à éviter")])
+        assert_rows(report, [(june(30), 6, 1, 90.0, 0, [])])
+
+    assert_advice()
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "replace_periods", lambda *_: 1 / 0)
+        move_old_rows(live, cold, june(15))
+    assert_advice()
+    with stop_at_rename(1), pytest.raises(Killed):
+        move_old_rows(live, cold, june(15))
+    assert_advice(cutoff=june(20))
+    assert (cold.read().count(), live.read().count()) == (4, 2)
+
+
+def test_a_fine_spell_that_comes_day_by_day_is_announced_once(spark, tmp_path, monkeypatch):
+    profiles = frame(spark, "traveler_profiles", [(1, "Alba", 1.0, 1.0, 0.0, 20, 26, [])])
+    outbox = travellers.outbox_table(spark, str(tmp_path))
+    days = [date(2024, 5, 31), june(1), june(2)]
+    batches = [[reading(n, "Alba", day)] for n, day in enumerate(days)]
+    # A second poll of a counted day does not count, and so does not end the spell.
+    batches[2].append(reading(9, "Alba", june(1), **DAY_TO_AVOID))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(travellers.dashboard, "opportunities", lambda *_: 1 / 0)
+        travellers.queue_notifications(profiles, frame(spark, "daily_feed", batches[0]), outbox)
+    for batch in batches:
+        travellers.queue_notifications(profiles, frame(spark, "daily_feed", batch), outbox)
+    assert_rows(spark.read.parquet(outbox.path).select("obs_date"), [(days[0],)])
+
+
+def test_guides_are_replaced_whole_and_looked_up_by_city(spark, tmp_path):
+    guides = travellers.guide_table(spark, str(tmp_path))
+    guides.register("guides_for_travellers")
+    climate = frame(spark, "monthly_climate", [(n, "Alba", 2024, n, 3.0 * n, 1.0, 5.0, 50.0, 22) for n in (2, 7, 8, 9)])
+    history = archive_as_history(frame(spark, "feed_history", [reading(1, "Alba", june(1), **DAY_TO_AVOID)]))
+    for names in (["Gone"], ["Alba", "Alba", "Silent"]):
+        travellers.publish_guides(city_list(spark, names), climate, history, guides)
+    with pytest.raises(Exception, match="planned failure"):
+        travellers.publish_guides(city_list(spark, ["Alba"]), failing(climate), history, guides)
+    alba = ("Alba", None, 92.5, "8,9,7", june(1), 40, "Période à éviter")
+    assert_rows(spark.newSession().table("guides_for_travellers"), [alba, ("Silent", *[None] * 6)])
+    assert_rows(travellers.find_guide(guides, "Alba"), [alba])
+    assert travellers.find_guide(guides, "Gone").isEmpty()
+
+
 def test_a_profile_is_told_once_of_each_turn_for_the_better(spark, tmp_path):
     profiles = [(1, "Alba", 1.0, 1.0, 0.0, 20, 26, ["Alba"]), (2, "Alba", 0.0, 0.0, 0.0, 20, 26, [])]
     days = [reading(n, "Alba", june(n), **(DAY_TO_AVOID if n == 3 else {})) for n in (1, 2, 3, 4, 6, 7)]
@@ -56,12 +118,15 @@ def test_a_profile_is_told_once_of_each_turn_for_the_better(spark, tmp_path):
     assert_rows(outbox.read().select("profile_id", "obs_date", "score"), [(1, june(n), 100.0) for n in (1, 4, 6)])
 
 
-def test_a_failed_publication_leaves_the_earlier_dashboard_table(spark, tmp_path):
+def test_a_failed_publication_leaves_the_earlier_dashboard_table(spark, tmp_path, monkeypatch):
     archive = frame(spark, "feed_history", [reading(1, "Alba", june(1)), reading(2, "Écluse", june(1))])
     batch, output = frame(spark, "daily_feed", []), str(tmp_path)
     for name in ("Alba", "Écluse"):
         table = travellers.publish_typical_year(archive, batch, city_list(spark, [name]), output)
     with pytest.raises(Exception, match="planned failure"):
         travellers.publish_typical_year(failing(archive), batch, city_list(spark, ["Alba"]), output)
-    assert_rows(table.read().select("city_name"), [("Écluse",)])
+    monkeypatch.setattr(travellers, "write_csv", lambda rows, path: write_csv(failing(rows), path))
+    with pytest.raises(Exception, match="planned failure"):
+        travellers.publish_typical_year(archive, batch, city_list(spark, ["Alba"]), output)
+    assert_rows(table.select("city_name"), [("Écluse",)])
     assert stored_lines(tmp_path / "dashboard_months.csv")[1:] == ["Écluse,6,25.0,0.0,5.0,50.0,1"]
