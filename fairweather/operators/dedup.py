@@ -7,9 +7,13 @@ hold nulls; in an order of several, nulls come first.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# The combinations of texts that ``last_per_key_unsorted`` numbers, and so brings to the driver, at most.
+MAX_TEXT_COMBINATIONS = 2_000
+_LARGEST_NUMBER = 2**63 - 1
+
 
 def _one_per_key(
     rows: DataFrame,
@@ -41,3 +45,52 @@ def last_per_key(
 ) -> DataFrame:
     """Keep each key's last row in ``order_by``. Null keys are equal; ``count_as`` adds the key's row count."""
     return _one_per_key(rows, key, order_by, F.max_by, count_as)
+
+
+def _as_one_number(digits: Sequence[Column], surveyed: Sequence[Row]) -> Column | None:
+    """A number that sorts like the whole numbers ``digits``, nulls first; none if their ranges outgrow 63 bits."""
+    number, capacity = F.lit(0).cast("bigint"), 1
+    for place, digit in enumerate(digits):
+        if ends := [end for row in surveyed for end in row.ranges[place] if end is not None]:
+            base = max(ends) - min(ends) + 2
+            if (capacity := capacity * base) > _LARGEST_NUMBER:
+                return None
+            number = number * base + F.coalesce(digit - min(ends) + 1, F.lit(0))
+    return number
+
+
+def last_per_key_unsorted(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], count_as: str | None = None
+) -> DataFrame:
+    """``last_per_key`` for an order of whole numbers and dates, by a hash aggregate.
+
+    Spark sorts all input of an aggregate that holds a struct or a text. So a first pass, which moves next to
+    nothing, finds the range of each order column and the combinations of texts. The order then becomes one number,
+    and so do a row's texts until its key has its winner. Rows with wider ranges or more texts are sorted after all.
+    """
+    others = [name for name in rows.columns if name not in key]
+    texts = [name for name, data_type in rows.dtypes if name in others and data_type == "string"]
+    terms = [F.col(term) if isinstance(term, str) else term for term in order_by]
+    typed = zip(terms, rows.select(*terms).dtypes, strict=True)
+    digits = [(F.unix_date(term) if data_type == "date" else term).cast("bigint") for term, (_, data_type) in typed]
+    text_id = F.xxhash64(F.lit(0), *(part for name in texts for part in (F.isnull(name), name)))
+    spelt = F.struct(*(F.col(name).cast("binary").alias(name) for name in texts))
+    surveyed = (
+        rows.groupBy(*texts)
+        .agg(F.array(*(F.array(F.min(digit), F.max(digit)) for digit in digits)).alias("ranges"))
+        .select("ranges", text_id.alias("id"), F.to_json(spelt).alias("texts"))
+        .take(MAX_TEXT_COMBINATIONS + 1)
+    )
+    precedence, by_id = _as_one_number(digits, surveyed), {row.id: row.texts for row in surveyed}
+    if precedence is None or not len(surveyed) == len(by_id) <= MAX_TEXT_COMBINATIONS:
+        return last_per_key(rows, key, order_by, count_as)
+
+    entries = ",".join(f'{{"id":{number},"texts":{combination}}}' for number, combination in by_id.items())
+    entry = f"struct<id: bigint, texts: struct<{', '.join(f'{name}: binary' for name in texts)}>>"
+    restored = F.map_from_entries(F.from_json(F.lit(f"[{entries}]"), f"array<{entry}>"))[F.col("_texts")]
+    numbered = rows.withColumns({"_precedence": precedence, "_texts": text_id}).drop(*texts)
+    return last_per_key(numbered, key, ["_precedence"], count_as).select(
+        *key,
+        *(restored[name].cast("string").alias(name) if name in texts else name for name in others),
+        *([count_as] if count_as else []),
+    )

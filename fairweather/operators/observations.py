@@ -13,7 +13,7 @@ from fairweather.functions.comfort import comfort_parts, comfort_score
 from fairweather.functions.dates import parse_date
 from fairweather.functions.numeric import finite, parse_number, round_half_even
 from fairweather.operators.cities import only_tracked, resolve_aliases
-from fairweather.operators.dedup import last_per_key
+from fairweather.operators.dedup import last_per_key_unsorted
 from fairweather.operators.feed import VALID_RANGES
 from fairweather.operators.ranking import top_k
 from fairweather.schemas import HISTORICAL, KMH_PER_MS, REALTIME, RECORD_FIELDS
@@ -105,7 +105,7 @@ def best_known(
     ``within`` set groups of rows apart, so that they never compete.
     """
     precedence = [source_rank(), "snapshot_date", *arrival]
-    return last_per_key(observations, [*within, "city", "obs_date"], precedence, count_as)
+    return last_per_key_unsorted(observations, [*within, "city", "obs_date"], precedence, count_as)
 
 
 def fill_with_monthly_means(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:

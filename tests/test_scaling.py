@@ -1,6 +1,9 @@
 """The building blocks that keep large and skewed inputs spread out, and the plans that queries get."""
 
+import random
 import re
+from datetime import date
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairweather import session
-from fairweather.operators.dedup import first_per_key, last_per_key
+from fairweather.operators import dedup
+from fairweather.operators.dedup import first_per_key, last_per_key, last_per_key_unsorted
 from fairweather.operators.joins import lookup, possibly_among, range_join, salted_join, without_keys_of
 from fairweather.operators.quartiles import box_stats, outliers, quartiles
 from fairweather.operators.ranking import ranked, top_k
@@ -41,6 +45,32 @@ def test_a_winner_is_taken_whole_and_null_keys_are_equal(spark):
     assert_rows(last_per_key(rows, ["key"], ["seq"], "n"), [("a", 2, None, 2), (None, 2, 6.0, 2)])
 
 
+@pytest.mark.parametrize(
+    ("ids", "most_texts", "is_sorted"),
+    [
+        ([-(2**63), 2**38 - 2**63], 99, False),
+        ([2**63 - 2, 2**63 - 1], 99, False),
+        ([-(2**63), 2**63 - 1], 99, True),
+        ([0, 1], 3, True),
+    ],
+)
+def test_winners_are_picked_without_a_sort_unless_order_or_texts_are_too_wide(
+    spark, monkeypatch, capsys, ids, most_texts, is_sorted
+):
+    monkeypatch.setattr(dedup, "MAX_TEXT_COMBINATIONS", most_texts)
+    pick, texts = random.Random(0), [None, "", 'é"\\']
+    orders = list(product([None, date(1, 1, 1), date(1969, 12, 31), date(9999, 12, 31)], [None, *ids]))
+    versions = [
+        (key, *order, pick.choice(texts), pick.choice(texts), pick.choice([None, 1.5]))
+        for key in [None, *range(60)]
+        for order in pick.sample(orders, 3)
+    ]
+    rows = frame(spark, "key int, day date, id bigint, a string, b string, x double", versions)
+    winners = last_per_key_unsorted(rows, ["key"], ["day", "id"], count_as="n")
+    assert_rows(winners, last_per_key(rows, ["key"], ["day", "id"], count_as="n"))
+    assert ("SortAggregate" in plan_of(winners, capsys)) == is_sorted
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(as_if_large, skewed, labels, how):
     assert_rows(salted_join(skewed, labels, ["key"], how, rows_per_salt=30), skewed.join(labels, "key", how))
@@ -116,10 +146,10 @@ def test_short_top_lists_are_cut_before_the_shuffle_and_long_ones_ranked_in_slic
 
 
 def test_quartiles_of_groups_that_span_slices_agree_with_numpy(spark, as_if_large):
-    random = np.random.default_rng(1)
+    draw = np.random.default_rng(1)
     groups = {
-        "continuous": random.normal(size=2001),
-        "few values": random.integers(0, 4, 500).astype(float),
+        "continuous": draw.normal(size=2001),
+        "few values": draw.integers(0, 4, 500).astype(float),
         "four": np.array([1.0, 2, 3, 10]),
         "one": np.array([5.0]),
     }
@@ -155,7 +185,7 @@ def test_whiskers_stop_at_the_box_and_a_value_on_a_fence_is_inside(spark):
 )
 def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample, capsys, name, shuffles):
     plan = plan_of(QUERIES[name](spark, sample), capsys)
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|SortAggregate", plan)
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
