@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
 from fairweather.session import shuffle_partitions, written_out
 
@@ -13,6 +13,8 @@ from fairweather.session import shuffle_partitions, written_out
 ROWS_PER_SALT = 1_000
 # Bounds the broadcast list of busy keys. A key beyond it has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
+# Spark's broadcast limit is meant for compressed files. In memory, a table may take this many times as much.
+_UNPACKING = 8
 # A Bloom filter has at most 2**20 words of 64 bits, and a key sets five bits in one of them.
 _BLOOM_WORD_BITS, _BLOOM_PROBES = 20, 5
 
@@ -23,6 +25,27 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    inner = F.lit(0).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        inner += F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        inner = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), inner)
+    elif isinstance(data_type, ArrayType):
+        inner = F.aggregate(value, inner, lambda total, element: total + _bytes_of(element, data_type.elementType))
+    elif isinstance(data_type, MapType):
+        inner += _bytes_of(F.map_keys(value), ArrayType(data_type.keyType))
+        inner += _bytes_of(F.map_values(value), ArrayType(data_type.valueType))
+    return 8 + F.coalesce(inner, F.lit(0))
+
+
+def _fits_memory(table: DataFrame) -> bool:
+    """Whether a table that is small on disk is so in memory as well. Rows that are alike compress to nothing."""
+    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).collect()[0][0] or 0
+    return size <= _UNPACKING * table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _is_scan(table: DataFrame) -> bool:
     """Whether ``table`` only selects from stored rows, so that reading it again is as cheap as reading a copy."""
     plan = table._jdf.queryExecution().optimizedPlan()
@@ -36,11 +59,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     A table within Spark's broadcast limit is broadcast, and ``rows`` do not move. Spark takes an aggregate
     to be as large as its input, so a computed table that seems too large is first written out, which gives
-    its true size. A table that is too large is joined by ``salted_join``.
+    its size on disk. A table that is too large, there or when its rows are measured, is joined by ``salted_join``.
     """
     if not _fits_broadcast(table) and not _is_scan(table):
         table = written_out(table)
-    if _fits_broadcast(table):
+    if _fits_broadcast(table) and _fits_memory(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 

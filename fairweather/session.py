@@ -7,11 +7,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fairweather.sources.paths import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these, so the library also works in a session that was started elsewhere.
@@ -25,6 +29,8 @@ _DEFAULT_SETTINGS = {
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The scratch tables that have been made during the running call of a function that ``frees_scratch``.
+_scratch_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,6 +67,47 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def new_scratch_table(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for an intermediate result."""
+    path = new_work_folder(spark, "table")
+    _scratch_tables.get([]).append((spark, path))
+    return path
+
+
+def _folders_read_by(rows: DataFrame) -> str:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    plans = map(leaves.apply, range(leaves.size()))
+    scans = (plan.relation() for plan in plans if plan.nodeName() == "LogicalRelation")
+    files = (scan for scan in scans if scan.getClass().getSimpleName() == "HadoopFsRelation")
+    return " ".join(scan.location().rootPaths().mkString(" ") for scan in files)
+
+
+def frees_scratch(operator: Callable) -> Callable:
+    """Have a function remove, when it ends, the scratch tables that it made itself and that its result does not read.
+
+    It must return a DataFrame, or something that holds none.
+    """
+
+    @wraps(operator)
+    def scoped(*arguments: Any, **named: Any) -> Any:
+        made, needed = [], ""
+        outer = _scratch_tables.set(made)
+        try:
+            result = operator(*arguments, **named)
+            needed = _folders_read_by(result) if isinstance(result, DataFrame) else ""
+            return result
+        finally:
+            _scratch_tables.reset(outer)
+            for spark, path in made:
+                folder, _, name = path.rpartition("/")
+                if name in needed:
+                    _scratch_tables.get([]).append((spark, path))
+                else:
+                    Folder(spark, folder).remove(name)
+
+    return scoped
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so a lost executor can neither lose nor change them."""
     spark = rows.sparkSession
@@ -72,7 +119,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written_out(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: Spark then knows its size and can prune its columns."""
-    path = new_work_folder(rows.sparkSession, "table")
+    path = new_scratch_table(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

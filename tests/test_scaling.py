@@ -104,6 +104,12 @@ def test_a_lookup_measures_a_table_that_only_seems_large(spark, configure, skewe
     assert "_salt" not in plan_of(lookup(skewed, counts, ["key"]), capsys)
 
 
+def test_a_lookup_does_not_broadcast_a_table_that_is_small_only_on_disk(spark, configure, skewed, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100kb"})
+    alike = spark.range(1000).selectExpr("string(id) AS key", "map(1, array_repeat(struct(repeat('x', 100)), 20)) AS m")
+    assert "_salt" in plan_of(lookup(skewed, session.written_out(alike), ["key"]), capsys)
+
+
 def test_a_lookup_does_not_copy_a_table_that_is_stored_already(spark, as_if_large, skewed, labels, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels")
     joined = lookup(skewed, spark.read.parquet(f"{tmp_path}/labels").where("label = 'only'"), ["key"])
@@ -206,6 +212,23 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert session.new_work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_an_operator_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    given, made = session.written_out(spark.range(3)), []
+
+    @session.frees_scratch
+    def doubled(rows, fails=False):
+        for _ in range(2):
+            rows = session.written_out(rows.union(rows))
+            made.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+        return 1 / 0 if fails else rows
+
+    result = doubled(given)
+    with pytest.raises(ZeroDivisionError):
+        doubled(given, fails=True)
+    assert [path.exists() for path in made] == [False, True, False, False]
+    assert (given.count(), result.count()) == (3, 12)
+
+
 def test_only_a_single_machine_falls_back_on_a_temporary_folder(spark, monkeypatch):
     context, chosen = spark.sparkContext, [None]
     monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.unset.folder")
