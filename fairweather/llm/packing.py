@@ -7,6 +7,7 @@ formed as the input streams by, so the tokens are never shuffled and no source o
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -50,17 +51,20 @@ class Piece(NamedTuple):
         return Piece(self.doc_id, self.doc_tokens, self.start + first, ids)
 
 
-def pack_cell(pieces: Iterable[Piece], capacity: int, max_padding: float) -> list[list[Piece]]:
+def pack_cell(pieces: Iterable[Piece], capacity: int, max_padding: float, min_piece: int = 1) -> list[list[Piece]]:
     """Split pieces of at most ``capacity`` ids into windows that hold no more than that.
 
     The count starts at the least that could hold them all and rises whenever a window overflows. Once that
     has cost ``max_padding``, the pieces are too awkward in size, and what overflows is also cut off into
-    small pieces of its own, which fill the gaps in the next attempt.
+    pieces of its own, which fill the gaps in the next attempt. No cut leaves fewer than ``min_piece`` ids on
+    either side. Where none is possible, the count goes on rising.
     """
     pieces = list(pieces)
     total = sum(piece.length for piece in pieces)
     n_windows = least = math.ceil(total / capacity)
-    affordable = max(least, total / capacity / (1 - max_padding)) if max_padding < 1 else math.inf
+    # Gaps too small for any cut piece stay empty, and average half its length.
+    filling = capacity - max(capacity * max_padding, (min_piece - 1) / 2)
+    affordable = max(least, total / filling) if filling > 0 else math.inf
     while pieces:
         lengths = [piece.length for piece in pieces]
         window_of = balanced_parts(lengths, n_windows)
@@ -73,36 +77,43 @@ def pack_cell(pieces: Iterable[Piece], capacity: int, max_padding: float) -> lis
         # The step grows with the way already gone, or pieces just over half a window would take hundreds of attempts.
         wanted = n_windows + max(math.ceil(excess.sum() / capacity), (n_windows - least) // 16)
         if wanted > affordable:
-            trimmed = (_trimmed(window, over) for window, over in zip(windows, excess.tolist(), strict=True))
-            pieces = [piece for window in trimmed for piece in window]
-        n_windows = int(min(wanted, affordable))
+            overflowing = zip(windows, excess.tolist(), strict=True)
+            pieces = [piece for window, over in overflowing for piece in _trimmed(window, over, min_piece)]
+        n_windows = wanted if len(pieces) == len(lengths) else max(n_windows, int(affordable))
     return []
 
 
-def _trimmed(window: list[Piece], excess: int) -> list[Piece]:
-    """The window's pieces, with ``excess`` ids cut off the end of the longest, but no more than half of it."""
-    if not excess:
+def _trimmed(window: list[Piece], excess: int, min_piece: int) -> list[Piece]:
+    """The window's pieces, with ``excess`` ids, or ``min_piece``, cut off the longest, but no more than half of it."""
+    if not excess or max(piece.length for piece in window) < 2 * min_piece:
         return window
     *others, longest = sorted(window, key=lambda piece: piece.length)
-    kept = longest.length - min(excess, longest.length // 2)
-    return [*others, *(part for part in (longest.part(0, kept), longest.part(kept, excess)) if part.ids)]
+    cut = min(max(excess, min_piece), longest.length // 2)
+    return [*others, longest.part(0, longest.length - cut), longest.part(longest.length - cut, cut)]
 
 
 class Packer:
     """Packs documents into windows of ``capacity`` ids, with at most ``max_padding`` of them unused.
 
-    Each task may add one partly filled window to that. A ``max_padding`` of 1 never cuts a document that fits
-    a window. The packing is the same on a retry, but depends on how the input is partitioned.
+    Each task may add one partly filled window to that. Windows are also added rather than make a scrap: a cut for
+    the sake of padding leaves at least ``min_piece`` ids on either side, by default 32 of 1024, and so windows of
+    several pieces may lack about half as many. A ``max_padding`` of 1 never makes such a cut.
+
+    The packing is the same on a retry, but depends on how the input is partitioned.
 
     Every row is packed, each of its ids exactly once: repeated rows as often as they occur, and a null id
     under a null ``doc_id``. A null or empty text is just the end id, and a long one spans many windows.
     Pieces of equal length go in input order. Only ``doc_id`` and ``text`` are read. An empty table gives no rows.
     """
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = 1024, max_padding: float = 0.01) -> None:
-        if capacity < 1 or not 0 <= max_padding <= 1:
-            raise ValueError("A window must hold an id, and the padding is a share from 0 to 1.")
-        self._vocabulary, self._capacity, self._max_padding = vocabulary, capacity, max_padding
+    def __init__(
+        self, vocabulary: Vocabulary, capacity: int = 1024, max_padding: float = 0.01, min_piece: int | None = None
+    ) -> None:
+        min_piece = math.ceil(capacity / 32) if min_piece is None else min_piece
+        if min(capacity, min_piece) < 1 or not 0 <= max_padding <= 1:
+            raise ValueError("A window and a piece must hold an id, and the padding is a share from 0 to 1.")
+        self._vocabulary, self._capacity = vocabulary, capacity
+        self._pack_cell = partial(pack_cell, capacity=capacity, max_padding=max_padding, min_piece=min_piece)
 
     def _windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[Piece]]:
         cell: list[Piece] = []
@@ -117,9 +128,9 @@ class Packer:
                         cell.append(piece)
                 # Holding one cell back keeps the task's last cell from being a small one.
                 if len(cell) == 2 * _CELL_PIECES:
-                    yield from pack_cell(cell[:_CELL_PIECES], self._capacity, self._max_padding)
+                    yield from self._pack_cell(cell[:_CELL_PIECES])
                     del cell[:_CELL_PIECES]
-        yield from pack_cell(cell, self._capacity, self._max_padding)
+        yield from self._pack_cell(cell)
 
     def _packed(self, docs: DataFrame, rows_of: Callable[[int, list[Piece]], Iterator], schema: str) -> DataFrame:
         """Pack every partition, and describe each window by ``rows_of`` its sequence id and its pieces."""
