@@ -1,21 +1,39 @@
 """Shuffles of buckets of text, as wide as the corpus needs."""
 
 import math
+from itertools import count
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 
 from fairweather.session import shuffle_partitions
 
 TEXT_BYTES_PER_TASK = 128 << 20
+# No portion of the input is cut into more parcels than this.
+FAN_OUT = 1024
 
 
-def by_bucket(rows: DataFrame, bucket: str, text_bytes: int) -> GroupedData:
+def strides(n_buckets: int) -> list[int]:
+    """The hops on the way to one of ``n_buckets``: for each, how many neighbouring buckets still share a parcel.
+
+    Sent straight to millions of buckets, a portion would fall into parcels that are all envelope. It goes to at most
+    ``FAN_OUT`` ranges of them instead, and what has met in a range is cut again. The last stride is 1.
+    """
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_buckets)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= n_buckets)
+    return [fan_out**hop for hop in reversed(range(hops))]
+
+
+def by_bucket(rows: DataFrame, bucket: str, text_bytes: int, lane: Column | None = None) -> GroupedData:
     """Group ``rows``, which stem from ``text_bytes`` of text, by a column that cuts them into buckets of equal size.
 
     Spark merges small shuffle partitions but never splits those of a grouping. Under a fixed width, a task's sort
     and the cost of losing it would grow with the corpus, so the session's width is only taken as the least.
+    Where the column names a range of buckets, ``lane`` cuts that into groups of a bucket's size.
     """
+    key = [bucket]
+    if lane is not None:
+        rows, key = rows.withColumn("lane", lane), [bucket, "lane"]
     tasks = math.ceil(text_bytes / TEXT_BYTES_PER_TASK)
     if tasks > shuffle_partitions(rows.sparkSession):
-        rows = rows.repartition(tasks, bucket)
-    return rows.groupBy(bucket)
+        rows = rows.repartition(tasks, *key)
+    return rows.groupBy(*key)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.session import new_work_folder
+from fairweather.session import new_scratch_table
 from fairweather.sources.paths import exists, names_in, touch
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,7 +19,7 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     until it happens to collect its garbage.
     """
     spark = rows.sparkSession
-    path = path or new_work_folder(spark, "corpus")
+    path = path or new_scratch_table(spark)
     earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:

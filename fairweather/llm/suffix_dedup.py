@@ -4,33 +4,32 @@ Splitters drawn from the suffixes cut their order (see ``suffix_runs``) into buc
 sorted in one task by multikey quicksort, and a suffix repeats if it begins like the one before it. A splitter
 is a whole suffix with its position, so even the copies of one passage are spread over as many buckets as they
 fill. It is also the last suffix of its bucket, and is what the next bucket compares with across the boundary.
+
+Only the splitters of the first hop (see ``buckets.strides``) are broadcast. The finer ones stay in a table and are
+shuffled to the groups that need them, so the number of buckets has no limit and their size never grows.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairweather.llm.buckets import by_bucket
+from fairweather.llm.buckets import by_bucket, strides
 from fairweather.llm.documents import WORD, boxed, identity, once, text_or_empty, unboxed
-from fairweather.llm.ragged import as_binary, flat, run_bounds
+from fairweather.llm.ragged import as_binary, bounds_of, flat, run_bounds
 from fairweather.llm.scratch import repeatable, staged
-from fairweather.llm.suffix_runs import RUN, SPAN, SuffixOrder
-from fairweather.operators.joins import lookup, salted_join
+from fairweather.llm.suffix_runs import RUN, SPAN, Runs, SuffixOrder
+from fairweather.operators.joins import lookup
 from fairweather.operators.ranking import ranked
-from fairweather.session import shuffle_partitions
+from fairweather.session import frees_scratch, shuffle_partitions
 
 BUCKET_SUFFIXES = 4_000_000
-# Bounds the broadcast splitters, of about 150 bytes each. Beyond that many buckets, the buckets grow instead.
-_MOST_BUCKETS = 1 << 20
 _SAMPLES_PER_BUCKET = 32
-# Under 100 MB in memory, even if each span is in a document of its own.
-_MOST_BROADCAST_SPANS = 500_000
 _KEY = ["id_key", "text_key"]
 _PARCELS = "bucket bigint, runs binary, text binary, settled binary"
 _SPANS = ", ".join(f"{name} bigint" for name in SPAN.names)
@@ -40,10 +39,9 @@ def _n_suffixes(order: SuffixOrder) -> Column:
     return F.length("text") - order.length + 1
 
 
-def _splitters(texts: DataFrame, order: SuffixOrder, total: int, bucket_suffixes: int) -> np.ndarray:
-    """The keys of those of the ``total`` suffixes that lie about a bucket apart, from a sample that Spark sorts."""
+def _splitters(texts: DataFrame, order: SuffixOrder, total: int, buckets: int) -> DataFrame:
+    """For each ``bucket`` but the first, the key of the suffix before it, from a sample that Spark sorts."""
     n_suffixes = _n_suffixes(order)
-    buckets = min(max(shuffle_partitions(texts.sparkSession), math.ceil(total / bucket_suffixes)), _MOST_BUCKETS)
     gap = math.ceil(max(total, 1) / (buckets * _SAMPLES_PER_BUCKET))
     phase = F.pmod(F.xxhash64(*_KEY), F.lit(gap))
     windows = (
@@ -59,40 +57,77 @@ def _splitters(texts: DataFrame, order: SuffixOrder, total: int, bucket_suffixes
                 yield pa.record_batch({"key": as_binary(order.keys(runs), np.arange(len(runs.at) + 1))})
 
     sample = ranked(windows.mapInArrow(keys_of, "key binary").distinct(), ["key"])
-    chosen = sample.where(F.col("rank") % _SAMPLES_PER_BUCKET == 0).select("key").toArrow()
-    return np.sort(flat(chosen["key"], f"S{order.key.itemsize}")[0])
-
-
-def _parcels(batches: Iterator[pa.RecordBatch], order: SuffixOrder, splitters: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row for each bucket that a portion of the input has runs for."""
-    tokens = splitters.value.view(order.key)["token"].copy()
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        for portion in order.cut(batch):
-            distinct, settled = order.combine(portion)
-            runs, buckets = order.route(distinct, splitters.value, tokens)
-            data, run_starts = order.bytes_of(runs)
-            bounds = run_bounds(buckets)
-            texts = [compress(text) for text in np.split(data, run_starts[bounds[1:-1]])]
-            # Settled spans only need to get through the shuffle, so they ride along in equal shares.
-            shares = np.linspace(0, len(settled), len(bounds)).round()
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[bounds[:-1]],
-                    "runs": as_binary(runs.records, bounds),
-                    "text": texts,
-                    "settled": as_binary(settled, shares),
-                }
-            )
-
-
-def _sort_bucket(parcels: pa.Table, order: SuffixOrder, splitters: Broadcast) -> pa.Table:
-    bucket = parcels["bucket"][0].as_py()
-    before, its_bytes = order.from_keys(splitters.value[max(bucket - 1, 0) : bucket])
-    decompress = zstandard.ZstdDecompressor().decompress
-    data = b"".join([its_bytes, *(decompress(text.as_buffer()) for text in parcels["text"])])
-    found = order.repeats(np.concatenate([before, flat(parcels["runs"], RUN)[0]]), np.frombuffer(data, np.uint8))
-    spans = np.concatenate([found, flat(parcels["settled"], SPAN)[0]])
+    bucket = (F.col("rank") / _SAMPLES_PER_BUCKET).cast("bigint")
+    chosen = sample.where((F.col("rank") % _SAMPLES_PER_BUCKET == 0) & (bucket < buckets))
+    return staged(chosen.select(bucket.alias("bucket"), F.col("key").alias("splitter")))
+
+
+def _sorted_splitters(rows: pa.Table, order: SuffixOrder) -> np.ndarray:
+    return np.sort(flat(rows["splitter"].drop_null(), f"S{order.key.itemsize}")[0])
+
+
+def _parcelled(runs: Runs, settled: np.ndarray, order: SuffixOrder, splitters: np.ndarray, to: range) -> pa.RecordBatch:
+    """One row for each of the buckets ``to``, which the ``splitters`` lie between, that there are ``runs`` for."""
+    runs, places = order.route(runs, splitters, splitters.view(order.key)["token"].copy())
+    data, run_starts = order.bytes_of(runs)
+    bounds, compress = run_bounds(places), zstandard.ZstdCompressor(level=1).compress
+    # Settled spans only need to get through the shuffle, so they ride along in equal shares.
+    shares = np.linspace(0, len(settled), len(bounds)).round()
+    return pa.record_batch(
+        {
+            "bucket": to.start + to.step * places[bounds[:-1]],
+            "runs": as_binary(runs.records, bounds),
+            "text": [compress(text) for text in np.split(data, run_starts[bounds[1:-1]])],
+            "settled": as_binary(settled, shares),
+        }
+    )
+
+
+def _opened(parcels: pa.Table, order: SuffixOrder) -> tuple[Runs, np.ndarray]:
+    """The runs and the settled spans of the rows that are parcels."""
+    decompress, records = zstandard.ZstdDecompressor().decompress, flat(parcels["runs"].drop_null(), RUN)[0]
+    data = np.frombuffer(b"".join(decompress(text.as_buffer()) for text in parcels["text"].drop_null()), np.uint8)
+    return Runs(records, bounds_of(order.sizes(records))[:-1], data), flat(parcels["settled"].drop_null(), SPAN)[0]
+
+
+def _first_hop(texts: DataFrame, splitters: DataFrame, order: SuffixOrder, to: range) -> DataFrame:
+    coarse = _sorted_splitters(splitters.where(F.col("bucket") % to.step == 0).toArrow(), order)
+    shared = texts.sparkSession.sparkContext.broadcast(coarse)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in order.cut(batch):
+                yield _parcelled(*order.combine(portion), order, shared.value, to)
+
+    return texts.mapInArrow(send, _PARCELS)
+
+
+def _next_hop(
+    parcels: DataFrame, splitters: DataFrame, order: SuffixOrder, total: int, span: int, stride: int
+) -> DataFrame:
+    """Cut the parcels for ranges of ``span`` buckets into parcels for ranges of ``stride``."""
+
+    def send_on(rows: pa.Table) -> pa.Table:
+        # A retry must make the very same parcels, in whatever order the rows arrive.
+        rows, first = rows.sort_by([("runs", "ascending"), ("settled", "ascending")]), rows["bucket"][0].as_py()
+        runs, settled = _opened(rows, order)
+        if not len(runs.at):
+            return rows.drop_columns(["splitter", "lane"])[:0]
+        to = range(first, first + span, stride)
+        return pa.table(_parcelled(runs, settled, order, _sorted_splitters(rows, order), to))
+
+    bucket = F.col("bucket")
+    inner = splitters.where((bucket % stride == 0) & (bucket % span > 0)).withColumn("bucket", bucket - bucket % span)
+    one_lane = F.array(F.pmod(F.xxhash64("runs", F.spark_partition_id()), F.lit(span)))
+    lanes = F.when(F.col("splitter").isNull(), one_lane).otherwise(F.sequence(F.lit(0), F.lit(span - 1)))
+    rows = parcels.unionByName(inner, allowMissingColumns=True).withColumn("lane", lanes)
+    return by_bucket(rows, "bucket", total, lane=F.explode("lane")).applyInArrow(send_on, _PARCELS)
+
+
+def _sort_bucket(rows: pa.Table, order: SuffixOrder) -> pa.Table:
+    (before, its_bytes), (runs, settled) = order.from_keys(_sorted_splitters(rows, order)), _opened(rows, order)
+    found = order.repeats(np.concatenate([before, runs.records]), np.concatenate([its_bytes, runs.data]))
+    spans = np.concatenate([found, settled])
     return pa.table({name: spans[name].astype(np.int64) for name in SPAN.names})
 
 
@@ -107,16 +142,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     return joined.groupBy(*_KEY).agg(F.sort_array(F.collect_list(span)).alias("removed"))
 
 
-def _with_removed(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    """Join each row to its spans. Texts made from one template have equal spans, which take no room on disk.
-
-    It is therefore their number, and not the size of their files, that allows a broadcast.
-    """
-    n_spans = removed.agg(F.sum(F.size("removed"))).first()[0] or 0
-    join = lookup if n_spans <= _MOST_BROADCAST_SPANS else salted_join
-    return join(rows, removed, _KEY, "left")
-
-
+@frees_scratch
 def mark_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
     """Add ``removed``: the maximal spans of UTF-8 bytes, ``start`` to before ``stop``, that repeat earlier text.
 
@@ -134,10 +160,14 @@ def mark_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = BUCK
     texts = repeatable(docs.select(*identity(), text_or_empty().cast("binary").alias("text")))
     texts = texts.where(F.length("text") >= length)
     total = texts.agg(F.sum(_n_suffixes(order))).first()[0] or 0
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, order, total, bucket_suffixes))
-    routed = texts.mapInArrow(lambda batches: _parcels(batches, order, splitters), _PARCELS)
-    spans = by_bucket(routed, "bucket", total).applyInArrow(lambda rows: _sort_bucket(rows, order, splitters), _SPANS)
-    marked = _with_removed(docs.select(boxed(), *identity()), staged(_merged(spans)))
+    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total / bucket_suffixes))
+    splitters, hops = _splitters(texts, order, total, buckets), strides(buckets)
+    parcels = _first_hop(texts, splitters, order, range(0, buckets, hops[0]))
+    for span, stride in pairwise(hops):
+        parcels = _next_hop(parcels, splitters, order, total, span, stride)
+    arrived = by_bucket(parcels.unionByName(splitters, allowMissingColumns=True), "bucket", total)
+    spans = arrived.applyInArrow(lambda rows: _sort_bucket(rows, order), _SPANS)
+    marked = lookup(docs.select(boxed(), *identity()), staged(_merged(spans)), _KEY, "left")
     return unboxed(marked, removed=F.coalesce("removed", F.array()))
 
 

@@ -1,7 +1,9 @@
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 
-from fairweather.llm.buckets import TEXT_BYTES_PER_TASK, by_bucket
+from fairweather.llm.buckets import FAN_OUT, TEXT_BYTES_PER_TASK, by_bucket, strides
 from fairweather.session import shuffle_partitions
 
 
@@ -14,3 +16,10 @@ def test_the_one_shuffle_grows_with_the_text_beyond_the_width_of_the_session(spa
     by_bucket(rows, "bucket", tasks * TEXT_BYTES_PER_TASK).applyInArrow(unchanged, "bucket bigint").explain()
     [shuffle] = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert f", {max(tasks, shuffle_partitions(spark))})" in shuffle
+
+
+@pytest.mark.parametrize(("n_buckets", "hops"), [(1, 1), (FAN_OUT, 1), (FAN_OUT + 1, 2), (25_000_000, 3)])
+def test_no_hop_fans_out_beyond_the_limit(n_buckets, hops):
+    found = strides(n_buckets)
+    assert (len(found), found[-1]) == (hops, 1)
+    assert all(span <= FAN_OUT * stride for span, stride in pairwise([n_buckets, *found]))

@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairweather.llm import buckets, suffix_dedup, suffix_runs
+from fairweather.llm import buckets, suffix_runs
 from fairweather.llm.multikey import sorted_ranks
 from fairweather.llm.ragged import owners, ranges, words_at_every_byte
 from fairweather.llm.suffix_dedup import kept_bytes, kept_text, mark_repeats, remove_repeats
 from fairweather.llm.suffix_runs import SuffixOrder
+from fairweather.operators import joins
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_IDS, REPEATED_ROW, assert_passes_through, documents, edited, prose
 from tests.support import assert_rows
@@ -43,6 +44,7 @@ def repetitive_texts():
 @pytest.mark.parametrize(("length", "bucket_suffixes"), [(100, 10**6), (100, 400), (13, 1500), (1, 5000)])
 def test_spans_equal_those_of_a_scan_over_every_window(spark, as_if_large, monkeypatch, length, bucket_suffixes):
     monkeypatch.setattr(buckets, "TEXT_BYTES_PER_TASK", 8000)
+    monkeypatch.setattr(buckets, "FAN_OUT", 7)
     monkeypatch.setattr(suffix_runs, "_SCAN_BYTES", 700)
     monkeypatch.setattr(suffix_runs, "_RUN_BYTES", 5000)
     monkeypatch.setattr(suffix_runs, "_SUFFIXES_AT_ONCE", 1000)
@@ -66,7 +68,7 @@ def test_the_copies_of_one_suffix_are_spread_over_buckets():
 
 
 def test_many_spans_are_not_broadcast_for_being_small_on_disk(spark, monkeypatch, capsys):
-    monkeypatch.setattr(suffix_dedup, "_MOST_BROADCAST_SPANS", 1)
+    monkeypatch.setattr(joins, "_UNPACKING", 1e-6)
     marked = mark_repeats(documents(spark, dict.fromkeys(range(3), "x" * 100)))
     marked.explain()
     assert re.search(r"SortMergeJoin .*_salt", capsys.readouterr().out)
