@@ -1,7 +1,8 @@
 """Sparse hashed features of a batch of texts, for the linear models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,23 @@ class SparseRows:
     feature: np.ndarray
     value: np.ndarray
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
+    @classmethod
+    def of(cls, lines: np.ndarray) -> "SparseRows":
+        """The entries of a dense matrix that are not 0."""
+        return cls(len(lines), *np.nonzero(lines), lines[lines != 0])
+
+    def spans(self) -> Iterator[slice]:
+        """Where the entries of each row are."""
+        return starmap(slice, pairwise(np.searchsorted(self.row, np.arange(self.n_rows + 1))))
+
+    def lines(self, width: int = N_FEATURES) -> Iterator[np.ndarray]:
+        """Each row as a dense line, one at a time."""
+        for span in self.spans():
+            line = np.zeros(width, self.value.dtype)
+            line[self.feature[span]] = self.value[span]
+            yield line
+
+    def times(self, weights: Iterable[np.ndarray]) -> np.ndarray:
         """For each row, its dot product with each line of ``weights``."""
         sums = [np.bincount(self.row, self.value * line.take(self.feature), self.n_rows) for line in weights]
         return np.stack(sums, axis=1)

@@ -1,20 +1,22 @@
 """Sparse multinomial logistic regression, trained by follow-the-regularised-leader (McMahan et al., 2013).
 
 The examples are dealt into shards. In each epoch every shard runs FTRL-Proximal from the common state in its
-own task, and the states are averaged. Only the state, whose size the number of features fixes, is collected.
+own task, and the states are averaged. A class has weights only for the features of its own examples, so the state
+is bounded by the sample, however many classes that is spread over.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairweather.llm.documents import uniform
-from fairweather.llm.features import BATCH_BYTES, N_FEATURES, SparseRows
+from fairweather.llm.features import BATCH_BYTES, FEATURE_BITS, N_FEATURES, SparseRows
 from fairweather.llm.ragged import as_binary, bounds_of, flat, owners, ranges, rebatched, slices_of
 from fairweather.session import cached
 
@@ -80,12 +82,25 @@ def _encoded(examples: DataFrame, featurize: Featurizer) -> DataFrame:
     return examples.select("shard", "draw", "target", "text").mapInArrow(encode, schema)
 
 
+def _examples(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of encoded rows, the features end to end, the bounds between the rows, and a line of targets for each."""
+    return *flat(rows["features"], np.int32), pc.list_flatten(rows["target"]).to_numpy().reshape(len(rows), -1)
+
+
+def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each class above each feature that it occurs with."""
+    for batch in rebatched(batches, "features", 16 * BATCH_BYTES):
+        features, bounds, targets = _examples(batch)
+        for label in np.flatnonzero(targets.any(axis=0)):
+            seen = np.bincount(features[np.repeat(targets[:, label] > 0, np.diff(bounds))])
+            yield pa.record_batch({"cell": label << FEATURE_BITS | np.flatnonzero(seen)})
+
+
 def _run_epoch(shard: pa.Table, start: Broadcast, training: Training) -> pa.Table:
     """One pass over a shard. Gives what it added to the state, for each weight that it touched."""
-    pulls, squares = state = start.value.copy()
-    features, bounds = flat(shard["features"], np.int32)
-    values = flat(shard["values"], np.float32)[0]
-    targets = shard["target"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+    label_of, feature_of, initial = start.value
+    pulls, squares = state = initial.copy()
+    (features, bounds, targets), values = _examples(shard), flat(shard["values"], np.float32)[0]
     order = np.argsort(shard["draw"].to_numpy())
     for first in range(0, len(order), training.batch_rows):
         batch = order[first : first + training.batch_rows]
@@ -93,21 +108,25 @@ def _run_epoch(shard: pa.Table, start: Broadcast, training: Training) -> pa.Tabl
         entries = ranges(bounds[batch], sizes)
         active, local = np.unique(features[entries], return_inverse=True)
         rows = SparseRows(len(batch), owners(sizes), local, values[entries])
-        before = squares[:, active]
-        weights = training.weights(pulls[:, active], before)
-        errors = softmax(rows.times(weights)) - targets[batch]
-        gradient = np.stack([np.bincount(local, rows.value * error[rows.row], len(active)) for error in errors.T])
-        squares[:, active] = after = before + gradient**2
-        pulls[:, active] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-    added = (state - start.value).reshape(2, -1)
+        place = np.full(N_FEATURES, -1, np.int32)
+        place[active] = np.arange(len(active))
+        used = np.flatnonzero(place[feature_of] >= 0)
+        before = squares[used]
+        leader = training.weights(pulls[used], before)
+        weights = SparseRows(targets.shape[1], label_of[used], place[feature_of[used]], leader)
+        errors = softmax(rows.times(weights.lines(len(active)))) - targets[batch]
+        slopes = (np.bincount(local, rows.value * error[rows.row], len(active)) for error in errors.T)
+        gradient = np.concatenate([slope[weights.feature[own]] for slope, own in zip(slopes, weights.spans())])
+        squares[used] = after = before + gradient**2
+        pulls[used] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * leader
+    added = state - initial
     touched = np.flatnonzero(added.any(axis=0))
     return pa.table({"weight": touched, "pull": added[0, touched], "square": added[1, touched]})
 
 
-def fit(examples: DataFrame, featurize: Featurizer, n_classes: int, training: Training) -> np.ndarray:
-    """One line of weights per class, from a ``bounded_sample`` of ``text`` and ``target``, the class probabilities."""
+def fit(examples: DataFrame, featurize: Featurizer, n_classes: int, training: Training) -> SparseRows:
+    """A row of non-zero weights per class, from a ``bounded_sample`` of ``text`` and ``target`` probabilities."""
     context = examples.sparkSession.sparkContext
-    state = np.zeros((2, n_classes, N_FEATURES), np.float32)
     with cached(_encoded(examples, featurize).repartition(training.shards, "shard")) as encoded:
 
         def added_from(start: Broadcast) -> pa.Table:
@@ -115,21 +134,26 @@ def fit(examples: DataFrame, featurize: Featurizer, n_classes: int, training: Tr
             added = encoded.groupBy("shard").applyInArrow(lambda shard: _run_epoch(shard, start, training), schema)
             return added.groupBy("weight").agg(F.sum("pull"), F.sum("square")).toArrow()
 
+        cells = np.sort(encoded.mapInArrow(_supported, "cell bigint").distinct().toArrow()["cell"].to_numpy())
+        label_of, feature_of = (part.astype(np.int32) for part in np.divmod(cells, N_FEATURES))
+        state = np.zeros((2, len(cells)), np.float32)
         for _ in range(training.epochs):
-            start = context.broadcast(state)
+            start = context.broadcast((label_of, feature_of, state))
             weight, *sums = (column.to_numpy() for column in added_from(start).columns)
             start.unpersist()
-            state.reshape(2, -1)[:, weight] += np.array(sums) / training.shards
-    return training.weights(*state)
+            state[:, weight] += np.array(sums) / training.shards
+    weights = training.weights(*state)
+    return SparseRows(n_classes, *(part[weights != 0] for part in (label_of, feature_of, weights)))
 
 
-def logits_of(spark: SparkSession, text: Column, featurize: Featurizer, weights: np.ndarray) -> Column:
+def logits_of(spark: SparkSession, text: Column, featurize: Featurizer, weights: SparseRows) -> Column:
     """The array of class logits of a column of valid, non-null texts."""
-    shared = spark.sparkContext.broadcast(weights)
+    shared = spark.sparkContext.broadcast(astuple(weights))
 
     def logits(texts: pa.Array) -> pa.Array:
-        parts = [featurize(texts[rows]).times(shared.value).ravel() for rows in slices_of(texts, BATCH_BYTES)]
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(shared.value), np.concatenate([[], *parts]))
+        model = SparseRows(*shared.value)
+        parts = [featurize(texts[rows]).times(model.lines()).ravel() for rows in slices_of(texts, BATCH_BYTES)]
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * model.n_rows, np.concatenate([[], *parts]))
 
     # Marked so that Spark does not compute it a second time for a filter on the result.
     return F.arrow_udf(logits, "array<double>").asNondeterministic()(text)

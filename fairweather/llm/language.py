@@ -2,20 +2,22 @@
 
 import logging
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairweather.llm.documents import boxed, decodable_text, unboxed, uniform
 from fairweather.llm.features import BATCH_BYTES, N_FEATURES, SparseRows, code_points, ngram_counts
 from fairweather.llm.ftrl import Featurizer, Training, bounded_sample, fit, logits_of, softmax
 from fairweather.llm.model_files import load_model, save_model
-from fairweather.llm.ragged import rebatched
+from fairweather.llm.ragged import owners, rebatched, run_bounds
 from fairweather.llm.scratch import staged
+from fairweather.session import frees_scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +25,22 @@ UNDETERMINED = "und"
 _ORDERS = (1, 2, 3)
 _CALIBRATION_SHARE = 0.2
 _TEMPERATURES = (0.05, 20.0)
+# A language's script is those pages of 128 code points that each hold at least this share of its characters.
+_PAGE_BITS, _LEAST_PAGE_SHARE = 7, 0.001
 
 
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _says_nothing(characters: np.ndarray) -> np.ndarray:
+    return (characters < ord("a")) | ((characters > ord("z")) & (characters < 0x80))
+
+
 def character_ngrams(texts: pa.Array) -> SparseRows:
     """The counts of the lower-cased 1- to 3-grams. ASCII digits and marks say nothing of a language and are spaces."""
     characters, bounds = code_points(pc.utf8_lower(texts))
-    says_nothing = (characters < ord("a")) | ((characters > ord("z")) & (characters < 0x80))
-    return ngram_counts(np.where(says_nothing, np.uint32(ord(" ")), characters), bounds, _ORDERS)
+    return ngram_counts(np.where(_says_nothing(characters), np.uint32(ord(" ")), characters), bounds, _ORDERS)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +72,24 @@ def _tf_idf(spark: SparkSession, idf: np.ndarray) -> Featurizer:
     return featurize
 
 
+def _count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in rebatched(batches, "text", BATCH_BYTES):
+        characters, bounds = code_points(pc.ascii_lower(docs["text"]))
+        placed = owners(np.diff(bounds)) << 32 | characters >> _PAGE_BITS
+        found, n = np.unique(placed[~_says_nothing(characters)], return_counts=True)
+        yield pa.record_batch({"lang": docs["lang"].take(found >> 32), "page": found & 0xFFFFFFFF, "n": n})
+
+
+def _scripts_of(sample: DataFrame) -> str:
+    """The characters of the scripts of all languages of the sample, as the ranges of a regular expression."""
+    counts = sample.mapInArrow(_count_pages, "lang string, page bigint, n bigint").groupBy("lang", "page")
+    shares = counts.agg((F.sum("n") / F.sum(F.sum("n")).over(Window.partitionBy("lang"))).alias("share"))
+    used = shares.where(F.col("share") >= _LEAST_PAGE_SHARE).select("page").distinct()
+    pages = np.sort(used.toArrow()["page"].to_numpy())
+    stretches = ((pages[first], pages[stop - 1] + 1) for first, stop in pairwise(run_bounds(pages - pages.argsort())))
+    return "".join(rf"\x{{{low << _PAGE_BITS:X}}}-\x{{{(high << _PAGE_BITS) - 1:X}}}" for low, high in stretches)
+
+
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of ``logits`` under which held-out ``labels`` are likeliest; 1 if there are none.
 
@@ -85,14 +110,16 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One line of ``weights`` for each of the ``languages``, over features scaled by ``idf``."""
+    """A row of ``weights`` for each of the ``languages``, over features scaled by ``idf``, and their ``scripts``."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: SparseRows
     temperature: float
+    scripts: str
 
     @classmethod
+    @frees_scratch
     def train(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of the rows that have a letter and a non-null language.
 
@@ -109,7 +136,7 @@ class LanguageModel:
         first_draws = dict(sample.groupBy("lang").min("draw").collect())
         languages = tuple(sorted(first_draws))
         if not languages:
-            return cls(languages, idf, np.zeros((0, N_FEATURES), np.float32), 1.0)
+            return cls(languages, idf, SparseRows.of(np.zeros((0, N_FEATURES))), 1.0, "")
         calibrates = (uniform("draw", "lang") < _CALIBRATION_SHARE) & ~F.col("draw").isin(*first_draws.values())
         target = F.array(*((F.col("lang") == language).cast("double") for language in languages))
         featurize = _tf_idf(spark, idf)
@@ -119,18 +146,20 @@ class LanguageModel:
         rows = sorted(held_out.collect())
         logits = np.array([row[2] for row in rows]).reshape(len(rows), len(languages))
         labels = np.array([languages.index(row.lang) for row in rows], int)
-        return cls(languages, idf, weights, best_temperature(logits, labels))
+        return cls(languages, idf, weights, best_temperature(logits, labels), _scripts_of(sample))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to the new folder ``path``."""
-        details = {"languages": self.languages, "temperature": self.temperature}
-        save_model(spark, path, "language", np.vstack([self.idf, self.weights]), details)
+        details = {"languages": self.languages, "temperature": self.temperature, "scripts": self.scripts}
+        arrays = [self.idf, self.weights.row, self.weights.feature, self.weights.value]
+        save_model(spark, path, "language", arrays, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """Read a model that ``save`` wrote."""
-        lines, details = load_model(spark, path, "language")
-        return cls(tuple(details["languages"]), lines[0], lines[1:], details["temperature"])
+        (idf, *entries), details = load_model(spark, path, "language")
+        languages = tuple(details.pop("languages"))
+        return cls(languages, idf, SparseRows(len(languages), *entries), **details)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, its calibrated probability, from the whole ``text`` and nothing else.
@@ -142,8 +171,8 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        spark = docs.sparkSession
-        logits = logits_of(spark, decodable_text(), _tf_idf(spark, self.idf), self.weights / self.temperature)
+        spark, calibrated = docs.sparkSession, replace(self.weights, value=self.weights.value / self.temperature)
+        logits = logits_of(spark, decodable_text(), _tf_idf(spark, self.idf), calibrated)
         scored = docs.select(boxed(), _has_letter().alias("has_letter"), logits.alias("logits"))
         top = F.array_max("logits")
         language = F.element_at(F.lit(list(self.languages)), F.array_position("logits", top).cast("int"))
@@ -157,11 +186,16 @@ class LanguageModel:
     def accepted(self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None) -> DataFrame:
         """The unchanged rows that are predicted to be in one of ``languages``, by default any that the model knows.
 
+        Scores only compare the known languages with each other, so a text is also rejected if most of its letters
+        are of none of their scripts. An unknown language in a known script is caught only by a low score.
+
         A model that knows none has no grounds to choose, and by default accepts every text with a letter.
         """
         if languages is None and not self.languages:
             log.warning("No document had a language to learn from, so only texts without letters are rejected.")
             return docs.where(_has_letter())
-        predicted = self.predict(docs.select("text", boxed()))
+        foreign = F.regexp_count("text", F.lit(rf"[\p{{L}}&&[^ {self.scripts}]]"))
+        is_legible = (foreign == 0) | (2 * foreign <= F.regexp_count("text", F.lit(r"\p{L}")))
+        predicted = self.predict(docs.where(is_legible).select("text", boxed()))
         wanted = list(self.languages if languages is None else languages)
         return unboxed(predicted.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)))

@@ -1,34 +1,38 @@
 """Trained linear models on any file system that Spark reaches, so that one training serves many corpora.
 
-A model is a Parquet table of numbered lines, each one little-endian 32-bit float per feature, and a JSON file
-of its other values. That file is written last and marks the model complete.
+A model is a Parquet table of numbered arrays, each in NumPy's file format, and a JSON file of its other values. That
+file is written last and marks the model complete.
 """
 
+import io
 import json
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from fairweather.llm.features import N_FEATURES
-from fairweather.llm.ragged import flat
 from fairweather.sources.paths import read_text, write_text
 
-_LINES = "line bigint, values binary"
-_VALUE = np.dtype("<f4")
+_ARRAYS = "number bigint, content binary"
 
 
-def save_model(spark: SparkSession, path: str, kind: str, lines: np.ndarray, details: dict[str, Any]) -> None:
+def _as_bytes(array: np.ndarray) -> bytes:
+    np.save(file := io.BytesIO(), array, allow_pickle=False)
+    return file.getvalue()
+
+
+def save_model(spark: SparkSession, path: str, kind: str, arrays: Sequence[np.ndarray], **details: Any) -> None:
     """Write a model of the given ``kind`` to the new folder ``path``."""
-    table = pa.table({"line": np.arange(len(lines)), "values": [line.astype(_VALUE).tobytes() for line in lines]})
-    spark.createDataFrame(table, _LINES).write.parquet(path, compression="zstd")
-    write_text(spark, f"{path}/_{kind}.json", json.dumps(details))
+    table = pa.table({"number": np.arange(len(arrays)), "content": list(map(_as_bytes, arrays))})
+    spark.createDataFrame(table, _ARRAYS).write.parquet(path, compression="zstd")
+    write_text(spark, f"{path}/_{kind}_model.json", json.dumps(details))
 
 
-def load_model(spark: SparkSession, path: str, kind: str) -> tuple[np.ndarray, dict[str, Any]]:
-    """The lines and details that ``save_model`` was given. A half-written model or one of another kind is refused."""
-    if not (details := read_text(spark, f"{path}/_{kind}.json")):
+def load_model(spark: SparkSession, path: str, kind: str) -> tuple[list[np.ndarray], dict[str, Any]]:
+    """What ``save_model`` was given. A half-written model or one of another kind is refused."""
+    if not (details := read_text(spark, f"{path}/_{kind}_model.json")):
         raise FileNotFoundError(f"{path} holds no complete {kind} model.")
-    table = spark.read.schema(_LINES).parquet(path).toArrow().sort_by("line")
-    return flat(table["values"], _VALUE)[0].reshape(len(table), N_FEATURES), json.loads(details)
+    table = spark.read.schema(_ARRAYS).parquet(path).toArrow().sort_by("number")
+    return [np.load(io.BytesIO(content)) for content in table["content"].to_pylist()], json.loads(details)

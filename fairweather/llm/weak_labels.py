@@ -21,6 +21,7 @@ from fairweather.llm.model_files import load_model, save_model
 from fairweather.llm.ragged import owners, run_bounds
 from fairweather.llm.scratch import staged
 from fairweather.llm.signals import Signals, text_signals
+from fairweather.session import frees_scratch
 
 # Bounds the table of vote patterns, which has a row for each combination that occurs.
 MOST_LABELLERS = 20
@@ -151,6 +152,7 @@ class QualityModel:
     accuracies: dict[str, float]
 
     @classmethod
+    @frees_scratch
     def train(
         cls, docs: DataFrame, labellers: Sequence[Labeller] = STANDARD_LABELLERS, training: Training = Training()
     ) -> "QualityModel":
@@ -171,16 +173,17 @@ class QualityModel:
         good = label_model.posterior(F.col("votes"))
         weights = fit(sample.withColumn("target", F.array(1 - good, good)), quality_features, 2, training)
         shares = zip(labellers, label_model.good_when_fired().tolist(), strict=True)
-        return cls(weights, {each.name: share if each.says_good else 1 - share for each, share in shares})
+        accuracies = {each.name: share if each.says_good else 1 - share for each, share in shares}
+        return cls(np.stack(list(weights.lines())), accuracies)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to the new folder ``path``."""
-        save_model(spark, path, "quality", self.weights, {"accuracies": self.accuracies})
+        save_model(spark, path, "quality", [self.weights], accuracies=self.accuracies)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         """Read a model that ``save`` wrote."""
-        weights, details = load_model(spark, path, "quality")
+        [weights], details = load_model(spark, path, "quality")
         return cls(weights, details["accuracies"])
 
     def predict(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -190,7 +193,8 @@ class QualityModel:
         on its own, so nulls in other columns and repeated rows need no care. Other columns pass through,
         unless they bear one of the added names. An empty table gives no rows.
         """
-        logits = logits_of(docs.sparkSession, decodable_text(), quality_features, np.diff(self.weights, axis=0))
+        for_good = SparseRows.of(np.diff(self.weights, axis=0))
+        logits = logits_of(docs.sparkSession, decodable_text(), quality_features, for_good)
         scored = docs.select(boxed(), text_or_empty().rlike(WORD).alias("has_word"), logits.alias("logits"))
         score = F.when(F.col("has_word"), 1 / (1 + F.exp(-F.col("logits")[0]))).otherwise(0.0)
         return unboxed(scored, score=score, kept=score >= min_score)

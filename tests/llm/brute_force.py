@@ -3,10 +3,14 @@
 import math
 import re
 import string
+import unicodedata
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import combinations
 
+import xxhash
+
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -121,7 +125,8 @@ def source_divergence(rows: Iterable[tuple], min_documents: int = 10, limit: int
         overall = shares(sum(sources.values(), Counter()), kept)
         for source, counts in sources.items():
             pairs = [(-sum(map(distance, own[source], own[other])), other) for other in sources if other != source]
-            terms = [(-distance(p, q), term) for term, p, q in zip(kept, own[source], overall) if counts[term] and p > q]
+            compared = zip(kept, own[source], overall, strict=True)
+            terms = [(-distance(p, q), term) for term, p, q in compared if counts[term] and p > q]
             for part, items in (("pair", sorted(pairs)), ("term", sorted(terms)[:limit])):
                 report += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(items, 1)]
     return report
@@ -151,3 +156,84 @@ def leaks(texts: Iterable[str | None], items: Iterable[tuple], length: int = 10,
             spans.append((spans.pop()[0] if at - 1 in hit else found[at].start(), found[at].end()))
         result.append((len(found), len(hit), spans, sorted(map(str, ids - {None}))))
     return result
+
+
+def ftrl(shards: list[list[tuple[dict, int]]], n_classes: int, training) -> dict[tuple[int, int], float]:
+    """The non-zero weight of each class and feature, from shards of examples of features and label."""
+
+    def weight(z: float, n: float) -> float:
+        rate = (training.beta + math.sqrt(n)) / training.alpha + training.l2
+        return 0.0 if abs(z) <= training.l1 else -(z - math.copysign(training.l1, z)) / rate
+
+    def after_a_pass(state: dict, examples: list) -> dict:
+        for first in range(0, len(examples), training.batch_rows):
+            weights, gradient = {key: weight(*sums) for key, sums in state.items()}, Counter()
+            for features, label in examples[first : first + training.batch_rows]:
+                logits = [sum(weights.get((c, f), 0) * x for f, x in features.items()) for c in range(n_classes)]
+                for c, logit in enumerate(logits):
+                    error = math.exp(logit) / sum(map(math.exp, logits)) - (c == label)
+                    gradient.update({(c, f): error * x for f, x in features.items()})
+            for key, (z, n) in state.items():
+                g = gradient[key]
+                state[key] = z + g - (math.sqrt(n + g * g) - math.sqrt(n)) / training.alpha * weights[key], n + g * g
+        return state
+
+    common = {(label, f): (0.0, 0.0) for shard in shards for features, label in shard for f in features}
+    for _ in range(training.epochs):
+        passed = [after_a_pass(dict(common), shard) for shard in shards]
+        common = {key: [sum(state[key][i] for state in passed) / len(shards) for i in (0, 1)] for key in common}
+    return {key: weight(*sums) for key, sums in common.items() if weight(*sums)}
+
+
+def label_model(fired: list[list[bool]], says_good: list[bool], iterations: int = 300) -> list[float]:
+    """The share of good documents, each labeller's rate of firing on them, and each one's rate on the bad."""
+
+    def rates(shares: list[float], imagined: list[float]) -> list[float]:
+        hits = [sum(share for share, vote in zip(shares, column) if vote) for column in zip(*fired)]
+        return [(hit + more) / (sum(shares) + 10) for hit, more in zip(hits, imagined)]
+
+    def likelihood(votes: list[bool], of_firing: list[float]) -> float:
+        return math.prod(rate if vote else 1 - rate for vote, rate in zip(votes, of_firing))
+
+    good = [0.05 if any(vote and not kind for vote, kind in zip(votes, says_good)) else 0.95 for votes in fired]
+    for _ in range(iterations):
+        prior = (sum(good) + 1) / (len(fired) + 2)
+        on_good = rates(good, [9 if kind else 0.1 for kind in says_good])
+        on_bad = rates([1 - share for share in good], [5 if kind else 3 for kind in says_good])
+        odds = [prior * likelihood(votes, on_good) / ((1 - prior) * likelihood(votes, on_bad)) for votes in fired]
+        good = [each / (1 + each) for each in odds]
+    return [prior, *on_good, *on_bad]
+
+
+def broken_rules(text: str) -> set[str]:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = base_signals(text)
+    found, kinds = words(text), [unicodedata.category(char) for char in "".join(words(text))]
+    rules = {
+        "too_short": n_words < 10,
+        "repeated_phrases": 5 * n_repeat_words > n_words,
+        "odd_word_length": not 2 * n_words <= word_chars <= 20 * n_words,
+        "many_symbols": 4 * n_symbols > n_words,
+        "repeated_lines": 2 * n_dup_lines > sum(bool(words(line)) for line in text.split("\n")),
+        "stuttering": 3 * sum(map(str.__eq__, found, found[1:])) > n_words,
+        "few_letters": 2 * sum(kind[0] not in "LM" for kind in kinds) > word_chars,
+        "shouting": 3 * kinds.count("Lu") > word_chars,
+    }
+    return {name for name, is_broken in rules.items() if is_broken}
+
+
+def copies_in_mix(texts: Mapping[int, str], target: float) -> dict[int, int]:
+    """How often each document of one source is taken, with the seed 0 and the default quality."""
+
+    def key(doc_id: int) -> float:
+        data, digest = texts[doc_id].encode(), 42
+        for number, width in ((0, 4), (doc_id, 8), (zlib.crc32(data), 8)):
+            digest = xxhash.xxh64_intdigest(number.to_bytes(width, "little", signed=True), digest)
+        clutter = len(re.findall(r"[0-9#*$%&|<>!=_{}]+", texts[doc_id]))
+        return -math.log(((digest >> 12) + 0.5) / 2**52) * (1 + 50 * clutter / (len(data) + 1))
+
+    sizes = {doc_id: len(words(text)) for doc_id, text in texts.items()}
+    (epochs, left_over), copies = divmod(target, sum(sizes.values())), {}
+    for doc_id in sorted(texts, key=key):
+        copies[doc_id] = int(epochs) + (sizes[doc_id] / 2 < left_over)
+        left_over -= sizes[doc_id]
+    return copies

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -7,8 +8,10 @@ import pytest
 
 from fairweather.llm import features
 from fairweather.llm.documents import DOCUMENTS
-from fairweather.llm.ftrl import Training, bounded_sample, softmax
+from fairweather.llm.features import N_FEATURES, SparseRows
+from fairweather.llm.ftrl import Training, bounded_sample, fit, softmax
 from fairweather.llm.language import LanguageModel, best_temperature, character_ngrams, inverse_document_frequencies
+from tests.llm import brute_force
 from tests.llm.corpus import SYLLABLES, assert_passes_through, prose
 from tests.support import assert_rows, frame
 
@@ -41,9 +44,9 @@ def test_document_frequencies_count_each_document_once(spark):
 
 
 def test_calibration_finds_the_temperature_that_made_the_labels():
-    random = np.random.default_rng(0)
-    logits = random.normal(size=(20_000, 3)) * 5
-    labels = (softmax(logits / 2.5).cumsum(axis=1) < random.random((len(logits), 1))).sum(axis=1)
+    draw = np.random.default_rng(0)
+    logits = draw.normal(size=(20_000, 3)) * 5
+    labels = (softmax(logits / 2.5).cumsum(axis=1) < draw.random((len(logits), 1))).sum(axis=1)
     assert best_temperature(logits, labels) == pytest.approx(2.5, rel=0.05)
 
 
@@ -71,11 +74,48 @@ def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
 
 def test_the_lasso_penalty_zeroes_weights(spark, model):
     sparse = LanguageModel.train(labelled(spark, range(300)), Training(l1=0.5))
-    assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
+    assert 0 < len(sparse.weights.value) < len(model.weights.value) / 2
+
+
+def test_the_weights_equal_those_of_plain_ftrl(spark):
+    def featurize(texts):
+        counts = character_ngrams(texts)
+        return counts.unit_length(counts.value)
+
+    training, texts = Training(shards=2, epochs=2, batch_rows=3), [prose(n, 4, LANGUAGES[n % 3]) for n in range(20)]
+    rows = [(n % 2, n * 7 % 20 / 20, n % 3, text) for n, text in enumerate(texts)]
+    sample = frame(spark, "shard bigint, draw double, label int, text string", rows)
+    examples = sample.selectExpr("*", "transform(array(0, 1, 2), each -> double(each = label)) AS target")
+    found = fit(examples, featurize, 3, training)
+
+    shards = [[], []]
+    for shard, _, label, text in sorted(rows):
+        vector = featurize(pa.array([text]))
+        shards[shard].append((dict(zip(vector.feature, vector.value, strict=True)), label))
+    weights = dict(zip(zip(found.row, found.feature, strict=True), found.value, strict=True))
+    assert weights == pytest.approx(brute_force.ftrl(shards, 3, training), abs=1e-5)
+
+
+def test_two_hundred_languages_make_a_small_model(spark):
+    def text(language, seed):
+        letters = random.Random(language).sample([*map(chr, range(0x4E00, 0x5000))], 8)
+        return "".join(random.Random(seed).choices(letters, k=60))
+
+    rows = [(n, text(n % 200, n), f"l{n % 200}", "", 0) for n in range(1000)]
+    many = LanguageModel.train(frame(spark, DOCUMENTS, rows[:800]))
+    assert len(many.languages) == 200 and len(many.weights.value) < N_FEATURES
+    assert many.predict(frame(spark, DOCUMENTS, rows[800:])).where("lang = lang_pred").count() > 190
+
+
+def test_a_script_that_was_never_seen_is_rejected_even_with_only_two_languages(spark):
+    two = LanguageModel.train(labelled(spark, range(90)).where("lang != 'cc'"))
+    quoting = frame(spark, DOCUMENTS, [(0, f"{prose(0, 30)} {prose(0, 3, 'cc')}", "aa", "", 0)])
+    accepted = two.accepted(labelled(spark, range(1000, 1060)).union(quoting))
+    assert_rows(accepted.groupBy("lang").count(), [("aa", 21), ("bb", 20)])
 
 
 def test_a_tie_goes_to_the_first_language(spark, model):
-    undecided = replace(model, weights=np.zeros_like(model.weights))
+    undecided = replace(model, weights=SparseRows.of(np.zeros((3, 1))))
     assert_rows(undecided.predict(labelled(spark, [2])).select("lang_pred", "score"), [("aa", 1 / 3)])
 
 
