@@ -102,6 +102,9 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write the rows of ``assign_shards`` to the new folder ``path``: Parquet, one folder a shard, in slot order."""
+    """Write the rows of ``assign_shards`` to the new folder ``path``: Parquet, one folder a shard, in slot order.
+
+    Odd rows are written as that function places them. A shard without rows has no folder, so an empty table has none.
+    """
     ordered = assign_shards(docs, shards).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fairweather.llm.documents import boxed, text_or_empty, unboxed, words
 from fairweather.llm.scratch import staged
 from fairweather.operators.joins import lookup
+from fairweather.session import frees_scratch
 
 BITS = 64
 BUCKET_LIMIT = 256
@@ -111,8 +112,12 @@ def _near_within(buckets: GroupedData, radius: int) -> DataFrame:
     return gathered.select(F.inline(F.filter(F.transform("members", with_near), lambda one: F.size(one["near"]) > 0)))
 
 
+@frees_scratch
 def with_near_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """Add ``n_near``, the number of other rows whose ``simhash`` is within ``radius`` bits, equal ones included."""
+    """Add ``n_near``, the number of other rows whose ``simhash`` is within ``radius`` bits, equal ones included.
+
+    A row with a null fingerprint gets null and counts for no other. A column named ``n_near`` is replaced.
+    """
     copies = staged(prints.groupBy("simhash").agg(F.count("*").alias("copies")))
     reach = copies.join(neighbours(copies, radius, radius + 3), "simhash", "left")
     offers = reach.select(F.explode(F.array_append(F.coalesce("near", F.array()), F.col("simhash"))), "copies")

@@ -1,16 +1,19 @@
 """Quality signals, the rule cascade and the weak-label classifier. All junk here is made up for the tests."""
 
+import math
 import random
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fairweather.llm import cascade
 from fairweather.llm.cascade import Step
 from fairweather.llm.signals import BASE_SIGNALS, text_signals
-from fairweather.llm.weak_labels import STANDARD_LABELLERS, LabelModel, QualityModel, with_votes
+from fairweather.llm.weak_labels import STANDARD_LABELLERS, LabelModel, QualityModel, quality_features, with_votes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import assert_rows
@@ -75,6 +78,28 @@ def test_the_cascade_rejects_junk_and_keeps_prose_without_python(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
 
 
+def texts_around_every_limit():
+    """Sixty words, changed a little more each time, so that every rule is met exactly and just exceeded."""
+    plain = ["".join(letters) for letters in product("abcé", repeat=3)][:60]
+    lines = [" ".join(plain[:40]), *plain[40:45]]
+    for n in range(1, 61):
+        yield from map(" ".join, (plain[:n], [*plain, *plain[:n]], [*plain[:54], *plain[: n // 2]], [*plain, "#" * n]))
+        yield "\n".join([*lines, *(lines[1 + at % 5] for at in range(n % 9))])
+        for change in (str.upper, "{}#".format, "{0} {0}".format, lambda word: str(100 + plain.index(word))):
+            yield " ".join([*map(change, plain[:n]), *plain[n:]])
+        yield " ".join([*map(chr, range(0x4E00, 0x4E00 + n)), *plain[n:]])
+        yield " ".join([*plain[1:], "x" * (1000 + n)])
+
+
+def test_verdicts_equal_a_plain_check_of_every_rule_at_and_around_its_limit(spark):
+    texts, rules = list(texts_around_every_limit()), cascade.standard_rules()
+    docs = documents(spark, enumerate(texts))
+    judged = cascade.apply_rules(docs, sample=docs.limit(5)).select("doc_id", "kept", *rules.values())
+    broken = list(map(brute_force.broken_rules, texts))
+    assert_rows(judged, [(n, not names, *(name in names for name in rules)) for n, names in enumerate(broken)])
+    assert set().union(*broken) == set(rules)
+
+
 def test_the_cascade_on_odd_rows_and_on_none(odd, empty):
     judged = cascade.apply_rules(odd)
     assert_rows(judged.where("NOT kept").select("doc_id"), [(1,), (2,), (3,), (None,), (-(2**63),)])
@@ -94,6 +119,13 @@ def test_the_label_model_recovers_the_rates_that_made_the_votes():
     assert model.log_odds()[1][2] == pytest.approx(0, abs=0.05)
 
 
+def test_the_label_model_equals_plain_expectation_maximisation_over_single_documents():
+    pick, says_good = random.Random(0), [False, False, True]
+    fired = [[pick.random() < rate for rate in ((0.05, 0.1, 0.9) if n % 4 else (0.7, 0.6, 0.3))] for n in range(120)]
+    model = LabelModel.estimate(*np.unique(np.array(fired) @ [1, 2, 4], return_counts=True), says_good)
+    assert [model.prior, *model.on_good, *model.on_bad] == pytest.approx(brute_force.label_model(fired, says_good))
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     return QualityModel.train(documents(spark, mixed_corpus(range(600))))
@@ -105,6 +137,16 @@ def test_the_classifier_tells_unseen_junk_from_prose(spark, classifier):
     assert classifier.accuracies["many_symbols"] > 0.9
 
 
+def test_scores_equal_a_plain_sum_over_the_features(spark, classifier):
+    def score(text):
+        vector, (bad, good) = quality_features(pa.array([text])), classifier.weights
+        return 1 / (1 + math.exp(sum(x * (bad[f] - good[f]) for f, x in zip(vector.feature, vector.value))))
+
+    texts = mixed_corpus(range(1000, 1020))
+    scored = classifier.predict(documents(spark, texts)).select("doc_id", "score")
+    assert_rows(scored, [(n, score(text)) for n, text in texts.items()])
+
+
 def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
     classifier.save(spark, f"{tmp_path}/model")
     loaded, unseen = QualityModel.load(spark, f"{tmp_path}/model"), documents(spark, mixed_corpus(range(1000, 1020)))

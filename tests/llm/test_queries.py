@@ -67,9 +67,14 @@ def test_benchmark_leaks_match_the_sql(spark, folder, database):
     assert_matches_sql(queries.benchmark_leaks(spark, folder), database, queries_sql.BENCHMARK_LEAKS)
 
 
-def test_source_targets_match_the_sql(spark, folder, database):
+def test_source_targets_match_the_sql_and_the_words_taken_a_plain_draw(spark, folder, database, texts):
     mix = queries.source_mix(spark, folder)
     assert_matches_sql(mix.select("doc_id", "size", "source_size", "target"), database, queries_sql.SOURCE_TARGETS)
+    rows = mix.collect()
+    for source, target in {(row.source, row.target) for row in rows}:
+        own = [row for row in rows if row.source == source]
+        copies = brute_force.copies_in_mix({row.doc_id: texts[row.doc_id] for row in own}, target)
+        assert [row.taken for row in own] == [row.size * copies[row.doc_id] for row in own]
 
 
 def test_base_signals_match_the_sql_and_kept_documents_are_good(spark, folder, database):

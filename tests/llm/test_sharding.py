@@ -85,3 +85,12 @@ def test_shards_are_written_one_folder_each(spark, tmp_path):
     write_shards(documents(spark, enumerate("abcdef")), f"{tmp_path}/out", 3)
     assert sorted(folder.name for folder in tmp_path.glob("out/shard=*")) == ["shard=0", "shard=1", "shard=2"]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/shard=1").select("slot"), [(0,), (1,)])
+
+
+def test_odd_rows_are_all_written_and_an_empty_table_makes_no_shard(spark, odd, empty, tmp_path):
+    write_shards(odd, f"{tmp_path}/odd", 3)
+    written = spark.read.parquet(f"{tmp_path}/odd")
+    assert_rows(written.select("doc_id"), ODD_IDS)
+    assert_passes_through(odd, written, "size", "shard", "slot")
+    write_shards(empty, f"{tmp_path}/empty", 3)
+    assert not list(tmp_path.glob("empty/shard=*"))

@@ -76,3 +76,8 @@ def test_fingerprints_need_no_python_and_one_shuffle(odd, capsys):
     simhash.fingerprints(odd).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_a_null_fingerprint_is_near_nothing_and_a_clashing_count_is_replaced(spark):
+    prints = frame(spark, "simhash bigint, n_near string", [(bits, "extra") for bits in (0, 0, 1, None, None)])
+    assert_rows(simhash.with_near_counts(prints), [(0, 2), (0, 2), (1, 2), (None, None), (None, None)])
