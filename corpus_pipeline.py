@@ -25,10 +25,10 @@ from fairweather.sources.paths import as_uri, read_text, write_text
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and keep those more likely than not to be in one of them.
+    """Learn the languages from the labelled documents, and keep those in their scripts that one of them fits best.
 
-    Texts that are null, empty or without a letter go. A null in any other column, ``lang`` included, is no reason to
-    go. A score of exactly a half is enough, and repeated rows stay or go together.
+    That language must be as likely as all the others together. Texts that are null, empty or without a letter go. A
+    null in any other column, ``lang`` included, is no reason to go. Repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return LanguageModel.train(docs).accepted(docs, min_score=0.5)
