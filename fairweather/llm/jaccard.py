@@ -5,11 +5,11 @@ The length, positional and suffix filters drop candidates that cannot reach the
 remaining pair is verified once. Documents with equal sets count as one set throughout.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,13 @@ from fairweather.llm.documents import boxed, identity, unboxed
 from fairweather.llm.scratch import staged
 from fairweather.llm.shingle_sets import rare_first_sets
 from fairweather.operators.joins import lookup, salted_join
+from fairweather.session import frees_scratch, shuffle_partitions
 
 # How many times the suffix filter halves a pair's suffixes.
 _SUFFIX_DEPTH = 2
+# The shingles along one side of a tile. A set counts as no less than the second number, which also bounds the pairs.
+_TILE_SHINGLES, _LEAST_SHINGLES = 1 << 20, 1 << 11
+_CELLS_PER_TASK = 32
 
 
 def _floor_div(dividend: Column, divisor: int) -> Column:
@@ -38,18 +42,38 @@ def most_overlap(left: np.ndarray, right: np.ndarray, depth: int = _SUFFIX_DEPTH
     return below + found + most_overlap(left[middle + 1 :], right[cut + found :], depth - 1)
 
 
-def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for pairs in batches:
-        sizes = pairs["left_size"].to_numpy() + pairs["right_size"].to_numpy()
-        needed = -(-percent * sizes // (100 + percent))
-        lefts, rights = (pairs[name].to_numpy(zero_copy_only=False) for name in ("left_shared", "right_shared"))
-        overlap = np.full(len(pairs), -1)
-        for pair, (token, left, right) in enumerate(zip(pairs["token"].to_numpy(), lefts, rights, strict=True)):
-            suffixes = (tokens[tokens.searchsorted(token, "right") :] for tokens in (left, right))
-            if 1 + most_overlap(*suffixes) >= needed[pair]:
-                overlap[pair] = len(np.intersect1d(left, right, assume_unique=True))
-        measured = {"overlap": overlap, "union": sizes - overlap, "linked": overlap >= needed}
-        yield pa.record_batch({"left": pairs["left"], "right": pairs["right"]} | measured).filter(overlap >= 0)
+def _verify(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    ends = [pc.index_in(pairs[side], sets["node"].combine_chunks()).to_numpy() for side in ("left", "right")]
+    sizes, shared = sum(sets["size"].to_numpy()[end] for end in ends), sets["shared"].to_numpy()
+    needed = -(-percent * sizes // (100 + percent))
+    overlap = np.full(len(pairs), -1)
+    for pair, (token, *both) in enumerate(zip(pairs["token"].to_numpy(), *(shared[end] for end in ends), strict=True)):
+        suffixes = (tokens[tokens.searchsorted(token, "right") :] for tokens in both)
+        if 1 + most_overlap(*suffixes) >= needed[pair]:
+            overlap[pair] = len(np.intersect1d(*both, assume_unique=True))
+    measured = {"overlap": overlap, "union": sizes - overlap, "linked": overlap >= needed}
+    return pa.table({"left": pairs["left"], "right": pairs["right"]} | measured).filter(overlap >= 0)
+
+
+def _both_ends() -> Column:
+    return F.explode(F.array("left", "right")).alias("node")
+
+
+def _in_cells(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The ``pairs`` with a ``cell`` in which their sets meet, and the number of cells.
+
+    The sets that were matched on one token are cut into parts of bounded size, and the pairs between two parts are a
+    tile. Tiles stay whole, so where most sets of a group are paired, each moves once per tile and not once per pair.
+    """
+    members = pairs.select("token", "size", _both_ends()).groupBy("token", "node").agg(F.max("size").alias("size"))
+    load = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES))) / _TILE_SHINGLES
+    loads = staged(members.groupBy("token").agg(load.alias("load")))
+    n_cells = max(shuffle_partitions(pairs.sparkSession), math.ceil(loads.agg(F.sum("load")).first()[0] or 0))
+    large = lookup(pairs, loads.where("load > 1"), ["token"], "left")
+    tile = F.xxhash64("token", *(F.pmod(F.xxhash64(side), F.ceil("load")) for side in ("left", "right")))
+    # A tile of a large group fills a cell by itself, and the small ones share theirs.
+    cell = F.when(F.col("load").isNull(), F.pmod(tile, F.lit(n_cells))).otherwise(tile)
+    return large.select("left", "right", "token", cell.alias("cell")), n_cells
 
 
 class JaccardJoin:
@@ -112,12 +136,12 @@ class JaccardJoin:
         return by_length & (smallest <= F.col("reach")) & (size <= F.col("other_reach"))
 
     def _candidates(self, matches: DataFrame) -> DataFrame:
-        """Each pair that passes the filters once, with the rarest ``token`` that it was matched on."""
+        """Each pair that passes the filters once, with the rarest ``token`` that it met on and its larger ``size``."""
         other_size = F.col("other_size")
         return (
             matches.where((F.col("node") != F.col("other")) & self._may_match(other_size, other_size))
             .groupBy(F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right"))
-            .agg(F.min("token").alias("token"))
+            .agg(F.min("token").alias("token"), F.max(F.greatest("size", other_size)).alias("size"))
         )
 
     def _hub_candidates(self) -> DataFrame:
@@ -155,13 +179,15 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that pass the suffix filter, with their ``overlap``, ``union`` and whether ``linked``."""
-        pairs = staged(candidates)
-        # The sets of near copies compress so well that their size on disk proves nothing. They are not broadcast by it.
-        for side in ("left", "right"):
-            sets = self._sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
-            pairs = salted_join(pairs, sets, [side])
+        (pairs, n_cells), percent = _in_cells(staged(candidates)), self._percent
+        needed = pairs.select("cell", _both_ends()).distinct()
+        sets = salted_join(needed, self._sets.select("node", "size", "shared"), ["node"])
+        tasks = max(shuffle_partitions(pairs.sparkSession), n_cells // _CELLS_PER_TASK)
+        # The new name keeps Spark from taking the two sides, which have one origin, for the same.
+        sets = sets.withColumnRenamed("cell", "its_cell").repartition(tasks, "its_cell").groupBy("its_cell")
+        cells = pairs.repartition(tasks, "cell").groupBy("cell").cogroup(sets)
         schema = "left bigint, right bigint, overlap bigint, union bigint, linked boolean"
-        return staged(pairs.mapInArrow(partial(_verify, percent=self._percent), schema))
+        return staged(cells.applyInArrow(lambda its_pairs, its_sets: _verify(its_pairs, its_sets, percent), schema))
 
     def _links(self) -> DataFrame:
         candidates = self._candidates_across(self._prefixes().withColumn("component", F.col("node")))
@@ -191,11 +217,13 @@ class JaccardJoin:
         named = staged(lookup(sets.drop("first"), firsts, ["component"]).drop("component"))
         return lookup(self._rows, named, ["digest"], "left")
 
+    @frees_scratch
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, or its own."""
         smallest = F.coalesce("first.doc_id", "doc_id")
         return self._labelled_rows().select("doc_id", "n_shingles", smallest.alias("component_id"))
 
+    @frees_scratch
     def deduplicated(self) -> DataFrame:
         """Of each component the one row with the smallest id, with all its columns."""
         is_first = (F.col("first.id_key") == F.col("id_key")) & (F.col("first.text_key") == F.col("text_key"))
@@ -204,11 +232,13 @@ class JaccardJoin:
         distinct = self._docs.select(boxed(), *identity()).dropDuplicates(key)
         return unboxed(distinct.join(later, key, "left_anti"))
 
+    @frees_scratch
     def memberships(self) -> DataFrame:
         """Per row: ``doc_id`` and ``set_id``, the smallest id among the documents with the same set."""
         rows = lookup(self._rows, self._sets.select("digest", "first"), ["digest"], "left")
         return rows.select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("set_id"))
 
+    @frees_scratch
     def pairs(self) -> DataFrame:
         """Every link between two different sets: their ``set_id`` as ``low_id`` and ``high_id``, and ``jaccard``.
 
@@ -221,6 +251,7 @@ class JaccardJoin:
         jaccard = F.col("overlap") / F.col("union")
         return links.select(ids[0].alias("low_id"), ids[1].alias("high_id"), jaccard.alias("jaccard"))
 
+    @frees_scratch
     def link_counts(self) -> DataFrame:
         """Per row: ``doc_id`` and ``n_links``, the number of other rows that it is linked with, copies included."""
         links = self._links().select("left", "right")

@@ -9,19 +9,23 @@ counts back would move many times the text. Instead, blocks of documents ask for
 
 A block sends one row per bucket, and names a shingle once however common it is, so no key is hot. Tokens
 sort by document frequency. A shingle that only one document has can match nothing and is merely counted.
+
+With very many buckets, questions travel in hops (see ``buckets.strides``). A relay gathers those for a range of
+buckets and asks like a block of its own, and later passes each answer back to whoever asked it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.llm.buckets import by_bucket
+from fairweather.llm.buckets import by_bucket, strides
 from fairweather.llm.documents import identity, text_bytes, text_or_empty
 from fairweather.llm.hashing import scrambled, shingle_hashes, word_hashes
 from fairweather.llm.ragged import as_binary, bounds_of, flat, owners, ranges, rebatched, run_bounds
@@ -32,6 +36,7 @@ from fairweather.session import shuffle_partitions
 _BLOCK_BYTES = 4 << 20
 # ``first`` is the place of a row's first shingle among the distinct shingles of its block.
 _MAIL = "bucket bigint, block bigint, first bigint, shingles binary, details binary"
+_SENDER = ["bucket", "block", "first"]
 _SETS = (
     "row bigint, doc_id bigint, id_key bigint, text_key bigint, n_shingles bigint, digest binary, shared array<bigint>"
 )
@@ -40,6 +45,8 @@ _MEMO = -1
 # Within its bucket, a shingle is known by the low six bytes of its hash.
 _SHORT_HASH = np.dtype([("low", "<u4"), ("high", "<u2")])
 _SERIAL_BITS = 47
+# The ``block`` of a relay has the number of its hop above this many bits. That of a real block has 0 there.
+_HOP_SHIFT = 59
 
 
 def _frozen(columns: dict[str, pa.Array | np.ndarray]) -> bytes:
@@ -71,7 +78,46 @@ def _inverted(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[order[runs[:-1]]], np.bincount(postings >> 16).astype(np.uint16), postings.astype(np.uint16)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _memo(block: int, columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+    return _mail([-1 - block], [block], [_MEMO], [b""], [_frozen(columns)])
+
+
+def _addresses(shingles: np.ndarray, buckets: int, stride: int) -> np.ndarray:
+    """For each shingle, the first bucket of the range of ``stride`` that it falls in."""
+    return ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64) // stride * stride
+
+
+def _questions(block: int, to: np.ndarray, shingles: np.ndarray, counts: np.ndarray, stride: int) -> pa.RecordBatch:
+    """One row for each of the sorted addresses ``to``. A relay needs whole hashes, and a bucket only short ones."""
+    if stride == 1:
+        whole, shingles = shingles, np.empty(len(shingles), _SHORT_HASH)
+        shingles["low"], shingles["high"] = whole, whole >> np.uint64(32)
+    bounds = run_bounds(to)
+    firsts = bounds[:-1]
+    blocks = np.full(len(firsts), block)
+    return _mail(to[firsts], blocks, firsts, as_binary(shingles, bounds), as_binary(counts, bounds))
+
+
+def _replies(senders: pa.Table, bounds: np.ndarray, asked: np.ndarray, tokens: np.ndarray) -> pa.Table:
+    """Send ``tokens`` for the sorted places ``asked``, which count through the questions of all ``senders``."""
+    letter = np.searchsorted(bounds, asked, "right") - 1
+    places = (asked - bounds[letter]).astype(np.uint32)
+    replies = run_bounds(letter)
+    addresses = senders.select(_SENDER).take(letter[replies[:-1]])
+    answered = addresses.append_column("shingles", as_binary(tokens, replies))
+    return answered.append_column("details", as_binary(places, replies))
+
+
+def _received(mail: pa.Table) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
+    """The memo of a block or relay, the tokens that it was sent, and their places among its questions."""
+    is_memo = mail["first"].to_numpy() == _MEMO
+    memo, answers = _thawed(mail["details"].filter(is_memo)[0].as_py()), mail.filter(~is_memo)
+    tokens, bounds = flat(answers["shingles"], np.int64)
+    places = flat(answers["details"], np.uint32)[0] + np.repeat(answers["first"].to_numpy(), np.diff(bounds))
+    return memo, tokens, places
+
+
+def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int, stride: int) -> Iterator[pa.RecordBatch]:
     for docs in rebatched(batches, "text", _BLOCK_BYTES):
         block = docs["row"][0].as_py()
         shingles, frequencies, holders = _inverted(docs["text"], width)
@@ -84,15 +130,21 @@ def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterato
             "frequencies": frequencies,
             "holders": holders,
         }
-        yield _mail([-1 - block], [block], [_MEMO], [b""], [_frozen(memo)])
+        yield _memo(block, memo)
+        yield _questions(block, _addresses(shingles, buckets, stride), shingles, frequencies, stride)
 
-        bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        bounds = run_bounds(bucket)
-        short = np.empty(len(shingles), _SHORT_HASH)
-        short["low"], short["high"] = shingles, shingles >> np.uint64(32)
-        firsts = bounds[:-1]
-        blocks = np.full(len(firsts), block)
-        yield _mail(bucket[firsts], blocks, firsts, as_binary(short, bounds), as_binary(frequencies, bounds))
+
+def _relay(mail: pa.Table, hop: int, buckets: int, stride: int) -> pa.Table:
+    bucket = mail["bucket"][0].as_py()
+    if bucket < 0:
+        return mail.drop_columns("lane")
+    # A retry must ask the very same questions, in whatever order the rows arrive.
+    mail, relay = mail.sort_by("block"), hop << _HOP_SHIFT | bucket + mail["lane"][0].as_py()
+    (shingles, bounds), frequencies = flat(mail["shingles"], np.uint64), flat(mail["details"], np.uint16)[0]
+    to = _addresses(shingles, buckets, stride)
+    order = np.argsort(to, kind="stable")
+    memo = _memo(relay, {name: mail[name].to_numpy() for name in _SENDER} | {"bounds": bounds, "to": to})
+    return pa.Table.from_batches([memo, _questions(relay, to[order], shingles[order], frequencies[order], stride)])
 
 
 def _answer(mail: pa.Table, buckets: int) -> pa.Table:
@@ -109,21 +161,21 @@ def _answer(mail: pa.Table, buckets: int) -> pa.Table:
     token[is_shared] = rarity << _SERIAL_BITS | np.arange(len(rarity)) * buckets + bucket
 
     asked = np.flatnonzero(is_shared[shingle])
-    letter = np.searchsorted(bounds, asked, "right") - 1
-    places = (asked - bounds[letter]).astype(np.uint32)
-    replies = run_bounds(letter)
-    addresses = mail.select(["bucket", "block", "first"]).take(letter[replies[:-1]])
-    tokens = as_binary(token[shingle[asked]], replies)
-    return addresses.append_column("shingles", tokens).append_column("details", as_binary(places, replies))
+    return _replies(mail, bounds, asked, token[shingle[asked]])
+
+
+def _pass_back(mail: pa.Table, hop: int) -> pa.Table:
+    if mail["block"][0].as_py() >> _HOP_SHIFT != hop:
+        return mail
+    memo, tokens, places = _received(mail)
+    bounds, asked = memo.pop("bounds").to_numpy(), np.argsort(memo.pop("to").to_numpy(), kind="stable")[places]
+    order = np.argsort(asked)
+    return _replies(pa.table(memo), bounds, asked[order], tokens[order])
 
 
 def _hand_out(mail: pa.Table, min_shared_percent: int) -> pa.Table:
-    is_memo = mail["first"].to_numpy() == _MEMO
-    memo, answers = _thawed(mail["details"].filter(is_memo)[0].as_py()), mail.filter(~is_memo)
+    memo, tokens, places = _received(mail)
     frequencies, holders = memo.pop("frequencies").to_numpy(), memo.pop("holders").to_numpy()
-    tokens, bounds = flat(answers["shingles"], np.int64)
-    places = flat(answers["details"], np.uint32)[0] + np.repeat(answers["first"].to_numpy(), np.diff(bounds))
-
     rare_first = np.argsort(tokens)
     tokens, places = tokens[rare_first], places[rare_first]
     holder = holders[ranges(bounds_of(frequencies)[places], frequencies[places])]
@@ -145,6 +197,18 @@ def rare_first_sets(docs: DataFrame, width: int, min_shared_percent: int = 0) ->
     n_bytes = text_bytes(texts)
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / _BLOCK_BYTES))
     numbered = texts.select("*", *identity(), F.monotonically_increasing_id().alias("row"))
-    questions = numbered.mapInArrow(partial(_ask, width=width, buckets=buckets), _MAIL)
-    answers = by_bucket(questions, "bucket", n_bytes).applyInArrow(lambda mail: _answer(mail, buckets), _MAIL)
-    return by_bucket(answers, "block", n_bytes).applyInArrow(lambda mail: _hand_out(mail, min_shared_percent), _SETS)
+    hops = strides(buckets)
+
+    def delivered(
+        mail: DataFrame, to: str, handle: Callable, lane: Column | None = None, schema: str = _MAIL
+    ) -> DataFrame:
+        return by_bucket(mail, to, n_bytes, lane).applyInArrow(lambda rows: handle(rows), schema)
+
+    mail = numbered.mapInArrow(partial(_ask, width=width, buckets=buckets, stride=hops[0]), _MAIL)
+    for hop, (span, stride) in enumerate(pairwise(hops), start=1):
+        lane = F.pmod(F.xxhash64("block"), F.lit(span))
+        mail = delivered(mail, "bucket", partial(_relay, hop=hop, buckets=buckets, stride=stride), lane)
+    mail = delivered(mail, "bucket", partial(_answer, buckets=buckets))
+    for hop in reversed(range(1, len(hops))):
+        mail = delivered(mail, "block", partial(_pass_back, hop=hop))
+    return delivered(mail, "block", partial(_hand_out, min_shared_percent=min_shared_percent), schema=_SETS)

@@ -1,14 +1,16 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairweather.llm import buckets, shingle_sets
+from fairweather.llm import buckets, jaccard, shingle_sets
 from fairweather.llm.components import connected_components
 from fairweather.llm.jaccard import JaccardJoin, most_overlap
+from fairweather.session import shared_folder
 from tests.llm import brute_force
 from tests.llm.corpus import articles_with_footers, assert_passes_through, documents, edited, prose
 from tests.support import assert_rows, frame
@@ -28,10 +30,12 @@ def tangled_texts():
     return dict(zip(pick.sample(range(1000), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("percent", "width"), [(80, 5), (45, 2)])
-def test_components_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, percent, width):
+@pytest.mark.parametrize(("percent", "width", "fan_out"), [(80, 5, 3), (45, 2, 6)])
+def test_components_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, percent, width, fan_out):
     monkeypatch.setattr(buckets, "TEXT_BYTES_PER_TASK", 20_000)
     monkeypatch.setattr(shingle_sets, "_BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(buckets, "FAN_OUT", fan_out)
+    monkeypatch.setattr(jaccard, "_TILE_SHINGLES", 16_000)
     texts = tangled_texts()
     lowest = brute_force.components(texts, brute_force.links(texts, percent, width))
     expected = [(n, len(brute_force.shingles(text, width)), lowest[n]) for n, text in texts.items()]
@@ -48,9 +52,9 @@ def test_a_short_member_does_not_hide_the_links_of_its_group_in_any_row_order(sp
 def test_pairs_and_memberships_hold_every_link(spark):
     texts = tangled_texts()
     links, join = brute_force.links(texts), JaccardJoin(documents(spark, texts))
-    set_ids = brute_force.components(texts, (pair for pair, jaccard in links.items() if jaccard == 1))
+    set_ids = brute_force.components(texts, (pair for pair, share in links.items() if share == 1))
     assert_rows(join.memberships(), set_ids.items())
-    between_sets = {(*sorted(map(set_ids.get, pair)), jaccard) for pair, jaccard in links.items() if jaccard < 1}
+    between_sets = {(*sorted(map(set_ids.get, pair)), share) for pair, share in links.items() if share < 1}
     assert_rows(join.pairs(), between_sets)
     degrees = Counter(end for pair in links for end in pair)
     assert_rows(join.link_counts(), [(doc_id, degrees[doc_id]) for doc_id in texts])
@@ -74,6 +78,27 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert len(set(compared)) == len(compared) < 20 * 600
 
 
+def test_the_sets_of_pages_from_one_template_move_once_per_tile(spark, monkeypatch):
+    pick, in_cells, counts = random.Random(0), jaccard._in_cells, []
+
+    def page():
+        return " ".join(f"w{n}{pick.choice('ab') if n % 7 == 0 and n < 280 else ''}" for n in range(300))
+
+    def watched(pairs):
+        placed, n_cells = in_cells(pairs)
+        counts.append((placed.count(), placed.select("cell", jaccard._both_ends()).distinct().count()))
+        return placed, n_cells
+
+    monkeypatch.setattr(jaccard, "_in_cells", watched)
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.iterdir())
+    components = JaccardJoin(documents(spark, {n: page() for n in range(600)})).components()
+    assert len(set(scratch.glob("table-*")) - earlier) <= 3
+    assert components.where("doc_id != component_id").isEmpty()
+    n_pairs, sets_moved = map(sum, zip(*counts, strict=True))
+    assert n_pairs > 100_000 and sets_moved < n_pairs / 20
+
+
 def test_shared_shingles_come_rarest_first(spark):
     docs = documents(spark, enumerate(["all some mine", "some all", "all", "all other words"]))
     sets = {row.doc_id: row.shared for row in shingle_sets.rare_first_sets(docs, 1, min_shared_percent=50).collect()}
