@@ -7,8 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
 from functools import wraps
+from threading import get_ident
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,8 +29,9 @@ _DEFAULT_SETTINGS = {
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# The scratch tables that have been made during the running call of a function that ``frees_scratch``.
-_scratch_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
+# Per thread, the scratch tables of its running call to a function that ``frees_scratch``. Unlike a context variable,
+# this can be pickled along with the code of a task.
+_scratch_tables: dict[int, list[str]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,7 +71,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def new_scratch_table(spark: SparkSession) -> str:
     """An unused path in the shared folder, for an intermediate result."""
     path = new_work_folder(spark, "table")
-    _scratch_tables.get([]).append((spark, path))
+    _scratch_tables.get(get_ident(), []).append(path)
     return path
 
 
@@ -90,20 +91,22 @@ def frees_scratch(operator: Callable) -> Callable:
 
     @wraps(operator)
     def scoped(*arguments: Any, **named: Any) -> Any:
-        made, needed = [], ""
-        outer = _scratch_tables.set(made)
+        outer, needed = _scratch_tables.get(get_ident()), ""
+        _scratch_tables[get_ident()] = []
         try:
             result = operator(*arguments, **named)
             needed = _folders_read_by(result) if isinstance(result, DataFrame) else ""
             return result
         finally:
-            _scratch_tables.reset(outer)
-            for spark, path in made:
+            kept = []
+            for path in _scratch_tables.pop(get_ident()):
                 folder, _, name = path.rpartition("/")
                 if name in needed:
-                    _scratch_tables.get([]).append((spark, path))
+                    kept.append(path)
                 else:
-                    Folder(spark, folder).remove(name)
+                    Folder(SparkSession.active(), folder).remove(name)
+            if outer is not None:
+                _scratch_tables[get_ident()] = outer + kept
 
     return scoped
 
