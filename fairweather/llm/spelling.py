@@ -20,10 +20,11 @@ from fairweather.llm.documents import decodable_text, lower_ascii
 from fairweather.llm.ragged import bounds_of
 from fairweather.llm.scratch import staged
 from fairweather.operators.joins import lookup
-from fairweather.session import shuffle_partitions
+from fairweather.session import frees_scratch, shuffle_partitions
 
-LETTER = r"[A-Za-zÀ-ÿ]"
-NODE_WORDS = 50_000
+LETTER = r"[A-Za-z\xC0-\xFF]"
+# The most words at a node that a task searches below, and the fewest for which it is worth cutting one further.
+NODE_WORDS, _FEW_WORDS = 50_000, 2_000
 _ANCHOR_LETTERS = 3
 _LEVELS_AT_ONCE = 4
 _PAIRS = "word string, n bigint, other string, other_n bigint"
@@ -111,9 +112,11 @@ def near_pairs(counts: DataFrame, node_words: int = NODE_WORDS) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. ``node_words`` bounds a task's memory and changes no result.
     """
-    anchor = min(_ANCHOR_LETTERS, (counts.agg(F.min(F.length("word"))).first()[0] or 0) // 2)
-    placed = _subtries(counts, anchor, node_words)
-    n_cells = max(shuffle_partitions(counts.sparkSession), math.ceil(placed.count() / node_words))
+    n_words, shortest = counts.agg(F.count("*"), F.min(F.length("word"))).first()
+    anchor, tasks = min(_ANCHOR_LETTERS, (shortest or 0) // 2), shuffle_partitions(counts.sparkSession)
+    fair_share = 2 * n_words // tasks
+    placed = _subtries(counts, anchor, min(node_words, max(fair_share, _FEW_WORDS)))
+    n_cells = max(tasks, math.ceil(placed.count() / node_words))
     cells = placed.withColumn("cell", F.pmod(F.xxhash64("node"), F.lit(n_cells))).repartition(n_cells, "cell")
     return cells.groupBy("cell").applyInArrow(lambda cell: _search_cell(cell, anchor), _PAIRS)
 
@@ -128,6 +131,7 @@ def _roots(forms: DataFrame) -> DataFrame:
         reached = moved.select("word", F.coalesce("further", "root").alias("root"))
 
 
+@frees_scratch
 def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
     """Every word of ``word_counts`` with its ``n``, the ``n_near`` words one edit away, and the one it stands for.
 
