@@ -36,7 +36,7 @@ from fairweather.plans.history import cold_storage, history_table, import_archiv
 from fairweather.plans.response_cache import REQUESTS, ResponseCache
 from fairweather.queries.catalog import QUERIES
 from fairweather.schemas import SOURCES
-from fairweather.session import build_session
+from fairweather.session import build_session, cached
 from fairweather.sources.catalog import BUCKETS, superseded_folders
 from fairweather.sources.datasets import read_dataset
 from fairweather.sources.files import deliver, read_csv, write_csv, write_json, write_parquet
@@ -148,11 +148,12 @@ def run_etl(spark: SparkSession, args: Namespace) -> None:
 def run_refresh_scores(spark: SparkSession, args: Namespace) -> None:
     """Replace the score table straight from the raw observations, or from the snapshots in --raw."""
     scores, days = load.WeatherTables(spark, args.tables).scores, _days(args)
+    cities, aliases = _cities(spark, args), _aliases(spark, args)
     if args.raw:
-        records, arrival = SnapshotFolder(spark, args.raw).records(days), ARRIVAL
+        with cached(transform.snapshot_records(SnapshotFolder(spark, args.raw), days), fill=False) as records:
+            load.refresh_scores(records, cities, scores, aliases, ARRIVAL)
     else:
-        records, arrival = _records(spark, args).where(days.contains(F.col("snapshot_date"))), ["record_id"]
-    load.refresh_scores(records, _cities(spark, args), scores, _aliases(spark, args), arrival)
+        load.refresh_scores(_records(spark, args).where(days.contains(F.col("snapshot_date"))), cities, scores, aliases)
 
 
 def run_load_scores(spark: SparkSession, args: Namespace) -> None:

@@ -67,6 +67,7 @@ def last_per_key_unsorted(
     Spark sorts all input of an aggregate that holds a struct or a text. So a first pass, which moves next to
     nothing, finds the range of each order column and the combinations of texts. The order then becomes one number,
     and so do a row's texts until its key has its winner. Rows with wider ranges or more texts are sorted after all.
+    Both passes must see the same ``rows``, which had best be stored or cached.
     """
     others = [name for name in rows.columns if name not in key]
     texts = [name for name, data_type in rows.dtypes if name in others and data_type == "string"]

@@ -112,15 +112,16 @@ def without_keys_of(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Da
 def possibly_among(rows: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``few``, and a small share of the others, without shuffling ``rows``.
 
-    It goes before an exact join. The keys of ``few``, which must be of the same types, set the bits of a Bloom filter
-    whose broadcast is bounded however many they are. It lets about 1% of the other rows pass at six million keys, and
-    almost none below one million. Null keys are equal.
+    It goes before an exact join. The keys of ``few`` set the bits of a Bloom filter, whose broadcast is bounded
+    however many they are. It lets one or two in a hundred other rows pass at six million keys, and almost none below
+    one million. Null keys are equal.
     """
     digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")
     places = (F.shiftrightunsigned(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_BLOOM_PROBES))
     own_bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
     word = F.shiftrightunsigned(digest, 64 - _BLOOM_WORD_BITS)
-    words = few.groupBy(word.alias("_word")).agg(F.bit_or(own_bits).alias("_bits"))
+    keys = few.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(own_bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own_bits) == own_bits)
     return rows.join(F.broadcast(words), is_set, "left_semi")
 

@@ -13,7 +13,7 @@ from fairweather.functions.comfort import comfort_parts, comfort_score
 from fairweather.functions.dates import parse_date
 from fairweather.functions.numeric import finite, parse_number, round_half_even
 from fairweather.operators.cities import only_tracked, resolve_aliases
-from fairweather.operators.dedup import last_per_key_unsorted
+from fairweather.operators.dedup import last_per_key, last_per_key_unsorted
 from fairweather.operators.feed import VALID_RANGES
 from fairweather.operators.ranking import top_k
 from fairweather.schemas import HISTORICAL, KMH_PER_MS, REALTIME, RECORD_FIELDS
@@ -93,6 +93,10 @@ def source_rank() -> Column:
     return (F.col("data_type") == REALTIME).cast("int").alias("source_rank")
 
 
+def _precedence(arrival: Sequence[str]) -> list[Column | str]:
+    return [source_rank(), "snapshot_date", *arrival]
+
+
 def best_known(
     observations: DataFrame,
     arrival: Sequence[str] = ("record_id",),
@@ -104,8 +108,12 @@ def best_known(
     Realtime beats historical, then the later snapshot wins, then the later ``arrival``. Columns named in
     ``within`` set groups of rows apart, so that they never compete.
     """
-    precedence = [source_rank(), "snapshot_date", *arrival]
-    return last_per_key_unsorted(observations, [*within, "city", "obs_date"], precedence, count_as)
+    return last_per_key_unsorted(observations, [*within, "city", "obs_date"], _precedence(arrival), count_as)
+
+
+def best_of_winners(days: DataFrame, arrival: Sequence[str] = ("record_id",), within: Sequence[str] = ()) -> DataFrame:
+    """Like ``best_known``, in a single pass, for rows that have each won already and now meet under one key."""
+    return last_per_key(days, [*within, "city", "obs_date"], _precedence(arrival))
 
 
 def fill_with_monthly_means(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -165,7 +173,7 @@ def clean(
     named = dated(records).where(F.col("city").isNotNull())
     days = best_known(named.select(*(name for name in named.columns if name in needed)), arrival, within)
     if aliases is not None:
-        days = best_known(resolve_aliases(days, aliases, cities), arrival, within)
+        days = best_of_winners(resolve_aliases(days, aliases, cities), arrival, within)
     tracked = with_month_and_year(only_tracked(days, cities))
     return with_comfort_score(fill_with_monthly_means(tracked, within), strict)
 

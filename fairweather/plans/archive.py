@@ -60,7 +60,7 @@ class ObservationArchive:
         contenders = self.winners.conformed(observations.dated(records))
         with cached(only_tracked(observations.best_known(contenders, ARRIVAL), cities), fill=False) as batch:
             periods = self.winners.periods_of(batch)
-            merged = observations.best_known(batch.unionByName(self.winners.read_to_write(periods)), ARRIVAL)
+            merged = observations.best_of_winners(batch.unionByName(self.winners.read_to_write(periods)), ARRIVAL)
             self.winners.replace_periods(merged, periods)
             self.measured_months.replace_periods(_month_totals(self.winners.read(periods), MEASURES), periods)
             months = written_out(self._months_to_fill(_with_month(batch).select(*_CITY_MONTH).distinct(), periods))

@@ -7,7 +7,7 @@ from fairweather.operators import responses
 from fairweather.operators.dedup import first_per_key
 from fairweather.operators.joins import lookup, possibly_among
 from fairweather.operators.responses import REQUEST
-from fairweather.session import cached, concurrently, written_out
+from fairweather.session import cached, concurrently
 from fairweather.sources.tables import Table
 
 REQUESTS = "request_kind string, query_city string, target_date date"
@@ -51,10 +51,9 @@ class ResponseCache:
     def _keep(self, replies: DataFrame, periods: list[str]) -> None:
         stored = _entry_ids(self.entries.read_to_write(periods))
         compared = replies.select("*", _request()).join(stored, "request", "left").drop("request")
-        kept = written_out(compared.where("entry_id IS NULL OR response_id < entry_id"))
-        if not (earlier := kept.where("entry_id IS NOT NULL")).isEmpty():
+        self.entries.append(compared.where("entry_id IS NULL"))
+        if not (earlier := compared.where("response_id < entry_id")).isEmpty():
             self.entries.upsert(earlier)
-        self.entries.append(kept.where("entry_id IS NULL"))
 
     def savings(self) -> DataFrame:
         """Every entry with the ``n_calls`` made for its request, and the ``n_saved`` of them that came after it."""

@@ -26,6 +26,7 @@ from fairweather.sources.tables import PERIOD_FOLDER, UNDATED, Table
 BUCKETS = 8
 _VERSION = re.compile(r"v(\d{6})(-\w+)?")
 _FIRST_VERSION = "v000000"
+_PARTITION = "PARTITION (period = :period)"
 # Folders of empty files, whose names are the table's number of buckets and its names in SQL.
 _BUCKETS, _NAMES = "_buckets", "_names"
 
@@ -106,7 +107,7 @@ class CatalogTable(Table):
         if self.dated_by:
             known = {row[0].removeprefix(PERIOD_FOLDER) for row in run("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
             for period in sorted(newer | current.keys() - known):
-                change = "PARTITION (period = :period) SET" if period in known else "ADD PARTITION (period = :period)"
+                change = f"{_PARTITION} SET" if period in known else f"ADD IF NOT EXISTS {_PARTITION}"
                 run(f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :folder", period=period, folder=location(period))
         elif newer:
             run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", folder=location(UNDATED))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fairweather.functions.dates import date_to_millis
 from fairweather.functions.documents import csv_fields, evaluated_once
 from fairweather.schemas import PUBLISHED_FIELDS
-from fairweather.session import cached, concurrently, new_work_folder
+from fairweather.session import cached, concurrently, frees_scratch, new_scratch_table
 from fairweather.sources.paths import exists, filled_parts, writing
 from fairweather.sources.splitting import LargeFiles, split_bytes
 from fairweather.sources.staging import publication, replacing
@@ -122,6 +122,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@frees_scratch
 def write_keyed_json(rows: DataFrame, key: str, path: str) -> None:
     """Make the file ``path`` one JSON object that maps each row's unique ``key``, in order, to its other columns.
 
@@ -131,7 +132,7 @@ def write_keyed_json(rows: DataFrame, key: str, path: str) -> None:
     spark = rows.sparkSession
     alone = F.to_json(F.create_map(key, F.struct(*rows.drop(key).columns)), JSON_WRITE_OPTIONS)
     members = rows.orderBy(key).select(F.concat(F.lit(","), F.regexp_replace(alone, r"\A\{|\}\z", "")))
-    folder = new_work_folder(spark, "members")
+    folder = new_scratch_table(spark)
     members.write.option("maxRecordsPerFile", 0).text(folder)
     with replacing(spark, path) as staged, writing(spark, staged) as file:
         file.write("{")

@@ -23,7 +23,7 @@ from fairweather.operators.joins import lookup
 from fairweather.operators.observations import typed_records, union_sources
 from fairweather.operators.snapshots import json_records, recovered_records
 from fairweather.schemas import DATASETS, HISTORICAL, REALTIME, SOURCES
-from fairweather.session import cached, concurrently, shuffle_partitions, written_out
+from fairweather.session import cached, concurrently, frees_scratch, shuffle_partitions, written_out
 from fairweather.sources.files import (
     CSV_WRITE_OPTIONS,
     JSON_WRITE_OPTIONS,
@@ -81,6 +81,7 @@ def _unread(scan: DataFrame) -> DataFrame:
     return unread.select(name.alias("name"))
 
 
+@frees_scratch
 def _json_in_parts(files: LargeFiles) -> DataFrame:
     """A row for each file, and rows for its parts unless one of them shows the file to be broken."""
     parts = written_out(files.json_parts())

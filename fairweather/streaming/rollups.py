@@ -113,7 +113,7 @@ def keep_best_observations(landing: Landing, root: str, grain: str = "day") -> T
         with cached(observations.best_known(batch), fill=False) as arrived:
             periods = winners.periods_of(arrived)
             contenders = arrived.unionByName(winners.read_to_write(periods))
-            winners.replace_periods(observations.best_known(contenders), periods)
+            winners.replace_periods(observations.best_of_winners(contenders), periods)
 
     landing.process(records, store)
     return winners
