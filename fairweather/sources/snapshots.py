@@ -52,7 +52,7 @@ _EXTRACTED = (
 
 
 def _described(files: DataFrame, name: Column, text: Column, *more: Column | str) -> DataFrame:
-    """Rows of the dataset ``snapshot_files`` and ``more`` columns, for those ``files`` whose ``name`` has a valid day."""
+    """Rows of the dataset ``snapshot_files`` and ``more`` columns, for the ``files`` with a day in their name."""
 
     def part(which: str) -> Column:
         return F.regexp_extract(name, _FILE_NAME, _NAME_PARTS.index(which) + 1)

@@ -115,7 +115,8 @@ def test_a_reply_with_text_behind_its_object_is_an_error(spark):
 
 def test_a_reply_may_hold_nan_or_a_repeated_key_and_only_bare_numbers_are_measures(spark):
     mains = ['"temp": NaN, "humidity": 50', '"humidity": 1, "humidity": 5e1', '"temp": "7", "humidity": 50.0']
-    rows = [current(n, "A", FIRST) | {"body": f' {{"name": "A", "main": {{{main}}}}}\n'} for n, main in enumerate(mains)]
+    bodies = [f' {{"name": "A", "main": {{{main}}}}}\n' for main in mains]
+    rows = [current(n, "A", FIRST) | {"body": body} for n, body in enumerate(bodies)]
     records = responses.realtime_records(responses.parse_replies(frame(spark, "api_responses", rows)))
     assert_rows(records.select("temperature", "humidity"), [(None, 50.0)] * 3)
 
