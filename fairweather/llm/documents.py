@@ -1,11 +1,12 @@
 """The documents table, and the conventions about its rows that all corpus operators share."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairweather.operators.joins import lookup
 from fairweather.sources.datasets import dataset_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -58,6 +59,14 @@ def identity() -> list[Column]:
     ]
 
 
+def without_repeats(rows: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the ``rows`` per ``key``. Only those whose key is among the stored ``repeated`` ones are shuffled."""
+    if repeated.isEmpty():
+        return rows
+    others, copies = (lookup(rows, repeated, key, how) for how in ("left_anti", "left_semi"))
+    return others.union(copies.dropDuplicates(list(key)))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but is fixed by the values, so retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)

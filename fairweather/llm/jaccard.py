@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.llm.components import connected_components
-from fairweather.llm.documents import boxed, identity, unboxed
+from fairweather.llm.documents import boxed, identity, unboxed, without_repeats
 from fairweather.llm.scratch import staged
 from fairweather.llm.shingle_sets import rare_first_sets
 from fairweather.operators.joins import lookup, salted_join
@@ -229,8 +229,9 @@ class JaccardJoin:
         is_first = (F.col("first.id_key") == F.col("id_key")) & (F.col("first.text_key") == F.col("text_key"))
         key = ["id_key", "text_key"]
         later = staged(self._labelled_rows().where(~is_first).select(*key).distinct())
-        distinct = self._docs.select(boxed(), *identity()).dropDuplicates(key)
-        return unboxed(distinct.join(later, key, "left_anti"))
+        repeated = staged(self._rows.groupBy(*key).count().where("count > 1").select(*key))
+        firsts = lookup(self._docs.select(boxed(), *identity()), later, key, "left_anti")
+        return unboxed(without_repeats(firsts, repeated, key))
 
     @frees_scratch
     def memberships(self) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.llm.documents import WORD, boxed, identity, text_or_empty, unboxed, uniform
+from fairweather.llm.documents import WORD, boxed, identity, text_or_empty, unboxed, uniform, without_repeats
 from fairweather.llm.scratch import staged
 from fairweather.operators.joins import lookup
 from fairweather.operators.ranking import OrderedSlices, ranked
@@ -116,8 +116,10 @@ class Mixture:
         ``epoch`` replaces a column of that name. Rows equal in id, text and source are copies of one of them.
         """
         key = ["pool", "id_key", "text_key"]
-        copies = staged(self._drawn.groupBy(*key).agg(F.sum("copies").alias("copies")).where("copies > 0"))
-        taken = self._docs.select(boxed(), *self._key()).dropDuplicates(key).join(copies, key)
+        counts = self._drawn.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+        counts = staged(counts.where("copies > 0"))
+        rows = lookup(self._docs.select(boxed(), *self._key()), counts, key)
+        taken = without_repeats(rows, counts.where("n_rows > 1").select(*key), key)
         repeated = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         placed = repeated.withColumn("place", F.xxhash64(F.lit(self._seed), "epoch", *key))
         return unboxed(placed.repartition("place").sortWithinPartitions("place"), epoch=F.col("epoch"))
