@@ -174,8 +174,8 @@ class JaccardJoin:
             .where((F.col("rival") < F.col("component")) & self._may_match(F.col("smallest"), F.col("largest")))
             .drop("smallest", "largest", "other_reach")
         )
-        # Either side may be the large one here, which is left to Spark's splitting of skewed joins.
-        return self._candidates(probes.join(others.hint("merge"), ["token", "rival"]))
+        # Each probe meets a whole rival, so even a few dozen probes are worth spreading.
+        return self._candidates(salted_join(probes, others, ["token", "rival"], rows_per_salt=64))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that pass the suffix filter, with their ``overlap``, ``union`` and whether ``linked``."""
