@@ -50,8 +50,7 @@ def only_tracked(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def with_tracking(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add whether each row's ``city`` is ``tracked``."""
-    names = tracked_names(cities).withColumn("tracked", F.lit(True))
-    return rows.join(names, "city", "left").fillna({"tracked": False})
+    return rows.withColumn("tracked", F.col("city").isin(cities.select("city_name").dropna()))
 
 
 def alias_targets(aliases: DataFrame, cities: DataFrame) -> DataFrame:

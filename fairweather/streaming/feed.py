@@ -43,20 +43,32 @@ def _keep_status(landing: Landing, history: DataFrame, cities: DataFrame, path:
     """Aggregate the ``history`` stream in Spark's state, one row per city.
 
     A batch emits only the cities that it changes, and rewrites only their shards of the table. Untracked cities are
-    kept as well, so one that joins the list has its full record from the next start on, even without new rows.
+    kept as well, so one that joins the list has its full record with the next run, even without new rows.
     """
     status = advice.city_status(history)
     table = replace(ShardedTable.like(status.withColumn("tracked", F.lit(True)), path, key=["city"]), shards=shards)
-    if table.periods():
-        stored = with_tracking(table.read_to_write().withColumnRenamed("tracked", "was_tracked"), cities)
-        if not (relisted := stored.where("tracked != was_tracked")).isEmpty():
-            table.upsert(relisted)
+    # The shards whose marks may go back to another list of cities.
+    unchecked = table.periods()
 
     def store(batch: DataFrame) -> None:
-        with cached(with_tracking(batch, cities), fill=False) as changed:
-            table.upsert(changed)
-
+        with cached(batch, fill=False) as changed:
+            touched = table.periods_of(changed) if table.periods() else []
+            staying = without_keys_of(table.read_to_write(touched).drop("tracked"), changed, table.key)
+            table.replace_periods(with_tracking(changed.union(staying), cities))
+        unchecked.difference_update(touched)
+
+    def renew_marks() -> None:
+        if unchecked:
+            stored = table.read_to_write(sorted(unchecked)).withColumnRenamed("tracked", "was_tracked")
+            if not (relisted := with_tracking(stored, cities).where("tracked != was_tracked")).isEmpty():
+                table.upsert(relisted)
+            unchecked.clear()
+
+    # A run that ends can wait to see which shards its batches leave unwritten.
+    if landing.poll_every:
+        renew_marks()
     landing.process(status, store, mode="update")
+    renew_marks()
     return CityStatus(table)
 
 

@@ -96,7 +96,7 @@ def test_one_new_row_emits_one_city_and_restarts_equal_the_batch_result(spark, l
     land(landing, "feed_history", rows[-1:])
     emitted = []
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(Table, "upsert", lambda _, batch: emitted.extend(batch.collect()) or 1 / 0)
+        broken.setattr(Table, "periods_of", lambda _, batch: emitted.extend(batch.collect()) or 1 / 0)
         feed.keep_city_status(landing, city_list(spark, names[:20]), output)
     assert [row.city for row in emitted] == ["Town 3"]
 
