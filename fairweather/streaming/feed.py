@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fairweather.operators import advice, feed
 from fairweather.operators.cities import with_tracking
+from fairweather.operators.joins import without_keys_of
 from fairweather.plans.history import REWRITTEN, merge_feed
 from fairweather.schemas import DATASETS, HISTORY_ROW
-from fairweather.session import cached
+from fairweather.session import cached, shuffle_partitions
 from fairweather.sources.tables import ShardedTable, Table
 from fairweather.streaming.landing import Landing
 
@@ -51,7 +52,8 @@ def _keep_status(landing: Landing, history: DataFrame, cities: DataFrame, path:
     unchecked = table.periods()
 
     def store(batch: DataFrame) -> None:
-        with cached(batch, fill=False) as changed:
+        # Coalescing hides that the batch is sorted: Spark fails to plan a sorted cache that one query reads twice.
+        with cached(batch.coalesce(shuffle_partitions(landing.spark)), fill=False) as changed:
             touched = table.periods_of(changed) if table.periods() else []
             staying = without_keys_of(table.read_to_write(touched).drop("tracked"), changed, table.key)
             table.replace_periods(with_tracking(changed.union(staying), cities))
