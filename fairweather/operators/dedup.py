@@ -47,11 +47,11 @@ def last_per_key(
     return _one_per_key(rows, key, order_by, F.max_by, count_as)
 
 
-def _as_one_number(digits: Sequence[Column], surveyed: Sequence[Row]) -> Column | None:
+def _as_one_number(digits: Sequence[Column], profile: Sequence[Row]) -> Column | None:
     """A number that sorts like the whole numbers ``digits``, nulls first; none if their ranges outgrow 63 bits."""
     number, capacity = F.lit(0).cast("bigint"), 1
     for place, digit in enumerate(digits):
-        if ends := [end for row in surveyed for end in row.ranges[place] if end is not None]:
+        if ends := [end for row in profile for end in row.ranges[place] if end is not None]:
             base = max(ends) - min(ends) + 2
             if (capacity := capacity * base) > _LARGEST_NUMBER:
                 return None
@@ -76,14 +76,14 @@ def last_per_key_unsorted(
     digits = [(F.unix_date(term) if data_type == "date" else term).cast("bigint") for term, (_, data_type) in typed]
     text_id = F.xxhash64(F.lit(0), *(part for name in texts for part in (F.isnull(name), name)))
     spelt = F.struct(*(F.col(name).cast("binary").alias(name) for name in texts))
-    surveyed = (
+    profile = (
         rows.groupBy(*texts)
         .agg(F.array(*(F.array(F.min(digit), F.max(digit)) for digit in digits)).alias("ranges"))
         .select("ranges", text_id.alias("id"), F.to_json(spelt).alias("texts"))
         .take(MAX_TEXT_COMBINATIONS + 1)
     )
-    precedence, by_id = _as_one_number(digits, surveyed), {row.id: row.texts for row in surveyed}
-    if precedence is None or not len(surveyed) == len(by_id) <= MAX_TEXT_COMBINATIONS:
+    precedence, by_id = _as_one_number(digits, profile), {row.id: row.texts for row in profile}
+    if precedence is None or not len(profile) == len(by_id) <= MAX_TEXT_COMBINATIONS:
         return last_per_key(rows, key, order_by, count_as)
 
     entries = ",".join(f'{{"id":{number},"texts":{combination}}}' for number, combination in by_id.items())
