@@ -40,6 +40,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a block, those of ``settings`` that the session has not chosen itself.
+
+    They are unset afterwards and never restored, so blocks that overlap in several threads leave nothing behind.
+    """
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

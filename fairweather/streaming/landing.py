@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairweather.session import defaults
 from fairweather.sources.files import CSV_READ_OPTIONS
 
 # State lies on the executors' disks instead of their heaps, and a batch uploads only what it has changed.
@@ -49,12 +50,6 @@ class Landing:
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
         # A stream copies the session's settings when it starts, and has no other way to be given these.
-        unset = [name for name in _STATE_STORE if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _STATE_STORE[name])
+        with defaults(self.spark, _STATE_STORE):
             query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
         query.awaitTermination()
