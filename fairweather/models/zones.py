@@ -4,19 +4,23 @@ A city is described by a few standardised figures and gets the zone whose labell
 the most like it. Averages shrug off the odd wrong label, and a missing figure simply does not count.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.dates import is_month
 from fairweather.functions.numeric import Bounds, finite
-from fairweather.models.centres import mean_vector, nearest, squared_distances
+from fairweather.models.centres import mean_vector, squared_distances
 from fairweather.operators.cities import city_details
 from fairweather.operators.climate import MEASURES
 from fairweather.operators.joins import lookup
-from fairweather.session import checkpointed
+from fairweather.session import checkpointed, written_out
 
 # Labelled cities whose id is a multiple of this are held back for testing.
 TEST_EVERY = 5
+# Zones are free text, so there may be any number. About this many go into one plan.
+ZONES_AT_ONCE = 256
 FEATURES = ("warmth", "warmth_swing", "rain", "rain_swing", "wind", "humidity", "sun", "polewardness")
 
 
@@ -54,6 +58,25 @@ def city_features(cities: DataFrame, climate: DataFrame) -> DataFrame:
     )
 
 
+def _with_best_zone(cities: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the ``best`` of the stored ``zones`` for each city's ``vector``, going through them a block at a time.
+
+    The commonest zone wins the ties of a city about which nothing is known, and after that the first by name.
+    """
+    cities = cities.withColumn("best", F.lit(None).cast("struct<gap: double, rarity: bigint, zone: string>"))
+    n_blocks = math.ceil(zones.count() / ZONES_AT_ONCE)
+    for number in range(n_blocks):
+        if block := zones.where(F.pmod(F.xxhash64("known_zone"), F.lit(n_blocks)) == number).collect():
+            offers = F.arrays_zip(
+                squared_distances(F.col("vector"), [zone.centre for zone in block]).alias("gap"),
+                F.lit([-zone.n_cities for zone in block]).cast("array<bigint>").alias("rarity"),
+                F.lit([zone.known_zone for zone in block]).alias("zone"),
+            )
+            so_far = checkpointed(cities) if number else cities
+            cities = so_far.withColumn("best", F.least("best", F.array_min(offers)))
+    return cities
+
+
 def predict_zones(cities: DataFrame, climate: DataFrame) -> DataFrame:
     """Give every city of ``city_features`` a ``predicted_zone``; null if there is no city to learn from."""
     described = checkpointed(city_features(cities, climate))
@@ -65,19 +88,10 @@ def predict_zones(cities: DataFrame, climate: DataFrame) -> DataFrame:
             for name, (mean, spread) in zip(FEATURES, scales, strict=True)
         )
     )
-    # The commonest zone comes first, and so wins the ties of a city about which nothing is known.
-    zones = (
-        training.groupBy("known_zone")
-        .agg(mean_vector(standardised, len(FEATURES)).alias("centre"), F.count("*").alias("n_cities"))
-        .orderBy(F.desc("n_cities"), "known_zone")
-        .collect()
-    )
-    predicted = F.lit(None).cast("string")
-    if zones:
-        centres = [[figure or 0.0 for figure in zone.centre] for zone in zones]
-        names = F.lit([zone.known_zone for zone in zones])
-        predicted = F.get(names, nearest(squared_distances(standardised, centres)))
-    return described.withColumn("predicted_zone", predicted).drop(*FEATURES)
+    centre = F.transform(mean_vector(standardised, len(FEATURES)), lambda figure: F.coalesce(figure, F.lit(0.0)))
+    zones = training.groupBy("known_zone").agg(centre.alias("centre"), F.count("*").alias("n_cities"))
+    matched = _with_best_zone(described.withColumn("vector", standardised).drop(*FEATURES), written_out(zones))
+    return matched.withColumn("predicted_zone", F.col("best.zone")).drop("vector", "best")
 
 
 def fill_zones(cities: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -142,3 +142,14 @@ def test_a_city_without_figures_gets_a_zone_unless_there_is_nothing_to_learn_fro
     assert filled == {**predicted, "Warm": "x"}
     untaught = zones.predict_zones(cities.where("city_id >= 5"), climate)
     assert_rows(untaught.select("data_split", "predicted_zone"), [("test", None), ("unlabelled", None)])
+
+
+def test_many_zones_are_compared_in_blocks_with_the_same_result(spark, monkeypatch):
+    places = [(5 * n + 1, f"Town {n}", f"zone {n:02}", 3.0 * n) for n in range(12)]
+    places += [(2, "Twin", "zone 07", 21.0), (5, "Warm", "unseen", 29.5), (10, "Blank", None, nan)]
+    cities = frame(spark, "cities", [{"city_id": n, "city_name": name, "climate_zone": z} for n, name, z, _ in places])
+    climate = frame(spark, "monthly_climate", [{"city": name, "temperature_avg": t} for _, name, _, t in places])
+    expected = {name: zone for _, name, zone, _ in places} | {"Warm": "zone 10", "Blank": "zone 07"}
+    for at_once in (zones.ZONES_AT_ONCE, 3):
+        monkeypatch.setattr(zones, "ZONES_AT_ONCE", at_once)
+        assert dict(zones.predict_zones(cities, climate).select("city_name", "predicted_zone").collect()) == expected
