@@ -106,7 +106,7 @@ def run_ask_cache(spark: SparkSession, args: Namespace) -> None:
 
 def run_audit(spark: SparkSession, args: Namespace) -> None:
     """Check the collectors' files for broken JSON, and list the days that are past their retention."""
-    files = SnapshotFolder(spark, args.raw).files(with_blank=True)
+    files = SnapshotFolder(spark, args.raw).files(days=_days(args), with_blank=True)
     tables = {"file_audit": snapshots.audit(files), "retention": snapshots.retention_report(files, args.run_date)}
     _show(deliver(tables, args.output)["file_audit"].groupBy("file_state", "has_csv").count())
 
@@ -383,7 +383,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "extract": (run_extract, ("data", "raw", "--sources", "--days-back", *_DAYS)),
     "cache": (run_cache, ("data", "cache", *_DAYS)),
     "ask-cache": (run_ask_cache, ("cache", "requests", "output")),
-    "audit": (run_audit, ("raw", "output", "--run-date")),
+    "audit": (run_audit, ("raw", "output", "--run-date", *_DAYS)),
     "transform": (run_transform, ("raw", "output", "--data", "--cities", "--aliases", "--strict", "--recover", *_DAYS)),
     "create-tables": (run_create_tables, ("tables", "--buckets")),
     "superseded": (run_superseded, ("table",)),

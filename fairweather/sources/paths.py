@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -60,6 +60,14 @@ def contents(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
     return {path.rpartition("/")[2]: tuple(names) for path, names in inside.items()}
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in Spark's own index for ``scan``, empty ones too. No name passes through Python."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    rows = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(rows.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """Changes to the entries of one folder, which are named relative to it."""
 

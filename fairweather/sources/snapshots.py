@@ -31,7 +31,7 @@ from fairweather.sources.files import (
     no_rows,
     with_file_names,
 )
-from fairweather.sources.paths import names_in, partition_values
+from fairweather.sources.paths import listed_files, names_in, partition_values
 from fairweather.sources.splitting import LargeFiles, split_bytes, with_count_before
 
 # The order of records within a source and day. Nulls come first, so extracted records are the later ones.
@@ -75,8 +75,8 @@ def _unread(scan: DataFrame) -> DataFrame:
     def without_scheme(uri: str) -> Column:
         return F.regexp_replace(uri, r"^[^/]+:/+", "").alias("path")
 
-    listed = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    unread = listed.select(without_scheme("uri")).subtract(scan.select(without_scheme("_metadata.file_path")))
+    listed = listed_files(scan).select(without_scheme("uri"))
+    unread = listed.subtract(scan.select(without_scheme("_metadata.file_path")))
     name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     return unread.select(name.alias("name"))
 
