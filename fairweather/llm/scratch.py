@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.session import new_scratch_table
+from fairweather.session import defaults, new_scratch_table
 from fairweather.sources.paths import exists, names_in, touch
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,16 +16,13 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table, or to the new folder ``path``, and read them back.
 
     Spark is asked to free the shuffle files behind them at once. It would otherwise keep those of all steps
-    until it happens to collect its garbage.
+    until it happens to collect its garbage. The setting for this covers the whole session while the write runs, so
+    one that the session has chosen, either way, is left alone.
     """
     spark = rows.sparkSession
     path = path or new_scratch_table(spark)
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with defaults(spark, {_FREE_SHUFFLE_FILES: "true"}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
     return spark.read.schema(rows.schema).parquet(path)
 
 
