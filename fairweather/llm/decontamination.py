@@ -4,12 +4,13 @@ The items' words go into a generalised suffix automaton. Documents stream throug
 gives the longest stretch of any item that ends at each word. A stretch leaks its item once it reaches the limit of
 length or of coverage. Words are compared by their bytes, so a leak is never a collision of hashes.
 
-A benchmark of any size is cut into parts that are small enough to broadcast, and each part costs one scan.
+A benchmark of any size is cut into parts, whose automata the executors build side by side. A bounded number of them
+is broadcast at a time, and shares one scan of the documents.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -29,14 +30,21 @@ from fairweather.llm.scratch import staged
 from fairweather.llm.suffix_dedup import kept_bytes
 from fairweather.llm.terms import Terms, find_terms
 from fairweather.operators.joins import lookup
+from fairweather.session import frees_scratch
 from fairweather.sources.datasets import dataset_path
 
-# Of item text per automaton, which takes about ten times as much memory in every Python worker.
+# Of item text per automaton. A Python worker needs about ten times as much to hold one, and sixty to build it.
 PART_BYTES = 8 << 20
+PARTS_PER_SCAN = 4
 _SLICE_BYTES = 4 << 20
 _KEY = ["id_key", "text_key"]
 _SPANS = "array<struct<start: int, stop: int>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, removed {_SPANS}, items array<string>"
+_LEAKED_ITEMS = pa.schema({"text": pa.int64(), "item_id": pa.string()})
+_STORED_INDEX = (
+    "edges array<bigint>, targets array<int>, links array<int>, longest array<int>, vocabulary array<binary>, "
+    "widths array<bigint>, windows array<bigint>, window_items array<bigint>, item_ids array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -77,7 +85,7 @@ class _Index(NamedTuple):
 
     automaton: SuffixAutomaton
     vocabulary: pa.Array
-    widths: list[int]
+    widths: np.ndarray
     windows: np.ndarray
     window_items: np.ndarray
     item_ids: pa.Array
@@ -92,14 +100,27 @@ class _Index(NamedTuple):
         widths = np.repeat(limits.widths(n_words), n_words)
         ends = np.flatnonzero(lengths >= widths)
         windows = _window_keys(automaton.shortened(states[ends], widths[ends]), widths[ends])
-        order, widest_first = np.argsort(windows), np.unique(widths)[::-1].tolist()
+        order, widest_first = np.argsort(windows), np.unique(widths)[::-1]
         ids = items["item_id"].combine_chunks()
         return cls(automaton, encoded.dictionary, widest_first, windows[order], owners(n_words)[ends[order]], ids)
 
-    def _occurrences(self, words: Terms) -> np.ndarray:
+    def as_row(self) -> pa.RecordBatch:
+        """One row of ``_STORED_INDEX``."""
+        arrays = {**self.automaton._asdict(), **self._asdict()}
+        del arrays["automaton"]
+        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()})
+
+    @classmethod
+    def from_row(cls, rows: pa.Table, row: int) -> "_Index":
+        """The reverse of ``as_row``, without a copy."""
+        arrays = {name: rows[name][row].values for name in rows.column_names}
+        arrays |= {name: each.to_numpy() for name, each in arrays.items() if pa.types.is_integer(each.type)}
+        return cls(SuffixAutomaton(*map(arrays.pop, SuffixAutomaton._fields)), **arrays)
+
+    def occurrences(self, words: Terms, spellings: pa.Array) -> np.ndarray:
         """Three rows: for every window in the texts its first word, the word behind it, and its key."""
         found = [np.zeros((3, 0), np.int64)]
-        symbols = pc.index_in(words.spellings(), self.vocabulary).fill_null(-1).to_numpy()
+        symbols = pc.index_in(spellings, self.vocabulary).fill_null(-1).to_numpy()
         # An unknown word ends every match, and a stream that is shorter than all windows holds none.
         starts, stops = _runs_within_texts(symbols >= 0, words)
         fits = stops - starts >= min(self.widths, default=1)
@@ -112,64 +133,76 @@ class _Index(NamedTuple):
             found.append(np.stack([ends + 1 - width, ends + 1, keys])[:, is_window])
         return np.concatenate(found, axis=1)
 
-    def _items(self, texts: np.ndarray, keys: np.ndarray, n_texts: int) -> pa.Array:
-        """For each text, the ids of the items that have any of the windows found in it."""
+    def items(self, texts: np.ndarray, keys: np.ndarray, n_texts: int) -> pa.Table:
+        """Each ``text`` with every ``item_id`` that has any of the windows found in it."""
         leaked = [self.window_items[:0]] * n_texts
         order = np.argsort(texts)
         for first, stop in pairwise(run_bounds(texts[order])):
             own = np.unique(keys[order[first:stop]])
             low, high = (np.searchsorted(self.windows, own, side) for side in ("left", "right"))
             leaked[texts[order[first]]] = np.unique(self.window_items[ranges(low, high - low)])
-        return pa.ListArray.from_arrays(bounds_of(list(map(len, leaked))), self.item_ids.take(np.concatenate(leaked)))
-
-    def findings(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        """The ``_FINDINGS`` of each text. Its ``earlier`` spans, which other parts found, count as hit as well."""
-        words = find_terms(texts, string.digits)
-        firsts, stops, keys = self._occurrences(words)
-        items = self._items(np.searchsorted(words.bounds, stops) - 1, keys, len(texts))
-
-        spans, offsets = earlier.flatten(), words.offsets[owners(pc.list_value_length(earlier).to_numpy())]
-        firsts = np.append(firsts, np.searchsorted(words.starts, offsets + spans.field("start").to_numpy()))
-        stops = np.append(stops, np.searchsorted(words.starts, offsets + spans.field("stop").to_numpy()))
-        opened, closed = (np.bincount(edges, minlength=len(words.starts) + 1) for edges in (firsts, stops))
-        firsts, stops = _runs_within_texts(np.cumsum(opened - closed)[:-1] > 0, words)
-
-        per_text = np.searchsorted(firsts, words.bounds)
-        edges = np.stack([words.starts[firsts], words.stops[stops - 1]]) - words.offsets[owners(np.diff(per_text))]
-        spans = pa.StructArray.from_arrays(list(edges.astype(np.int32)), ["start", "stop"])
-        n_hit = np.diff(bounds_of(stops - firsts)[per_text])
-        columns = [np.diff(words.bounds), n_hit, pa.ListArray.from_arrays(per_text, spans), items]
-        return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "removed", "items"])
-
-
-def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt into parts of about ``part_bytes``. There is always a part, if only an empty one."""
+        ids = self.item_ids.take(np.concatenate(leaked))
+        return pa.table({"text": owners(np.fromiter(map(len, leaked), int)), "item_id": ids}, _LEAKED_ITEMS)
+
+
+def _search(indexes: Sequence[_Index], texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """The ``_FINDINGS`` of each text. Its ``earlier`` spans, which other scans found, count as hit as well."""
+    words = find_terms(texts, string.digits)
+    spans, offsets = earlier.flatten(), words.offsets[owners(pc.list_value_length(earlier).to_numpy())]
+    hit = [np.searchsorted(words.starts, [offsets + spans.field(edge).to_numpy() for edge in ("start", "stop")])]
+    spellings, leaked = words.spellings(), [_LEAKED_ITEMS.empty_table()]
+    for index in indexes:
+        firsts, stops, keys = index.occurrences(words, spellings)
+        hit.append(np.stack([firsts, stops]))
+        leaked.append(index.items(np.searchsorted(words.bounds, stops) - 1, keys, len(texts)))
+    its_text, ids = pa.concat_tables(leaked).sort_by("text").columns
+    items = pa.ListArray.from_arrays(np.searchsorted(its_text, np.arange(len(texts) + 1)), ids.combine_chunks())
+
+    opened, closed = (np.bincount(edges, minlength=len(words.starts) + 1) for edges in np.hstack(hit))
+    firsts, stops = _runs_within_texts(np.cumsum(opened - closed)[:-1] > 0, words)
+    per_text = np.searchsorted(firsts, words.bounds)
+    edges = np.stack([words.starts[firsts], words.stops[stops - 1]]) - words.offsets[owners(np.diff(per_text))]
+    spans = pa.StructArray.from_arrays(list(edges.astype(np.int32)), ["start", "stop"])
+    n_hit = np.diff(bounds_of(stops - firsts)[per_text])
+    columns = [np.diff(words.bounds), n_hit, pa.ListArray.from_arrays(per_text, spans), items]
+    return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "removed", "items"])
+
+
+def _indexes_by_scan(benchmark: DataFrame, limits: Limits, part_bytes: int) -> list[DataFrame]:
+    """For each scan, the stored indexes of its parts of about ``part_bytes``. There is a scan even without any."""
     columns = (F.col("item_id").cast("string").alias("item_id"), text_or_empty().cast("binary").alias("text"))
     items = staged(benchmark.select(*columns).distinct())
     total = items.agg(F.sum(F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
     n_parts = math.ceil((total or 1) / part_bytes)
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) for part in range(n_parts)]
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            part = pa.Table.from_batches(batches)
+            yield _Index.of(part, limits).as_row().append_column("scan", [part["part"][0].as_py() // PARTS_PER_SCAN])
+
+    dealt = items.withColumn("part", F.pmod(F.hash("item_id", "text"), F.lit(n_parts))).repartitionById(n_parts, "part")
+    built = staged(dealt.mapInArrow(build, f"{_STORED_INDEX}, scan bigint"))
+    return [built.where(F.col("scan") == scan).drop("scan") for scan in range(math.ceil(n_parts / PARTS_PER_SCAN))]
 
 
-def _shared_index(part: DataFrame, limits: Limits) -> Broadcast:
-    """As plain tuples, which an executor can unpickle without this package."""
-    automaton, *rest = _Index.of(part.toArrow(), limits)
-    return part.sparkSession.sparkContext.broadcast((tuple(automaton), *rest))
+def _shared(indexes: DataFrame) -> Broadcast:
+    """As an Arrow table, which an executor can unpickle without this package."""
+    return indexes.sparkSession.sparkContext.broadcast(indexes.toArrow())
 
 
 def _findings(shared: Broadcast, earlier: Column) -> Column:
     @F.arrow_udf(_FINDINGS)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton, *rest = shared.value
-        index = _Index(SuffixAutomaton(*automaton), *rest)
+        indexes = [_Index.from_row(shared.value, row) for row in range(len(shared.value))]
         for texts, spans in batches:
             for rows in slices_of(texts, _SLICE_BYTES):
-                yield index.findings(texts[rows], spans[rows])
+                yield _search(indexes, texts[rows], spans[rows])
 
     # Exploding keeps Spark from searching a second time for a filter on the result.
     return F.explode(F.array(search(text_or_empty().cast("binary"), earlier))).alias("found")
 
 
+@frees_scratch
 def mark_leaks(
     docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -187,21 +220,21 @@ def mark_leaks(
     no_spans, no_items = F.array().cast(_SPANS), F.array().cast("array<string>")
     rows = docs.select(boxed(), "text", *identity())
 
-    def leaks_of(part: DataFrame) -> DataFrame:
-        shared = _shared_index(part, limits)
+    def leaks_of(indexes: DataFrame) -> DataFrame:
+        shared = _shared(indexes)
         found = rows.select(*_KEY, _findings(shared, no_spans)).where("found.n_hit > 0")
         leaks = staged(found.select(*_KEY, "found.removed", "found.items").distinct())
         shared.unpersist()
         return leaks
 
-    *others, last = _parts(benchmark, part_bytes)
+    *others, last = _indexes_by_scan(benchmark, limits, part_bytes)
     spans, items = no_spans, no_items
     if others:
         gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("removed", "items"))
         rows = lookup(rows, reduce(DataFrame.union, map(leaks_of, others)).groupBy(*_KEY).agg(*gathered), _KEY, "left")
         spans, items = F.coalesce("removed", no_spans), F.coalesce("items", no_items)
     return unboxed(
-        rows.select("document", items.alias("earlier_items"), _findings(_shared_index(last, limits), spans)),
+        rows.select("document", items.alias("earlier_items"), _findings(_shared(last), spans)),
         n_words=F.col("found.n_words"),
         n_hit=F.col("found.n_hit"),
         removed=F.col("found.removed"),

@@ -34,7 +34,9 @@ def test_the_automaton_gives_the_longest_match_at_every_place(sequences, stream)
 
 
 @pytest.mark.parametrize(
-    ("limits", "part_bytes"), [(Limits(), 1 << 20), (Limits(), 400), (Limits(length=7, percent=60), 1 << 20)]
+    ("limits", "part_bytes"),
+    [(Limits(), 1 << 20), (Limits(), 400), (Limits(), 100), (Limits(length=7, percent=60), 1 << 20)],
+    ids=["one part", "several parts", "several scans", "other limits"],
 )
 def test_leaks_equal_a_scan_for_every_window_however_they_are_cut(spark, as_if_large, monkeypatch, limits, part_bytes):
     monkeypatch.setattr(automaton, "_LANE", 7)
@@ -74,7 +76,7 @@ def test_documents_are_searched_once_and_never_shuffled(spark, capsys):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 200])
+@pytest.mark.parametrize("part_bytes", [1 << 20, 200, 40])
 def test_odd_rows_on_both_sides(spark, odd, part_bytes):
     items = [(1, None), (2, " ?"), (None, "12 34"), *[(3, REPEATED_ROW[1][:200])] * 2, (3, prose(3, 20)), (None, None)]
     benchmark = frame(spark, BENCHMARK, items).withColumn("doc_id", F.lit(0))
