@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.llm.huffman import Encoded, HuffmanCode, limited_lengths
@@ -31,6 +31,7 @@ _CODE = "id bigint, length bigint, block_ids bigint"
 _CODED = "doc_id bigint, n_tokens bigint, checkpoints array<bigint>, bits binary, part int"
 _DOCUMENTS = f"{_CODED}, before bigint"
 _PARTS = "part int, part_start bigint, part_tokens bigint"
+_SORT_KEY = ["id_key", "tie"]
 _BATCH_IDS = 1 << 20
 _PART_BYTES = 256 << 20
 _SAMPLES_PER_PART = 64
@@ -52,15 +53,31 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     return partial_counts.groupBy("id").agg(F.sum("count").alias("count"))
 
 
+def _sort_key() -> list[Column]:
+    """The columns of ``_SORT_KEY``. A bit above the checksum puts null ids behind even the highest id."""
+    tie = F.crc32("ids") + F.when(F.col("doc_id").isNull(), 1 << 32).otherwise(0)
+    return [F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id_key"), tie.alias("tie")]
+
+
+def _keys_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.rec.fromarrays([rows[name].to_numpy() for name in _SORT_KEY], names=_SORT_KEY)
+
+
 def _part_ends(tokens: DataFrame, n_parts: int) -> np.ndarray:
-    """Ids that cut the documents into ``n_parts`` ranges, from a sample of the ids alone.
+    """Sort keys that cut the documents into ``n_parts`` ranges. A key that fills several ranges ends each of them.
 
     Spark's own range partitioning would encode every document once more, just to sample it.
     """
-    ids = tokens.select("doc_id").dropna()
-    share = min(1.0, _SAMPLES_PER_PART * n_parts / max(1, ids.count()))
-    sample = np.sort(ids.sample(share, seed=0).toArrow()["doc_id"].to_numpy())
-    return np.unique(sample[np.arange(1, n_parts) * len(sample) // n_parts]) if len(sample) else sample
+    keys = tokens.select(*_SORT_KEY)
+    share = min(1.0, _SAMPLES_PER_PART * n_parts / max(1, keys.count()))
+    sample = np.sort(_keys_of(keys.sample(share, seed=0).toArrow()))
+    return sample[np.arange(1, n_parts) * len(sample) // n_parts] if len(sample) else sample
+
+
+def _parts_of(docs: pa.RecordBatch, ends: np.ndarray) -> np.ndarray:
+    """The range of each document. Repeated rows are in order in any that their key touches, so a ``salt`` picks."""
+    first, last = (np.searchsorted(ends, _keys_of(docs), side) for side in ("left", "right"))
+    return (first + docs["salt"].to_numpy() % (last - first + 1)).astype(np.int32)
 
 
 def _number_within_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +106,12 @@ class TokenFiles:
         """Store rows of ``doc_id`` and ``ids``, as ``tokenize`` gives them. The folder must hold no dataset yet.
 
         One code, from the counts over all rows, serves all files. Every row is stored, however long: null ids
-        last, rows that share an id in the order of a checksum of their bits, and repeated rows one after the
-        other. Null ``ids`` are stored as none, and other columns are ignored. An empty table gives a dataset
-        without documents.
+        last, rows that share an id in the order of a checksum of their ``ids``, and repeated rows one after the
+        other. Many rows of one id, or of none, fill as many files as they need. Null ``ids`` are stored as none,
+        and other columns are ignored. An empty table gives a dataset without documents.
         """
-        tokens = staged(tokens.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.lit(b"")).alias("ids")))
+        tokens = tokens.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+        tokens = staged(tokens.select("*", *_sort_key()))
         counts = id_counts(tokens).toArrow().sort_by("id")
         lengths = limited_lengths(counts["count"].to_numpy(), max_code_length)
         table = pa.table({"id": counts["id"], "length": lengths, "block_ids": np.full(len(lengths), block_ids)})
@@ -107,19 +125,20 @@ class TokenFiles:
             for docs in rebatched(batches, "ids", _BATCH_IDS):
                 ids, bounds = flat(docs["ids"], TOKEN_ID)
                 coded = code.encode(ids, bounds)
-                nulls_last = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
                 yield pa.record_batch(
                     {
                         "doc_id": docs["doc_id"],
                         "n_tokens": np.diff(bounds),
                         "checkpoints": pa.ListArray.from_arrays(coded.checkpoint_bounds, coded.checkpoints),
                         "bits": as_binary(coded.data, coded.data_bounds),
-                        "part": np.searchsorted(ends, nulls_last).astype(np.int32),
+                        "part": _parts_of(docs, ends),
+                        "tie": docs["tie"],
                     }
                 )
 
-        dealt = tokens.mapInArrow(encode, _CODED).repartitionById(len(ends) + 1, "part")
-        ordered = dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), F.crc32("bits"))
+        salted = tokens.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
+        dealt = salted.mapInArrow(encode, f"{_CODED}, tie bigint").repartitionById(len(ends) + 1, "part")
+        ordered = dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie").drop("tie")
         numbered = ordered.mapInArrow(_number_within_part, _DOCUMENTS)
         numbered.write.parquet(f"{self._path}/documents", compression="none")
 

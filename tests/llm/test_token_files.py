@@ -109,3 +109,15 @@ def test_a_table_with_no_id_or_only_one(spark, vocabulary, tmp_path, texts):
     files = TokenFiles(spark, str(tmp_path))
     files.write(tokenize(documents(spark, texts), vocabulary))
     assert {row.doc_id: ids(row) for row in files.read().collect()} == {doc_id: [0] for doc_id in texts}
+
+
+@pytest.mark.parametrize(("busy_id", "n_texts"), [(None, 300), (7, 300), (7, 1)], ids=["null", "shared", "repeated"])
+def test_a_busy_id_is_spread_over_the_files_and_stays_in_order(spark, vocabulary, ids_of, tmp_path, busy_id, n_texts):
+    texts = [(busy_id, prose(n % n_texts, 5)) for n in range(300)] + [(n, "Other") for n in (1, 9, 2**63 - 1)]
+    files = TokenFiles(spark, str(tmp_path))
+    files.write(tokenize(documents(spark, texts), vocabulary))
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("documents/part-*")) < 110
+    rows = files.read().orderBy("start").collect()
+    assert_rows([(row.doc_id, ids(row)) for row in rows], [(n, ids_of(text)) for n, text in texts])
+    assert [row.doc_id for row in rows] == sorted((n for n, _ in texts), key=lambda n: (n is None, n))
+    assert [row.start for row in rows[1:]] == [row.start + row.n_tokens for row in rows[:-1]]
