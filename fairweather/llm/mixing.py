@@ -15,6 +15,8 @@ from fairweather.operators.joins import lookup
 from fairweather.operators.ranking import OrderedSlices, ranked
 
 _LEAST_QUALITY = 1e-6
+_KEY = ["pool", "id_key", "text_key"]
+_DRAW_ORDER = ["draw", "id_key", "text_key"]
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -51,8 +53,8 @@ class Mixture:
 
     The mix holds ``share`` times the corpus's ``size``, by default counted in words, and no document more than
     ``max_epochs`` times. Documents are taken whole, so a source misses its target by at most half a document.
-    A higher ``quality`` makes a document likelier to be in the last, partial epoch. The same ``seed`` gives the
-    same mix however the input is partitioned, and a source of any size is ranked in slices.
+    A higher ``quality``, which the row alone must decide, makes a document likelier to be in the last, partial epoch.
+    The same ``seed`` gives the same mix however the input is partitioned, and a source of any size is ranked in slices.
 
     Null is a source like any other, and one without a positive weight is left out. A null, empty or blank text
     has size 0. A null, NaN or non-positive quality counts as almost none. Null ids take part. Repeated rows
@@ -75,36 +77,53 @@ class Mixture:
         self._docs, self._seed = docs, seed
         size = F.regexp_count(text_or_empty(), F.lit(WORD)) if size is None else size
         quality = plain_text_quality() if quality is None else quality
-        rows = staged(
-            docs.select(
-                "doc_id",
-                *self._key(),
-                F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-                F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY)).alias("quality"),
-            )
-        )
+        self._quality = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+        rows = staged(self._with_draws("doc_id", F.greatest(size.cast("bigint"), F.lit(0)).alias("size")))
         given = weights.groupBy(self._pool()).agg(F.sum("weight").cast("double").alias("weight"))
         sizes = rows.groupBy("pool").agg(F.sum("size").alias("source_size"))
         weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
         sources = staged(sizes.join(given, "pool", "left").withColumn("weight", weight))
         budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-        self._drawn = self._draw(rows, source_targets(sources, budget, max_epochs))
+        self._drawn = self._with_copies(rows, source_targets(sources, budget, max_epochs))
 
     @staticmethod
     def _pool() -> Column:
         """The source as a join key under which null equals null."""
         return F.array(F.col("source").cast("string")).alias("pool")
 
-    def _key(self) -> list[Column]:
-        return [self._pool(), *identity()]
+    def _with_draws(self, *columns: Column | str) -> DataFrame:
+        """The ``columns`` of each document, its ``_KEY`` and its exponential key, the ``draw``."""
+        rows = self._docs.select(*columns, self._pool(), *identity(), self._quality.alias("quality"))
+        draw = -F.log(uniform(F.lit(self._seed), "id_key", "text_key")) / F.col("quality")
+        return rows.withColumn("draw", draw).drop("quality")
 
-    def _draw(self, rows: DataFrame, sources: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("draw", -F.log(uniform(F.lit(self._seed), "id_key", "text_key")) / F.col("quality"))
-        summed = OrderedSlices(keyed, ["pool"], ["draw", "id_key", "text_key"]).with_running_total(F.col("size"))
+    @staticmethod
+    def _with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        """Add the complete ``epochs`` of each row's source, and the row's ``copies``: one more if it is drawn."""
+        summed = OrderedSlices(rows, ["pool"], _DRAW_ORDER).with_running_total(F.col("size"))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         left_over = F.col("target") - epochs * F.col("source_size")
         is_drawn = F.col("running_total") - F.col("size") / 2 < left_over
-        return lookup(summed, sources, ["pool"]).withColumn("copies", epochs + is_drawn.cast("bigint"))
+        counts = {"epochs": epochs, "copies": epochs + is_drawn.cast("bigint")}
+        return lookup(summed, sources, ["pool"]).withColumns(counts)
+
+    def _counted_documents(self) -> DataFrame:
+        """Each distinct ``document`` with its ``copies``, found without moving its text.
+
+        What is drawn of a source is all up to one key, so a document need only compare its own with that. Repeated
+        rows share a key and may lie on both sides of the budget. They alone are joined to their counts.
+        """
+        own = F.struct(*_DRAW_ORDER)
+        last_drawn = F.max(F.when(F.col("copies") > F.col("epochs"), own)).alias("last_drawn")
+        cutoffs = staged(self._drawn.groupBy("pool", "epochs").agg(last_drawn))
+        counts = self._drawn.groupBy(*_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+        repeated = staged(counts.where("n_rows > 1"))
+        rows = lookup(self._with_draws(boxed()), cutoffs, ["pool"])
+        copies = F.col("epochs") + F.when(own <= F.col("last_drawn"), 1).otherwise(0)
+        if repeated.isEmpty():
+            return rows.withColumn("copies", copies)
+        distinct = without_repeats(rows, repeated.select(*_KEY), _KEY)
+        return lookup(distinct, repeated, _KEY, "left").withColumn("copies", F.coalesce("copies", copies))
 
     def plan(self) -> DataFrame:
         """Per row: ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, and ``copies``."""
@@ -115,11 +134,7 @@ class Mixture:
 
         ``epoch`` replaces a column of that name. Rows equal in id, text and source are copies of one of them.
         """
-        key = ["pool", "id_key", "text_key"]
-        counts = self._drawn.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-        counts = staged(counts.where("copies > 0"))
-        rows = lookup(self._docs.select(boxed(), *self._key()), counts, key)
-        taken = without_repeats(rows, counts.where("n_rows > 1").select(*key), key)
+        taken = self._counted_documents().where("copies > 0")
         repeated = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        placed = repeated.withColumn("place", F.xxhash64(F.lit(self._seed), "epoch", *key))
+        placed = repeated.withColumn("place", F.xxhash64(F.lit(self._seed), "epoch", *_KEY))
         return unboxed(placed.repartition("place").sortWithinPartitions("place"), epoch=F.col("epoch"))

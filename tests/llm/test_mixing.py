@@ -51,6 +51,18 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert drawn.total() == 1000 and 700 < drawn[0] < 790
 
 
+def test_the_budget_may_end_amid_repeated_rows(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "word", "aa", "web", 4)] * 10)
+    mixture = Mixture(docs, frame(spark, WEIGHTS, [("web", 1.0)]), share=1.3)
+    assert_rows(mixture.documents().select("doc_id", "epoch"), [(1, epoch) for epoch in range(13)])
+
+
+def test_texts_are_shuffled_once_even_if_their_counts_are_too_many_to_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    Mixture(corpus(spark, {"web": [1] * 5_000}), frame(spark, WEIGHTS, [("web", 1.0)])).documents().explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows(spark, odd):
     weights = frame(spark, WEIGHTS, [("web", 1.0), (None, 1.0), ("", float("nan"))])
     mixture = Mixture(odd, weights, quality=F.when(F.col("doc_id") == 5, float("nan")))
