@@ -17,7 +17,7 @@ from fairweather.llm.cli import main
 from fairweather.llm.documents import DOCUMENTS, read_documents
 from fairweather.llm.scratch import staged
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_IDS, ODD_ROWS, articles_with_footers, documents
+from tests.llm.corpus import HUGE_TEXT, ODD_IDS, ODD_ROWS, articles_with_footers, documents, prose
 from tests.support import arrow_table, assert_matches_sql, assert_rows, sample_folder
 
 
@@ -142,6 +142,43 @@ def test_a_report_covers_odd_rows_and_text_that_is_not_utf8(spark, odd, vocabula
     assert_rows([row[:1] for row in rows if report is not queries.packed_pieces or row.start == 0], ODD_IDS)
 
 
+ENDING = "and these last seven words come once"
+
+
+@pytest.fixture(scope="module")
+def huge(tmp_path_factory):
+    """A folder whose document 0 has 1,200,007 words: a hundred times the same 12,000, and then the ``ENDING``."""
+    folder = tmp_path_factory.mktemp("huge")
+    others = [(n, prose(100 + n, 80, lang), lang, "web", None) for n, lang in enumerate(["aa", "bb"] * 20, start=1)]
+    rows = [(0, HUGE_TEXT + ENDING, None, "books", None), *others]
+    pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (queries.balanced_shards, {"text_crc32": zlib.crc32((HUGE_TEXT + ENDING).encode())}),
+        (queries.near_duplicate_components, {"n_shingles": 12_007, "component_id": 0}),
+        (queries.source_mix, {"size": 1_200_007}),
+        (queries.predicted_languages, {"lang_pred": "aa"}),
+        (queries.repeated_passages, {"n_removed": len(HUGE_TEXT) // 100 * 99, "n_spans": 1}),
+        (queries.quality_scores, {"doc_id": 0}),
+    ],
+)
+def test_a_report_covers_a_text_that_is_longer_than_any_batch(spark, huge, report, expected):
+    assert_rows(report(spark, huge).where("doc_id = 0").select(*expected), [tuple(expected.values())])
+
+
+def test_all_ids_of_a_text_that_is_longer_than_any_batch_are_packed_and_stored(spark, huge, ids_of):
+    ids = ids_of(HUGE_TEXT + ENDING)
+    pieces = queries.packed_pieces(spark, huge).where("doc_id = 0").collect()
+    assert sum(row.length for row in pieces) == len(ids)
+    assert all(row.ids_crc32 == crc_of(ids[row.start : row.start + row.length]) for row in pieces)
+    stored = queries.token_file_round_trip(spark, huge).where("doc_id = 0")
+    assert_rows(stored, [(0, 0, len(ids), crc_of([*ids[:-1], 2]))])
+
+
 def test_the_command_line_saves_a_report(spark, sample, tmp_path):
     main(["balanced_shards", sample, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == read_documents(spark, sample).count()
