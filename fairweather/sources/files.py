@@ -6,7 +6,7 @@ Every writer goes through ``staging``, so a write that fails leaves the earlier
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -67,13 +67,28 @@ def deliver(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame
 
 def _split_csv(files: LargeFiles, layout: StructType, options: Mapping[str, str]) -> DataFrame:
     """The rows of large files whose header must name the fields of ``layout``."""
-    expected = F.lit([name.lower() for name in layout.names])
-    # Spark names a column without a name after its place.
-    names = F.transform(csv_fields(F.lower("header")), lambda name, at: F.coalesce(name, F.format_string("_c%d", at)))
+
+    def conforms(header: Column) -> Column:
+        # Spark names a column without a name after its place.
+        names = F.transform(csv_fields(F.lower(header)), lambda name, at: F.coalesce(name, F.format_string("_c%d", at)))
+        return names == F.lit([name.lower() for name in layout.names])
+
     differing = F.raise_error(F.concat(F.lit("CSV header does not conform to the others: "), "path"))
     by_place = ", ".join(f"_{place} {field.dataType.simpleString()}" for place, field in enumerate(layout))
-    record = F.from_csv(F.when(names == expected, F.col("text")).otherwise(differing), by_place, options)
-    return files.csv_records().select(evaluated_once(record).alias("record")).select("record.*")
+    record = F.from_csv(F.when(F.col("header"), F.col("text")).otherwise(differing), by_place, options)
+    return files.unordered_csv_records(conforms).select(evaluated_once(record).alias("record")).select("record.*")
+
+
+def _large_csv(files: LargeFiles, layout: StructType, options: Mapping[str, str]) -> DataFrame:
+    """The rows of large files. Spark splits by itself those with one record a line, at a fraction of the cost."""
+    # Spark's own check of the header refuses a column without a name.
+    if any(name == f"_c{place}" for place, name in enumerate(layout.names)):
+        return _split_csv(files, layout, options)
+    multiline = files.multiline_csv()
+    # With pruning, a fault would pass unless its column is selected.
+    reader = files.spark.read.schema(layout).options(**{**options, "multiLine": False, "columnPruning": False})
+    rows = reader.csv(list(files.paths)).where(files.include() & ~multiline.include())
+    return rows.union(_split_csv(multiline, layout, options)) if multiline.only else rows
 
 
 def read_csv(
@@ -88,7 +103,8 @@ def read_csv(
 
     ``fields`` maps names in the header to columns. A missing or blank file fails at once; a value of the
     wrong type, or a file whose header differs from the others, fails when it is read. Large files are
-    split over many tasks. That takes a shuffle if ``multiline`` allows line breaks inside fields.
+    split over many tasks. If ``multiline`` allows line breaks inside fields, they are first scanned for
+    such, and those that have any take a shuffle.
     """
     paths = [path] if isinstance(path, str) else list(path)
     for each in paths:
@@ -104,7 +120,7 @@ def read_csv(
     layout = StructType(list(map(StructField, header, types)))
     rows, large = reader.schema(layout).csv(paths), LargeFiles(spark, paths, above=split_bytes(spark))
     if multiline and not spark.read.load(paths, "binaryFile").where(large.include()).isEmpty():
-        rows = rows.where(~large.include()).union(_split_csv(large, layout, CSV_READ_OPTIONS | options))
+        rows = rows.where(~large.include()).union(_large_csv(large, layout, CSV_READ_OPTIONS | options))
     return rows.toDF(*names).select(*(name for name in wanted.names if name in names))
 
 

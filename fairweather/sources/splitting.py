@@ -4,11 +4,13 @@ Spark cuts a file into splits, and those into pieces at every separator. Whether
 quotes and brackets before it. So each split is worked through twice, as if it began outside and as if it began inside
 quotes. One row per split is then enough to tell which is true, and the pieces of each record are joined again.
 
-No value is ever larger than a record. The price is one shuffle and one scratch table of the file's text.
+No value is ever larger than a record. The price is one shuffle and one scratch table of the file's text. A reader of
+CSV that needs no order pays less: ``multiline_csv`` sets aside the files with one record a line, and
+``unordered_csv_records`` shuffles, of the others, only the blocks of lines around a quoted line break.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,12 +21,16 @@ from fairweather.session import written_out
 
 # A quote that is never closed would make one record of all the rest of its file.
 MAX_RECORD_BYTES = 64 << 20
+BLOCK_LINES = 1024
 _SPLIT = ["path", "split"]
+_ORIGIN = {"path": "file_path", "name": "file_name", "size": "file_size", "split": "file_block_start"}
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 _CSV_QUOTED = r'"(?:[^"]++|"")*+'
 # Only at the start of a field does a quote open anything.
 _CSV_LEFT_OPEN = rf'\A(?:(?:{_CSV_QUOTED}"|(?!"))[^,]*+,)*+{_CSV_QUOTED}\z'
+# Read by lines, Spark would cut a record at a lone carriage return, and drop one of control characters alone.
+_CSV_MISREAD = r"\r(?!\z)|\A *+(?!\r)[\x00-\x20]++\z"
 _JSON_FILLING = r'(?s)"(?:[^"\\]++|\\.)*+"|(").*|[^"\[\]{}]++'
 # What may follow an element of an array: a comma and more, or the end of the array.
 _JSON_SEQUEL = r"\A[ \t\r\n]*+(?:,(?![ \t\r\n]*+\])|(?=\]))"
@@ -34,6 +40,15 @@ def _csv_outline(text: Column) -> Column:
     return F.when(text.rlike(_CSV_LEFT_OPEN), '"').otherwise("")
 
 
+def _leaves_quote_open(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_CSV_LEFT_OPEN)
+
+
+def _is_misread(line: Column) -> Column:
+    # The cheap tests spare most lines the pattern.
+    return (line.contains("\r") | (line < "!")) & line.rlike(_CSV_MISREAD)
+
+
 def _json_outline(text: Column) -> Column:
     return F.regexp_replace(text, _JSON_FILLING, "$1")
 
@@ -96,6 +111,39 @@ def _rejoined(pieces: DataFrame, separator: str) -> DataFrame:
     )
 
 
+def _tangled_blocks(lines: DataFrame) -> DataFrame:
+    """Each ``block`` of CSV lines that holds a header, or may hold part of a record of several lines.
+
+    Every other one begins outside quotes and opens none, so each of its lines is a record.
+    """
+    text, place = F.col("text"), F.col("place")
+    closes = text.contains('"') & ~_leaves_quote_open(F.concat(F.lit('"'), text))
+    blocks = lines.groupBy(*_SPLIT, "block").agg(
+        F.max(F.when(_leaves_quote_open(text), place)).alias("opened"),
+        F.max(F.when(closes, place)).alias("closed"),
+        F.bool_or(~F.ltrim(text).isin("", "\r")).alias("filled"),
+    )
+    opens = F.col("opened").isNotNull()
+    # This is null for a block that ends in whichever state it began in.
+    may_end_inside = F.when(F.col("closed") > F.coalesce("opened", F.lit(-1)), False).when(opens, True)
+    earlier = Window.partitionBy("path").orderBy("split", "block").rowsBetween(Window.unboundedPreceding, -1)
+    may_begin_inside = F.last(may_end_inside, ignorenulls=True).over(earlier)
+    is_first = F.count_if("filled").over(earlier) == 0
+    return blocks.withColumn("tangled", opens | may_begin_inside | is_first).where("tangled").select("block")
+
+
+def _with_header(records: DataFrame, read_header: Callable[[Column], Column]) -> DataFrame:
+    """The CSV records but the blank ones and each file's first by ``start``, which becomes their ``header``."""
+    too_long = F.raise_error(F.concat(F.lit("A quote is not closed in "), "path"))
+    text = F.coalesce(F.regexp_replace("text", r"\r\z", ""), too_long)
+    filled = records.withColumn("text", text).where(F.trim("text") != "")
+    placed = filled.where(F.col("start").isNotNull())
+    firsts = placed.groupBy("path").agg(F.min("start").alias("start"))
+    headers = lookup(placed, firsts, ["path", "start"]).select("path", "start", read_header(F.col("text")))
+    headed = lookup(filled, written_out(headers.toDF("path", "header_start", "header")), ["path"])
+    return headed.where("start IS DISTINCT FROM header_start").drop("header_start")
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of a file that the session gives to one task."""
     return spark._jconf.filesMaxPartitionBytes()
@@ -103,18 +151,37 @@ def split_bytes(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class LargeFiles:
-    """Those files at ``paths`` that are longer than ``above`` bytes; with ``named``, all below them that match it."""
+    """Those files at ``paths`` that are longer than ``above`` bytes; with ``named``, all below them that match it.
+
+    ``only`` narrows them to the given URIs.
+    """
 
     spark: SparkSession
     paths: Sequence[str]
     above: int
     named: str | None = None
+    only: Sequence[str] | None = None
 
     def include(self) -> Column:
         """Whether a scan's row is from such a file. Spark answers this from its listing, and opens no other file."""
-        return F.col("_metadata.file_size") > self.above
+        is_large = F.col("_metadata.file_size") > self.above
+        return is_large if self.only is None else is_large & F.col("_metadata.file_path").isin(list(self.only))
 
-    def _records(self, separator: str, outline: Callable[[Column], Column]) -> DataFrame:
+    def _pieces(self, separator: str) -> DataFrame:
+        """The ``text`` between any two separators, with its origin and a ``place`` that rises within its split."""
+        search = {"recursiveFileLookup": True, "pathGlobFilter": self.named} if self.named else {}
+        return (
+            self.spark.read.text(list(self.paths), lineSep=separator, **search)
+            .where(self.include())
+            .select(
+                *(F.col(f"_metadata.{field}").alias(name) for name, field in _ORIGIN.items()),
+                F.monotonically_increasing_id().alias("place"),
+                F.col("value").alias("text"),
+            )
+        )
+
+    @staticmethod
+    def _records(pieces: DataFrame, separator: str, outline: Callable[[Column], Column]) -> DataFrame:
         """The ``text`` between separators that lie outside quotes and in at most one bracket; null if it is too long.
 
         ``outline`` gives a text's brackets outside quotes, followed by a quote if it leaves one open. The rows have
@@ -122,23 +189,13 @@ class LargeFiles:
         """
 
         def outlined(state: int) -> Column:
-            return outline(F.concat(F.lit('"' * state), "value", F.lit(separator)))
+            return outline(F.concat(F.lit('"' * state), "text", F.lit(separator)))
 
         def count(marks: str, state: int) -> Column:
             return F.length(F.col("outlines")[state]) - F.length(F.translate(F.col("outlines")[state], marks, ""))
 
-        search = {"recursiveFileLookup": True, "pathGlobFilter": self.named} if self.named else {}
-        origin = {"path": "file_path", "name": "file_name", "size": "file_size", "split": "file_block_start"}
         pieces = (
-            self.spark.read.text(list(self.paths), lineSep=separator, **search)
-            .where(self.include())
-            .select(
-                *(F.col(f"_metadata.{field}").alias(name) for name, field in origin.items()),
-                F.monotonically_increasing_id().alias("place"),
-                F.col("value").alias("text"),
-                (F.octet_length("value") + 1).alias("n_bytes"),
-                _by_state(outlined).alias("outlines"),
-            )
+            pieces.withColumns({"n_bytes": F.octet_length("text") + 1, "outlines": _by_state(outlined)})
             .withColumn("ends", _by_state(lambda state: count('"', state)))
             .withColumn("nests", _by_state(lambda state: count("[{", state) - count("]}", state)))
             .drop("outlines")
@@ -156,7 +213,7 @@ class LargeFiles:
         state, start = F.col("first.state"), F.col("first.start") + F.col("start")
         depth = F.col("first.depth") + F.col("depth")[state]
         placed = lookup(pieces, splits, _SPLIT).select(
-            *origin,
+            *_ORIGIN,
             start.alias("start"),
             (start + F.col("n_bytes") - 1).alias("stop"),
             "text",
@@ -166,16 +223,26 @@ class LargeFiles:
         is_whole = F.col("opens") & F.col("closes")
         return placed.where(is_whole).drop("opens", "closes").unionByName(_rejoined(placed.where(~is_whole), separator))
 
+    def multiline_csv(self) -> "LargeFiles":
+        """``only`` those of the files that cannot be read line by line. It takes one scan, and moves just their URIs.
+
+        A file begins outside quotes. So if none of its lines leaves one open, each is a record, wherever splits fall.
+        """
+        irregular = self._pieces("\n").where(_leaves_quote_open(F.col("text")) | _is_misread(F.col("text")))
+        return replace(self, only=[row.path for row in irregular.select("path").distinct().collect()])
+
     def csv_records(self) -> DataFrame:
         """The ``text`` of every record but the blank ones and the first, which comes with each as its ``header``."""
-        records = self._records("\n", _csv_outline)
-        too_long = F.raise_error(F.concat(F.lit("A quote is not closed in "), "path"))
-        text = F.coalesce(F.regexp_replace("text", r"\r\z", ""), too_long)
-        filled = records.withColumn("text", text).where(F.trim("text") != "")
-        firsts = filled.groupBy("path").agg(F.min("start").alias("start"))
-        headers = lookup(filled, firsts, ["path", "start"]).select("path", "start", "text")
-        headed = lookup(filled, written_out(headers.toDF("path", "header_start", "header")), ["path"])
-        return headed.where("start > header_start").drop("header_start")
+        return _with_header(self._records(self._pieces("\n"), "\n", _csv_outline), lambda header: header)
+
+    def unordered_csv_records(self, read_header: Callable[[Column], Column]) -> DataFrame:
+        """The ``path``, ``text`` and ``header`` of ``csv_records``. Each header goes through ``read_header`` once."""
+        lines = written_out(self._pieces("\n")).withColumn("block", F.expr(f"place DIV {BLOCK_LINES}"))
+        tangled = written_out(_tangled_blocks(lines))
+        joined = self._records(lookup(lines, tangled, ["block"], "left_semi").drop("block"), "\n", _csv_outline)
+        whole = lookup(lines, tangled, ["block"], "left_anti").select("path", "text")
+        records = joined.unionByName(whole, allowMissingColumns=True)
+        return _with_header(records, read_header).select("path", "text", "header")
 
     def json_parts(self) -> DataFrame:
         """Each file's array as many small ones, the ``text`` of ``n_elements`` each.
@@ -186,7 +253,7 @@ class LargeFiles:
         text, is_last = F.col("text"), F.col("stop") == F.col("size")
         continued = F.when(text.rlike(_JSON_SEQUEL), F.regexp_replace(text, _JSON_SEQUEL, "["))
         array = F.concat(F.when(F.col("start") == 0, text).otherwise(continued), F.when(is_last, "").otherwise("}]"))
-        parts = self._records("}", _json_outline).withColumns({"text": array, "is_last": is_last})
+        parts = self._records(self._pieces("}"), "}", _json_outline).withColumns({"text": array, "is_last": is_last})
         return parts.withColumn("n_elements", F.array_size(parse_json(text, "array<string>")))
 
 
