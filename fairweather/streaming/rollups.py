@@ -40,13 +40,19 @@ def _keep_summary(
     group = F.struct(*(value.alias(name) for name, value in groups.items())).alias("_group")
 
     def store(batch: DataFrame) -> None:
-        with cached(deduplicate(batch), fill=False) as arrived, cached(arrived.select(group).distinct()) as touched:
-            periods = summary.periods_of(touched.select("_group.*"))
+        with cached(deduplicate(batch), fill=False) as arrived:
+            periods = ledger.periods_of(arrived)
             ledger.compact(periods)
+            # Only in a period that the ledger has begun can an event repeat a stored one, or share its group.
+            is_begun = ledger.period_of(F.expr(ledger.dated_by)).isin(sorted(ledger.periods().intersection(periods)))
+            opening, continuing = arrived.where(~is_begun), arrived.where(is_begun)
+            touched = continuing.select(group).distinct()
             earlier = lookup(ledger.read_to_write(periods).select("*", group), touched, ["_group"], "left_semi")
             with cached(earlier.drop("_group"), fill=False) as known:
-                new = without_keys_of(arrived, known, ledger.key)
-                summary.upsert(summarise(known.union(ledger.conformed(new))), periods)
+                new = opening.union(without_keys_of(continuing, known, ledger.key))
+                # An upsert goes over its rows for their keys, for the ranges of its files, and to write them.
+                with cached(summarise(known.union(ledger.conformed(new))), fill=False) as renewed:
+                    summary.upsert(renewed, periods)
                 ledger.append(new)
 
     landing.process(events, store)

@@ -216,6 +216,46 @@ def test_daily_temperatures_count_a_reading_once_and_leave_untouched_days_alone(
     assert days.read(["2024-04-01"]).inputFiles() == untouched
 
 
+def test_only_readings_of_begun_days_meet_the_ledger_and_the_summary_is_computed_once(landing, output, monkeypatch):
+    night, noon, next_day = datetime(2024, 5, 31, 2), datetime(2024, 5, 31, 12), datetime(2024, 6, 1)
+    land(landing, "hourly_series", [(1, "Alba", night, 4.0)])
+    rollups.keep_daily_temperatures(landing, output)
+    lookup, without_keys_of, upsert, seen = rollups.lookup, rollups.without_keys_of, Table.upsert, {}
+
+    def watched_lookup(rows, groups, *others):
+        seen["looked up"] = groups.select("_group.*").collect()
+        return lookup(rows, groups, *others)
+
+    def watched_comparison(rows, *others):
+        seen["compared"] = rows.collect()
+        return without_keys_of(rows, *others)
+
+    def watched_upsert(table, rows, periods):
+        seen["summary is cached"] = rows.is_cached
+        upsert(table, rows, periods)
+
+    monkeypatch.setattr(rollups, "lookup", watched_lookup)
+    monkeypatch.setattr(rollups, "without_keys_of", watched_comparison)
+    monkeypatch.setattr(Table, "upsert", watched_upsert)
+    land(landing, "hourly_series", [(1, "Alba", noon, 10.0), (1, "Alba", next_day, 1.0), (2, "Bel", next_day, 2.0)])
+    days = rollups.keep_daily_temperatures(landing, output).read()
+    assert_rows(days.select("station_id", "obs_date", "mean_temp"), [(1, MAY, 7.0), (1, JUNE, 1.0), (2, JUNE, 2.0)])
+    assert seen == {"looked up": [(1, MAY)], "compared": [(1, noon, 10.0)], "summary is cached": True}
+
+
+def test_odd_readings_count_alike_on_begun_and_new_days(spark, landing, output):
+    def odd(moment):
+        unusable = [(None, "Alba", moment, 1.0), (1, "Alba", None, 1.0), (1, "Alba", moment, None)]
+        return [*unusable, (1, "Alba", moment, nan), *[(1, None, moment, 4.0)] * 2, (1, "Alba", moment, 6.0)]
+
+    may, june = odd(datetime(2024, 5, 31, 23)), odd(datetime(2024, 6, 1))
+    for rows in ([], may, may + june):
+        land(landing, "hourly_series", rows)
+        days = rollups.keep_daily_temperatures(landing, output)
+    assert_rows(days.read(), [(1, day, 2, 4.0, 6.0, 5.0, 2.0) for day in (MAY, JUNE)])
+    assert spark.read.parquet(f"{output}/readings").count() == 4
+
+
 def test_service_health_counts_a_response_once(landing, output):
     throttled = response(2, "current", "Alba", MAY, {}, status_code=429)
     for rows in ([current(1, "Alba", MAY), throttled], [throttled, refusal(3, "Alba", LONG_AGO)], []):
