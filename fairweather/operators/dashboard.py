notify_travel_opportunities: don't read back the days just stored

Symptom: The job stored the batch's city-days, read them all back, and joined them to the cached batch twice to find the days it needed and the days that had arrived.
Evidence: On 1.3 million feed rows: 8,036,308 rows read, 18 stages, 15 exchanges, 3 sort-merge joins, 336 MB of shuffle, 2085 CPU s a GB.
Fix: The weather now comes from the batch, cached in just the stored columns, and from the days that earlier runs stored. A stored reading still outranks a resent one, and a flag marks the days that arrived.
Effect: at 1 GB of input CPU 787 -> 681 s, shuffle 3.60 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.06 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2991 -> 2285 s, shuffle 21.32 -> 13.91 GB, spill 0.00 -> 0.00 GB, read 17.99 -> 12.31 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 794 -> 605 s, shuffle 3.22 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 1.86 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -117,11 +117,11 @@ def _followed_cities() -> Column:
 
 
 def with_day_before(days: DataFrame) -> DataFrame:
-    """Each city and day with its weather, and as ``before`` that of the calendar day before, if it is known."""
+    """Add to each city and day, as ``before``, the weather of the calendar day before, if it is known."""
     in_order = Window.partitionBy("city").orderBy("obs_date")
     follows_on = F.datediff("obs_date", F.lag("obs_date").over(in_order)) == 1
     before = F.when(follows_on, F.lag(F.struct(*WEATHER)).over(in_order))
-    return days.select("city", "obs_date", *WEATHER, before.alias("before"))
+    return days.withColumn("before", before)
 
 
 def opportunities(profiles: DataFrame, weather: DataFrame, min_score: float) -> DataFrame:

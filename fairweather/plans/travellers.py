@@ -62,6 +62,14 @@ def outbox_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _NOTIFICATION, key=("profile_id", *feed.CITY_DAY), dated_by="obs_date")
 
 
+def _counted_weather(earlier: DataFrame, days: DataFrame) -> DataFrame:
+    """Each city-day of either side, and whether it ``arrived`` in ``days``. The ``earlier`` weather wins."""
+    stored = earlier.withColumnsRenamed({name: f"stored_{name}" for name in dashboard.WEATHER})
+    both = stored.join(days.withColumn("arrived", F.lit(True)), list(feed.CITY_DAY), "full")
+    weather = (F.coalesce(f"stored_{name}", name).alias(name) for name in dashboard.WEATHER)
+    return both.select(*feed.CITY_DAY, *weather, F.col("arrived").isNotNull().alias("arrived"))
+
+
 def queue_notifications(
     profiles: DataFrame, batch: DataFrame, outbox: Table, min_score: float = EXCELLENT_FROM
 ) -> None:
@@ -71,10 +79,11 @@ def queue_notifications(
     fine spell is announced once however the feed is cut. A day that comes late withdraws no notification.
     """
     counted = Table(outbox.spark, f"{outbox.path}/_city_days", _COUNTED_DAY, feed.CITY_DAY, "obs_date", outbox.grain)
-    with cached(feed.city_days(batch), fill=False) as days:
+    with cached(counted.conformed(feed.city_days(batch)), fill=False) as days:
         needed = days.select("city", F.explode(F.array("obs_date", F.date_sub("obs_date", 1))).alias("obs_date"))
         periods = counted.periods_of(needed)
+        # Listed before the insert, so that the batch's own days are not read back.
+        earlier = counted.read_to_write(periods).join(needed, list(feed.CITY_DAY), "left_semi")
         counted.insert_new(days, periods)
-        known = dashboard.with_day_before(counted.read(periods).join(needed, list(feed.CITY_DAY), "left_semi"))
-        arrived = known.join(days, list(feed.CITY_DAY), "left_semi")
+        arrived = dashboard.with_day_before(_counted_weather(earlier, days)).where("arrived").drop("arrived")
         outbox.insert_new(dashboard.opportunities(profiles, arrived, min_score), periods)

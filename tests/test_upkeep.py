@@ -118,6 +118,36 @@ def test_a_profile_is_told_once_of_each_turn_for_the_better(spark, tmp_path):
     assert_rows(outbox.read().select("profile_id", "obs_date", "score"), [(1, june(n), 100.0) for n in (1, 4, 6)])
 
 
+def test_notifying_reads_back_none_of_the_days_that_it_has_just_stored(spark, tmp_path, monkeypatch):
+    profiles = frame(spark, "traveler_profiles", [(1, "Alba", 1.0, 1.0, 0.0, 20, 26, [])])
+    outbox, opportunities, read = travellers.outbox_table(spark, str(tmp_path)), travellers.dashboard.opportunities, []
+
+    def watched(profiles, weather, min_score):
+        read.append({uri.rpartition("/")[2] for uri in weather.inputFiles()})
+        return opportunities(profiles, weather, min_score)
+
+    monkeypatch.setattr(travellers.dashboard, "opportunities", watched)
+    for n in (1, 2):
+        stored_earlier = {part.name for part in tmp_path.glob("_city_days/period=*/part-*")}
+        travellers.queue_notifications(profiles, frame(spark, "daily_feed", [reading(n, "Alba", june(n))]), outbox)
+        assert read[-1] == stored_earlier
+    assert_rows(outbox.read().select("obs_date"), [(june(1),)])
+
+
+def test_stored_weather_outranks_a_resent_day_and_odd_rows_notify_nobody(spark, tmp_path, as_if_large):
+    first, later = ((n, "Alba", 1.0, 1.0, 0.0, 20, 26, [None]) for n in (1, 2))
+    eve, outbox = date(2024, 5, 31), travellers.outbox_table(spark, str(tmp_path))
+    odd = [reading(7, None, june(1)), reading(8, "Alba", None), reading(9, "Alba", june(9), temperature=None)]
+    stored = [reading(1, "Alba", eve), reading(2, "Alba", june(3), **DAY_TO_AVOID), reading(3, "Alba", june(6))]
+    resent = [reading(0, "Alba", june(3)), reading(4, "Alba", june(6), **DAY_TO_AVOID)]
+    new = [reading(5, "Alba", june(1)), reading(6, "Alba", june(4))]
+    for profiles, batch in (([first], []), ([first], stored + odd), ([first, later], 2 * (resent + new + odd))):
+        following = frame(spark, "traveler_profiles", profiles)
+        travellers.queue_notifications(following, frame(spark, "daily_feed", batch), outbox)
+    expected = [(1, eve), (1, june(4)), (1, june(6)), (2, june(4)), (2, june(6))]
+    assert_rows(outbox.read().select("profile_id", "obs_date"), expected)
+
+
 def test_a_failed_publication_leaves_the_earlier_dashboard_table(spark, tmp_path, monkeypatch):
     archive = frame(spark, "feed_history", [reading(1, "Alba", june(1)), reading(2, "Écluse", june(1))])
     batch, output = frame(spark, "daily_feed", []), str(tmp_path)
