@@ -7,7 +7,8 @@ from fairweather.operators import climate, destinations, series
 from fairweather.operators.quartiles import box_stats
 from fairweather.schemas import DATASETS
 from fairweather.session import cached
-from fairweather.sources.files import deliver, read_csv
+from fairweather.sources.files import deliver, read_csv, stored_csv
+from fairweather.sources.staging import publication
 
 UNNAMED_CITY = "unnamed"
 
@@ -26,6 +27,22 @@ def _read_series(spark: SparkSession, path: str, schema: str, moment: str, multi
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
+def _series_details(readings: DataFrame, reports: DataFrame, charts: bool) -> dict[str, DataFrame]:
+    """Those of the tables beside the summary whose input columns are there."""
+    tables = {}
+    if "temperature" in readings.columns:
+        tables["monthly_stats"] = series.monthly_stats(readings)
+        tables["diurnal_profile"] = series.diurnal_profile(readings)
+        if charts:
+            tables["first_week"] = series.opening_days(readings)
+            tables["seasonal_boxes"] = series.seasonal_boxes(readings)
+    if series.SEASONAL_MEANS.keys() & set(reports.columns):
+        tables["seasonal_stats"] = series.seasonal_means(reports)
+    if charts and {"amplitude", "day_length"} <= set(reports.columns):
+        tables["amplitude_by_daylight"] = series.amplitude_by_daylight(reports)
+    return tables
+
+
 def run_series_analysis(
     spark: SparkSession, hourly_path: str, daily_path: str, output: str, charts: bool = False, multiline: bool = False
 ) -> dict[str, DataFrame]:
@@ -36,20 +53,13 @@ def run_series_analysis(
     """
     hourly = _read_series(spark, hourly_path, DATASETS["hourly_series"], "obs_time", multiline)
     daily = _read_series(spark, daily_path, _DAILY, "obs_date", multiline)
-    with cached(hourly), cached(daily):
+    with cached(hourly, fill=False), cached(daily, fill=False), publication(spark, output) as stage:
         readings, reports = series.hourly_features(hourly), series.daily_features(daily)
-        tables = {"summary": series.city_summary(readings, reports)}
-        if "temperature" in readings.columns:
-            tables["monthly_stats"] = series.monthly_stats(readings)
-            tables["diurnal_profile"] = series.diurnal_profile(readings)
-            if charts:
-                tables["first_week"] = series.opening_days(readings)
-                tables["seasonal_boxes"] = series.seasonal_boxes(readings)
-        if series.SEASONAL_MEANS.keys() & set(reports.columns):
-            tables["seasonal_stats"] = series.seasonal_means(reports)
-        if charts and {"amplitude", "day_length"} <= set(reports.columns):
-            tables["amplitude_by_daylight"] = series.amplitude_by_daylight(reports)
-        return deliver(tables, output)
+        # The summary passes once over all rows of both series, so it goes first and fills the caches for the others.
+        tables = deliver({"summary": series.city_summary(readings, reports)}, stage)
+        if details := _series_details(readings, reports, charts):
+            tables |= deliver(details, stage)
+    return {name: stored_csv(rows, f"{output}/{name}.csv") for name, rows in tables.items()}
 
 
 def run_climate_study(months: DataFrame, output: str, charts: bool = False) -> dict[str, DataFrame]:

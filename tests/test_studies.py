@@ -6,7 +6,7 @@ from fairweather.plans.studies import run_climate_study, run_series_analysis
 from fairweather.queries import climate_sql, series_sql
 from fairweather.sources.datasets import read_dataset
 from fairweather.sources.files import deliver
-from tests.support import assert_matches_sql, assert_rows, duckdb_over
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, failing, stored_files
 
 
 def analyse(spark, folder, **options):
@@ -43,6 +43,50 @@ def test_statistics_without_their_columns_are_skipped(spark, tmp_path):
     assert "mean_temp" not in tables["summary"].columns
 
 
+def test_the_summary_fills_the_caches_without_a_pass_of_their_own(spark, tmp_path, monkeypatch):
+    (tmp_path / "hourly.csv").write_text("date,temperature_2m\n2022-01-01 00:00:00,1\n")
+    (tmp_path / "daily.csv").write_text("date,temperature_2m_mean\n2022-01-01,1\n")
+
+    def filled_caches():
+        return {cache.id() for cache in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def watched(tables, folder):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        filled.update(dict.fromkeys(tables, len(filled_caches() - others)))
+        return deliver(tables, folder)
+
+    others, filled = filled_caches(), {}
+    monkeypatch.setattr("fairweather.plans.studies.deliver", watched)
+    analyse(spark, tmp_path)
+    assert filled == {"summary": 0, "monthly_stats": 2, "diurnal_profile": 2, "seasonal_stats": 2}
+
+
+def test_repeated_and_incomplete_readings_count_beside_an_empty_daily_series(spark, tmp_path):
+    lines = ["city,date,temperature_2m", *["Alba,2022-01-01 00:00:00,2"] * 2, "Alba,,NaN", ",2022-01-01 00:00:00,9"]
+    (tmp_path / "hourly.csv").write_text("\n".join(lines))
+    (tmp_path / "daily.csv").write_text("city,date,temperature_2m_mean\n")
+    tables, start = analyse(spark, tmp_path), datetime(2022, 1, 1)
+    assert_rows(tables["summary"], [("Alba", 3, start, start, 2.0, 2.0, 2.0, 0.0, 0)])
+    assert_rows(tables["diurnal_profile"], [("Alba", 0, 2, 2.0, 0.0, 2.0, 2.0)])
+    assert tables["seasonal_stats"].isEmpty()
+
+
+def test_a_failure_before_or_after_the_summary_leaves_all_earlier_tables(spark, tmp_path, monkeypatch):
+    (tmp_path / "hourly.csv").write_text("date,temperature_2m\n2022-01-01 00:00:00,1\n")
+    (tmp_path / "daily.csv").write_text("station_id,date\n1,2022-01-01\n")
+    analyse(spark, tmp_path)
+    earlier = stored_files(tmp_path / "out")
+    # The faulty station id is made up for this test. No statistic uses its column.
+    (tmp_path / "daily.csv").write_text("station_id,date\none,2022-01-01\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        analyse(spark, tmp_path)
+    (tmp_path / "daily.csv").write_text("station_id,date\n")
+    monkeypatch.setattr("fairweather.operators.series.diurnal_profile", failing)
+    with pytest.raises(Exception, match="planned failure"):
+        analyse(spark, tmp_path)
+    assert stored_files(tmp_path / "out") == earlier
+
+
 def test_the_climate_study_delivers_all_its_tables(spark, awkward, tmp_path):
     tables = run_climate_study(read_dataset(spark, awkward, "monthly_climate"), str(tmp_path), charts=True)
     database = duckdb_over(awkward)
