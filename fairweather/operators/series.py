@@ -84,17 +84,20 @@ def _temperature_stats() -> list[Column]:
 
 def city_summary(readings: DataFrame, reports: DataFrame) -> DataFrame:
     """Per city in either series, row counts, the hourly period and, if measured, temperature statistics."""
-    hourly = readings.groupBy("city").agg(
-        F.count("*").alias("hourly_count"),
-        F.min("obs_time").alias("first_time"),
-        F.max("obs_time").alias("last_time"),
-        *(_temperature_stats() if "temperature" in readings.columns else []),
-    )
-    daily = reports.groupBy("city").agg(F.count("*").alias("daily_count"))
+    hourly = readings.withColumn("is_hourly", F.lit(True))
+    # Daily rows get a null time and temperature, so they add to nothing but their own count.
+    daily = reports.select("city", F.lit(False).alias("is_hourly"))
     return (
-        hourly.join(daily, "city", "full")
+        hourly.unionByName(daily, allowMissingColumns=True)
         .where(F.col("city").isNotNull())
-        .fillna({"hourly_count": 0, "daily_count": 0})
+        .groupBy("city")
+        .agg(
+            F.count_if("is_hourly").alias("hourly_count"),
+            F.min("obs_time").alias("first_time"),
+            F.max("obs_time").alias("last_time"),
+            *(_temperature_stats() if "temperature" in readings.columns else []),
+            F.count_if(~F.col("is_hourly")).alias("daily_count"),
+        )
     )
 
 

@@ -1,12 +1,13 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from fairweather.operators import series
 from fairweather.plans.studies import run_climate_study, run_series_analysis
 from fairweather.queries import climate_sql, series_sql
 from fairweather.sources.datasets import read_dataset
 from fairweather.sources.files import deliver
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, failing, stored_files
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, failing, frame, stored_files
 
 
 def analyse(spark, folder, **options):
@@ -43,6 +44,33 @@ def test_statistics_without_their_columns_are_skipped(spark, tmp_path):
     assert "mean_temp" not in tables["summary"].columns
 
 
+def summarise(spark, hourly, daily):
+    readings = frame(spark, "city string, obs_time timestamp_ntz, temperature_2m double", hourly)
+    reports = frame(spark, "city string, obs_date date, temperature_2m_mean double", daily)
+    return series.city_summary(series.hourly_features(readings), series.daily_features(reports))
+
+
+def test_the_summary_takes_one_shuffle_and_no_join(spark, capsys):
+    summarise(spark, [("Alba", datetime(2022, 1, 1), 2)], [("Alba", date(2022, 1, 1), 3)]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan
+
+
+def test_the_summary_keeps_cities_of_one_series_and_daily_rows_only_count(spark):
+    start, day = datetime(2022, 1, 1), date(2020, 1, 1)
+    hourly = [*[("Alba", start, 2)] * 2, ("Alba", None, 5), ("alba", None, float("nan")), (None, start, 9)]
+    daily = [*[("Alba", day, 40)] * 2, ("", None, None), (None, day, 9)]
+    unmeasured = [None] * 6
+    only_daily = ("", 0, *unmeasured, 1)
+    assert_rows(
+        summarise(spark, hourly, daily),
+        [("Alba", 3, start, start, 3.0, 2.0, 5.0, 3**0.5, 2), ("alba", 1, *unmeasured, 0), only_daily],
+    )
+    assert_rows(summarise(spark, [], daily), [("Alba", 0, *unmeasured, 2), only_daily])
+    assert summarise(spark, [], []).isEmpty()
+
+
 def test_the_summary_fills_the_caches_without_a_pass_of_their_own(spark, tmp_path, monkeypatch):
     (tmp_path / "hourly.csv").write_text("date,temperature_2m\n2022-01-01 00:00:00,1\n")
     (tmp_path / "daily.csv").write_text("date,temperature_2m_mean\n2022-01-01,1\n")
